@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.ordered import PIECE, OrderedGroups
-from kithgraph.operators.skew import HotKeys
 
 
-def sorted_pieces(
-    rows: DataFrame, keys: Sequence[str], item: str, hot: HotKeys | None = None
-) -> DataFrame:
+def sorted_pieces(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
     """Each group's `items` as a sorted array. A hot group takes several rows, by `piece`."""
-    groups = OrderedGroups.of(rows.select(*keys, item), keys, [item], hot)
+    groups = OrderedGroups.of(rows.select(*keys, item), keys, [item])
     return groups.rows.groupBy(*keys, PIECE).agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 
@@ -42,9 +39,9 @@ def join_pieces(
     return texts.where(F.col(PIECE).isNull()).drop(PIECE).unionByName(rejoined)
 
 
-def sorted_id_list(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+def sorted_id_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's `friend_id` values, ascending and comma-joined: `item_count` and `text`."""
-    return join_pieces(sorted_pieces(rows, keys, "friend_id", hot), keys, F.col("items"))
+    return join_pieces(sorted_pieces(rows, keys, "friend_id"), keys, F.col("items"))
 
 
 def friend_sets(entries: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.ordered import number_rows, top_per_group
+from kithgraph.operators.ordered import OrderedGroups, top_per_group
 from kithgraph.operators.profiles import ADDRESS, friend_ages, user_addresses
 
 # A top list of up to this many users, two numbers each, is a few megabytes.
@@ -44,8 +44,8 @@ def top_users(oldest: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
 def rank_users(oldest: DataFrame) -> DataFrame:
     """Every user's `rank_no`, without gaps or ties."""
     keyed = oldest.withColumn("youth", -F.col("max_friend_age"))
-    ranked = number_rows(keyed, ["youth", "user_id"], "rank_no")
-    return ranked.select("user_id", "max_friend_age", "rank_no")
+    ranked = OrderedGroups.whole_table(keyed, ["youth", "user_id"]).with_position("rank_no")
+    return ranked.frame().select("user_id", "max_friend_age", "rank_no")
 
 
 def top_users_per_state(oldest: DataFrame, current: DataFrame, k: int) -> DataFrame:

@@ -30,16 +30,24 @@ class OrderedGroups:
     has_pieces: bool
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Find the hot groups and cut them. `rows` is scanned several times, so store it first."""
+        return cls.cut_where(rows, keys, order, HotKeys.find(rows, keys), keys)
+
+    @classmethod
+    def cut_where(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys,
+        hot_keys: Sequence[str],
     ) -> OrderedGroups:
-        """Cut the hot groups into pieces. `rows` is scanned several times, so keep it cheap."""
-        if hot is None:
-            hot = HotKeys.find(rows, keys)
+        """Cut the groups whose `hot_keys`, which are some of `keys`, are known to be `hot`."""
         whole = rows.withColumn(PIECE, F.lit(None).cast("int"))
         if not hot:
             return cls(whole, keys, order, has_pieces=False)
-        is_hot = hot.slices(*keys) > 1
+        is_hot = hot.slices(*hot_keys) > 1
         cut = cls.in_pieces(rows.where(is_hot), keys, order)
         return replace(cut, rows=whole.where(~is_hot).unionByName(cut.rows))
 
@@ -51,6 +59,11 @@ class OrderedGroups:
         pieces = materialize(ranged.withColumn(PIECE, F.spark_partition_id()))
         return cls(pieces, keys, order, has_pieces=True)
 
+    @classmethod
+    def whole_table(cls, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
+        """Treat the table as one hot group, to number or sum it without a single-task window."""
+        return cls.in_pieces(rows.withColumn("_table", F.lit(0)), ["_table"], order)
+
     def where(self, condition: Column | str) -> OrderedGroups:
         return replace(self, rows=self.rows.where(condition))
 
@@ -78,7 +91,7 @@ class OrderedGroups:
         return self._with(name, following, first, F.lead("_summary").over(self._across))
 
     def frame(self) -> DataFrame:
-        return self.rows.drop(PIECE)
+        return self.rows.drop(PIECE, "_table")
 
     @property
     def _within(self) -> WindowSpec:
@@ -106,17 +119,6 @@ class OrderedGroups:
         return replace(self, rows=rows.withColumn(name, result).drop("_carried"))
 
 
-def running_sum(rows: DataFrame, order: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add a running sum over the whole table without bringing it into one task."""
-    one_group = OrderedGroups.in_pieces(rows.withColumn("_table", F.lit(0)), ["_table"], order)
-    return one_group.with_running_sum(name, value).frame().drop("_table")
-
-
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the whole table 1, 2, 3 and so on."""
-    return running_sum(rows, order, name, F.lit(1))
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -82,7 +82,7 @@ def triangles(network: Network, tag: str | None = None) -> DataFrame:
     return found.where("high IS NOT NULL").selectExpr(*CORNERS, *(tags if tag else []))
 
 
-def sides(found: DataFrame) -> DataFrame:
+def sides(found: DataFrame, *keep: str) -> DataFrame:
     """Each triangle as three rows: a pair `(user_a, user_b)` and its mutual `friend_id`.
 
     Tagged triangles also give the pair's own `tag`, and `tag_a` and `tag_b` for the friendships
@@ -108,7 +108,7 @@ def sides(found: DataFrame) -> DataFrame:
 
     low, middle, high = CORNERS
     three = [side(low, middle, high), side(low, high, middle), side(middle, high, low)]
-    return found.selectExpr(f"inline(array({', '.join(three)}))")
+    return found.selectExpr(f"inline(array({', '.join(three)}))", *keep)
 
 
 def mutual_counts(network: Network) -> DataFrame:

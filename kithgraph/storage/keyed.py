@@ -49,13 +49,16 @@ class KeyedTable:
         self._schema = StructType.fromDDL(f"{schema}, {REVISION} bigint")
         self._precedence = precedence
 
+    def exists(self) -> bool:
+        return bool(self._live_spans())
+
     def last_revision(self) -> int:
         """The number of the last complete merge, from 0; -1 before the first."""
         spans = self._live_spans()
         return spans[-1].last if spans else -1
 
     def merge(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Upsert `rows`, which hold each key at most once.
+        """Upsert `rows`, which hold each key at most once. Columns that they lack become null.
 
         A stream passes its batch number as `revision`: a batch that is replayed after a stop
         is recognised and skipped.
