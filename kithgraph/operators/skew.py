@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kithgraph import settings
 from kithgraph.functions.ids import uniform_hash
+from kithgraph.storage.scratch import Saved
 
 # Bounds the list of hot keys. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -44,6 +45,13 @@ class HotKeys:
         counts = probes.groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
         return cls.from_counts(counts, keys, "_rows", slice_rows)
 
+    @classmethod
+    def find_in_saved(cls, saved: Saved, keys: Sequence[str]) -> HotKeys:
+        """Like `find`, but without a scan if the whole table is smaller than a slice."""
+        if saved.rows <= settings.slice_rows(saved.frame.sparkSession):
+            return cls()
+        return cls.find(saved.frame, keys)
+
     @classmethod
     def from_counts(
         cls, counts: DataFrame, keys: Sequence[str], count: str, slice_rows: int | None = None

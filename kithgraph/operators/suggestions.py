@@ -110,14 +110,16 @@ def _shortlist(network: Network, idols: DataFrame, count: int) -> DataFrame:
         HotKeys.find(wanted, ["idol"], SELF_JOIN_SLICE_ROWS),
         network.hubs,
     ).selectExpr(*ranking, "places", "size(array_except(before, also_follows)) AS lacks", "follower")
-    ranked = (
-        OrderedGroups.cut_where(
-            entrants, ranking, ["lacks", "follower"], network.hubs, hot_keys=["idol"]
-        )
-        .with_position("place")
+    groups = OrderedGroups.cut_where(entrants, ranking, ["lacks", "follower"], network.hubs, ["idol"])
+    # Places are handed out in tiers that double, so a user meets at most twice as many as needed.
+    ranked = materialize(
+        groups.with_position("place")
         .where("place <= places")
         .frame()
+        .selectExpr(*ranking, "length(bin(place)) AS tier", "place", "follower")
+    )
+    claims = follows.withColumn("tier", F.expr("explode(sequence(1, length(bin(places))))"))
+    picked = grid_join(claims, ranked, [*ranking, "tier"])
+    return picked.where("place <= places AND user_id != follower").select(
+        ordered_pair("user_id", "follower")
     )
-    claims = follows.selectExpr("user_id", *ranking, "explode(sequence(1L, places)) AS place")
-    picked = lookup(claims, ranked.select(*ranking, "place", "follower"), [*ranking, "place"])
-    return picked.where("user_id != follower").select(ordered_pair("user_id", "follower"))
