@@ -9,46 +9,36 @@ from pyspark.sql import functions as F
 from kithgraph import settings
 from kithgraph.operators.pairs import PAIR, both_ways
 from kithgraph.operators.skew import HotKeys, lookup
-from kithgraph.storage.scratch import Saved, materialize, save
+from kithgraph.storage.scratch import materialize, save
 
 
 class FriendLists:
-    """Distinct, directed entries."""
+    """Distinct, directed entries, measured once.
+
+    `friend_counts` holds `(user_id, friend_count)` for every user with a friend, and `hubs` the
+    users whose lists are too long for one task.
+    """
 
     def __init__(self, entries: DataFrame):
         self.entries = entries
         self.spark = entries.sparkSession
+        counts = save(
+            entries.groupBy("user_id").agg(F.count("*").alias("friend_count")),
+            entries=F.sum("friend_count"),
+            most=F.max("friend_count"),
+        )
+        self.friend_counts = counts.frame
+        self.user_count: int = counts.rows
+        self.entry_count: int = counts.figures["entries"] or 0
+        self.hubs = HotKeys()
+        if (counts.figures["most"] or 0) > settings.slice_rows(self.spark):
+            self.hubs = HotKeys.from_counts(counts.frame, ["user_id"], "friend_count")
 
     @classmethod
     def store(cls, rows: DataFrame) -> Self:
         """Compute the rows once first. The constructor is for rows that are stored already."""
         return cls(materialize(rows))
 
-    @cached_property
-    def _counts(self) -> Saved:
-        counts = self.entries.groupBy("user_id").agg(F.count("*").alias("friend_count"))
-        return save(counts, entries=F.sum("friend_count"), most=F.max("friend_count"))
-
-    @property
-    def friend_counts(self) -> DataFrame:
-        """`(user_id, friend_count)` for every user with a friend."""
-        return self._counts.frame
-
-    @property
-    def user_count(self) -> int:
-        return self._counts.rows
-
-    @property
-    def entry_count(self) -> int:
-        return self._counts.figures["entries"] or 0
-
-    @cached_property
-    def hubs(self) -> HotKeys:
-        """The users whose lists are too long for one task."""
-        if (self._counts.figures["most"] or 0) <= settings.slice_rows(self.spark):
-            return HotKeys()
-        return HotKeys.from_counts(self.friend_counts, ["user_id"], "friend_count")
-
     @cached_property
     def widely_listed(self) -> HotKeys:
         """The users who are in too many lists for one task."""

@@ -14,3 +14,7 @@ SOURCE_USER = 1
 WANTED_PAIRS = ((0, 1), (20, 28193), (1, 29826), (6222, 19272), (28041, 28056))
 
 TOP_COUNT = 10
+
+# The models learn from the first three weeks of requests, and from four users in five.
+LEARN_BEFORE = date(2016, 11, 11)
+HOLD_OUT_EVERY = 5

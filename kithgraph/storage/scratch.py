@@ -5,6 +5,9 @@ Each application works in a folder of its own, which is removed when the applica
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +19,7 @@ from kithgraph.storage.folders import TemporaryFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_short_lived: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,10 +38,26 @@ def new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     root = shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
-        folder = TemporaryFolder(spark, root, "kithgraph")
-        folder.remove_at_exit()
-        _application_folders[key] = folder.path
-    return TemporaryFolder(spark, _application_folders[key], label)
+        parent = TemporaryFolder(spark, root, "kithgraph")
+        parent.remove_at_exit()
+        _application_folders[key] = parent.path
+    folder = TemporaryFolder(spark, _application_folders[key], label)
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the scratch tables made in this block when it ends, so a stream leaves none behind."""
+    made: list[TemporaryFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @dataclass(frozen=True)
@@ -61,16 +81,17 @@ def save(frame: DataFrame, **aggregates: Column) -> Saved:
     """Write `frame`, counting its rows and computing `aggregates` in the same pass."""
     observation = Observation()
     named = [column.alias(name) for name, column in aggregates.items()]
-    folder = new_folder(frame.sparkSession, "table")
-    written = _write(frame.observe(observation, F.count("*").alias("rows"), *named), folder)
+    observed = frame.observe(observation, F.count("*").alias("rows"), *named)
+    written, folder = _write(observed, frame.sparkSession)
     return Saved(written, observation.get, folder)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, for a result that is read several times."""
-    return _write(frame, new_folder(frame.sparkSession, "table"))
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` once, for a result that is read several times, by `spark` if given."""
+    return _write(frame, spark or frame.sparkSession)[0]
 
 
-def _write(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _write(frame: DataFrame, spark: SparkSession) -> tuple[DataFrame, TemporaryFolder]:
+    folder = new_folder(spark, "table")
     frame.write.parquet(folder.path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    return spark.read.schema(frame.schema).parquet(folder.path), folder
