@@ -22,6 +22,12 @@ def ordered_pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b")]
 
 
+def given_pair(user_a: int, user_b: int) -> list[Column]:
+    """Two ids from a job's arguments as `user_a` and `user_b`, in the order given."""
+    ids = {"user_a": user_a, "user_b": user_b}
+    return [F.lit(user).cast("bigint").alias(name) for name, user in ids.items()]
+
+
 def uniform_hash(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but is the same whenever a task is run again."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.graph.steps import Routes, repeat
+from kithgraph.graph.steps import open_routes, repeat
 from kithgraph.operators import triangles
 from kithgraph.operators.network import Network
 from kithgraph.operators.pairs import PAIR
@@ -53,7 +53,7 @@ def core_numbers(network: Network) -> DataFrame:
     start = network.friend_counts.selectExpr(
         "user_id", "friend_count AS level", "friend_count AS friends", f"{2**63 - 1} AS was"
     )
-    with Routes(network) as routes:
+    with open_routes(network) as routes:
         fell = F.expr("count_if(was > level)")
         tallies = repeat(start, step, until=lambda figures: not figures["fell"], fell=fell)
     return tallies.where("was IS NOT NULL").selectExpr("user_id", "int(level) AS core_number")

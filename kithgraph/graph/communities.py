@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.graph.components import with_group_sizes
-from kithgraph.graph.steps import Routes, repeat
+from kithgraph.graph.steps import open_routes, repeat
 from kithgraph.operators.network import FriendLists, Network
 from kithgraph.operators.pairs import ENTRY
 from kithgraph.operators.skew import HotKeys, lookup
@@ -23,7 +23,7 @@ def label_communities(network: Network, steps: int) -> DataFrame:
         votes = routes.send(labels).groupBy("user_id", "label").count()
         return votes.groupBy("user_id").agg(F.expr("max(struct(count, label)).label AS label"))
 
-    with Routes(network) as routes:
+    with open_routes(network) as routes:
         start = network.friend_counts.selectExpr("user_id", "user_id AS label")
         labels = repeat(start, vote, times=steps)
     return with_group_sizes(labels, "label").selectExpr(
@@ -82,7 +82,7 @@ def _move_nodes(
     """
     state = nodes.selectExpr("user_id", "volume", "user_id AS community")
     earlier = None
-    with Routes(graph) as routes:
+    with open_routes(graph) as routes:
         for sweep in range(max_sweeps):
             hot = HotKeys.find_in_saved(earlier, ["community"]) if earlier else HotKeys()
             volumes = state.groupBy("community").agg(F.expr("sum(volume) AS community_volume"))

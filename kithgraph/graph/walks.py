@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.graph.steps import Routes, repeat
+from kithgraph.graph.steps import open_routes, repeat
 from kithgraph.operators.network import Network
 
 # The chance that a walker moves on to a friend and does not start afresh.
@@ -46,7 +46,7 @@ def influence_rank(network: Network, tolerance: float, damping: float = DAMPING)
 
     even = 1 / max(network.entry_count, 1)
     start = network.friend_counts.selectExpr("user_id", f"{even}D AS share", f"{even}D AS earlier")
-    with Routes(network) as routes:
+    with open_routes(network) as routes:
         change = F.expr("max(abs(plain - earlier))")
         ranks = repeat(start, step, until=close_enough, change=change, least=F.min("plain"))
     return ranks.select("user_id", "score")
@@ -73,5 +73,5 @@ def proximity_to_user(
         )
 
     start = network.friend_counts.where(F.col("user_id") == source).withColumn("score", F.lit(1.0))
-    with Routes(network) as routes:
+    with open_routes(network) as routes:
         return repeat(start, step, times=steps).select("user_id", "score")

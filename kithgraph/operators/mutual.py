@@ -13,7 +13,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import ordered_pair
+from kithgraph.functions.ids import given_pair, ordered_pair
 from kithgraph.operators import triangles
 from kithgraph.operators.lists import sorted_id_list
 from kithgraph.operators.network import FriendLists, Network, attach_to_both, busy_users
@@ -106,18 +106,15 @@ def intersect_friend_lists(
 
 
 def intersect_friend_ids(ones: DataFrame, others: DataFrame) -> DataFrame:
-    """The distinct `friend_id` values that two tables share."""
-    return ones.select("friend_id").intersect(others.select("friend_id"))
+    """The distinct `friend_id` values that two tables share. Repeats go before the shuffle."""
+    ones, others = (ids.select("friend_id").distinct() for ids in (ones, others))
+    return ones.join(others, "friend_id")
 
 
 def mutual_friends_of_two(listings: DataFrame, user_a: int, user_b: int) -> DataFrame:
     """The mutual friends of any two users, who are returned in the order given."""
     shared = intersect_friend_ids(friends_of(listings, user_a), friends_of(listings, user_b))
-    return shared.select(
-        F.lit(user_a).cast("bigint").alias("user_a"),
-        F.lit(user_b).cast("bigint").alias("user_b"),
-        "friend_id",
-    )
+    return shared.select(*given_pair(user_a, user_b), "friend_id")
 
 
 def entries_of_few(listings: DataFrame, pairs: Pairs) -> DataFrame:
@@ -170,20 +167,30 @@ def with_sole_lister(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("sole_lister", lister)
 
 
-def intersect_by_pair(pairs: DataFrame, mutual_lists: DataFrame, entries: DataFrame) -> DataFrame:
-    """`mutual_friends` of `listed_pairs` by the legacy rule: a lone list passes through whole.
+def intersect_by_pair(pairs: DataFrame, mutual_lists: DataFrame) -> DataFrame:
+    """`listed_pairs` by the legacy rule, which intersects only the lists that name the pair.
+
+    A pair has either `mutual_friends`, or a `sole_lister` whose whole list stands in for them.
+    """
+    shared = F.when(F.isnull("sole_lister"), F.col("mutual_friends"))
+    return for_every_pair(with_sole_lister(pairs), mutual_lists).select(
+        *PAIR, shared.alias("mutual_friends"), "sole_lister"
+    )
+
+
+def pass_lone_lists_through(intersected: DataFrame, entries: DataFrame) -> DataFrame:
+    """Write out each `sole_lister`'s list as the pair's `mutual_friends`.
 
-    Each such list is formatted once, but the output repeats it for every one-sided pair.
+    Each list is formatted once, but a hub's is repeated for every friend who does not list back.
     """
-    pairs = with_sole_lister(pairs)
-    two_sided = for_every_pair(pairs.where("sole_lister IS NULL"), mutual_lists)
-    one_sided = pairs.where("sole_lister IS NOT NULL")
+    intersected = materialize(intersected)
+    one_sided = intersected.where("sole_lister IS NOT NULL").drop("mutual_friends")
     passed = lookup(
         entries.withColumnRenamed("user_id", "sole_lister"),
         one_sided.select("sole_lister").distinct(),
         ["sole_lister"],
         "left_semi",
     )
-    whole_lists = sorted_id_list(materialize(passed), ["sole_lister"])
-    lone = lookup(one_sided, whole_lists, ["sole_lister"])
-    return two_sided.select(*PAIR, "mutual_friends").union(lone.select(*PAIR, "text"))
+    lone = lookup(one_sided, sorted_id_list(materialize(passed), ["sole_lister"]), ["sole_lister"])
+    two_sided = intersected.where("sole_lister IS NULL").drop("sole_lister")
+    return two_sided.union(lone.select(*PAIR, "text"))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.ordered import OrderedGroups, top_per_group
-from kithgraph.operators.profiles import ADDRESS, friend_ages, user_addresses
+from kithgraph.operators.profiles import ADDRESS, friend_ages
+from kithgraph.operators.skew import HotKeys, lookup
 
 # A top list of up to this many users, two numbers each, is a few megabytes.
 _BROADCAST_ROWS = 100_000
@@ -29,16 +30,18 @@ def top_k_users(oldest: DataFrame, k: int) -> DataFrame:
     return sort_by_friend_age(oldest).limit(k)
 
 
-def with_addresses(top: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_addresses(users: DataFrame, profiles: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the users' own addresses: a row per profile line, so possibly none or several."""
-    joined = user_addresses(profiles).join(top, "user_id")
+    joined = lookup(profiles.drop("name", "dob_raw", "birth_date"), users, ["user_id"], hot=hot)
     return joined.select("user_id", *ADDRESS, "max_friend_age")
 
 
 def top_users(oldest: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """The first `k` users with their addresses. One who has no profile is not replaced."""
     top = top_k_users(oldest, k)
-    return with_addresses(F.broadcast(top) if k <= _BROADCAST_ROWS else top, profiles)
+    if k <= _BROADCAST_ROWS:
+        return with_addresses(F.broadcast(top), profiles, HotKeys())
+    return with_addresses(top, profiles)
 
 
 def rank_users(oldest: DataFrame) -> DataFrame:
@@ -50,6 +53,6 @@ def rank_users(oldest: DataFrame) -> DataFrame:
 
 def top_users_per_state(oldest: DataFrame, current: DataFrame, k: int) -> DataFrame:
     """The first `k` residents of each state, given one profile per user."""
-    residents = with_addresses(oldest, current.where("state IS NOT NULL"))
+    residents = with_addresses(oldest, current.where("state IS NOT NULL"), HotKeys())
     best = top_per_group(residents, ["state"], _oldest_first(), k)
     return best.select("state", "rank_no", "user_id", "street", "city", "max_friend_age")

@@ -76,7 +76,7 @@ def measured_bytes(table: DataFrame) -> int:
 def friend_profiles(
     entries: DataFrame, profiles: DataFrame, broadcast_bytes: int | None = None
 ) -> DataFrame:
-    """Add `name` and `dob_raw` to each entry, once for each profile line of the friend.
+    """Add `line_no`, `name` and `dob_raw` to each entry, once per profile line of the friend.
 
     Profiles that measure at most `broadcast_bytes` are joined in memory on every executor.
     Larger ones are shuffled, with both popular friends and much repeated profiles in slices.
@@ -88,4 +88,4 @@ def friend_profiles(
         joined = entries.join(F.broadcast(details), "friend_id")
     else:
         joined = grid_join(entries, details.hint("merge"), ["friend_id"])
-    return joined.select(*entries.columns, "name", "dob_raw")
+    return joined.select(*entries.columns, "line_no", "name", "dob_raw")

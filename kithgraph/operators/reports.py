@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions import lines
+from kithgraph.functions.ids import given_pair
 from kithgraph.operators import mutual
 from kithgraph.operators.lists import join_pieces, sorted_pieces
 from kithgraph.operators.mutual import ListedNetwork, OneSided
@@ -29,7 +30,8 @@ def mutual_friends_all(
     network = ListedNetwork(listings)
     found = mutual.list_per_pair(network.mutual_friends())
     if OneSided(one_sided) is OneSided.PASSTHROUGH:
-        found = mutual.intersect_by_pair(network.pairs, found, network.listed_entries())
+        intersected = mutual.intersect_by_pair(network.pairs, found)
+        found = mutual.pass_lone_lists_through(intersected, network.listed_entries())
         found = mutual.pairs_with_mutual_friends(found)
     return in_pair_order(found, pair_order).select(*PAIR, "mutual_friends")
 
@@ -51,7 +53,7 @@ def mutual_friends_for_pairs(
     friends = select_pairs(listed_pairs(entries), literal_pairs(entries.sparkSession, wanted))
     found = mutual.list_per_pair(mutual.mutual_friends_of_few(entries, wanted))
     if OneSided(one_sided) is OneSided.PASSTHROUGH:
-        found = mutual.intersect_by_pair(friends, found, entries)
+        found = mutual.pass_lone_lists_through(mutual.intersect_by_pair(friends, found), entries)
     else:
         found = mutual.for_every_pair(friends, found)
     return in_pair_order(found, pair_order).select(*PAIR, "mutual_friends")
@@ -67,8 +69,20 @@ def mutual_friends_of(listings: DataFrame, user_a: int, user_b: int) -> DataFram
 def mutual_friend_details(
     listings: DataFrame, profiles: DataFrame, user_a: int, user_b: int
 ) -> DataFrame:
-    """Every profile line of every mutual friend of any two users."""
-    return profiles_of(profiles, mutual.mutual_friends_of_two(listings, user_a, user_b))
+    """Exactly one row with the `entry_count` and `details` of any two users' mutual friends."""
+    found = profiles_of(profiles, mutual.mutual_friends_of_two(listings, user_a, user_b))
+    rows = found.withColumnRenamed("user_id", "friend_id").select("*", *given_pair(user_a, user_b))
+    pair = literal_pairs(listings.sparkSession, [(user_a, user_b)])
+    return mutual.for_every_pair(pair, details_per_pair(rows))
+
+
+def details_per_pair(mutual_profiles: DataFrame) -> DataFrame:
+    """Per pair, the `entry_count` and `details` of its mutual friends' profile lines, by id."""
+    entry = F.struct("friend_id", "label", "line_no").alias("entry")
+    labels = materialize(user_labels(mutual_profiles).select(*PAIR, entry))
+    pieces = sorted_pieces(labels, PAIR, "entry")
+    texts = join_pieces(pieces, PAIR, F.col("items.label"), lines.DETAILS_SEPARATOR)
+    return texts.toDF(*PAIR, "entry_count", "details")
 
 
 def report_pairs(mutual_lists: DataFrame) -> DataFrame:
@@ -82,21 +96,10 @@ def report_two_users(mutual_lists: DataFrame) -> DataFrame:
     return mutual_lists.withColumn("line", line)
 
 
-def report_details(details: DataFrame, user_a: int, user_b: int) -> DataFrame:
-    """Exactly one row: `entry_count` and a line such as `3 8<TAB>[Ada:3/4/1985, Sam:1/9/1930]`."""
-    labels = user_labels(details).select(
-        F.lit(user_a).cast("bigint").alias("user_a"),
-        F.lit(user_b).cast("bigint").alias("user_b"),
-        F.struct("user_id", "label", "line_no").alias("entry"),
-    )
-    pieces = sorted_pieces(materialize(labels), PAIR, "entry")
-    texts = join_pieces(pieces, PAIR, F.col("items.label"), lines.DETAILS_SEPARATOR)
-    pair = literal_pairs(details.sparkSession, [(user_a, user_b)])
-    return mutual.for_every_pair(pair, texts).select(
-        *PAIR,
-        F.col("item_count").alias("entry_count"),
-        lines.fill(lines.DETAILS_LINE, *PAIR, "text").alias("line"),
-    )
+def report_details(detail_lists: DataFrame) -> DataFrame:
+    """Turn `details` into lines such as `3 8<TAB>[Ada:3/4/1985, Sam:1/9/1930]`."""
+    line = lines.fill(lines.DETAILS_LINE, *PAIR, "details")
+    return detail_lists.withColumn("line", line).drop("details")
 
 
 def report_top_users(top: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def friend_profiles(
     """
     inputs = Dataset(spark, data)
     rows = profiles.friend_profiles(inputs.entries(), inputs.profiles(), broadcast_bytes)
-    return write_table(rows, output_folder(spark, output).path)
+    return write_table(rows.drop("line_no"), output_folder(spark, output).path)
 
 
 def user_ages(spark: SparkSession, data: Data, *, as_of: date = SNAPSHOT_DAY) -> DataFrame:

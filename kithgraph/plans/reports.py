@@ -93,7 +93,7 @@ def mutual_friend_details(
     """
     inputs = Dataset(spark, data)
     details = reports.mutual_friend_details(inputs.listings(), inputs.profiles(), user_a, user_b)
-    return _deliver(reports.report_details(details, user_a, user_b), output)
+    return _deliver(reports.report_details(details), output)
 
 
 def top_users_by_oldest_friend(
@@ -214,7 +214,7 @@ def run_all_reports(
     report(
         "mutual_friend_details",
         lambda: reports.report_details(
-            reports.mutual_friend_details(listings, profiles, user_a, user_b), user_a, user_b
+            reports.mutual_friend_details(listings, profiles, user_a, user_b)
         ),
     )
     report(

@@ -28,7 +28,7 @@ def mutual_friend_details_for_requests(spark: SparkSession, data: Data) -> DataF
     """
     inputs = Dataset(spark, data)
     mutual = intersect_friend_lists(inputs.friend_lists(), materialize(inputs.requested_pairs()))
-    return friend_profiles(materialize(mutual), inputs.profiles())
+    return friend_profiles(materialize(mutual), inputs.profiles()).drop("line_no")
 
 
 def request_connection_degree(spark: SparkSession, data: Data) -> DataFrame:

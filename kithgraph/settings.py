@@ -1,5 +1,8 @@
 """Tunables. They live in the Spark session, so `--conf` sets them like any other."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.kithgraph.sliceRows"
@@ -8,7 +11,7 @@ BROADCAST_BYTES = "spark.kithgraph.broadcastBytes"
 
 def slice_rows(spark: SparkSession) -> int:
     """A key with more rows than this is hot, and is spread over several tasks."""
-    return int(spark.conf.get(SLICE_ROWS, "20000"))
+    return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -19,3 +22,19 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

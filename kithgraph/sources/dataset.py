@@ -33,6 +33,11 @@ SCHEMAS = {
 Data = str | Mapping[str, str]
 
 
+def input_paths(folder: str) -> dict[str, str]:
+    """The path of each input in a folder."""
+    return {name: f"{str(folder).rstrip('/')}/{name}.parquet" for name in SCHEMAS}
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Reads inputs by name. A job touches only the inputs that it asks for."""
@@ -41,11 +46,10 @@ class Dataset:
     data: Data
 
     def path(self, name: str) -> str:
-        if not isinstance(self.data, Mapping):
-            return f"{str(self.data).rstrip('/')}/{name}.parquet"
-        if name not in self.data:
+        paths = self.data if isinstance(self.data, Mapping) else input_paths(self.data)
+        if name not in paths:
             raise ValueError(f"this job needs a path for {name}")
-        return str(self.data[name])
+        return str(paths[name])
 
     def table(self, name: str) -> DataFrame:
         """A Parquet input as it is stored."""

@@ -1,12 +1,12 @@
 """Reading inputs as streams, and running a stream to its end or for good."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from kithgraph import settings
 from kithgraph.sources.dataset import SCHEMAS, Data, Dataset
 from kithgraph.sources.lines import LINES_SCHEMA, is_line_table
 from kithgraph.storage.folders import Folder
@@ -65,22 +65,11 @@ class Stream:
         every = self._pace.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _state_on_disk(self.spark):
+        # State is kept off the heap, unless the session has chosen a store of its own.
+        store = self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB
+        with settings.overridden(self.spark, {_STATE_STORE: store}):
             query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started here keep their state off the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
