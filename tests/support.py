@@ -1,28 +1,95 @@
 """Helpers that the tests share."""
 
 import math
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from kithgraph import settings
 from kithgraph.sources.dataset import SCHEMAS
 
+# Nothing is broadcast, a handful of rows makes a key hot, and the clock is far from UTC.
+AS_IF_LARGE = {
+    settings.SLICE_ROWS: 6,
+    settings.BROADCAST_BYTES: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 
-def run_sql(statement: str, folder: str | Path) -> pa.Table:
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def new_session(spark: SparkSession, conf: Mapping[str, object]) -> SparkSession:
+    """A session with settings of its own, on the same cluster."""
+    session = spark.newSession()
+    for key, value in conf.items():
+        session.conf.set(key, str(value))
+    return session
+
+
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = [column.split() for column in schema.split(",")]
+    names = [name for name, _ in fields]
+    return pa.Table.from_pylist(
+        [dict(zip(names, row, strict=True)) for row in rows],
+        pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields]),
+    )
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def write_input(path: Path, name: str, rows: Iterable[tuple]) -> str:
+    """Write rows of the named input as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), path)
+    return str(path)
+
+
+def write_inputs(folder: Path, **inputs: Iterable[tuple]) -> str:
+    """Write a folder of all inputs. Those that are not given are empty."""
+    for name in SCHEMAS:
+        write_input(folder / f"{name}.parquet", name, inputs.get(name, []))
+    return str(folder)
+
+
+def write_links(folder: Path, pairs: Iterable[tuple[int, int]]) -> str:
+    return write_inputs(folder, friend_links=[(*pair, None) for pair in pairs])
+
+
+def write_text(path: Path, lines: Iterable[str]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def report_lines(folder: Path) -> list[str]:
+    """The lines of a written report, as `cat part-*` would show them."""
+    text = "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
+    return text.split("\n")[:-1]
+
+
+def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the inputs in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples, sorted by their exact columns with nulls last."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
     exact = [index for index, field in enumerate(table.schema) if field.type != pa.float64()]
     return sorted(rows, key=lambda row: [(row[index] is None, row[index]) for index in exact])
@@ -30,21 +97,16 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(one, other, rel_tol=1e-9)
     return one == other
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The result has the columns, types and rows of the statement, in any order."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ], f"{actual.schema} != {expected.schema}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
+    for got, wanted in zip(rows_of(actual), rows_of(expected), strict=False):
         assert all(map(_same, got, wanted)), f"{str(got)[:300]} != {str(wanted)[:300]}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows}"
-
-
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows as sorted tuples, nulls last."""
-    return _sorted_rows(frame.toArrow())
