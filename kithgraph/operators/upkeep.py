@@ -40,6 +40,11 @@ def friendship_states(changes: DataFrame) -> DataFrame:
     return _latest(keyed, PAIR, "are_friends")
 
 
+def rejected_changes(folder: Folder, log: DataFrame) -> KeyedTable:
+    """The table of a log's invalid changes, each once and with its `reason`."""
+    return KeyedTable(folder, f"{log.schema.toDDL()}, reason string", ["change_id"])
+
+
 class StoredEntries:
     """Friend lists as a table of entries."""
 

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import upkeep
 from kithgraph.sources import changes
-from kithgraph.sources.dataset import SCHEMAS, Data, Dataset
-from kithgraph.storage.folders import Folder
-from kithgraph.storage.keyed import KeyedTable
+from kithgraph.sources.dataset import Data, Dataset
 from kithgraph.storage.outputs import output_folder, write_table
 
 
@@ -25,7 +23,7 @@ def merge_friend_changes(spark: SparkSession, data: Data, output: str | None = N
     if not stored.table.exists():
         stored.load(inputs.entries())
     log = inputs.table("friend_changes")
-    _set_aside(folder, "friend_changes", changes.invalid_friend_changes(log))
+    upkeep.rejected_changes(folder / "rejected", log).merge(changes.invalid_friend_changes(log))
     stored.apply(changes.valid_friend_changes(log))
     return stored.read()
 
@@ -41,7 +39,7 @@ def merge_profile_changes(spark: SparkSession, data: Data, output: str | None =
     if not stored.table.exists():
         stored.load(inputs.current_profiles())
     log = inputs.table("profile_changes")
-    _set_aside(folder, "profile_changes", changes.invalid_profile_changes(log))
+    upkeep.rejected_changes(folder / "rejected", log).merge(changes.invalid_profile_changes(log))
     stored.apply(changes.valid_profile_changes(log))
     return stored.read()
 
@@ -69,8 +67,3 @@ def address_history(spark: SparkSession, data: Data, output: str | None = None)
     valid = changes.valid_profile_changes(inputs.table("profile_changes"))
     history = upkeep.address_history(inputs.current_profiles(), valid)
     return write_table(history, output_folder(spark, output).path)
-
-
-def _set_aside(folder: Folder, log_name: str, invalid: DataFrame) -> None:
-    schema = f"{SCHEMAS[log_name]}, reason string"
-    KeyedTable(folder / "rejected", schema, ["change_id"]).merge(invalid)

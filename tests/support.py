@@ -1,7 +1,8 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,18 @@ def new_session(spark: SparkSession, conf: Mapping[str, object]) -> SparkSession
     return session
 
 
+def side_by_side(request, check: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
+    """Start `check` for all selected tests of a fixture, as one small job leaves most cores idle."""
+    cases = [
+        tuple(item.callspec.params[name] for name in parameters)
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = [column.split() for column in schema.split(",")]
     names = [name for name, _ in fields]
