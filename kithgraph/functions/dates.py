@@ -23,8 +23,8 @@ class AgeRule(StrEnum):
 
 def parse_birth_date(text: Column) -> Column:
     """The date written as `M/d/yyyy`, or null for any other form or a day that does not exist."""
-    iso_text = F.regexp_replace(text, _BIRTH_DATE, "$3-$1-$2")
-    return F.when(text.rlike(_BIRTH_DATE), iso_text.try_cast("date"))
+    # Text in any other form matches the second branch and becomes "--", which is no date.
+    return F.regexp_replace(text, rf"{_BIRTH_DATE}|(?s).+", "$3-$1-$2").try_cast("date")
 
 
 def month_and_day(day: Column) -> Column:

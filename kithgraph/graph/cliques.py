@@ -1,6 +1,7 @@
 """Groups in which everyone is a friend of everyone."""
 
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from kithgraph.storage.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
+_CLIQUES_PER_BATCH = 10_000
+
 
 def close_friend_groups(network: Network, min_size: int) -> DataFrame:
     """The maximal cliques of at least `min_size` users: sorted `members` and `member_count`.
@@ -67,17 +70,19 @@ def _clique_search(min_size: int) -> Callable[[Batches], Batches]:
                 candidates.remove(user)
                 tried.add(user)
 
+    def cliques_of(row: dict) -> Iterator[dict]:
+        friends: dict[int, set[int]] = {}
+        for middle, highs in zip(row["middle"], row["highs"], strict=True):
+            friends.setdefault(middle, set()).update(highs)
+            for high in highs:
+                friends.setdefault(high, set()).add(middle)
+        return ({"low": row["low"], "rest": rest} for rest in maximal_cliques(friends))
+
     def search(batches: Batches) -> Batches:
         schema = pa.schema([("low", pa.int64()), ("rest", pa.list_(pa.int64()))])
-        for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                friends: dict[int, set[int]] = {}
-                for middle, highs in zip(row["middle"], row["highs"], strict=True):
-                    friends.setdefault(middle, set()).update(highs)
-                    for high in highs:
-                        friends.setdefault(high, set()).add(middle)
-                found += [{"low": row["low"], "rest": rest} for rest in maximal_cliques(friends)]
-            yield pa.RecordBatch.from_pylist(found, schema)
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        found = chain.from_iterable(map(cliques_of, rows))
+        while some := list(islice(found, _CLIQUES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     return search

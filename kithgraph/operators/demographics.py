@@ -48,19 +48,14 @@ def friend_age_stats(entries: DataFrame, current: DataFrame, as_of: date) -> Dat
     )
 
 
-def with_state(entries: DataFrame, current: DataFrame) -> DataFrame:
-    """Add the `state` of the listing user. Users without one drop out."""
-    residents = current.where("state IS NOT NULL").select("user_id", "state")
-    return lookup(entries, residents, ["user_id"])
-
-
 def friend_age_quantiles(
     entries: DataFrame, current: DataFrame, as_of: date, percents: Sequence[int] = (10, 50, 90)
 ) -> DataFrame:
     """Per state, percentiles of the ages of everyone whom its residents list."""
     ages = user_ages(current, as_of).selectExpr("user_id AS friend_id", "age")
-    widely_listed = HotKeys.find(entries, ["friend_id"])
-    aged = lookup(with_state(entries, current), ages, ["friend_id"], hot=widely_listed)
+    residents = current.where("state IS NOT NULL").select("user_id", "state")
+    placed = lookup(entries, residents, ["user_id"])
+    aged = lookup(placed, ages, ["friend_id"], hot=HotKeys.find(entries, ["friend_id"]))
     return (
         age_histogram(aged, ["state"])
         .groupBy("state")
@@ -109,7 +104,7 @@ def state_connectedness(listings: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def upcoming_birthdays(listings: DataFrame, current: DataFrame, start: date, days: int) -> DataFrame:
+def upcoming_birthdays(entries: DataFrame, current: DataFrame, start: date, days: int) -> DataFrame:
     """Each user's friends whose next birthday falls in the `days` days from `start`."""
     born = F.col("birth_date")
     this_year = birthday_in(F.lit(start.year), born)
@@ -121,8 +116,8 @@ def upcoming_birthdays(listings: DataFrame, current: DataFrame, start: date, day
         .withColumn("turns", F.year("birthday") - F.year(born))
         .where((F.date_diff("birthday", F.lit(start)) < days) & (F.col("turns") > 0))
     )
-    reminders = with_friend(listings.where("user_id != friend_id"), celebrants)
-    return reminders.select(*ENTRY, "name", "birthday", "turns").distinct()
+    reminders = with_friend(entries.where("user_id != friend_id"), celebrants)
+    return reminders.select(*ENTRY, "name", "birthday", "turns")
 
 
 def place_rollup(entries: DataFrame, current: DataFrame, as_of: date) -> DataFrame:

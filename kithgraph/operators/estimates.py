@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import uniform_hash
 from kithgraph.operators import triangles
-from kithgraph.operators.demographics import with_state
-from kithgraph.operators.network import Network
-from kithgraph.storage.scratch import save
+from kithgraph.operators.network import FriendLists, Network
+from kithgraph.operators.skew import lookup
+from kithgraph.storage.scratch import materialize, save
 
 # 2^14 registers give a standard error of 0.8%, in 16 KB per state.
 AUDIENCE_SKETCH_BITS = 14
@@ -35,11 +35,15 @@ def estimate_triangles(network: Network, relative_error: float, first_draw: int
         share = min(1.0, share * 8)
 
 
-def audience_sketches(listings: DataFrame, current: DataFrame) -> DataFrame:
+def audience_sketches(friend_lists: FriendLists, current: DataFrame) -> DataFrame:
     """Per state: its exact number of `listers`, and a `sketch` of the ids that they list."""
-    sketch = F.hll_sketch_agg("friend_id", AUDIENCE_SKETCH_BITS)
-    sketches = with_state(listings, current).groupBy("state").agg(sketch.alias("sketch"))
-    listers = current.join(listings.select("user_id").distinct(), "user_id")
+    residents = current.where("state IS NOT NULL").select("user_id", "state")
+    listers = materialize(residents.join(friend_lists.friend_counts, "user_id", "left_semi"))
+    sketches = (
+        lookup(friend_lists.entries, listers, ["user_id"], hot=friend_lists.hubs)
+        .groupBy("state")
+        .agg(F.hll_sketch_agg("friend_id", AUDIENCE_SKETCH_BITS).alias("sketch"))
+    )
     return listers.groupBy("state").agg(F.count("*").alias("listers")).join(sketches, "state")
 
 

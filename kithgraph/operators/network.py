@@ -64,6 +64,11 @@ class Network(FriendLists):
         """Join a table keyed by `user_id` to the column `on` of rows made from this network."""
         return lookup(rows, users.withColumnRenamed("user_id", on), [on], how, self.hubs)
 
+    def entries_of(self, pairs: DataFrame) -> DataFrame:
+        """The entries of the users who are in one of `pairs`."""
+        users = both_ways(pairs).select("user_id").distinct()
+        return self.attach(self.entries, users, "user_id", "left_semi")
+
     def with_friend_counts(self, pairs: DataFrame) -> DataFrame:
         """Add `friend_count_a` and `friend_count_b` to pairs made from this network."""
         return attach_to_both(pairs, self.friend_counts, self.hubs)

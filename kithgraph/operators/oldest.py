@@ -15,9 +15,9 @@ def _oldest_first() -> list[Column]:
     return [F.desc("max_friend_age"), F.asc("user_id")]
 
 
-def oldest_friend_age(listings: DataFrame, ages: DataFrame) -> DataFrame:
-    """`max_friend_age` of each user who lists someone with an age. Entries may repeat."""
-    return friend_ages(listings, ages).groupBy("user_id").agg(F.max("age").alias("max_friend_age"))
+def oldest_friend_age(entries: DataFrame, ages: DataFrame) -> DataFrame:
+    """`max_friend_age` of each user who lists someone with an age."""
+    return friend_ages(entries, ages).groupBy("user_id").agg(F.max("age").alias("max_friend_age"))
 
 
 def sort_by_friend_age(oldest: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def top_k_users(oldest: DataFrame, k: int) -> DataFrame:
 
 def with_addresses(users: DataFrame, profiles: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the users' own addresses: a row per profile line, so possibly none or several."""
-    joined = lookup(profiles.drop("name", "dob_raw", "birth_date"), users, ["user_id"], hot=hot)
+    joined = lookup(profiles, users, ["user_id"], hot=hot)
     return joined.select("user_id", *ADDRESS, "max_friend_age")
 
 

@@ -12,7 +12,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kithgraph import settings
 from kithgraph.operators.skew import HotKeys
 from kithgraph.storage.scratch import materialize
 
@@ -54,8 +53,7 @@ class OrderedGroups:
     @classmethod
     def in_pieces(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Cut every group. The pieces are written, so all readers see the same boundaries."""
-        ranges = settings.shuffle_partitions(rows.sparkSession)
-        ranged = rows.repartitionByRange(ranges, *keys, *order)
+        ranged = rows.repartitionByRange(*keys, *order)
         pieces = materialize(ranged.withColumn(PIECE, F.spark_partition_id()))
         return cls(pieces, keys, order, has_pieces=True)
 

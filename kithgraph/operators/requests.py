@@ -7,7 +7,7 @@ from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators import mutual
 from kithgraph.operators.network import FriendLists, Network
 from kithgraph.operators.ordered import OrderedGroups
-from kithgraph.operators.pairs import ENTRY, PAIR, both_ways, distinct_pairs
+from kithgraph.operators.pairs import ENTRY, PAIR, distinct_pairs
 from kithgraph.operators.skew import grid_join, lookup
 from kithgraph.operators.triangles import upward_entries
 from kithgraph.storage.scratch import materialize
@@ -23,12 +23,13 @@ def mutual_friends_for_requests(friend_lists: FriendLists, pairs: DataFrame) ->
 def answer_requests(network: Network, requests: DataFrame) -> DataFrame:
     """Add `are_friends` and `mutual_count` to stored requests about two different users.
 
-    A pair is worked out once, however often and in whichever order it is asked about.
+    A pair is worked out once, however often and in whichever order it is asked about. Only the
+    lists of the users concerned are shuffled, so a small batch costs one scan of the network.
     """
     pairs = materialize(distinct_pairs(requests, *PAIR))
-    counts = mutual.count_per_pair(mutual.intersect_friend_lists(network, pairs))
-    friends = network.friendships.join(pairs, PAIR, "left_semi")
-    answers = mutual.for_every_pair(mutual.mark_friends(pairs, friends), counts)
+    concerned = FriendLists.store(network.entries_of(pairs))
+    counts = mutual.count_per_pair(mutual.intersect_friend_lists(concerned, pairs))
+    answers = mutual.for_every_pair(mutual.mark_friends(pairs, concerned.entries.toDF(*PAIR)), counts)
     keyed = requests.withColumns({"lower": F.least(*PAIR), "higher": F.greatest(*PAIR)})
     key = ["lower", "higher"]
     return lookup(keyed, answers.toDF(*key, "are_friends", "mutual_count"), key).drop(*key)
@@ -52,8 +53,7 @@ def _three_apart(network: Network, pairs: DataFrame) -> DataFrame:
     a friend of one user, and is above a friend of the other. Steps up are few: none leads out
     of the biggest hub.
     """
-    asked = both_ways(pairs).select("user_id").distinct()
-    first = network.attach(network.entries, asked, "user_id", "left_semi")
+    first = network.entries_of(pairs)
     steps_up = upward_entries(network).select(ENTRY)
     second = network.attach(first.toDF("user_id", "via"), steps_up, "via")
     reached = first.select(*ENTRY, F.lit(1).alias("hops")).union(second.select(*ENTRY, F.lit(2)))

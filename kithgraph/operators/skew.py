@@ -3,7 +3,7 @@
 The rows of a hot key are dealt into slices, and their partners are copied to every slice. The
 slice is a hash of the row, never a random number, so a task that is run again after a lost
 executor sends each row to the same place. Which keys count as hot changes only the layout of
-the work, never the result.
+the work, never the result. Exact copies of a row share a slice, so callers drop repeats first.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> HotKeys:
-        """Look for hot keys in one scan that shuffles only a small share of the rows."""
+        """Look for hot keys in one scan that parses and shuffles only a small share of the rows."""
         slice_rows = min(slice_rows or math.inf, settings.slice_rows(rows.sparkSession))
         share = min(1.0, _PROBES_PER_SLICE / slice_rows)
-        probes = rows.where(uniform_hash(*rows.columns) < share)
+        probes = rows.where(uniform_hash(*_telling_apart(rows, keys)) < share)
         counts = probes.groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
         return cls.from_counts(counts, keys, "_rows", slice_rows)
 
@@ -87,6 +87,12 @@ class HotKeys:
         return F.expr(f"CASE {cases} ELSE 1 END")
 
 
+def _telling_apart(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns that tell the rows of one key apart. A line number does so without parsing."""
+    others = [name for name in rows.columns if name not in keys]
+    return ["line_no"] if "line_no" in others else others
+
+
 def one_slice(slices: Column, spread: Sequence[str]) -> Column:
     """The slice that a row belongs to, chosen by its `spread` columns."""
     return F.when(slices > 1, F.pmod(F.hash(*spread), slices)).otherwise(0)
@@ -106,7 +112,7 @@ def sliced_join(
     spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join with the left rows of each key in `slices` slices."""
-    left = left.withColumn("_slice", one_slice(slices, spread or left.columns))
+    left = left.withColumn("_slice", one_slice(slices, spread or _telling_apart(left, on)))
     right = right.withColumn("_slice", every_slice(slices))
     return left.join(right, [*on, "_slice"], how).drop("_slice")
 
@@ -147,7 +153,7 @@ def grid_join(
     slices = right_hot.slices(*on)
     return sliced_join(
         left.withColumn("_right_slice", every_slice(slices)),
-        right.withColumn("_right_slice", one_slice(slices, right.columns)),
+        right.withColumn("_right_slice", one_slice(slices, _telling_apart(right, on))),
         [*on, "_right_slice"],
         "inner",
         left_hot.slices(*on),

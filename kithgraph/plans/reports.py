@@ -110,7 +110,7 @@ def top_users_by_oldest_friend(
     Columns: user_id, street, city, state, max_friend_age, line.
     """
     inputs = Dataset(spark, data)
-    top = _top_users(inputs.listings(), inputs.profiles(), as_of, count, age_rule)
+    top = _top_users(inputs.entries(), inputs.profiles(), as_of, count, age_rule)
     return _deliver(reports.report_top_users(top), output, _TOP_USER_ORDER)
 
 
@@ -143,7 +143,7 @@ def staged_top_users(
 
     def save_ages(path: str) -> None:
         ages = greatest_ages(inputs.profiles(), as_of, age_rule)
-        write_table(oldest.oldest_friend_age(inputs.listings(), ages), path)
+        write_table(oldest.oldest_friend_age(inputs.entries(), ages), path)
 
     stage = saved_ages or run.step("oldest_friend_age", save_ages)
     if not is_finished(Folder(spark, stage)):
@@ -195,45 +195,45 @@ def run_all_reports(
 
         written[name] = run.step(name, write)
 
-    listings = load("loaded_listings", inputs.listings)
+    entries = load("loaded_entries", inputs.entries)
     profiles = load("loaded_profiles", inputs.profiles)
     report(
         "mutual_friends_all",
-        lambda: reports.report_pairs(reports.mutual_friends_all(listings)),
+        lambda: reports.report_pairs(reports.mutual_friends_all(entries)),
         PAIR,
     )
     report(
         "mutual_friends_for_pairs",
-        lambda: reports.report_pairs(reports.mutual_friends_for_pairs(listings, pairs)),
+        lambda: reports.report_pairs(reports.mutual_friends_for_pairs(entries, pairs)),
         PAIR,
     )
     report(
         "mutual_friends_of",
-        lambda: reports.report_two_users(reports.mutual_friends_of(listings, user_a, user_b)),
+        lambda: reports.report_two_users(reports.mutual_friends_of(entries, user_a, user_b)),
     )
     report(
         "mutual_friend_details",
         lambda: reports.report_details(
-            reports.mutual_friend_details(listings, profiles, user_a, user_b)
+            reports.mutual_friend_details(entries, profiles, user_a, user_b)
         ),
     )
     report(
         "top_users_by_oldest_friend",
-        lambda: reports.report_top_users(_top_users(listings, profiles, as_of, count)),
+        lambda: reports.report_top_users(_top_users(entries, profiles, as_of, count)),
         _TOP_USER_ORDER,
     )
     return read_numbered_texts(spark, written).toDF("report", "line_number", "line")
 
 
 def _top_users(
-    listings: DataFrame,
+    entries: DataFrame,
     profiles: DataFrame,
     as_of: date,
     count: int,
     age_rule: AgeRule = AgeRule.CALENDAR,
 ) -> DataFrame:
     ages = greatest_ages(profiles, as_of, age_rule)
-    return oldest.top_users(oldest.oldest_friend_age(listings, ages), profiles, count)
+    return oldest.top_users(oldest.oldest_friend_age(entries, ages), profiles, count)
 
 
 def _deliver(rows: DataFrame, output: str | None, order: Sequence[str] = ()) -> DataFrame:

@@ -31,12 +31,12 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
         F.nullif(F.get(fields, position), F.lit("")).alias(name)
         for name, position in DETAIL_FIELDS.items()
     ]
+    born = parse_birth_date(F.get(fields, DETAIL_FIELDS["dob_raw"])).alias("birth_date")
     others = [name for name in lines.columns if name != "line"]
     return (
         lines.where(has_user_id(F.col("line")))
         .withColumn("fields", F.split("line", ","))
-        .select(*others, F.get(fields, 0).try_cast("bigint").alias("user_id"), *details)
-        .withColumn("birth_date", parse_birth_date(F.col("dob_raw")))
+        .select(*others, F.get(fields, 0).try_cast("bigint").alias("user_id"), *details, born)
     )
 
 

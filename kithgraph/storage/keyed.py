@@ -76,6 +76,10 @@ class KeyedTable:
         """The current rows. `narrow` picks keys before their versions are shuffled together."""
         return self._winners(self._live_spans(), narrow)
 
+    def history(self) -> DataFrame:
+        """All stored rows, without a shuffle. If no key was written twice, that is the table."""
+        return self._rows(self._live_spans())
+
     def compact(self) -> str:
         """Fold everything into one plain Parquet folder and return its path."""
         spans = self._live_spans()
@@ -117,17 +121,17 @@ class KeyedTable:
         ordered = rows.to(self._schema).sortWithinPartitions(*self.keys)
         publish(self.folder, span.name, ordered.write.parquet)
 
-    def _winners(
-        self, spans: list[_Span], narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def _rows(self, spans: list[_Span]) -> DataFrame:
         spark = self.folder.spark
         if not spans:
             return spark.createDataFrame([], self._schema).limit(0)
-        rows = spark.read.schema(self._schema).parquet(
-            *[(self.folder / span.name).path for span in spans]
-        )
-        if narrow:
-            rows = narrow(rows)
+        paths = [(self.folder / span.name).path for span in spans]
+        return spark.read.schema(self._schema).parquet(*paths)
+
+    def _winners(
+        self, spans: list[_Span], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        rows = narrow(self._rows(spans)) if narrow else self._rows(spans)
         if len(spans) > 1:
             values = [name for name in self._schema.names if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(

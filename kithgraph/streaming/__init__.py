@@ -4,6 +4,6 @@ Each job is a function `job(spark, data, output, ...)`. It works through the fil
 not seen yet and returns its table. Started again on the same `output`, it resumes.
 
 No row is ever too late. A watermark would drop late rows, and without one Spark's state would
-hold the whole history on the executors. So events are kept in a stored journal instead, and a
-batch reads back only the days that it touches.
+hold every event ever seen. So the jobs that need past events keep them in a stored journal, and
+a batch reads back only the days that it touches.
 """

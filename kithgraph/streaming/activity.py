@@ -40,7 +40,7 @@ def stream_answer_requests(
 
     requests = stream.read("pair_requests").where("user_a != user_b")
     stream.for_each_batch(requests.selectExpr("request_id", *PAIR, "received_at AS at"), answer_new)
-    return answers.read().drop(REVISION)
+    return answers.history().drop(REVISION)
 
 
 def stream_hourly_changes(
@@ -149,4 +149,4 @@ def stream_request_conversions(
         .select("change_id", *ordered_pair(*ENTRY), F.col("changed_at").alias("at"))
     )
     stream.for_each_batch(requests.unionByName(adds, allowMissingColumns=True), match_new)
-    return conversions.read().drop(REVISION)
+    return conversions.history().drop(REVISION)

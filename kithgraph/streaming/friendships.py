@@ -27,10 +27,17 @@ def stream_adjacency_ingest(
     Columns: user_id, friend_id.
     """
     stream = Stream(spark, data, output, pace)
-    table = (stream.folder / "entries").path
-    entries = parse_listings(stream.read("adjacency_lines")).dropDuplicates()
-    stream.run(entries.writeStream.format("parquet").option("path", table))
-    return spark.read.schema(entries.schema).parquet(table)
+    entries = KeyedTable(stream.folder / "entries", "user_id bigint, friend_id bigint", ENTRY)
+
+    def append_new(listings: DataFrame, batch: int) -> None:
+        # The table is sorted by user, so only the pages in the batch's range of users are read.
+        lowest, highest = listings.agg(F.min("user_id"), F.max("user_id")).first()
+        stored = entries.history().where(F.col("user_id").between(lowest, highest))
+        seen = stored.join(listings.distinct(), ENTRY, "left_semi")
+        entries.merge(listings.distinct().join(seen, ENTRY, "left_anti"), batch)
+
+    stream.for_each_batch(parse_listings(stream.read("adjacency_lines")), append_new)
+    return entries.history().select(ENTRY)
 
 
 def stream_friendship_state(
@@ -38,16 +45,14 @@ def stream_friendship_state(
 ) -> DataFrame:
     """Keep the current state of every changed friendship in `states`, ended ones included.
 
-    The latest change wins, so a late, older change never overrides a newer one.
+    Spark's state holds the latest change of each pair, so a late, older one never overrides it.
     Columns: user_a, user_b, are_friends, change_id, changed_at.
     """
     stream = Stream(spark, data, output, pace)
     schema = f"user_a bigint, user_b bigint, are_friends boolean, {upkeep.CHANGE_COLUMNS}"
-    states = KeyedTable(stream.folder / "states", schema, PAIR, upkeep.LATEST_CHANGE)
-    stream.for_each_batch(
-        valid_friend_changes(stream.read("friend_changes")),
-        lambda changes, batch: states.merge(upkeep.friendship_states(changes), batch),
-    )
+    states = KeyedTable(stream.folder / "states", schema, PAIR)
+    latest = upkeep.friendship_states(valid_friend_changes(stream.read("friend_changes")))
+    stream.for_each_batch(latest, states.merge)
     return states.read().select(*PAIR, "are_friends", "change_id", "changed_at")
 
 
@@ -93,13 +98,13 @@ def stream_oldest_friend(
     oldest = KeyedTable(stream.folder / "oldest_friends", schema, ["user_id"], seniority)
 
     def add_friendships(links: DataFrame, batch: int) -> None:
-        friends = friend_ages(both_ways(links.toDF(*PAIR)), ages).toDF(*ENTRY, "max_friend_age")
+        entries = both_ways(distinct_pairs(links, *ENTRY))
+        friends = friend_ages(entries, ages).toDF(*ENTRY, "max_friend_age")
         best = friends.groupBy("user_id").agg(
             F.expr("max(max_friend_age) AS max_friend_age"),
             F.expr(f"max_by(friend_id, {seniority}) AS friend_id"),
         )
         oldest.merge(best, batch)
 
-    links = stream.read("friend_links").where("user_id != friend_id").select(ENTRY)
-    stream.for_each_batch(links, add_friendships)
+    stream.for_each_batch(stream.read("friend_links").select(ENTRY), add_friendships)
     return oldest.read().select("user_id", "max_friend_age", "friend_id")

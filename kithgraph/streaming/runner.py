@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from kithgraph import settings
 from kithgraph.sources.dataset import SCHEMAS, Data, Dataset
@@ -52,23 +51,27 @@ class Stream:
         return reader.schema(SCHEMAS[name]).parquet(source)
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
-        """Call `handle` with each batch, stored, and its number. A batch may come twice."""
+        """Start or resume the stream and wait until it ends.
+
+        `handle` gets the new or updated rows of each batch, stored, and the batch's number. After
+        a stop, the last batch may come a second time.
+        """
 
         def run_batch(batch: DataFrame, number: int) -> None:
             with temporary_tables():
                 handle(materialize(batch, self.spark), number)
 
-        self.run(rows.writeStream.foreachBatch(run_batch))
-
-    def run(self, writer: DataStreamWriter) -> None:
-        """Start or resume the query and wait until it ends."""
         every = self._pace.every
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
+        writer = (
+            rows.writeStream.outputMode("update")
+            .foreachBatch(run_batch)
+            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        )
         # State is kept off the heap, unless the session has chosen a store of its own.
         store = self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB
         with settings.overridden(self.spark, {_STATE_STORE: store}):
-            query = writer.trigger(**trigger).start()
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kithgraph import settings
 from kithgraph.sources.dataset import SCHEMAS
 
-# Nothing is broadcast, a handful of rows makes a key hot, and the clock is far from UTC.
+# Nothing is broadcast or merged, a handful of rows makes a key hot, and the clock is far from UTC.
 AS_IF_LARGE = {
     settings.SLICE_ROWS: 6,
     settings.BROADCAST_BYTES: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 

@@ -169,7 +169,6 @@ def test_top_users_on_another_day(written, rule, age):
 
 
 def test_a_report_in_several_files_is_still_in_order(large, odd_data, tmp_path):
-    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = rows_of(reports.mutual_friends_all(large, odd_data, str(tmp_path)))
     assert len(list(tmp_path.glob("part-*"))) > 1
     assert report_lines(tmp_path) == [line for *_, line in rows]
