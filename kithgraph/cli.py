@@ -85,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options(job):
             _add_option(command, option)
         inputs = command.add_argument_group("inputs", "A job needs only the inputs that it reads.")
-        inputs.add_argument("--data", metavar="FOLDER", help="folder with an INPUT.parquet for each")
+        inputs.add_argument("--data", metavar="FOLDER", help="folder of INPUT.parquet tables")
         for table in SCHEMAS:
             inputs.add_argument(_flag(table), metavar="PATH")
     return parser

@@ -41,7 +41,9 @@ def modularity_communities(network: Network, min_gain: float, max_sweeps: int) -
     """
     total = max(network.entry_count, 1)
     graph = FriendLists(network.entries.withColumn("weight", F.lit(1)))
-    nodes = network.friend_counts.selectExpr("user_id", "double(friend_count) AS volume", "1L AS size")
+    nodes = network.friend_counts.selectExpr(
+        "user_id", "double(friend_count) AS volume", "1L AS size"
+    )
     members = network.friend_counts.selectExpr("user_id", "user_id AS community_id")
     levels: list[DataFrame] = []
     best = float("-inf")

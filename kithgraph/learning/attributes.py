@@ -91,7 +91,9 @@ def predict_age(
     )
     listers = users.where("friend_count > 0").join(summaries, "user_id", "left")
     described = save(
-        listers.fillna(0, summaries.columns[1:]), examples=F.count("known"), spread=F.stddev("known")
+        listers.fillna(0, summaries.columns[1:]),
+        examples=F.count("known"),
+        spread=F.stddev("known"),
     )
     age = F.lit(float(typical))
     if described.figures["examples"] > len(AGE_FEATURES) and described.figures["spread"]:

@@ -21,8 +21,8 @@ def standard_traits(network: Network) -> DataFrame:
     )
     traits = user_clustering(network).join(of_friends, "user_id")
     moments = {
-        trait: F.expr(f"array(avg({trait}), if(min({trait}) < max({trait}), stddev_pop({trait}), 0))")
-        for trait in TRAITS
+        name: F.expr(f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))")
+        for name in TRAITS
     }
     saved = save(traits.withColumn("log_friends", F.log("friend_count")), **moments)
 
@@ -50,7 +50,7 @@ def user_segments(network: Network, count: int, restarts: int) -> DataFrame:
     ]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     distances = [
-        " + ".join(f"pow({trait} - {value}D, 2)" for trait, value in zip(TRAITS, centre, strict=True))
+        " + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(TRAITS, centre, strict=True))
         for centre in sorted(centre.tolist() for centre in tightest.clusterCenters())
     ]
     return users.withColumn("distances", F.expr(f"array({', '.join(distances)})")).selectExpr(

@@ -76,7 +76,9 @@ def request_conversions(requests: DataFrame, adds: DataFrame, within: timedelta)
         "request_id",
         F.unix_micros("at").alias("asked"),
     )
-    added = adds.select(*PAIR, period.alias("period"), "change_id", F.unix_micros("at").alias("added"))
+    added = adds.select(
+        *PAIR, period.alias("period"), "change_id", F.unix_micros("at").alias("added")
+    )
     hot = [HotKeys.find(side, key, SELF_JOIN_SLICE_ROWS) for side in (asked, added)]
     return (
         grid_join(asked, added, key, *hot)

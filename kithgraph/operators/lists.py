@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from kithgraph.operators.ordered import PIECE, OrderedGroups
 
 
-def sorted_pieces(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
-    """Each group's `items` as a sorted array. A hot group takes several rows, by `piece`."""
-    groups = OrderedGroups.of(rows.select(*keys, item), keys, [item])
-    return groups.rows.groupBy(*keys, PIECE).agg(F.sort_array(F.collect_list(item)).alias("items"))
+def sorted_pieces(groups: OrderedGroups) -> DataFrame:
+    """The one column that groups are ordered by, as an array of `items` per `piece`."""
+    items = F.sort_array(F.collect_list(*groups.order))
+    return groups.rows.groupBy(*groups.keys, PIECE).agg(items.alias("items"))
 
 
 def join_pieces(
@@ -39,9 +39,14 @@ def join_pieces(
     return texts.where(F.col(PIECE).isNull()).drop(PIECE).unionByName(rejoined)
 
 
-def sorted_id_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sorted_id_list(rows: DataFrame, keys: Sequence[str], may_be_hot: bool = True) -> DataFrame:
     """Each group's `friend_id` values, ascending and comma-joined: `item_count` and `text`."""
-    return join_pieces(sorted_pieces(rows, keys, "friend_id"), keys, F.col("items"))
+    ids = rows.select(*keys, "friend_id")
+    if may_be_hot:
+        groups = OrderedGroups.store(ids, keys, ["friend_id"])
+    else:
+        groups = OrderedGroups.of(ids, keys, ["friend_id"], is_hot=None)
+    return join_pieces(sorted_pieces(groups), keys, F.col("items"))
 
 
 def friend_sets(entries: DataFrame) -> DataFrame:
@@ -49,7 +54,8 @@ def friend_sets(entries: DataFrame) -> DataFrame:
 
     Most users take one row, with a null `piece`. A hub's set runs over several.
     """
-    return sorted_pieces(entries, ["user_id"], "friend_id").withColumnRenamed("items", "friends")
+    groups = OrderedGroups.store(entries, ["user_id"], ["friend_id"])
+    return sorted_pieces(groups).withColumnRenamed("items", "friends")
 
 
 def friend_edges(sets: DataFrame) -> DataFrame:

@@ -60,6 +60,10 @@ class ListedNetwork(Network):
         )
         return third_users.select(*PAIR, "friend_id").union(self._due_to_self_listing())
 
+    def mutual_lists(self) -> DataFrame:
+        """`list_per_pair` of all `pairs`. Only hubs can share too many for one task."""
+        return list_per_pair(self.mutual_friends(), may_be_hot=bool(self.hubs))
+
     def _self_listers(self) -> DataFrame:
         return self.pairs.where("user_a = user_b").selectExpr("user_a AS user_id")
 
@@ -137,9 +141,9 @@ def count_per_pair(mutual: DataFrame) -> DataFrame:
     return mutual.groupBy(PAIR).agg(F.count("*").alias("mutual_count"))
 
 
-def list_per_pair(mutual: DataFrame) -> DataFrame:
+def list_per_pair(mutual: DataFrame, may_be_hot: bool = True) -> DataFrame:
     """`mutual_count` and the comma-joined `mutual_friends` of each pair that has any."""
-    texts = sorted_id_list(materialize(mutual), PAIR)
+    texts = sorted_id_list(mutual, PAIR, may_be_hot)
     return texts.withColumnsRenamed({"item_count": "mutual_count", "text": "mutual_friends"})
 
 
@@ -191,6 +195,6 @@ def pass_lone_lists_through(intersected: DataFrame, entries: DataFrame) -> DataF
         ["sole_lister"],
         "left_semi",
     )
-    lone = lookup(one_sided, sorted_id_list(materialize(passed), ["sole_lister"]), ["sole_lister"])
+    lone = lookup(one_sided, sorted_id_list(passed, ["sole_lister"]), ["sole_lister"])
     two_sided = intersected.where("sole_lister IS NULL").drop("sole_lister")
     return two_sided.union(lone.select(*PAIR, "text"))

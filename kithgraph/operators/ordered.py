@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kithgraph.operators.skew import HotKeys
-from kithgraph.storage.scratch import materialize
+from kithgraph.storage.scratch import materialize, save
 
 # Rises with the order inside a hot group; null in a group that was left whole.
 PIECE = "piece"
@@ -29,27 +29,22 @@ class OrderedGroups:
     has_pieces: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Find the hot groups and cut them. `rows` is scanned several times, so store it first."""
-        return cls.cut_where(rows, keys, order, HotKeys.find(rows, keys), keys)
-
-    @classmethod
-    def cut_where(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        hot: HotKeys,
-        hot_keys: Sequence[str],
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_hot: Column | None
     ) -> OrderedGroups:
-        """Cut the groups whose `hot_keys`, which are some of `keys`, are known to be `hot`."""
+        """Cut the groups that `is_hot` marks, if any. That takes more scans of `rows`."""
         whole = rows.withColumn(PIECE, F.lit(None).cast("int"))
-        if not hot:
+        if is_hot is None:
             return cls(whole, keys, order, has_pieces=False)
-        is_hot = hot.slices(*hot_keys) > 1
         cut = cls.in_pieces(rows.where(is_hot), keys, order)
         return replace(cut, rows=whole.where(~is_hot).unionByName(cut.rows))
 
+    @classmethod
+    def store(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Compute the rows once, look for hot groups, and cut those."""
+        saved = save(rows)
+        return cls.of(saved.frame, keys, order, HotKeys.find_in_saved(saved, keys).test(*keys))
+
     @classmethod
     def in_pieces(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Cut every group. The pieces are written, so all readers see the same boundaries."""

@@ -8,6 +8,7 @@ from kithgraph.functions.ids import given_pair
 from kithgraph.operators import mutual
 from kithgraph.operators.lists import join_pieces, sorted_pieces
 from kithgraph.operators.mutual import ListedNetwork, OneSided
+from kithgraph.operators.ordered import OrderedGroups
 from kithgraph.operators.pairs import (
     PAIR,
     PairOrder,
@@ -28,7 +29,7 @@ def mutual_friends_all(
 ) -> DataFrame:
     """`mutual_friends` of every pair of which one lists the other, unless there are none."""
     network = ListedNetwork(listings)
-    found = mutual.list_per_pair(network.mutual_friends())
+    found = network.mutual_lists()
     if OneSided(one_sided) is OneSided.PASSTHROUGH:
         intersected = mutual.intersect_by_pair(network.pairs, found)
         found = mutual.pass_lone_lists_through(intersected, network.listed_entries())
@@ -79,8 +80,8 @@ def mutual_friend_details(
 def details_per_pair(mutual_profiles: DataFrame) -> DataFrame:
     """Per pair, the `entry_count` and `details` of its mutual friends' profile lines, by id."""
     entry = F.struct("friend_id", "label", "line_no").alias("entry")
-    labels = materialize(user_labels(mutual_profiles).select(*PAIR, entry))
-    pieces = sorted_pieces(labels, PAIR, "entry")
+    labels = user_labels(mutual_profiles).select(*PAIR, entry)
+    pieces = sorted_pieces(OrderedGroups.store(labels, PAIR, ["entry"]))
     texts = join_pieces(pieces, PAIR, F.col("items.label"), lines.DETAILS_SEPARATOR)
     return texts.toDF(*PAIR, "entry_count", "details")
 

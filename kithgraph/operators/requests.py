@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators import mutual
 from kithgraph.operators.network import FriendLists, Network
-from kithgraph.operators.ordered import OrderedGroups
 from kithgraph.operators.pairs import ENTRY, PAIR, distinct_pairs
-from kithgraph.operators.skew import grid_join, lookup
+from kithgraph.operators.skew import lookup
 from kithgraph.operators.triangles import upward_entries
 from kithgraph.storage.scratch import materialize
 
@@ -17,7 +15,7 @@ def mutual_friends_for_requests(friend_lists: FriendLists, pairs: DataFrame) ->
     """`are_friends`, `mutual_count` and `mutual_friends` for a stored table of distinct pairs."""
     marked = mutual.mark_friends(pairs, distinct_pairs(friend_lists.entries, *ENTRY))
     found = mutual.intersect_friend_lists(friend_lists, pairs)
-    return mutual.for_every_pair(marked, mutual.list_per_pair(found))
+    return mutual.for_every_pair(marked, mutual.list_per_pair(found, bool(friend_lists.hubs)))
 
 
 def answer_requests(network: Network, requests: DataFrame) -> DataFrame:
@@ -29,7 +27,8 @@ def answer_requests(network: Network, requests: DataFrame) -> DataFrame:
     pairs = materialize(distinct_pairs(requests, *PAIR))
     concerned = FriendLists.store(network.entries_of(pairs))
     counts = mutual.count_per_pair(mutual.intersect_friend_lists(concerned, pairs))
-    answers = mutual.for_every_pair(mutual.mark_friends(pairs, concerned.entries.toDF(*PAIR)), counts)
+    marked = mutual.mark_friends(pairs, concerned.entries.toDF(*PAIR).where("user_a < user_b"))
+    answers = mutual.for_every_pair(marked, counts)
     keyed = requests.withColumns({"lower": F.least(*PAIR), "higher": F.greatest(*PAIR)})
     key = ["lower", "higher"]
     return lookup(keyed, answers.toDF(*key, "are_friends", "mutual_count"), key).drop(*key)
@@ -60,66 +59,3 @@ def _three_apart(network: Network, pairs: DataFrame) -> DataFrame:
     nearby = FriendLists.store(reached.groupBy(ENTRY).agg(F.min("hops").alias("hops")))
     meetings = mutual.intersect_friend_lists(nearby, pairs, add_up="hops")
     return meetings.where("hops <= 3").select(PAIR).distinct()
-
-
-def friendship_steps(friendships: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each moment `at` which a pair became friends (`step` 1) or stopped (-1).
-
-    `friendships` hold from the beginning, which is a null `at`; `changes` are valid changes.
-    """
-    initial = friendships.selectExpr(*PAIR, "timestamp(NULL) AS at", "1 AS friends")
-    changed = changes.groupBy(*ordered_pair(*ENTRY), "changed_at").agg(
-        F.max_by(F.expr("int(change_type = 'add')"), "change_id")
-    )
-    states = OrderedGroups.of(materialize(initial.union(changed)), PAIR, ["at"])
-    compared = states.with_previous("before", F.col("friends")).frame()
-    return compared.selectExpr(*PAIR, "at", "friends - ifnull(before, 0) AS step").where("step != 0")
-
-
-def mutual_counts_as_of(steps: DataFrame, requests: DataFrame) -> DataFrame:
-    """`are_friends` and `mutual_count` of each distinct request at its `asked_at`.
-
-    Each requested pair gets a timeline of the moments when its count went up or down. The
-    requests are merged into it and read off a running sum, so a pair that is asked about a
-    million times costs one timeline and a million rows.
-    """
-    steps = materialize(steps)
-    asks = materialize(requests.select(*ordered_pair(*PAIR), "asked_at", "request_id"))
-    pairs = materialize(asks.select(PAIR).distinct())
-    own = lookup(steps, pairs, PAIR, "left_semi").selectExpr(*PAIR, "at", "step", "0 AS gained")
-    moments = (
-        own.union(_mutual_friend_steps(steps, pairs).selectExpr(*PAIR, "at", "0", "gained"))
-        .groupBy(*PAIR, "at")
-        .agg(F.sum("step").alias("step"), F.sum("gained").alias("gained"))
-    )
-    # A null request_id sorts first, so a change counts for a request made at the same instant.
-    timeline = moments.withColumn("request_id", F.lit(None)).union(
-        asks.selectExpr(*PAIR, "asked_at", "0", "0", "request_id")
-    )
-    return (
-        OrderedGroups.of(materialize(timeline), PAIR, ["at", "request_id"])
-        .with_running_sum("friends", F.col("step"))
-        .with_running_sum("mutual_count", F.col("gained"))
-        .where("request_id IS NOT NULL")
-        .frame()
-        .selectExpr("request_id", "friends > 0 AS are_friends", "mutual_count")
-    )
-
-
-def _mutual_friend_steps(steps: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each moment `at` which one of `pairs` `gained` a mutual friend (1) or lost one (-1)."""
-    ever = Network.store(steps.select(PAIR).distinct())
-    sides = mutual.intersect_friend_lists(ever, pairs).withColumn("side", F.explode(F.array(*PAIR)))
-    link = ["lower", "higher"]
-    keyed = sides.withColumns(
-        {"lower": F.least("side", "friend_id"), "higher": F.greatest("side", "friend_id")}
-    )
-    events = grid_join(materialize(keyed), steps.toDF(*link, "at", "step"), link).drop(*link)
-    # `links` counts how many of the two users are friends with the third after each event.
-    counted = OrderedGroups.of(materialize(events), [*PAIR, "friend_id"], ["at", "side"])
-    return (
-        counted.with_running_sum("links", F.col("step"))
-        .frame()
-        .selectExpr(*PAIR, "at", "int(links = 2) - int(links - step = 2) AS gained")
-        .where("gained != 0")
-    )

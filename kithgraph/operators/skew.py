@@ -86,6 +86,10 @@ class HotKeys:
         )
         return F.expr(f"CASE {cases} ELSE 1 END")
 
+    def test(self, *keys: str) -> Column | None:
+        """Whether the key in these columns is hot; None if no key is."""
+        return self.slices(*keys) > 1 if self else None
+
 
 def _telling_apart(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns that tell the rows of one key apart. A line number does so without parsing."""

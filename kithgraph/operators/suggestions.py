@@ -109,8 +109,10 @@ def _shortlist(network: Network, idols: DataFrame, count: int) -> DataFrame:
         ["idol"],
         HotKeys.find(wanted, ["idol"], SELF_JOIN_SLICE_ROWS),
         network.hubs,
-    ).selectExpr(*ranking, "places", "size(array_except(before, also_follows)) AS lacks", "follower")
-    groups = OrderedGroups.cut_where(entrants, ranking, ["lacks", "follower"], network.hubs, ["idol"])
+    ).selectExpr(
+        *ranking, "places", "size(array_except(before, also_follows)) AS lacks", "follower"
+    )
+    groups = OrderedGroups.of(entrants, ranking, ["lacks", "follower"], network.hubs.test("idol"))
     # Places are handed out in tiers that double, so a user meets at most twice as many as needed.
     ranked = materialize(
         groups.with_position("place")

@@ -20,10 +20,11 @@ def shared_friend_scores(network: Network, mutual: DataFrame) -> DataFrame:
 
     The score is that of Adamic and Adar, "Friends and neighbors on the Web", 2003.
     """
+    rarity = 1 / F.log("friend_count")
     return (
         network.attach(mutual, network.friend_counts, "friend_id")
         .groupBy(PAIR)
-        .agg(F.count("*").alias("mutual_count"), F.expr("sum(1 / ln(friend_count)) AS rarity_score"))
+        .agg(F.count("*").alias("mutual_count"), F.sum(rarity).alias("rarity_score"))
     )
 
 

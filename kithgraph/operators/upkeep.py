@@ -34,9 +34,8 @@ def _latest(changes: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
 
 def friendship_states(changes: DataFrame) -> DataFrame:
     """Each pair's winning valid change: `changed_at`, `change_id` and `are_friends`."""
-    keyed = changes.select(
-        *ordered_pair(*ENTRY), "changed_at", "change_id", F.expr("change_type = 'add' AS are_friends")
-    )
+    are_friends = F.expr("change_type = 'add' AS are_friends")
+    keyed = changes.select(*ordered_pair(*ENTRY), "changed_at", "change_id", are_friends)
     return _latest(keyed, PAIR, "are_friends")
 
 
@@ -82,7 +81,8 @@ class StoredProfiles:
         self.table.merge(_latest(marked, ["user_id"], "deleted", *DETAIL_FIELDS))
 
     def read(self) -> DataFrame:
-        return self.table.read().where("NOT deleted").select("user_id", *DETAIL_FIELDS, "changed_at")
+        remaining = self.table.read().where("NOT deleted")
+        return remaining.select("user_id", *DETAIL_FIELDS, "changed_at")
 
 
 class StoredMutualCounts:
@@ -176,7 +176,7 @@ def address_history(current: DataFrame, changes: DataFrame) -> DataFrame:
     address = F.struct((F.col("change_type") == "upsert").alias("known"), *ADDRESS)
     from_log = changes.groupBy("user_id", "changed_at").agg(F.max_by(address, "change_id"))
     periods = (
-        OrderedGroups.of(materialize(from_file.union(from_log)), ["user_id"], ["valid_from"])
+        OrderedGroups.store(from_file.union(from_log), ["user_id"], ["valid_from"])
         .with_previous("before", F.col("address"))
         .where("address IS DISTINCT FROM before")
         .with_next("valid_to", F.col("valid_from"))

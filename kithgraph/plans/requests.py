@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.operators import requests
+from kithgraph.operators import as_of, requests
 from kithgraph.operators.mutual import intersect_friend_lists
 from kithgraph.operators.pairs import PAIR
 from kithgraph.operators.profiles import friend_profiles
@@ -49,7 +49,7 @@ def mutual_count_at_request_time(spark: SparkSession, data: Data) -> DataFrame:
     inputs = Dataset(spark, data)
     changes = valid_friend_changes(inputs.table("friend_changes"))
     asked = inputs.table("pair_requests").where("user_a != user_b AND asked_at IS NOT NULL")
-    return requests.mutual_counts_as_of(
-        requests.friendship_steps(inputs.friendships(), changes),
+    return as_of.mutual_counts(
+        as_of.friendship_steps(inputs.friendships(), changes),
         asked.select("request_id", *PAIR, "asked_at").distinct(),
     )

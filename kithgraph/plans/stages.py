@@ -47,7 +47,7 @@ def friend_sets(spark: SparkSession, data: Data) -> DataFrame:
 
     Columns: user_id, friend_count, friends (comma-joined).
     """
-    friendships = materialize(Dataset(spark, data).friendships())
+    friendships = Dataset(spark, data).friendships()
     return lists.friend_texts(lists.friend_sets(pairs.both_ways(friendships)))
 
 
@@ -56,7 +56,7 @@ def sorted_id_list(spark: SparkSession, data: Data) -> DataFrame:
 
     Columns: user_id, lister_count, listers (comma-joined).
     """
-    reversed_entries = materialize(Dataset(spark, data).entries().toDF("friend_id", "user_id"))
+    reversed_entries = Dataset(spark, data).entries().toDF("friend_id", "user_id")
     listers = lists.sorted_id_list(reversed_entries, ["user_id"])
     return listers.toDF("user_id", "lister_count", "listers")
 
@@ -106,7 +106,7 @@ def intersect_by_pair(spark: SparkSession, data: Data) -> DataFrame:
     legacy rule reports; `mutual_friends` is then null).
     """
     network = ListedNetwork(Dataset(spark, data).listings())
-    found = mutual.intersect_by_pair(network.pairs, mutual.list_per_pair(network.mutual_friends()))
+    found = mutual.intersect_by_pair(network.pairs, network.mutual_lists())
     return pairs.in_pair_order(found, PairOrder.LEXICAL)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kithgraph.functions.ids import ID_PATTERN, is_id
 from kithgraph.operators.lists import friend_sets
 from kithgraph.sources.lines import read_lines
-from kithgraph.storage.scratch import materialize
 
 # What follows the first field: exactly one more field, then any number of trailing tabs.
 _SECOND_FIELD = r"\t[^\t]++\t*+\z"
@@ -45,4 +44,4 @@ def parse_listings(lines: DataFrame) -> DataFrame:
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """The file as `friend_sets`: all lines of a user pooled, bad lines and tokens left out."""
-    return friend_sets(materialize(parse_listings(read_lines(spark, path)).distinct()))
+    return friend_sets(parse_listings(read_lines(spark, path)).distinct())

@@ -58,7 +58,8 @@ def page_rank(graph: Graph) -> dict[int, float]:
     users = list(graph)
     moves = np.array([[(to in graph[at]) / len(graph[at]) for at in users] for to in users])
     restart = np.full(len(users), 0.15 / len(users))
-    return dict(zip(users, np.linalg.solve(np.eye(len(users)) - 0.85 * moves, restart), strict=True))
+    scores = np.linalg.solve(np.eye(len(users)) - 0.85 * moves, restart)
+    return dict(zip(users, scores, strict=True))
 
 
 def core_numbers(graph: Graph) -> list[tuple[int, int]]:

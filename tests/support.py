@@ -38,7 +38,7 @@ def new_session(spark: SparkSession, conf: Mapping[str, object]) -> SparkSession
 
 
 def side_by_side(request, check: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
-    """Start `check` for all selected tests of a fixture, as one small job leaves most cores idle."""
+    """Start `check` for all selected tests of a fixture: one small job leaves most cores idle."""
     cases = [
         tuple(item.callspec.params[name] for name in parameters)
         for item in request.session.items

@@ -32,7 +32,8 @@ def test_two_step_reach(request, session, data):
 def test_distance_distribution(request, session, data):
     spark, folder = map(request.getfixturevalue, (session, data))
     graph = brute_force.read_graph(folder)
-    apart = Counter(n for user in graph for n in brute_force.shortest_chains(graph, user)[0].values())
+    searches = [brute_force.shortest_chains(graph, user) for user in graph]
+    apart = Counter(n for hops, _ in searches for n in hops.values())
     exact = {hops: sum(apart[n] for n in range(1, hops + 1)) / 2 for hops in range(1, 7)}
     found = dict(rows_of(estimates.approx_distance_distribution(spark, folder)))
     assert found == pytest.approx(exact, rel=0.08)

@@ -43,7 +43,9 @@ def test_only_the_needed_columns_of_the_edge_table_are_read(spark, odd_data, pla
     assert "ReadSchema: struct<user_id:bigint,friend_id:bigint>" in plan
 
 
-@pytest.mark.parametrize("job", [ties.closest_friends, demographics.state_top_users_by_oldest_friend])
+@pytest.mark.parametrize(
+    "job", [ties.closest_friends, demographics.state_top_users_by_oldest_friend]
+)
 def test_groups_are_cut_to_their_best_rows_before_the_shuffle(large, odd_data, plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(large, odd_data)))
 
@@ -52,7 +54,8 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(large, odd_data, p
     "job", [demographics.oldest_friend_ranking, ties.tie_strength, stages.intersect_friend_lists]
 )
 def test_nothing_runs_in_one_task_in_python_or_as_a_product(large, odd_data, plan_of, job):
-    assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan_of(job(large, odd_data)))
+    plan = plan_of(job(large, odd_data))
+    assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
 def test_sorted_stages_come_out_in_order(large, odd_data):

@@ -23,7 +23,8 @@ def lopsided(large):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_the_plain_join(large, lopsided, how):
     table = frame(large, [(key, key) for key in [0, 0, 2, 3, None]], "key bigint, other bigint")
-    assert rows_of(lookup(lopsided, table, ["key"], how)) == rows_of(lopsided.join(table, "key", how))
+    sliced = lookup(lopsided, table, ["key"], how)
+    assert rows_of(sliced) == rows_of(lopsided.join(table, "key", how))
 
 
 def test_a_grid_join_equals_the_plain_join(lopsided):
@@ -45,7 +46,7 @@ def test_a_hot_key_is_found_and_spread_over_the_tasks(large):
 
 def test_work_on_pieces_equals_plain_windows(lopsided):
     rows, value = lopsided.dropna().distinct(), F.col("value")
-    groups = OrderedGroups.of(rows, ["key"], ["value"])
+    groups = OrderedGroups.store(rows, ["key"], ["value"])
     assert groups.rows.where("key = 0").select(PIECE).distinct().count() > 1
 
     pieced = (

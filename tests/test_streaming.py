@@ -90,7 +90,8 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
         return rows_of(activity.stream_request_sessions(spark, paths, str(tmp_path / "out")))
 
     last = (7, at(71), at(71), 1, 1)
-    assert deliver(-45, -20, 40, 71) == [(7, at(-45), at(-20), 2, 2), (7, at(40), at(40), 1, 1), last]
+    apart = [(7, at(-45), at(-20), 2, 2), (7, at(40), at(40), 1, 1)]
+    assert deliver(-45, -20, 40, 71) == [*apart, last]
     assert deliver(10) == [(7, at(-45), at(40), 4, 2), last]
 
 
