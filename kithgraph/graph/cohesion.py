@@ -69,15 +69,14 @@ def cohesive_friendships(network: Network, min_support: int) -> DataFrame:
     kept = save(triangles.triangles(network).selectExpr(*corners))
     while True:
         support = triangles.sides(kept.frame).groupBy(PAIR).agg(F.count("*").alias("support"))
-        weak = support.where(f"support < {min_support}").select(PAIR)
+        weak = save(support.where(f"support < {min_support}").select(PAIR))
+        if not weak.rows:
+            return support
         remaining = kept.frame
         for side in (["low", "middle"], ["low", "high"], ["middle", "high"]):
             # A side is in no more triangles than either of its users has friends.
             slices = F.least(*map(network.hubs.slices, side))
-            remaining = sliced_join(remaining, weak.toDF(*side), side, "left_anti", slices)
-        fewer = save(remaining)
-        if fewer.rows == kept.rows:
-            fewer.discard()
-            return support
-        kept.discard()
-        kept = fewer
+            remaining = sliced_join(remaining, weak.frame.toDF(*side), side, "left_anti", slices)
+        earlier, kept = kept, save(remaining)
+        earlier.discard()
+        weak.discard()

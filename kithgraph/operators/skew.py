@@ -77,14 +77,18 @@ class HotKeys:
 
     def slices(self, *keys: str) -> Column:
         """The number of slices for the key in these columns: 1 unless it is hot."""
+        return F.expr(self.slices_sql(*keys))
+
+    def slices_sql(self, *keys: str) -> str:
+        """`slices` as SQL text."""
         if not self:
-            return F.lit(1)
+            return "1"
         key_hash = f"xxhash64({', '.join(keys)})"
         cases = " ".join(
             f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in values)}) THEN {slices}"
             for slices, values in self.hashes.items()
         )
-        return F.expr(f"CASE {cases} ELSE 1 END")
+        return f"CASE {cases} ELSE 1 END"
 
     def test(self, *keys: str) -> Column | None:
         """Whether the key in these columns is hot; None if no key is."""

@@ -54,7 +54,7 @@ def publish(parent: Folder, name: str, write: Callable[[str], object]) -> None:
     if is_finished(target):
         raise FileExistsError(target.path)
     attempt = f"{name}-{uuid4().hex}"
-    draft = parent / f"_draft-{attempt}"
+    draft = parent / "_drafts" / attempt
     write(draft.path)
     if target.exists():
         target.rename(parent / f"_unfinished-{attempt}")
