@@ -5,6 +5,7 @@ Every job is a command, and each of its keyword arguments is an option.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from enum import StrEnum
@@ -82,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--output", help="folder to write to; without it, print a preview")
+        command.add_argument("--verbose", action="store_true", help="log steps and hot keys")
         for option in _options(job):
             _add_option(command, option)
         inputs = command.add_argument_group("inputs", "A job needs only the inputs that it reads.")
@@ -94,6 +96,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name."""
     given = vars(build_parser().parse_args(argv))
+    if given["verbose"]:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("kithgraph").setLevel(logging.INFO)
     job, output = jobs()[given["job"]], given["output"]
     paths = input_paths(given["data"]) if given["data"] else {}
     paths |= {table: given[table] for table in SCHEMAS if given[table]}

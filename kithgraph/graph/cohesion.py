@@ -1,15 +1,19 @@
 """The dense parts of the network: cores and trusses."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.graph.steps import open_routes, repeat
+from kithgraph.graph.steps import STRIDE, open_routes
 from kithgraph.operators import triangles
 from kithgraph.operators.network import Network
 from kithgraph.operators.pairs import PAIR
 from kithgraph.operators.skew import sliced_join
 from kithgraph.storage.scratch import save
 
+_FELL = "is_top AND level < was"
+
 
 def core_numbers(network: Network) -> DataFrame:
     """Each user's `core_number`.
@@ -17,46 +21,63 @@ def core_numbers(network: Network) -> DataFrame:
     A user's estimate starts at their number of friends, and falls to the greatest k for which k
     friends have estimates of at least k (Montresor, De Pellegrini and Miorandi, "Distributed
     k-Core Decomposition", 2013). Each user keeps a tally of `friends` per estimate `level`, so a
-    hub's state is small and only users whose estimate fell send anything. The top row of a tally
-    stands at the user's own estimate, and `was` holds the estimate before it.
+    hub's state is small and only users whose estimate fell send anything. The row that `is_top`
+    stands at the user's own estimate, and `was` is the estimate one step earlier.
     """
+    tallies = network.friend_counts.selectExpr(
+        "user_id",
+        "friend_count AS level",
+        "friend_count AS friends",
+        "true AS is_top",
+        f"{2**63 - 1} AS was",
+    )
+    settled = []
+    with open_routes(network) as routes:
+        while True:
+            for _ in range(STRIDE):
+                tallies = _next_tallies(routes.send(tallies, _FELL))
+            saved = save(
+                tallies,
+                lowest=F.expr(f"ifnull(min(if({_FELL}, level, NULL)), 0)"),
+                highest=F.expr(f"ifnull(max(if({_FELL}, was, NULL)), 0)"),
+            )
+            # A fall can only pull down estimates that it passed, so all others are final.
+            in_play = "was > {lowest} AND was <= {highest}".format_map(saved.figures)
+            settled.append(saved.frame.where(f"is_top AND NOT ({in_play})"))
+            tallies = saved.frame.where(in_play)
+            if not saved.figures["highest"]:
+                break
+    return reduce(DataFrame.union, settled).selectExpr("user_id", "int(level) AS core_number")
 
-    def step(tallies: DataFrame, _: int) -> DataFrame:
-        moves = routes.send(tallies, "was > level").selectExpr(
-            "user_id",
-            "if(own AND was IS NOT NULL, level, NULL) AS estimate",
-            "stack(2, level, if(own, friends, 1L), if(own, NULL, was), -1L) AS (level, friends)",
+
+def _next_tallies(messages: DataFrame) -> DataFrame:
+    """Move each fallen friend to their new level, and cut each tally at the new estimate."""
+    moves = messages.selectExpr(
+        "user_id",
+        "if(own AND is_top, level, NULL) AS estimate",
+        "stack(2, level, if(own, friends, 1L), if(own, NULL, was), -1L) AS (level, friends)",
+    )
+    from_top = "OVER (PARTITION BY user_id ORDER BY level DESC)"
+    is_top = "at_least - friends <= level"
+    return (
+        moves.where("level IS NOT NULL")
+        .groupBy("user_id", "level")
+        .agg(F.expr("sum(friends) AS friends"), F.expr("max(estimate) AS estimate"))
+        .selectExpr(
+            "*",
+            f"sum(friends) {from_top} AS at_least",
+            f"max(estimate) {from_top} AS was",
+            f"lead(level, 1, 0) {from_top} AS next_level",
         )
-        from_top = "OVER (PARTITION BY user_id ORDER BY level DESC)"
-        return (
-            moves.where("level IS NOT NULL")
-            .groupBy("user_id", "level")
-            .agg(F.expr("sum(friends) AS friends"), F.expr("max(estimate) AS estimate"))
-            .selectExpr(
-                "user_id",
-                "level",
-                "friends",
-                f"sum(friends) {from_top} AS at_least",
-                f"max(estimate) {from_top} AS estimate",
-                f"lead(level, 1, 0) {from_top} AS next_level",
-            )
-            .withColumn("is_top", F.expr("at_least - friends <= level"))
-            .where("at_least > next_level AND (is_top OR friends > 0)")
-            .selectExpr(
-                "user_id",
-                "least(level, at_least) AS level",
-                "if(is_top, at_least, friends) AS friends",
-                "if(is_top, estimate, NULL) AS was",
-            )
+        .where(f"at_least > next_level AND ({is_top} OR friends > 0)")
+        .selectExpr(
+            "user_id",
+            "least(level, at_least) AS level",
+            f"if({is_top}, at_least, friends) AS friends",
+            f"{is_top} AS is_top",
+            "was",
         )
-
-    start = network.friend_counts.selectExpr(
-        "user_id", "friend_count AS level", "friend_count AS friends", f"{2**63 - 1} AS was"
     )
-    with open_routes(network) as routes:
-        fell = F.expr("count_if(was > level)")
-        tallies = repeat(start, step, until=lambda figures: not figures["fell"], fell=fell)
-    return tallies.where("was IS NOT NULL").selectExpr("user_id", "int(level) AS core_number")
 
 
 def cohesive_friendships(network: Network, min_support: int) -> DataFrame:

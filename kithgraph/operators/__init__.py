@@ -1,6 +1,6 @@
 """Transformations from DataFrames to DataFrames.
 
-Three shapes recur:
+Ids are bigints. Three shapes recur:
 
 * entries `(user_id, friend_id)`: `user_id` lists `friend_id`. The reverse need not hold.
 * pairs `(user_a, user_b)`: an unordered pair, lower id first.

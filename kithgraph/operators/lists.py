@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.ordered import PIECE, OrderedGroups
+from kithgraph.operators.skew import HotKeys
 
 
 def sorted_pieces(groups: OrderedGroups) -> DataFrame:
@@ -49,13 +50,18 @@ def sorted_id_list(rows: DataFrame, keys: Sequence[str], may_be_hot: bool = True
     return join_pieces(sorted_pieces(groups), keys, F.col("items"))
 
 
-def friend_sets(entries: DataFrame) -> DataFrame:
-    """Distinct entries as `(user_id, piece, friends)`, with `friends` sorted.
+def friend_sets(listings: DataFrame) -> DataFrame:
+    """Entries, which may repeat, as `(user_id, piece, friends)` with `friends` sorted.
 
     Most users take one row, with a null `piece`. A hub's set runs over several.
     """
-    groups = OrderedGroups.store(entries, ["user_id"], ["friend_id"])
-    return sorted_pieces(groups).withColumnRenamed("items", "friends")
+    keys, order = ["user_id"], ["friend_id"]
+    is_hub = HotKeys.find(listings, keys).is_hot(*keys)
+    rows = OrderedGroups.of(listings, keys, order, is_hot=None).rows
+    if is_hub is not None:
+        hubs = OrderedGroups.in_pieces(listings.where(is_hub).distinct(), keys, order)
+        rows = rows.where(~is_hub).unionByName(hubs.rows)
+    return rows.groupBy(*keys, PIECE).agg(F.sort_array(F.collect_set(*order)).alias("friends"))
 
 
 def friend_edges(sets: DataFrame) -> DataFrame:

@@ -98,7 +98,9 @@ def intersect_friend_lists(
         f"if({a_is_shorter}, user_a, user_b) AS user_id",
         f"if({a_is_shorter}, user_b, user_a) AS longer",
     )
-    walked = grid_join(planned, friend_lists.entries, ["user_id"], busy, friend_lists.hubs)
+    # A hub has the shorter list only next to another hub, so its list need never be copied.
+    hubs = friend_lists.hubs
+    walked = grid_join(planned, friend_lists.entries, ["user_id"], busy.without(hubs), hubs)
     longer = friend_lists.entries.selectExpr(
         "user_id AS longer", "friend_id", f"{add_up or 0} AS _addend"
     )

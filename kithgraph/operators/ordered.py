@@ -43,7 +43,7 @@ class OrderedGroups:
     def store(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Compute the rows once, look for hot groups, and cut those."""
         saved = save(rows)
-        return cls.of(saved.frame, keys, order, HotKeys.find_in_saved(saved, keys).test(*keys))
+        return cls.of(saved.frame, keys, order, HotKeys.find_in_saved(saved, keys).is_hot(*keys))
 
     @classmethod
     def in_pieces(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:

@@ -8,6 +8,7 @@ the work, never the result. Exact copies of a row share a slice, so callers drop
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,8 @@ from kithgraph import settings
 from kithgraph.functions.ids import uniform_hash
 from kithgraph.storage.scratch import Saved
 
+log = logging.getLogger(__name__)
+
 # Bounds the list of hot keys. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -66,6 +69,8 @@ class HotKeys:
             .orderBy(F.desc(count))
             .take(MAX_HOT_KEYS)
         )
+        if hottest:
+            log.info("%d hot keys in %s, up to %d rows each", len(hottest), keys, hottest[0][1])
         hashes = defaultdict(list)
         for key_hash, rows in hottest:
             slices = 2 ** math.ceil(math.log2(rows / slice_rows))
@@ -75,6 +80,12 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def without(self, others: HotKeys) -> HotKeys:
+        """The keys that are not hot in `others` too."""
+        taken = {value for values in others.hashes.values() for value in values}
+        left = {slices: sorted(set(values) - taken) for slices, values in self.hashes.items()}
+        return HotKeys({slices: values for slices, values in left.items() if values})
+
     def slices(self, *keys: str) -> Column:
         """The number of slices for the key in these columns: 1 unless it is hot."""
         return F.expr(self.slices_sql(*keys))
@@ -90,7 +101,7 @@ class HotKeys:
         )
         return f"CASE {cases} ELSE 1 END"
 
-    def test(self, *keys: str) -> Column | None:
+    def is_hot(self, *keys: str) -> Column | None:
         """Whether the key in these columns is hot; None if no key is."""
         return self.slices(*keys) > 1 if self else None
 
@@ -120,6 +131,8 @@ def sliced_join(
     spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join with the left rows of each key in `slices` slices."""
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in on):
+        raise TypeError(f"{on} must have the same types on both sides, or their hashes differ")
     left = left.withColumn("_slice", one_slice(slices, spread or _telling_apart(left, on)))
     right = right.withColumn("_slice", every_slice(slices))
     return left.join(right, [*on, "_slice"], how).drop("_slice")

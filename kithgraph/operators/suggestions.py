@@ -112,7 +112,7 @@ def _shortlist(network: Network, idols: DataFrame, count: int) -> DataFrame:
     ).selectExpr(
         *ranking, "places", "size(array_except(before, also_follows)) AS lacks", "follower"
     )
-    groups = OrderedGroups.of(entrants, ranking, ["lacks", "follower"], network.hubs.test("idol"))
+    groups = OrderedGroups.of(entrants, ranking, ["lacks", "follower"], network.hubs.is_hot("idol"))
     # Places are handed out in tiers that double, so a user meets at most twice as many as needed.
     ranked = materialize(
         groups.with_position("place")

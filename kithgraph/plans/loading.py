@@ -25,8 +25,8 @@ def load_adjacency(spark: SparkSession, data: Data, output: str | None = None) -
     """
     folder = output_folder(spark, output)
     lines = Dataset(spark, data).numbered_lines("adjacency_lines")
-    entries = friend_list_file.parse_listings(lines).distinct()
-    sets = write_table(lists.friend_sets(entries), (folder / "friend_sets").path)
+    listings = friend_list_file.parse_listings(lines)
+    sets = write_table(lists.friend_sets(listings), (folder / "friend_sets").path)
     write_table(friend_list_file.rejected_lines(lines), (folder / "rejected").path)
     return lists.friend_texts(sets)
 
@@ -53,7 +53,7 @@ def export_adjacency_file(
     several lines, which every job here reads as one list.
     Columns: user_id, friend_count, line.
     """
-    sets = lists.friend_sets(pairs.both_ways(Dataset(spark, data).friendships()))
+    sets = lists.friend_sets(Dataset(spark, data).linked_listings())
     if split_hubs:
         texts = sets.selectExpr(
             "user_id",

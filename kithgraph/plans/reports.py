@@ -41,7 +41,7 @@ def mutual_friends_all(
     Columns: user_a, user_b, mutual_friends, line.
     """
     rows = reports.mutual_friends_all(Dataset(spark, data).listings(), pair_order, one_sided)
-    return _deliver(reports.report_pairs(rows), output, PAIR)
+    return _deliver(rows, reports.report_pairs, output, PAIR)
 
 
 def mutual_friends_for_pairs(
@@ -60,7 +60,7 @@ def mutual_friends_for_pairs(
     """
     listings = Dataset(spark, data).listings()
     rows = reports.mutual_friends_for_pairs(listings, pairs, pair_order, one_sided)
-    return _deliver(reports.report_pairs(rows), output, PAIR)
+    return _deliver(rows, reports.report_pairs, output, PAIR)
 
 
 def mutual_friends_of(
@@ -76,7 +76,7 @@ def mutual_friends_of(
     Columns: user_a, user_b, mutual_friends, line.
     """
     rows = reports.mutual_friends_of(Dataset(spark, data).listings(), user_a, user_b)
-    return _deliver(reports.report_two_users(rows), output)
+    return _deliver(rows, reports.report_two_users, output)
 
 
 def mutual_friend_details(
@@ -93,7 +93,7 @@ def mutual_friend_details(
     """
     inputs = Dataset(spark, data)
     details = reports.mutual_friend_details(inputs.listings(), inputs.profiles(), user_a, user_b)
-    return _deliver(reports.report_details(details), output)
+    return _deliver(details, reports.report_details, output)
 
 
 def top_users_by_oldest_friend(
@@ -111,7 +111,7 @@ def top_users_by_oldest_friend(
     """
     inputs = Dataset(spark, data)
     top = _top_users(inputs.entries(), inputs.profiles(), as_of, count, age_rule)
-    return _deliver(reports.report_top_users(top), output, _TOP_USER_ORDER)
+    return _deliver(top, reports.report_top_users, output, _TOP_USER_ORDER)
 
 
 def staged_top_users(
@@ -184,44 +184,38 @@ def run_all_reports(
         "count": count,
     }
     run = ResumableRun(output_folder(spark, output), parameters)
-    written = {}
 
     def load(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         return spark.read.parquet(run.step(name, lambda path: write_table(rows(), path)))
 
-    def report(name: str, rows: Callable[[], DataFrame], order: Sequence[str] = ()) -> None:
-        def write(path: str) -> None:
-            write_report(materialize(rows()) if order else rows(), path, order)
-
-        written[name] = run.step(name, write)
-
     entries = load("loaded_entries", inputs.entries)
     profiles = load("loaded_profiles", inputs.profiles)
-    report(
-        "mutual_friends_all",
-        lambda: reports.report_pairs(reports.mutual_friends_all(entries)),
-        PAIR,
-    )
-    report(
-        "mutual_friends_for_pairs",
-        lambda: reports.report_pairs(reports.mutual_friends_for_pairs(entries, pairs)),
-        PAIR,
-    )
-    report(
-        "mutual_friends_of",
-        lambda: reports.report_two_users(reports.mutual_friends_of(entries, user_a, user_b)),
-    )
-    report(
-        "mutual_friend_details",
-        lambda: reports.report_details(
-            reports.mutual_friend_details(entries, profiles, user_a, user_b)
-        ),
-    )
-    report(
-        "top_users_by_oldest_friend",
-        lambda: reports.report_top_users(_top_users(entries, profiles, as_of, count)),
-        _TOP_USER_ORDER,
-    )
+
+    def all_pairs(path: str) -> None:
+        _deliver(reports.mutual_friends_all(entries), reports.report_pairs, path, PAIR)
+
+    def wanted_pairs(path: str) -> None:
+        _deliver(reports.mutual_friends_for_pairs(entries, pairs), reports.report_pairs, path, PAIR)
+
+    def two_users(path: str) -> None:
+        _deliver(reports.mutual_friends_of(entries, user_a, user_b), reports.report_two_users, path)
+
+    def details(path: str) -> None:
+        rows = reports.mutual_friend_details(entries, profiles, user_a, user_b)
+        _deliver(rows, reports.report_details, path)
+
+    def top_users(path: str) -> None:
+        rows = _top_users(entries, profiles, as_of, count)
+        _deliver(rows, reports.report_top_users, path, _TOP_USER_ORDER)
+
+    steps = {
+        "mutual_friends_all": all_pairs,
+        "mutual_friends_for_pairs": wanted_pairs,
+        "mutual_friends_of": two_users,
+        "mutual_friend_details": details,
+        "top_users_by_oldest_friend": top_users,
+    }
+    written = {name: run.step(name, write) for name, write in steps.items()}
     return read_numbered_texts(spark, written).toDF("report", "line_number", "line")
 
 
@@ -236,8 +230,13 @@ def _top_users(
     return oldest.top_users(oldest.oldest_friend_age(entries, ages), profiles, count)
 
 
-def _deliver(rows: DataFrame, output: str | None, order: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once, write their lines as a report and return them."""
-    stored = materialize(rows)
-    write_report(stored, output_folder(rows.sparkSession, output).path, order)
-    return stored
+def _deliver(
+    rows: DataFrame,
+    add_lines: Callable[[DataFrame], DataFrame],
+    output: str | None,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Compute the rows once, write their lines as a report, and return both."""
+    report = add_lines(materialize(rows))
+    write_report(report, output_folder(rows.sparkSession, output).path, order)
+    return report

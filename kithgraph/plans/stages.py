@@ -47,8 +47,7 @@ def friend_sets(spark: SparkSession, data: Data) -> DataFrame:
 
     Columns: user_id, friend_count, friends (comma-joined).
     """
-    friendships = Dataset(spark, data).friendships()
-    return lists.friend_texts(lists.friend_sets(pairs.both_ways(friendships)))
+    return lists.friend_texts(lists.friend_sets(Dataset(spark, data).linked_listings()))
 
 
 def sorted_id_list(spark: SparkSession, data: Data) -> DataFrame:
@@ -84,9 +83,7 @@ def intersect_friend_ids(spark: SparkSession, data: Data) -> DataFrame:
     Columns: friend_id.
     """
     inputs = Dataset(spark, data)
-    links = inputs.table("friend_links").where("user_id != friend_id")
-    linked = links.selectExpr("explode(array(user_id, friend_id)) AS friend_id")
-    return mutual.intersect_friend_ids(inputs.listings(), linked)
+    return mutual.intersect_friend_ids(inputs.listings(), inputs.linked_listings())
 
 
 def intersect_friend_lists(spark: SparkSession, data: Data) -> DataFrame:

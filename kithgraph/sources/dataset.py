@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators.network import FriendLists, Network
-from kithgraph.operators.pairs import ENTRY, PAIR, distinct_pairs
+from kithgraph.operators.pairs import ENTRY, PAIR, both_ways, distinct_pairs
 from kithgraph.operators.profiles import current_profiles
 from kithgraph.sources.friend_lists import parse_listings
 from kithgraph.sources.lines import LINES_SCHEMA, read_lines, read_numbered_lines
@@ -81,6 +81,11 @@ class Dataset:
         """One row per user, from their last line in the file."""
         return current_profiles(self.profiles())
 
+    def linked_listings(self) -> DataFrame:
+        """The edge table as entries in both directions, with their repeats."""
+        links = self.table("friend_links").where("user_id != friend_id")
+        return both_ways(links.select(ENTRY).toDF(*PAIR))
+
     def friendships(self) -> DataFrame:
         """The distinct pairs of the edge table."""
         return distinct_pairs(self.table("friend_links"), *ENTRY)

@@ -44,4 +44,4 @@ def parse_listings(lines: DataFrame) -> DataFrame:
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """The file as `friend_sets`: all lines of a user pooled, bad lines and tokens left out."""
-    return friend_sets(parse_listings(read_lines(spark, path)).distinct())
+    return friend_sets(parse_listings(read_lines(spark, path)))

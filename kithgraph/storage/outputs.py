@@ -4,6 +4,7 @@ Nothing here overwrites or deletes. A new result goes to a new or empty folder.
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from kithgraph.storage import scratch
 from kithgraph.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 FINISHED = "_FINISHED"
 _PARAMETERS = "_parameters.json"
 
@@ -60,6 +63,7 @@ def publish(parent: Folder, name: str, write: Callable[[str], object]) -> None:
         target.rename(parent / f"_unfinished-{attempt}")
     draft.rename(target)
     target.write_note(FINISHED)
+    log.info("published %s", target.path)
 
 
 class ResumableRun:
@@ -79,6 +83,8 @@ class ResumableRun:
 
     def step(self, name: str, write: Callable[[str], object]) -> str:
         """Call `write` unless the step is finished, and return the path of the step's output."""
-        if not is_finished(self.folder / name):
+        if is_finished(self.folder / name):
+            log.info("reusing the finished step %s", name)
+        else:
             publish(self.folder, name, write)
         return (self.folder / name).path

@@ -4,6 +4,7 @@ A written table cuts the lineage, outlives any executor, and gives the optimizer
 Each application works in a folder of its own, which is removed when the application ends.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from kithgraph.storage.folders import TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -83,7 +86,9 @@ def save(frame: DataFrame, **aggregates: Column) -> Saved:
     named = [column.alias(name) for name, column in aggregates.items()]
     observed = frame.observe(observation, F.count("*").alias("rows"), *named)
     written, folder = _write(observed, frame.sparkSession)
-    return Saved(written, observation.get, folder)
+    figures = observation.get
+    log.info("saved %s: %s", frame.columns, figures)
+    return Saved(written, figures, folder)
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -32,6 +32,11 @@ def test_a_grid_join_equals_the_plain_join(lopsided):
     assert rows_of(grid_join(lopsided, other, ["key"])) == rows_of(lopsided.join(other, "key"))
 
 
+def test_keys_whose_hashes_would_differ_are_refused(lopsided):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(lopsided, lopsided.selectExpr("int(key) AS key").distinct(), ["key"])
+
+
 def test_a_hot_key_is_found_and_spread_over_the_tasks(large):
     large.conf.set(settings.SLICE_ROWS, "1000")
     large.conf.set("spark.sql.shuffle.partitions", "16")
