@@ -38,6 +38,7 @@ def core_numbers(network: Network) -> DataFrame:
                 tallies = _next_tallies(routes.send(tallies, _FELL))
             saved = save(
                 tallies,
+                users=F.count_if("is_top"),
                 lowest=F.expr(f"ifnull(min(if({_FELL}, level, NULL)), 0)"),
                 highest=F.expr(f"ifnull(max(if({_FELL}, was, NULL)), 0)"),
             )
@@ -47,6 +48,7 @@ def core_numbers(network: Network) -> DataFrame:
             tallies = saved.frame.where(in_play)
             if not saved.figures["highest"]:
                 break
+            routes.narrow(tallies.where("is_top"), about=saved.figures["users"])
     return reduce(DataFrame.union, settled).selectExpr("user_id", "int(level) AS core_number")
 
 

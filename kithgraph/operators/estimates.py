@@ -36,13 +36,14 @@ def estimate_triangles(network: Network, relative_error: float, first_draw: int
 
 
 def audience_sketches(friend_lists: FriendLists, current: DataFrame) -> DataFrame:
-    """Per state: its exact number of `listers`, and a `sketch` of the ids that they list."""
+    """Per state: its `listers`, a `sketch` of the ids that they list, and that `audience`."""
     residents = current.where("state IS NOT NULL").select("user_id", "state")
     listers = materialize(residents.join(friend_lists.friend_counts, "user_id", "left_semi"))
     sketches = (
         lookup(friend_lists.entries, listers, ["user_id"], hot=friend_lists.hubs)
         .groupBy("state")
         .agg(F.hll_sketch_agg("friend_id", AUDIENCE_SKETCH_BITS).alias("sketch"))
+        .withColumn("audience", F.hll_sketch_estimate("sketch"))
     )
     return listers.groupBy("state").agg(F.count("*").alias("listers")).join(sketches, "state")
 

@@ -86,10 +86,15 @@ class StoredProfiles:
 
 
 class StoredMutualCounts:
-    """Every friendship with its number of mutual friends. An ended one has a null count."""
+    """Every friendship with its number of mutual friends. An ended one has a null count.
+
+    Each row also keeps the `old_count` that it replaced, so a revision's folder is the record of
+    what that merge changed.
+    """
 
     def __init__(self, folder: Folder):
-        schema = f"user_a bigint, user_b bigint, mutual_count bigint, {CHANGE_COLUMNS}"
+        counts = "mutual_count bigint, old_count bigint"
+        schema = f"user_a bigint, user_b bigint, {counts}, {CHANGE_COLUMNS}"
         self.table = KeyedTable(folder, schema, PAIR)
 
     def load(self, network: Network) -> None:

@@ -61,6 +61,13 @@ def test_a_long_chain_is_one_component(spark, tmp_path):
     assert found == [(user, min(users), len(users)) for user in sorted(users)]
 
 
+def test_a_search_follows_a_long_tail_to_its_end(large, tmp_path):
+    pairs = [*[(1, leaf) for leaf in range(100, 200)], *pairwise(range(1, 27))]
+    found = rows_of(structure.degrees_of_separation(large, write_links(tmp_path, pairs)))
+    tail = [(user, user - 1, user - 1) for user in range(2, 27)]
+    assert found == [(1, 0, None), *tail, *[(leaf, 1, 1) for leaf in range(100, 200)]]
+
+
 def test_a_source_without_friends_reaches_nobody(spark, odd_data):
     assert rows_of(structure.degrees_of_separation(spark, odd_data, source=97)) == []
     assert rows_of(structure.proximity_to_user(spark, odd_data, source=97)) == []
