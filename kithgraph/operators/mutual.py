@@ -29,7 +29,7 @@ from kithgraph.operators.pairs import (
     lists,
     literal_pairs,
 )
-from kithgraph.operators.skew import grid_join, lookup, sliced_join
+from kithgraph.operators.skew import grid_join, lookup, lookup_ids, sliced_join
 from kithgraph.storage.scratch import materialize
 
 
@@ -70,16 +70,13 @@ class ListedNetwork(Network):
     def _due_to_self_listing(self) -> DataFrame:
         """If u lists u, then u is mutual to u and whoever lists u, and (u, u) shares u's list."""
         users = self._self_listers()
-        around = self.attach(both_ways(self.friendships), users, "user_id", "left_semi")
-        with_lister = F.array(*ordered_pair(*ENTRY), "user_id")
-        with_self = F.array("user_id", "user_id", "friend_id")
-        rows = F.array(
-            F.when(lists("friend_id", "user_id", "listers"), with_lister),
-            F.when(lists("user_id", "friend_id", "listers"), with_self),
-        )
-        found = around.select(F.explode(rows).alias("ids")).where("ids IS NOT NULL")
-        return found.selectExpr("ids[0]", "ids[1]", "ids[2]").union(
-            users.select("user_id", "user_id", "user_id")
+        around = lookup_ids(both_ways(self.friendships), users, ["user_id"], "left_semi", self.hubs)
+        listed_by = around.where(lists("friend_id", "user_id", "listers"))
+        listing = around.where(lists("user_id", "friend_id", "listers"))
+        return (
+            listed_by.select(*ordered_pair(*ENTRY), "user_id")
+            .union(listing.select("user_id", "user_id", "friend_id"))
+            .union(users.select("user_id", "user_id", "user_id"))
         )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kithgraph import settings
 from kithgraph.operators.pairs import PAIR, both_ways
-from kithgraph.operators.skew import HotKeys, lookup
+from kithgraph.operators.skew import HotKeys, lookup, lookup_ids
 from kithgraph.storage.scratch import materialize, save
 
 
@@ -67,7 +67,7 @@ class Network(FriendLists):
     def entries_of(self, pairs: DataFrame) -> DataFrame:
         """The entries of the users who are in one of `pairs`."""
         users = both_ways(pairs).select("user_id").distinct()
-        return self.attach(self.entries, users, "user_id", "left_semi")
+        return lookup_ids(self.entries, users, ["user_id"], "left_semi", self.hubs)
 
     def with_friend_counts(self, pairs: DataFrame) -> DataFrame:
         """Add `friend_count_a` and `friend_count_b` to pairs made from this network."""

@@ -10,7 +10,7 @@ from kithgraph import settings
 from kithgraph.functions.dates import AgeRule, age_on
 from kithgraph.functions.lines import DETAILS_ENTRY, fill
 from kithgraph.operators.pairs import ENTRY
-from kithgraph.operators.skew import grid_join, lookup
+from kithgraph.operators.skew import grid_join, lookup, lookup_ids, row_bytes
 
 ADDRESS = ["street", "city", "state"]
 
@@ -61,12 +61,12 @@ def friend_ages(entries: DataFrame, ages: DataFrame) -> DataFrame:
 
 def profiles_of(profiles: DataFrame, ids: DataFrame) -> DataFrame:
     """Every profile line of the users in a table of distinct `friend_id` values."""
-    return lookup(profiles, ids.selectExpr("friend_id AS user_id"), ["user_id"], "left_semi")
+    return lookup_ids(profiles, ids.selectExpr("friend_id AS user_id"), ["user_id"], "left_semi")
 
 
 def measured_bytes(table: DataFrame) -> int:
     """The size of a flat table in memory, from its rows and not from an estimate."""
-    size = F.lit(16 * (len(table.columns) + 1)).cast("bigint")
+    size = F.lit(row_bytes(table)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kithgraph import settings
 from kithgraph.functions.ids import uniform_hash
-from kithgraph.storage.scratch import Saved
+from kithgraph.storage.scratch import Saved, save
 
 log = logging.getLogger(__name__)
 
@@ -157,6 +157,24 @@ def lookup(
     return sliced_join(rows, table, on, how, hot.slices(*on), spread)
 
 
+def row_bytes(table: DataFrame) -> int:
+    """What one row takes in a broadcast hash table, not counting any text."""
+    return 16 * (len(table.columns) + 1)
+
+
+def lookup_ids(
+    rows: DataFrame, ids: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """`lookup` in a table of ids that is often tiny, though Spark cannot tell from its plan.
+
+    The ids are stored and counted. If they are few, `rows` is not shuffled at all.
+    """
+    saved = save(ids)
+    if saved.rows * row_bytes(ids) <= settings.broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(saved.frame), list(on), how)
+    return lookup(rows, saved.frame, on, how, hot)
+
+
 def grid_join(
     left: DataFrame,
     right: DataFrame,

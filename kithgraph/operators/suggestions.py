@@ -27,14 +27,19 @@ from kithgraph.operators.pairs import PAIR, both_ways
 from kithgraph.operators.skew import SELF_JOIN_SLICE_ROWS, HotKeys, grid_join, lookup
 from kithgraph.storage.scratch import materialize
 
-# A user with more friends than this is popular. It affects the cost and never the result.
-POPULAR_ABOVE = 100
+# A popular user has over this many times the mean number of friends.
+_POPULARITY = 10
 
 
 def friend_suggestions(
-    network: Network, count: int, popular_above: int = POPULAR_ABOVE
+    network: Network, count: int, popular_above: int | None = None
 ) -> DataFrame:
-    """`(user_id, rank_no, suggested_id, mutual_count)`; ties go to the lower id."""
+    """`(user_id, rank_no, suggested_id, mutual_count)`; ties go to the lower id.
+
+    `popular_above`, a number of friends, affects the cost and never the result.
+    """
+    if popular_above is None:
+        popular_above = _POPULARITY * network.entry_count // max(network.user_count, 1)
     entries = materialize(_entries_with_idols(network, popular_above))
     idols = materialize(_idols(entries))
     evidence = (

@@ -15,7 +15,7 @@ from kithgraph.operators.network import Network
 from kithgraph.operators.ordered import OrderedGroups
 from kithgraph.operators.pairs import ENTRY, PAIR, both_ways
 from kithgraph.operators.profiles import ADDRESS
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import lookup_ids
 from kithgraph.sources.profiles import DETAIL_FIELDS
 from kithgraph.storage.folders import Folder
 from kithgraph.storage.keyed import KeyedTable
@@ -133,7 +133,7 @@ def _touching(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows whose pair shares a user with one of `pairs`."""
     users = both_ways(pairs).select("user_id").distinct()
     by_user = rows.withColumn("user_id", F.explode(F.array(*PAIR)))
-    return lookup(by_user, users, ["user_id"], "left_semi").drop("user_id").distinct()
+    return lookup_ids(by_user, users, ["user_id"], "left_semi").drop("user_id").distinct()
 
 
 def _with_newer(stored: DataFrame, states: DataFrame) -> DataFrame:

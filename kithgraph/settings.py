@@ -15,7 +15,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size at which the profile table is broadcast."""
+    """The largest measured size at which a job broadcasts a table."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 

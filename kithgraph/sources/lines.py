@@ -41,7 +41,8 @@ def read_numbered_texts(spark: SparkSession, paths: Mapping[str, str]) -> DataFr
     texts = [
         spark.read.text(path).select(
             F.lit(name).alias("source"),
-            "_metadata.file_path",
+            # Spark pads the numbers of its part files to five digits, and a report may have more.
+            F.regexp_replace("_metadata.file_path", r"/part-(?=\d{5}-)", "/part-0").alias("file"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("line"),
@@ -49,7 +50,7 @@ def read_numbered_texts(spark: SparkSession, paths: Mapping[str, str]) -> DataFr
         for name, path in paths.items()
     ]
     lines = materialize(reduce(DataFrame.union, texts))
-    block = ["file_path", "file_block_start"]
+    block = ["file", "file_block_start"]
     sizes = lines.groupBy("source", *block).agg(
         F.count("*").alias("lines"), F.max("counter").alias("last_counter")
     )

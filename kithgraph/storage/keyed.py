@@ -5,11 +5,12 @@ not as much as the table. A read keeps the winning row of each key. Folders are
 once they are published, so a stop at any moment leaves the last complete table readable.
 """
 
+import json
 import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,7 @@ from kithgraph.storage.folders import Folder
 from kithgraph.storage.outputs import is_finished, publish
 
 REVISION = "revision"
+_DEFINITION = "_definition.json"
 
 # Every so many folders of one span are folded into one, which keeps their number logarithmic.
 FOLD_EVERY = 8
@@ -48,6 +50,15 @@ class KeyedTable:
         self.keys = list(keys)
         self._schema = StructType.fromDDL(f"{schema}, {REVISION} bigint")
         self._precedence = precedence
+        self._definition = {"schema": schema, "keys": self.keys, "precedence": precedence}
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table that a job keeps at `path`, for other programs to read or compact."""
+        folder = Folder(spark, path)
+        if not (definition := folder.read_note(_DEFINITION)):
+            raise FileNotFoundError(f"{folder.path} holds no table")
+        return cls(folder, **json.loads(definition))
 
     def exists(self) -> bool:
         return bool(self._live_spans())
@@ -68,6 +79,8 @@ class KeyedTable:
             return
         if revision not in (None, last + 1):
             raise ValueError(f"{self.folder.path} expects revision {last + 1}, not {revision}")
+        if last < 0:
+            self.folder.write_note(_DEFINITION, json.dumps(self._definition))
         self._fold_due(last)
         span = _Span(last + 1, last + 1)
         self._publish(span, rows.withColumn(REVISION, F.lit(span.last)))
@@ -105,6 +118,7 @@ class KeyedTable:
         return live
 
     def _fold_due(self, last: int) -> None:
+        """Fold the last 8 revisions after every 8th, the last 64 after every 64th, and so on."""
         length = 1
         while last >= 0 and (last + 1) % (length * FOLD_EVERY) == 0:
             length *= FOLD_EVERY

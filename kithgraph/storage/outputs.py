@@ -31,7 +31,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_report(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Write the `line` column as text. The part files, taken by name, follow `order`."""
+    """Write the `line` column as text. The part files, taken by number, follow `order`."""
     ordered = rows.orderBy(*order) if order else rows
     _writer(ordered.select("line"), path).text(path)
 

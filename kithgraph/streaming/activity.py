@@ -10,7 +10,7 @@ from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators import activity
 from kithgraph.operators.pairs import ENTRY, PAIR
 from kithgraph.operators.requests import answer_requests
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import lookup_ids
 from kithgraph.sources.changes import valid_friend_changes
 from kithgraph.sources.dataset import Data
 from kithgraph.storage.keyed import REVISION, KeyedTable
@@ -88,7 +88,7 @@ def stream_friending_bursts(
 
     def recount_users(adds: DataFrame, batch: int) -> None:
         nearby = journal.read(journal.record(adds, batch), margin=1)
-        touched = lookup(nearby, adds.select("user_id").distinct(), ["user_id"], "left_semi")
+        touched = lookup_ids(nearby, adds.select("user_id").distinct(), ["user_id"], "left_semi")
         bursts.merge(activity.friending_bursts(touched, min_added), batch)
 
     adds = valid_friend_changes(stream.read("friend_changes")).where("change_type = 'add'")

@@ -127,6 +127,10 @@ def test_wanted_pairs_keep_empty_results(written):
     assert written(reports.mutual_friends_for_pairs) == WANTED_LINES
 
 
+def test_no_wanted_pairs_give_an_empty_report(written):
+    assert written(reports.mutual_friends_for_pairs, pairs=[]) == []
+
+
 def test_in_lexical_order_a_pair_asked_for_the_other_way_is_missed(written):
     lines = written(reports.mutual_friends_for_pairs, pair_order="lexical")
     assert lines == [line for line in WANTED_LINES if not line.startswith("(6222")]

@@ -54,6 +54,13 @@ def test_lines_are_numbered_through_blocks_and_files(large, tmp_path):
     assert rows_of(read_numbered_lines(large, str(tmp_path))) == list(enumerate(lines, start=1))
 
 
+def test_part_files_are_taken_in_the_order_of_their_numbers(spark, tmp_path):
+    parts = ["part-00002-x.txt", "part-99999-x.txt", "part-100000-x.txt"]
+    for part in parts:
+        write_text(tmp_path / part, [part])
+    assert rows_of(read_numbered_lines(spark, str(tmp_path))) == list(enumerate(parts, start=1))
+
+
 def test_a_line_of_megabytes_is_read_whole(spark, tmp_path):
     friends = range(10**9, 10**9 + 200_000)
     path = write_text(tmp_path / "friends.txt", [f"1\t{','.join(map(str, reversed(friends)))}\t"])

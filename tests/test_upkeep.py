@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from kithgraph.operators.upkeep import StoredEntries, StoredMutualCounts, rejected_changes
+from kithgraph.operators.upkeep import StoredEntries, StoredMutualCounts
 from kithgraph.plans import upkeep, upkeep_sql
-from kithgraph.sources.dataset import Dataset, input_paths
+from kithgraph.sources.dataset import input_paths
 from kithgraph.sources.dataset_sql import FRIEND_CHANGES
 from kithgraph.storage.folders import Folder
+from kithgraph.storage.keyed import KeyedTable
 from tests import brute_force, odd_network
 from tests.support import assert_matches_sql, rows_of, run_sql, write_input
 
@@ -47,8 +48,7 @@ def test_batches_in_any_order_give_one_table(spark, odd_data, tmp_path, job, log
         merged = job(spark, inputs, str(tmp_path / "out"))
     assert_matches_sql(merged, statement, odd_data)
 
-    folder = Folder(spark, str(tmp_path / "out" / "rejected"))
-    rejected = rejected_changes(folder, Dataset(spark, odd_data).table(log)).read()
+    rejected = KeyedTable.open(spark, str(tmp_path / "out" / "rejected")).read()
     expected = f"""
         SELECT DISTINCT * FROM {log} WHERE ({valid} AND changed_at IS NOT NULL) IS NOT true
     """
