@@ -66,6 +66,11 @@ def utc_day(moment: Column) -> Column:
     return F.floor(F.unix_seconds(moment) / DAY.total_seconds()).cast("int")
 
 
+def utc_date(moment: Column) -> Column:
+    """The UTC day that holds `moment`, as a date."""
+    return F.date_from_unix_date(utc_day(moment))
+
+
 def utc_month(moment: Column) -> Column:
     """The first day of the UTC month that holds `moment`."""
-    return F.trunc(F.date_from_unix_date(utc_day(moment)), "month")
+    return F.trunc(utc_date(moment), "month")

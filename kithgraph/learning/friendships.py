@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.dates import utc_day
+from kithgraph.functions.dates import utc_date
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.learning.fitting import fit_probability
 from kithgraph.operators import mutual
@@ -30,7 +30,7 @@ def predict_new_friendships(
 ) -> DataFrame:
     """`score` and `became_friends` for the pairs first asked about from `learn_before` (UTC) on."""
     timed = requests.where("user_a != user_b AND asked_at IS NOT NULL")
-    first_asked = F.date_from_unix_date(utc_day(F.min("asked_at")))
+    first_asked = utc_date(F.min("asked_at"))
     candidates = materialize(
         timed.groupBy(ordered_pair(*PAIR))
         .agg((first_asked < learn_before).alias("is_example"))

@@ -1,4 +1,4 @@
-"""The network as it was at the moment of each request.
+"""The network as it was in the past: at one moment, or at the moment of each request.
 
 A friendship's history is a series of steps up and down, and its state at any moment is their
 running sum. Requests are merged into such series and read off in order, so there is no range join.
@@ -7,12 +7,14 @@ running sum. Requests are merged into such series and read off in order, so ther
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.dates import parse_birth_date
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators.mutual import intersect_friend_lists
 from kithgraph.operators.network import FriendLists
 from kithgraph.operators.ordered import OrderedGroups
 from kithgraph.operators.pairs import ENTRY, PAIR, both_ways
 from kithgraph.operators.skew import grid_join, lookup
+from kithgraph.operators.upkeep import friendship_states, profile_states
 from kithgraph.storage.scratch import materialize, save
 
 # The friendship between one user of a requested pair and a possible mutual friend.
@@ -22,6 +24,20 @@ _LINK = ["lower", "higher"]
 _IN_TIME = ["at", "request_id"]
 
 
+def entries_after(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Distinct entries with valid changes applied, without keeping a table."""
+    changed = both_ways(friendship_states(changes))
+    return entries.join(changed, ENTRY, "full").where("ifnull(are_friends, true)").select(ENTRY)
+
+
+def profiles_after(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """One profile per user with valid changes applied, without keeping a table."""
+    changed = profile_states(changes)
+    edited = changed.withColumn("birth_date", parse_birth_date(F.col("dob_raw")))
+    untouched = current.join(changed, "user_id", "left_anti")
+    return untouched.union(edited.where("NOT deleted").select(current.columns))
+
+
 def friendship_steps(friendships: DataFrame, changes: DataFrame) -> DataFrame:
     """Each moment `at` which a pair became friends (`step` 1) or stopped (-1).
 

@@ -10,7 +10,7 @@ from kithgraph import settings
 from kithgraph.functions.dates import AgeRule, age_on
 from kithgraph.functions.lines import DETAILS_ENTRY, fill
 from kithgraph.operators.pairs import ENTRY
-from kithgraph.operators.skew import grid_join, lookup, lookup_ids, row_bytes
+from kithgraph.operators.skew import HotKeys, grid_join, lookup, lookup_ids, row_bytes
 
 ADDRESS = ["street", "city", "state"]
 
@@ -87,5 +87,6 @@ def friend_profiles(
     if broadcast_bytes > 0 and measured_bytes(details) <= broadcast_bytes:
         joined = entries.join(F.broadcast(details), "friend_id")
     else:
-        joined = grid_join(entries, details.hint("merge"), ["friend_id"])
+        repeated = HotKeys.find(details, ["friend_id"])
+        joined = grid_join(entries, details.hint("merge"), ["friend_id"], right_hot=repeated)
     return joined.select(*entries.columns, "line_no", "name", "dob_raw")

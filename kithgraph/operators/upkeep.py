@@ -39,6 +39,12 @@ def friendship_states(changes: DataFrame) -> DataFrame:
     return _latest(keyed, PAIR, "are_friends")
 
 
+def profile_states(changes: DataFrame) -> DataFrame:
+    """Each user's winning valid change: `changed_at`, `change_id`, `deleted` and the details."""
+    marked = changes.withColumn("deleted", F.col("change_type") == "delete")
+    return _latest(marked, ["user_id"], "deleted", *DETAIL_FIELDS)
+
+
 def rejected_changes(folder: Folder, log: DataFrame) -> KeyedTable:
     """The table of a log's invalid changes, each once and with its `reason`."""
     return KeyedTable(folder, f"{log.schema.toDDL()}, reason string", ["change_id"])
@@ -77,8 +83,7 @@ class StoredProfiles:
 
     def apply(self, changes: DataFrame) -> None:
         """Merge valid changes. An upsert replaces the whole profile."""
-        marked = changes.withColumn("deleted", F.col("change_type") == "delete")
-        self.table.merge(_latest(marked, ["user_id"], "deleted", *DETAIL_FIELDS))
+        self.table.merge(profile_states(changes))
 
     def read(self) -> DataFrame:
         remaining = self.table.read().where("NOT deleted")

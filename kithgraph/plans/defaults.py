@@ -5,6 +5,9 @@ from datetime import date
 # The day on which the friend-list and profile files were taken.
 SNAPSHOT_DAY = date(2016, 10, 21)
 
+# The day that reports on the past look back to.
+PAST_DAY = date(2016, 10, 31)
+
 # The two users of the two-user reports, and the user whom distances are measured from.
 USER_A = 0
 USER_B = 1

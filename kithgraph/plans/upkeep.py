@@ -4,12 +4,19 @@ The merge jobs load their table on the first run. Give later runs the same `outp
 batch of changes: old, new or overlapping.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kithgraph.operators import upkeep
+from kithgraph.functions.dates import utc_date
+from kithgraph.operators import as_of, oldest, upkeep
+from kithgraph.operators.profiles import user_ages
+from kithgraph.plans.defaults import PAST_DAY, TOP_COUNT
 from kithgraph.sources import changes
 from kithgraph.sources.dataset import Data, Dataset
 from kithgraph.storage.outputs import output_folder, write_table
+from kithgraph.storage.scratch import materialize
 
 
 def merge_friend_changes(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -67,3 +74,21 @@ def address_history(spark: SparkSession, data: Data, output: str | None = None)
     valid = changes.valid_profile_changes(inputs.table("profile_changes"))
     history = upkeep.address_history(inputs.current_profiles(), valid)
     return write_table(history, output_folder(spark, output).path)
+
+
+def top_users_on_day(
+    spark: SparkSession, data: Data, *, day: date = PAST_DAY, count: int = TOP_COUNT
+) -> DataFrame:
+    """Find the users who had the oldest friend at the end of a past day, and where they lived.
+
+    The two files are rolled forward through both change logs to the end of that UTC day.
+    Columns: user_id, street, city, state, max_friend_age.
+    """
+    inputs = Dataset(spark, data)
+    by_then = utc_date(F.col("changed_at")) <= day
+    friend_log = changes.valid_friend_changes(inputs.table("friend_changes")).where(by_then)
+    profile_log = changes.valid_profile_changes(inputs.table("profile_changes")).where(by_then)
+    entries = materialize(as_of.entries_after(inputs.entries(), friend_log))
+    profiles = materialize(as_of.profiles_after(inputs.current_profiles(), profile_log))
+    ages = oldest.oldest_friend_age(entries, user_ages(profiles, day))
+    return oldest.top_users(ages, profiles, count)

@@ -1,5 +1,6 @@
 """What the upkeep jobs return, in DuckDB SQL."""
 
+from kithgraph.plans.defaults import PAST_DAY, TOP_COUNT
 from kithgraph.sources.dataset_sql import ENTRIES, FRIEND_CHANGES, LINKED_MUTUAL, PROFILES
 
 _PROFILE_EVENTS = f"""{PROFILES}, events AS (
@@ -65,3 +66,22 @@ WITH {LINKED_MUTUAL}, {FRIEND_CHANGES}, old_counts AS (
 SELECT * FROM old_counts FULL JOIN new_counts USING (user_a, user_b)
 WHERE old_count IS DISTINCT FROM new_count
 """
+
+_BY_THEN = f"make_timestamp(epoch_us(changed_at))::DATE <= '{PAST_DAY}'"
+
+TOP_USERS_ON_DAY = f"""
+WITH friend_changes AS (FROM friend_changes WHERE {_BY_THEN}),
+profile_changes AS (FROM profile_changes WHERE {_BY_THEN}),
+people AS (
+    SELECT *, CASE WHEN regexp_full_match(dob_raw, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                   THEN try_strptime(dob_raw, '%m/%d/%Y') END AS born
+    FROM ({MERGED_PROFILES})
+), top_users AS (
+    SELECT e.user_id,
+           max({PAST_DAY.year} - year(born)
+               - (strftime(born, '%m%d') > '{PAST_DAY:%m%d}')::INT)::INT AS max_friend_age
+    FROM ({MERGED_ENTRIES}) e JOIN people p ON p.user_id = friend_id WHERE year(born) > 0
+    GROUP BY ALL ORDER BY max_friend_age DESC, e.user_id LIMIT {TOP_COUNT}
+)
+SELECT user_id, street, city, state, max_friend_age FROM top_users JOIN people USING (user_id)
+"""

@@ -1,6 +1,7 @@
 """The merge jobs, given their logs in pieces, out of order and more than once."""
 
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from kithgraph.sources.dataset_sql import FRIEND_CHANGES
 from kithgraph.storage.folders import Folder
 from kithgraph.storage.keyed import KeyedTable
 from tests import brute_force, odd_network
-from tests.support import assert_matches_sql, rows_of, run_sql, write_input
+from tests.support import assert_matches_sql, rows_of, run_sql, write_input, write_inputs
 
 
 def batches(folder: Path, odd_data: str, log: str) -> list[dict[str, str]]:
@@ -92,3 +93,26 @@ def test_refreshed_counts_equal_a_full_recount(large, odd_data, tmp_path):
     stored = StoredMutualCounts(Folder(large, f"{output}/mutual_counts")).read()
     recount = [(a, b, len(graph[a] & graph[b])) for a, b in brute_force.friendships(graph)]
     assert rows_of(stored) == recount
+
+
+def test_a_past_day_sees_the_changes_up_to_its_end(large, tmp_path):
+    midnight = odd_network.START
+    just_before = midnight - timedelta(microseconds=1)
+    # These people are made up for the test.
+    data = write_inputs(
+        tmp_path,
+        adjacency_lines=[(1, "1\t2")],
+        profile_lines=[(1, "1,Ada,,1 Oak Street,Akron,Ohio,,,,"), (2, "2,,,,,,,,,1/1/1916")],
+        friend_changes=[
+            (1, 3, 1, "add", just_before, midnight),
+            (2, 2, 1, "remove", midnight, midnight),
+        ],
+        profile_changes=[
+            (1, 3, "upsert", "Sam", None, None, None, "11/5/1976", just_before, midnight),
+            (2, 1, "upsert", "Ada", "2 Elm Street", "Waco", "Texas", None, midnight, midnight),
+        ],
+    )
+    before = upkeep.top_users_on_day(large, data, day=just_before.date())
+    after = upkeep.top_users_on_day(large, data, day=midnight.date())
+    assert rows_of(before) == [(1, "1 Oak Street", "Akron", "Ohio", 100)]
+    assert rows_of(after) == [(1, "2 Elm Street", "Waco", "Texas", 40)]
