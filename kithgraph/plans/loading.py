@@ -23,11 +23,11 @@ def load_adjacency(spark: SparkSession, data: Data, output: str | None = None) -
     The table holds each user's friends as a sorted array; a hub's set runs over several rows.
     Columns: user_id, friend_count, friends (comma-joined), one row per user.
     """
-    folder = output_folder(spark, output)
-    lines = Dataset(spark, data).numbered_lines("adjacency_lines")
-    listings = friend_list_file.parse_listings(lines)
-    sets = write_table(lists.friend_sets(listings), (folder / "friend_sets").path)
-    write_table(friend_list_file.rejected_lines(lines), (folder / "rejected").path)
+    inputs, folder = Dataset(spark, data), output_folder(spark, output)
+    sets = write_table(lists.friend_sets(inputs.listings()), (folder / "friend_sets").path)
+    is_bad = ~friend_list_file.is_well_formed(F.col("line"))
+    bad_lines = inputs.numbered_lines("adjacency_lines", only=is_bad)
+    write_table(friend_list_file.rejected_lines(bad_lines), (folder / "rejected").path)
     return lists.friend_texts(sets)
 
 

@@ -23,7 +23,8 @@ def valid_adjacency_lines(spark: SparkSession, data: Data) -> DataFrame:
 
     Columns: line, user_id.
     """
-    return friend_list_file.valid_adjacency_lines(Dataset(spark, data).lines("adjacency_lines"))
+    lines = Dataset(spark, data).lines("adjacency_lines")
+    return friend_list_file.valid_adjacency_lines(lines).drop("line_no")
 
 
 def friend_edges(spark: SparkSession, data: Data) -> DataFrame:

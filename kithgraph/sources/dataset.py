@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from kithgraph.operators.network import FriendLists, Network
 from kithgraph.operators.pairs import ENTRY, PAIR, both_ways, distinct_pairs
 from kithgraph.operators.profiles import current_profiles
 from kithgraph.sources.friend_lists import parse_listings
 from kithgraph.sources.lines import LINES_SCHEMA, read_lines, read_numbered_lines
-from kithgraph.sources.profiles import read_profiles
+from kithgraph.sources.profiles import parse_profiles, read_profiles
 
 SCHEMAS = {
     "adjacency_lines": LINES_SCHEMA,
@@ -58,8 +58,8 @@ class Dataset:
     def lines(self, name: str) -> DataFrame:
         return read_lines(self.spark, self.path(name))
 
-    def numbered_lines(self, name: str) -> DataFrame:
-        return read_numbered_lines(self.spark, self.path(name))
+    def numbered_lines(self, name: str, only: Column | None = None) -> DataFrame:
+        return read_numbered_lines(self.spark, self.path(name), only)
 
     def listings(self) -> DataFrame:
         """The entries of the friend-list file with their repeats, for jobs that ignore them."""
@@ -74,12 +74,12 @@ class Dataset:
         return FriendLists.store(self.entries())
 
     def profiles(self) -> DataFrame:
-        """One row per profile line."""
-        return read_profiles(self.spark, self.path("profile_lines"))
+        """One row per profile line, for jobs to which the order of the lines does not matter."""
+        return parse_profiles(self.lines("profile_lines"))
 
     def current_profiles(self) -> DataFrame:
         """One row per user, from their last line in the file."""
-        return current_profiles(self.profiles())
+        return current_profiles(read_profiles(self.spark, self.path("profile_lines")))
 
     def linked_listings(self) -> DataFrame:
         """The edge table as entries in both directions, with their repeats."""

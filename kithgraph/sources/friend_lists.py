@@ -13,9 +13,13 @@ _TWO_FIELDS = rf"\A[^\t]*+{_SECOND_FIELD}"
 _GOOD_LINE = rf"\A{ID_PATTERN}{_SECOND_FIELD}"
 
 
+def is_well_formed(line: Column) -> Column:
+    return line.rlike(_GOOD_LINE)
+
+
 def rejection_reason(line: Column) -> Column:
     """`bad_shape` without exactly two fields, `bad_user` if the first is no id, else null."""
-    return F.when(~line.rlike(_TWO_FIELDS), "bad_shape").when(~line.rlike(_GOOD_LINE), "bad_user")
+    return F.when(~line.rlike(_TWO_FIELDS), "bad_shape").when(~is_well_formed(line), "bad_user")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def valid_adjacency_lines(lines: DataFrame) -> DataFrame:
     """The well-formed lines, each with its `user_id`."""
     user_id = F.substring_index("line", "\t", 1).try_cast("bigint")
-    return lines.where(F.col("line").rlike(_GOOD_LINE)).withColumn("user_id", user_id)
+    return lines.where(is_well_formed(F.col("line"))).withColumn("user_id", user_id)
 
 
 def friend_tokens(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.operators.ordered import OrderedGroups
@@ -18,44 +18,57 @@ def is_line_table(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of a file, a folder or a glob, in one scan."""
+    """Every `line` of a file, a folder or a glob, in one scan.
+
+    `line_no` tells equal lines apart, but for text it says nothing about their order.
+    """
     if is_line_table(path):
-        return spark.read.schema(LINES_SCHEMA).parquet(path).select("line")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+        return spark.read.schema(LINES_SCHEMA).parquet(path)
+    text = spark.read.text(path)
+    return text.selectExpr("monotonically_increasing_id() AS line_no", "value AS line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` with a `line_no` that rises with its position in the input."""
+def read_numbered_lines(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
+    """Every `line`, or `only` some, with a `line_no` that rises with its position in the input."""
     if is_line_table(path):
-        return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return read_numbered_texts(spark, {"input": path}).drop("source")
+        return read_lines(spark, path).where(F.lit(True) if only is None else only)
+    return read_numbered_texts(spark, {"input": path}, only).drop("source")
 
 
-def read_numbered_texts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_numbered_texts(
+    spark: SparkSession, paths: Mapping[str, str], only: Column | None = None
+) -> DataFrame:
     """`(source, line_no, line)` of named texts, each counted from 1 through its files by name.
 
     Spark reads the blocks of a file in no particular order, so the lines of each block are
-    counted, and a running sum tells each block where it ends. The lines are stored first: a
-    second scan might split the files differently once executors have come or gone.
+    counted, and a running sum tells each block where it ends. The wanted lines are stored first:
+    a second scan might split the files differently once executors have come or gone.
     """
-    texts = [
-        spark.read.text(path).select(
-            F.lit(name).alias("source"),
-            # Spark pads the numbers of its part files to five digits, and a report may have more.
-            F.regexp_replace("_metadata.file_path", r"/part-(?=\d{5}-)", "/part-0").alias("file"),
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("line"),
-        )
-        for name, path in paths.items()
-    ]
-    lines = materialize(reduce(DataFrame.union, texts))
+    texts = reduce(DataFrame.union, [_positioned(spark, *named) for named in paths.items()])
+    if only is not None:
+        texts = texts.withColumn("line", F.when(only, F.col("line")))
+    lines = materialize(texts)
     block = ["file", "file_block_start"]
     sizes = lines.groupBy("source", *block).agg(
         F.count("*").alias("lines"), F.max("counter").alias("last_counter")
     )
-    blocks = OrderedGroups.in_pieces(sizes, ["source"], block)
-    ends = blocks.with_running_sum("last_line_no", F.col("lines")).frame()
-    return lines.join(ends, ["source", *block], "left").selectExpr(
-        "source", "last_line_no - (last_counter - counter) AS line_no", "line"
+    offsets = materialize(
+        OrderedGroups.in_pieces(sizes, ["source"], block)
+        .with_running_sum("last_line_no", F.col("lines"))
+        .frame()
+        .selectExpr("source", *block, "last_line_no - last_counter AS offset")
+    )
+    numbered = lines.where("line IS NOT NULL").join(offsets, ["source", *block], "left")
+    return numbered.selectExpr("source", "counter + offset AS line_no", "line")
+
+
+def _positioned(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Each line with its file, its block, and a `counter` that rises by one inside a block."""
+    return spark.read.text(path).select(
+        F.lit(source).alias("source"),
+        # Spark pads the numbers of its part files to five digits, and a report may have more.
+        F.regexp_replace("_metadata.file_path", r"/part-(?=\d{5}-)", "/part-0").alias("file"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("counter"),
+        F.col("value").alias("line"),
     )

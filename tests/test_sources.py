@@ -6,12 +6,13 @@ from datetime import date
 import pytest
 
 from kithgraph.operators.lists import friend_edges
-from kithgraph.plans import loading
+from kithgraph.plans import demographics, loading, reports
 from kithgraph.sources.dataset import Dataset
 from kithgraph.sources.friend_lists import read_adjacency
 from kithgraph.sources.lines import read_numbered_lines
-from tests import brute_force
-from tests.support import report_lines, rows_of, write_text
+from tests import brute_force, odd_network
+from tests.statements import STATEMENTS
+from tests.support import assert_matches_sql, report_lines, rows_of, write_text
 
 
 def test_friend_lists_are_pooled_and_bad_lines_set_aside(spark, tmp_path):
@@ -79,6 +80,18 @@ def test_an_exported_file_reads_back_as_the_same_network(large, odd_data, tmp_pa
     assert rows_of(friend_edges(read_adjacency(large, str(tmp_path)))) == readable
 
 
+@pytest.mark.parametrize(
+    "job", [reports.mutual_friend_details, loading.friend_profiles, demographics.place_rollup]
+)
+def test_text_files_give_the_same_rows_as_tables_of_lines(large, odd_data, tmp_path, job):
+    large.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    files = {
+        name: write_text(tmp_path / name, [line for _, line in odd_network.inputs()[name]])
+        for name in ("adjacency_lines", "profile_lines")
+    }
+    assert_matches_sql(job(large, files), STATEMENTS[job], odd_data)
+
+
 def test_a_missing_input_is_named(spark):
     with pytest.raises(ValueError, match="profile_lines"):
         Dataset(spark, {"adjacency_lines": "friends.txt"}).profiles()

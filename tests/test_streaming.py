@@ -11,6 +11,7 @@ from kithgraph.storage import scratch
 from kithgraph.streaming import activity, friendships
 from kithgraph.streaming.runner import Pace
 from tests import odd_network
+from tests.statements import STATEMENTS
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -20,7 +21,6 @@ from tests.support import (
     write_input,
     write_text,
 )
-from tests.test_jobs_match_sql import STATEMENTS
 
 STREAMED = {
     friendships.stream_adjacency_ingest: ["adjacency_lines"],
