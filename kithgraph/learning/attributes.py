@@ -40,7 +40,7 @@ STATE_FEATURES = [
 ]
 
 
-def _listers(friend_lists: FriendLists, labels: DataFrame, hold_out_every: int) -> DataFrame:
+def _labelled_users(friend_lists: FriendLists, labels: DataFrame, hold_out_every: int) -> DataFrame:
     """Each user's `friend_count`, `actual` label, and `known` label: null if it is held out."""
     users = friend_lists.friend_counts.join(labels.toDF("user_id", "actual"), "user_id", "full")
     known = F.when(~is_held_out(hold_out_every), F.col("actual"))
@@ -50,11 +50,11 @@ def _listers(friend_lists: FriendLists, labels: DataFrame, hold_out_every: int)
 def _votes(friend_lists: FriendLists, users: DataFrame) -> DataFrame:
     """Per user and `known` label in their list: its `votes` and their `weight`.
 
-    A friend who lists everybody says little about any one of them, and so weighs less.
+    A friend who lists everybody says little about any one of them, and so weighs less. Weights are
+    multiples of 1/4096, so they add up exactly in any order and ties fall the same way each run.
     """
-    voters = users.where("known IS NOT NULL").selectExpr(
-        "user_id AS friend_id", "known", "1 / sqrt(10 + ifnull(friend_count, 0)) AS weight"
-    )
+    weight = "ceil(4096 / sqrt(10 + ifnull(friend_count, 0))) / 4096 AS weight"
+    voters = users.where("known IS NOT NULL").selectExpr("user_id AS friend_id", "known", weight)
     others = friend_lists.entries.where("user_id != friend_id")
     return (
         lookup(others, voters, ["friend_id"], hot=friend_lists.widely_listed)
@@ -68,8 +68,8 @@ def predict_age(
 ) -> DataFrame:
     """`actual_age` and `predicted_age` of each held-out or unknown user who lists someone."""
     ages = with_age(current, as_of).where(F.col("age").between(MIN_AGE, MAX_AGE))
-    users = _listers(friend_lists, ages.select("user_id", "age"), hold_out_every)
-    typical = users.selectExpr(f"ifnull(approx_percentile(known, 0.5), {MAX_AGE // 2})").first()[0]
+    users = _labelled_users(friend_lists, ages.select("user_id", "age"), hold_out_every)
+    typical = users.selectExpr(f"ifnull(median(known), {MAX_AGE // 2})").first()[0]
 
     def quantile(share: float, name: str) -> Column:
         return F.expr(f"min(if(up_to >= {share} * total, age, NULL)) AS {name}")
@@ -95,7 +95,7 @@ def predict_age(
         examples=F.count("known"),
         spread=F.stddev("known"),
     )
-    age = F.lit(float(typical))
+    age = F.lit(typical)
     if described.figures["examples"] > len(AGE_FEATURES) and described.figures["spread"]:
         age += _fit_age(described.frame.where("known IS NOT NULL"), F.col("known") - typical)
     return described.frame.where("known IS NULL").select(
@@ -120,7 +120,7 @@ def predict_home_state(
     A user's candidates are the states in their list and the commonest state overall. A model
     scores each candidate, so the work does not grow with the number of states.
     """
-    users = _listers(friend_lists, current.select("user_id", "state"), hold_out_every)
+    users = _labelled_users(friend_lists, current.select("user_id", "state"), hold_out_every)
     sizes = save(
         users.where("known IS NOT NULL").groupBy(F.col("known").alias("state")).count(),
         commonest=F.expr("min_by(state, struct(-count, state))"),

@@ -3,7 +3,8 @@
 The rows of a hot key are dealt into slices, and their partners are copied to every slice. The
 slice is a hash of the row, never a random number, so a task that is run again after a lost
 executor sends each row to the same place. Which keys count as hot changes only the layout of
-the work, never the result. Exact copies of a row share a slice, so callers drop repeats first.
+the work, never the result. Exact copies of a row share a slice, so callers drop repeats first,
+or keep the `line_no` that tells them apart.
 """
 
 from __future__ import annotations

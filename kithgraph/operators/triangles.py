@@ -86,7 +86,7 @@ def sides(found: DataFrame, *keep: str) -> DataFrame:
     """Each triangle as three rows: a pair `(user_a, user_b)` and its mutual `friend_id`.
 
     Tagged triangles also give the pair's own `tag`, and `tag_a` and `tag_b` for the friendships
-    between each of the two users and the mutual friend.
+    between each of the two users and the mutual friend. The `keep` columns are copied.
     """
 
     def tag(one: str, other: str) -> str:

@@ -23,7 +23,7 @@ def oldest_friend_ranking(
     """
     inputs = Dataset(spark, data)
     ages = greatest_ages(inputs.profiles(), as_of)
-    return oldest.rank_users(oldest.oldest_friend_age(inputs.entries(), ages))
+    return oldest.rank_users(oldest.oldest_friend_age(inputs.listings_by_line(), ages))
 
 
 def state_top_users_by_oldest_friend(
@@ -35,7 +35,7 @@ def state_top_users_by_oldest_friend(
     """
     inputs = Dataset(spark, data)
     current = inputs.current_profiles()
-    ages = oldest.oldest_friend_age(inputs.entries(), user_ages(current, as_of))
+    ages = oldest.oldest_friend_age(inputs.listings_by_line(), user_ages(current, as_of))
     return oldest.top_users_per_state(ages, current, count)
 
 
@@ -77,7 +77,7 @@ def upcoming_friend_birthdays(
     """
     inputs = Dataset(spark, data)
     current = inputs.current_profiles()
-    return demographics.upcoming_birthdays(inputs.entries(), current, as_of, days)
+    return demographics.upcoming_birthdays(inputs.listings_by_line(), current, as_of, days)
 
 
 def place_rollup(spark: SparkSession, data: Data, *, as_of: date = SNAPSHOT_DAY) -> DataFrame:

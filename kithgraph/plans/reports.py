@@ -110,7 +110,7 @@ def top_users_by_oldest_friend(
     Columns: user_id, street, city, state, max_friend_age, line.
     """
     inputs = Dataset(spark, data)
-    top = _top_users(inputs.entries(), inputs.profiles(), as_of, count, age_rule)
+    top = _top_users(inputs.listings_by_line(), inputs.profiles(), as_of, count, age_rule)
     return _deliver(top, reports.report_top_users, output, _TOP_USER_ORDER)
 
 
@@ -143,7 +143,7 @@ def staged_top_users(
 
     def save_ages(path: str) -> None:
         ages = greatest_ages(inputs.profiles(), as_of, age_rule)
-        write_table(oldest.oldest_friend_age(inputs.entries(), ages), path)
+        write_table(oldest.oldest_friend_age(inputs.listings_by_line(), ages), path)
 
     stage = saved_ages or run.step("oldest_friend_age", save_ages)
     if not is_finished(Folder(spark, stage)):

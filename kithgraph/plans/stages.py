@@ -178,7 +178,7 @@ def oldest_friend_age(spark: SparkSession, data: Data, *, as_of: date = SNAPSHOT
     """
     inputs = Dataset(spark, data)
     ages = profiles.greatest_ages(inputs.profiles(), as_of)
-    return oldest.oldest_friend_age(inputs.entries(), ages)
+    return oldest.oldest_friend_age(inputs.listings_by_line(), ages)
 
 
 def sort_by_friend_age(spark: SparkSession, data: Data, *, as_of: date = SNAPSHOT_DAY) -> DataFrame:

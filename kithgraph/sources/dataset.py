@@ -65,6 +65,10 @@ class Dataset:
         """The entries of the friend-list file with their repeats, for jobs that ignore them."""
         return parse_listings(self.lines("adjacency_lines"))
 
+    def listings_by_line(self) -> DataFrame:
+        """`listings` with their `line_no`, by which a join can spread the copies of one entry."""
+        return parse_listings(self.lines("adjacency_lines"), "line_no")
+
     def entries(self) -> DataFrame:
         """The distinct entries of the friend-list file."""
         return self.listings().distinct()

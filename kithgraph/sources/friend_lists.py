@@ -33,17 +33,17 @@ def valid_adjacency_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_well_formed(F.col("line"))).withColumn("user_id", user_id)
 
 
-def friend_tokens(lines: DataFrame) -> DataFrame:
+def friend_tokens(lines: DataFrame, *keep: str) -> DataFrame:
     """`(user_id, token)` for everything between the commas of the well-formed lines."""
     tokens = F.split(F.get(F.split("line", "\t"), 1), ",")
-    return valid_adjacency_lines(lines).select("user_id", F.explode(tokens).alias("token"))
+    return valid_adjacency_lines(lines).select("user_id", F.explode(tokens).alias("token"), *keep)
 
 
-def parse_listings(lines: DataFrame) -> DataFrame:
-    """`(user_id, friend_id)` for every token that is an id, repeats included."""
+def parse_listings(lines: DataFrame, *keep: str) -> DataFrame:
+    """`(user_id, friend_id)` for every token that is an id, repeats included, plus `keep`."""
     token = F.col("token")
-    good = friend_tokens(lines).where(is_id(token))
-    return good.select("user_id", token.try_cast("bigint").alias("friend_id"))
+    good = friend_tokens(lines, *keep).where(is_id(token))
+    return good.select("user_id", token.try_cast("bigint").alias("friend_id"), *keep)
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:

@@ -61,7 +61,7 @@ def stream_mutual_counts(
 ) -> DataFrame:
     """Keep every friendship and its number of mutual friends current in `mutual_counts`.
 
-    After the first batch, only the triangles that a batch closes are counted.
+    After the first batch, only the friendships of a batch's users are looked at again.
     Columns: user_a, user_b, mutual_count (at least 1).
     """
     stream = Stream(spark, data, output, pace)
