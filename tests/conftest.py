@@ -1,5 +1,7 @@
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,8 @@ from kithgraph.session import build_session
 from tests import odd_network
 from tests.support import AS_IF_LARGE, new_session, write_inputs
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -52,3 +56,46 @@ def odd_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def open_data(
+    spark, small_data, medium_data, odd_data, empty_data
+) -> Callable[[str], tuple[SparkSession, str]]:
+    """Gives a session and a folder of inputs by name. The odd network is treated as if large."""
+    folders = {"small": small_data, "medium": medium_data, "odd": odd_data, "empty": empty_data}
+    return lambda name: (new_session(spark, AS_IF_LARGE if name == "odd" else {}), folders[name])
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_side_by_side(request, tmp_path_factory) -> Iterator[None]:
+    """Start a module's `side_by_side` tests together, since one small job leaves most cores idle.
+
+    Each gets a session and a folder of its own. Its other fixtures must outlast the module.
+    """
+    own_fixtures = {
+        "spark": lambda: request.getfixturevalue("spark").newSession(),
+        "large": lambda: new_session(request.getfixturevalue("spark"), AS_IF_LARGE),
+        "tmp_path": lambda: tmp_path_factory.mktemp("test"),
+    }
+
+    def argument(item: pytest.Function, name: str):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        return own_fixtures[name]() if name in own_fixtures else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(7)
+    for item in request.session.items:
+        if item.module is request.module and item.get_closest_marker("side_by_side"):
+            names = inspect.signature(item.function).parameters
+            item.stash[OUTCOME] = pool.submit(item.function, *[argument(item, n) for n in names])
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Wait for a test that was started early, and fail with its error, instead of calling it."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -12,14 +12,16 @@ from kithgraph.sources.dataset_sql import ENTRIES, PROFILES
 from tests import brute_force
 from tests.support import rows_of, run_sql, write_links
 
+pytestmark = pytest.mark.side_by_side
+
 
 def count_triangles(graph) -> int:
     return sum(len(graph[a] & graph[b]) for a, b in brute_force.friendships(graph)) // 3
 
 
-@pytest.mark.parametrize(("session", "data"), [("large", "odd_data"), ("spark", "medium_data")])
-def test_two_step_reach(request, session, data):
-    spark, folder = map(request.getfixturevalue, (session, data))
+@pytest.mark.parametrize("data", ["odd", "medium"])
+def test_two_step_reach(open_data, data):
+    spark, folder = open_data(data)
     graph = brute_force.read_graph(folder)
     rows = rows_of(estimates.approx_two_step_reach(spark, folder))
     assert [row[:2] for row in rows] == [(user, len(graph[user])) for user in sorted(graph)]
@@ -28,9 +30,9 @@ def test_two_step_reach(request, session, data):
         assert friend_count <= reach == pytest.approx(exact, rel=0.08)
 
 
-@pytest.mark.parametrize(("session", "data"), [("large", "odd_data"), ("spark", "small_data")])
-def test_distance_distribution(request, session, data):
-    spark, folder = map(request.getfixturevalue, (session, data))
+@pytest.mark.parametrize("data", ["odd", "small"])
+def test_distance_distribution(open_data, data):
+    spark, folder = open_data(data)
     graph = brute_force.read_graph(folder)
     searches = [brute_force.shortest_chains(graph, user) for user in graph]
     apart = Counter(n for hops, _ in searches for n in hops.values())
@@ -87,9 +89,9 @@ def test_a_few_sources_find_the_main_broker(spark, odd_data):
     assert abs(score - exact[user]) < 3 * error < exact[user]
 
 
-@pytest.mark.parametrize(("session", "data"), [("large", "odd_data"), ("spark", "medium_data")])
-def test_state_audiences_and_their_saved_sketches(request, tmp_path, session, data):
-    spark, folder = map(request.getfixturevalue, (session, data))
+@pytest.mark.parametrize("data", ["odd", "medium"])
+def test_state_audiences_and_their_saved_sketches(open_data, tmp_path, data):
+    spark, folder = open_data(data)
     statement = f"""
         WITH {ENTRIES}, {PROFILES}
         SELECT state, count(DISTINCT user_id), list(DISTINCT friend_id)

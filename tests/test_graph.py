@@ -12,6 +12,8 @@ from kithgraph.sources.dataset import Dataset
 from tests import brute_force
 from tests.support import rows_of, write_links
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def graph(odd_data):

@@ -14,6 +14,8 @@ from tests import brute_force, odd_network
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, report_lines, rows_of, write_text
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_friend_lists_are_pooled_and_bad_lines_set_aside(spark, tmp_path):
     lines = ["12\t1,,y,02", "x\t1,2", "13\t2\t\t", "4\t", "013\t1,2", "6\t1\t2", "", "9\t-1, 2"]

@@ -1,5 +1,6 @@
 """Scratch tables, outputs and keyed tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from kithgraph.storage import scratch
 from kithgraph.storage.folders import Folder
 from kithgraph.storage.keyed import FOLD_EVERY, KeyedTable
 from kithgraph.storage.outputs import ResumableRun, write_table
+from kithgraph.streaming import activity
 from tests.support import frame, rows_of, write_text
 
 SCHEMA = "key bigint, value bigint"
@@ -21,6 +23,13 @@ def test_scratch_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in saved.frame.inputFiles())
 
 
+def test_a_stream_leaves_no_scratch_tables_behind(spark, odd_data, tmp_path):
+    folder = Path(scratch.new_folder(spark, "probe").path.removeprefix("file:")).parent
+    before = set(folder.iterdir())
+    activity.stream_request_sessions(spark, odd_data, str(tmp_path))
+    assert set(folder.iterdir()) == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def unconfigured(master: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

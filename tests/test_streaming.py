@@ -1,26 +1,16 @@
 """The streams, fed in several batches with stops in between."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from kithgraph.storage import scratch
+from kithgraph.sources.dataset import input_paths
 from kithgraph.streaming import activity, friendships
 from kithgraph.streaming.runner import Pace
 from tests import odd_network
 from tests.statements import STATEMENTS
-from tests.support import (
-    AS_IF_LARGE,
-    assert_matches_sql,
-    new_session,
-    rows_of,
-    side_by_side,
-    write_input,
-    write_text,
-)
+from tests.support import assert_matches_sql, rows_of, write_input, write_text
 
 STREAMED = {
     friendships.stream_adjacency_ingest: ["adjacency_lines"],
@@ -50,35 +40,25 @@ def forget_last_commit(output: Path) -> None:
         path.unlink()
 
 
-@pytest.fixture(scope="module")
-def replays(request, spark, odd_data, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
-    root = tmp_path_factory.mktemp("streams")
-
-    def replay(job) -> None:
-        session, folder = new_session(spark, AS_IF_LARGE), root / job.__name__
-        inputs = odd_network.inputs()
-        paths = {name: f"{odd_data}/{name}.parquet" for name in inputs}
-        paths |= {name: str(folder / name) for name in STREAMED[job]}
-        for name in STREAMED[job]:
-            land(folder, name, "first", inputs[name][0::3])
-            land(folder, name, "second", inputs[name][1::3])
-        job(session, paths, str(folder / "out"), pace=Pace(files_per_batch=1))
-
-        forget_last_commit(folder / "out")
-        for name in STREAMED[job]:
-            land(folder, name, "third and repeats", inputs[name][2::3] + inputs[name][::5])
-            land(folder, name, "nothing", [])
-        result = job(session, paths, str(folder / "out"), pace=Pace(files_per_batch=1))
-        assert_matches_sql(result, STATEMENTS[job], odd_data)
-
-    yield from side_by_side(request, replay, "job")
-
-
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", STREAMED)
-def test_shuffled_repeated_and_replayed_batches_give_the_whole_result(replays, job):
-    replays[job,].result()
-
-
+def test_shuffled_and_replayed_batches_give_the_whole_result(large, odd_data, tmp_path, job):
+    inputs, output = odd_network.inputs(), tmp_path / "out"
+    paths = input_paths(odd_data) | {name: str(tmp_path / name) for name in STREAMED[job]}
+    for name in STREAMED[job]:
+        land(tmp_path, name, "first", inputs[name][0::3])
+        land(tmp_path, name, "second", inputs[name][1::3])
+    job(large, paths, str(output), pace=Pace(files_per_batch=1))
+
+    forget_last_commit(output)
+    for name in STREAMED[job]:
+        land(tmp_path, name, "third and repeats", inputs[name][2::3] + inputs[name][::5])
+        land(tmp_path, name, "nothing", [])
+    result = job(large, paths, str(output), pace=Pace(files_per_batch=1))
+    assert_matches_sql(result, STATEMENTS[job], odd_data)
+
+
+@pytest.mark.side_by_side
 def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     def at(minutes: int):
         return odd_network.START + timedelta(minutes=minutes)
@@ -93,10 +73,3 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     apart = [(7, at(-45), at(-20), 2, 2), (7, at(40), at(40), 1, 1)]
     assert deliver(-45, -20, 40, 71) == [*apart, last]
     assert deliver(10) == [(7, at(-45), at(40), 4, 2), last]
-
-
-def test_a_stream_leaves_no_scratch_tables_behind(spark, odd_data, tmp_path):
-    folder = Path(scratch.new_folder(spark, "probe").path.removeprefix("file:")).parent
-    before = set(folder.iterdir())
-    activity.stream_request_sessions(spark, odd_data, str(tmp_path))
-    assert set(folder.iterdir()) == before

@@ -26,6 +26,7 @@ def batches(folder: Path, odd_data: str, log: str) -> list[dict[str, str]]:
     ]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("job", "log", "statement", "valid"),
     [
@@ -64,10 +65,10 @@ def test_a_stopped_merge_leaves_the_last_table_readable(spark, odd_data, tmp_pat
     complete = rows_of(upkeep.merge_friend_changes(spark, first, output))
     write_note = Folder.write_note
 
-    def stop_before_the_marker(folder: Folder, name: str) -> None:
-        if "/entries/" in folder.path:
+    def stop_before_the_marker(folder: Folder, *note: str) -> None:
+        if f"{output}/entries/" in folder.path:
             raise InterruptedError
-        write_note(folder, name)
+        write_note(folder, *note)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "write_note", stop_before_the_marker)
@@ -78,6 +79,7 @@ def test_a_stopped_merge_leaves_the_last_table_readable(spark, odd_data, tmp_pat
     assert_matches_sql(merged, upkeep_sql.MERGED_ENTRIES, odd_data)
 
 
+@pytest.mark.side_by_side
 def test_refreshed_counts_equal_a_full_recount(large, odd_data, tmp_path):
     output = str(tmp_path / "out")
     reported = [
@@ -95,6 +97,7 @@ def test_refreshed_counts_equal_a_full_recount(large, odd_data, tmp_path):
     assert rows_of(stored) == recount
 
 
+@pytest.mark.side_by_side
 def test_a_past_day_sees_the_changes_up_to_its_end(large, tmp_path):
     midnight = odd_network.START
     just_before = midnight - timedelta(microseconds=1)
