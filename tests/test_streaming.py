@@ -1,11 +1,14 @@
 """The streams, fed in several batches with stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from kithgraph.sources.dataset import input_paths
+from kithgraph.storage.outputs import FINISHED
 from kithgraph.streaming import activity, friendships
 from kithgraph.streaming.runner import Pace
 from tests import odd_network
@@ -73,3 +76,28 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     apart = [(7, at(-45), at(-20), 2, 2), (7, at(40), at(40), 1, 1)]
     assert deliver(-45, -20, 40, 71) == [*apart, last]
     assert deliver(10) == [(7, at(-45), at(40), 4, 2), last]
+
+
+@pytest.mark.side_by_side
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+
+    def deliver(revision: int, line: str) -> None:
+        Path(write_text(tmp_path / "next.txt", [line])).rename(landing / f"{revision}.txt")
+        deadline = time.monotonic() + 300
+        while len(list(output.glob(f"entries/revisions-*/{FINISHED}"))) <= revision:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        paths, pace = {"adjacency_lines": str(landing)}, Pace(every="1 second")
+        job = friendships.stream_adjacency_ingest
+        running = pool.submit(job, spark, paths, str(output), pace=pace)
+        try:
+            deliver(0, "1\t2,3")
+            deliver(1, "1\t3,4")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(1, 2), (1, 3), (1, 4)]
