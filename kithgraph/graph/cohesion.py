@@ -87,6 +87,8 @@ def cohesive_friendships(network: Network, min_support: int) -> DataFrame:
 
     The triangles are listed once. Each pass drops those with a side that is in too few.
     """
+    if min_support < 1:
+        raise ValueError("a friendship needs the support of at least one mutual friend")
     in_id_order = "sort_array(array(low, middle, high))"
     corners = [f"{in_id_order}[{index}] AS {name}" for index, name in enumerate(triangles.CORNERS)]
     kept = save(triangles.triangles(network).selectExpr(*corners))

@@ -17,6 +17,8 @@ def influence_rank(network: Network, tolerance: float, damping: float = DAMPING)
     largest error of the shares by `damping`, so its largest change bounds the error that is left.
     Friendships hold both ways, which lets Chebyshev acceleration cut the steps to about a third.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     restart = (1 - damping) / max(network.user_count, 1)
     weights = [1.0, 2 / (2 - damping**2)]
 

@@ -20,10 +20,11 @@ idols begin alike share one ranking, and that is what makes a hub cost d and not
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph import settings
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators.network import Network, attach_to_both, busy_users
 from kithgraph.operators.ordered import OrderedGroups, top_per_group
-from kithgraph.operators.pairs import PAIR, both_ways
+from kithgraph.operators.pairs import ENTRY, PAIR, both_ways
 from kithgraph.operators.skew import SELF_JOIN_SLICE_ROWS, HotKeys, grid_join, lookup
 from kithgraph.storage.scratch import materialize
 
@@ -83,18 +84,26 @@ def _idols(entries: DataFrame) -> DataFrame:
 
 
 def _counted_paths(network: Network, entries: DataFrame) -> DataFrame:
-    """A pair for each of its mutual friends who is not an idol of both."""
+    """A pair for each of its mutual friends who is not an idol of both.
+
+    A user's `peers` are the friends who do not idolise them: all of the few friends of an ordinary
+    user, and only the still more popular friends of a popular one.
+    """
     peers = (
         entries.where("NOT is_idol")
+        # Far more rows come out than go in, so the tasks must not be merged by their input size.
+        .repartition(settings.shuffle_partitions(network.spark), "friend_id")
         .groupBy("friend_id")
-        .agg(F.collect_list("user_id").alias("peers"))
+        .agg(F.sort_array(F.collect_list("user_id")).alias("peers"))
+    )
+    between_peers = peers.selectExpr("peers", "posexplode(peers) AS (place, user_a)").selectExpr(
+        "user_a", "explode(slice(peers, place + 2, size(peers))) AS user_b"
     )
-    return (
-        lookup(entries, peers, ["friend_id"], "left", network.hubs, spread=["user_id"])
-        .select("user_id", "is_idol", F.explode("peers").alias("peer"))
-        .where("is_idol OR user_id < peer")
-        .select(ordered_pair("user_id", "peer"))
+    followers = entries.where("is_idol").select(ENTRY)
+    to_followers = lookup(followers, peers, ["friend_id"], "left", network.hubs).select(
+        "user_id", F.explode("peers").alias("peer")
     )
+    return between_peers.union(to_followers.select(ordered_pair("user_id", "peer")))
 
 
 def _shortlist(network: Network, idols: DataFrame, count: int) -> DataFrame:

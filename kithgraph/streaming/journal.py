@@ -24,7 +24,7 @@ class Journal:
         return distinct_days(dated)
 
     def read(self, days: Iterable[int], margin: int = 0) -> DataFrame:
-        """The events of these days and of `margin` days on either side. Others are not scanned."""
+        """The events of these days and `margin` days around. Pages of other days are skipped."""
         wanted = sorted({day + shift for day in days for shift in range(-margin, margin + 1)})
         return self._table.read(lambda events: events.where(F.col("day").isin(wanted)))
 
