@@ -18,7 +18,7 @@ from kithgraph.storage.scratch import materialize
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _checks(rows: DataFrame, **counts: Column) -> DataFrame:
+def _findings(rows: DataFrame, **counts: Column) -> DataFrame:
     """One `(check_name, found)` row for each aggregate, 0 if there are no rows."""
     totals = rows.agg(*[F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()])
     return totals.unpivot([], list(counts), "check_name", "found")
@@ -31,7 +31,7 @@ def friend_list_defects(lines: DataFrame) -> DataFrame:
         friend_list_file.rejection_reason(line).alias("reason"),
         parse_id(F.substring_index(line, "\t", 1)),
     ).count()
-    line_checks = _checks(
+    line_checks = _findings(
         per_user,
         lines=F.sum(count),
         bad_shape=F.sum(F.when(reason == "bad_shape", count)),
@@ -45,7 +45,7 @@ def friend_list_defects(lines: DataFrame) -> DataFrame:
         F.when(F.min("user_id") == F.max("user_id"), 1).otherwise(2).alias("listers"),
     )
     good, listers, same = F.col("good"), F.col("listers"), F.col("user_a") == F.col("user_b")
-    token_checks = _checks(
+    token_checks = _findings(
         per_pair,
         bad_token=F.sum(F.when(~good, count)),
         repeated_entry=F.sum(F.when(good, count - listers)),
@@ -58,7 +58,7 @@ def friend_list_defects(lines: DataFrame) -> DataFrame:
 def profile_defects(lines: DataFrame, as_of: date) -> DataFrame:
     """Count each kind of defect in the lines of a profile file."""
     line = F.col("line")
-    line_checks = _checks(
+    line_checks = _findings(
         lines, lines=F.count("*"), bad_id=F.count_if(~profile_file.has_user_id(line))
     )
 
@@ -76,7 +76,7 @@ def profile_defects(lines: DataFrame, as_of: date) -> DataFrame:
         (F.count("*") > 1).alias("repeated"),
         (F.min(details) != F.max(details)).alias("conflicting"),
     )
-    user_checks = _checks(
+    user_checks = _findings(
         per_user,
         **{name: F.sum(name) for name in defects},
         repeated_user=F.count_if("repeated"),
