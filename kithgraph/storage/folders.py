@@ -40,9 +40,13 @@ class Folder:
 
     def write_note(self, name: str, text: str = "") -> None:
         """Create a small text file in the folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder."""
         stream = self._files.create((self / name)._location)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

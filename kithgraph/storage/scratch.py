@@ -15,12 +15,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.storage.folders import TemporaryFolder
+from kithgraph import settings
+from kithgraph.storage.folders import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a table once it is written, so Spark may remove their files
+# then, and need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _short_lived: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived", default=None)
 
@@ -36,15 +41,20 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
 
 
-def new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    """An unused path that lasts as long as the application."""
+def application_folder(spark: SparkSession) -> Folder:
+    """The application's own folder, which is removed when the application ends."""
     root = shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
         parent = TemporaryFolder(spark, root, "kithgraph")
         parent.remove_at_exit()
         _application_folders[key] = parent.path
-    folder = TemporaryFolder(spark, _application_folders[key], label)
+    return Folder(spark, _application_folders[key])
+
+
+def new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """An unused path that lasts as long as the application."""
+    folder = TemporaryFolder(spark, application_folder(spark).path, label)
     if (made := _short_lived.get()) is not None:
         made.append(folder)
     return folder
@@ -98,5 +108,6 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 
 def _write(frame: DataFrame, spark: SparkSession) -> tuple[DataFrame, TemporaryFolder]:
     folder = new_folder(spark, "table")
-    frame.write.parquet(folder.path)
+    with settings.overridden(frame.sparkSession, _FREE_SHUFFLES):
+        frame.write.parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path), folder
