@@ -6,7 +6,7 @@ Where an operator returns whole texts or lists, the job gives their counts and d
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.llm import language, packing, pii
+from kithgraph.llm import decontamination, jaccard, language, lines, packing, pii, repeats
 from kithgraph.llm.corpus import in_fold, read_table
 from kithgraph.llm.tokens import tokenizer_file
 
@@ -33,6 +33,17 @@ def personal_data(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, data: str) -> DataFrame:
+    """Measure what is left of each document without the 400-byte strings that occur twice."""
+    return repeats.remove_repeats(read_table(spark, data, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def language_id(spark: SparkSession, data: str) -> DataFrame:
     """Predict every document's language, with a quarter of them held out from training."""
     docs, held_out = read_table(spark, data, "documents"), in_fold(2, 4)
@@ -42,6 +53,35 @@ def language_id(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def fuzzy_lines(spark: SparkSession, data: str) -> DataFrame:
+    """Measure what is left of each document once every group of similar lines occurs only once."""
+    docs = read_table(spark, data, "documents").select("doc_id", "text")
+    return lines.dedup_lines(docs).selectExpr(
+        "doc_id",
+        "n_removed_lines",
+        "bigint(length(ifnull(text, ''))) AS kept_chars",
+        "sha2(ifnull(text, ''), 256) AS kept_sha256",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data: str) -> DataFrame:
+    """Count each document's words inside ten-word windows of the benchmark, and name the items."""
+    docs, benchmark = (read_table(spark, data, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def jaccard_components(spark: SparkSession, data: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    return jaccard.near_duplicates(read_table(spark, data, "documents"))
+
+
 def mixture_packing(spark: SparkSession, data: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens that each mirror the mix of sources."""
     return packed_pieces(read_table(spark, data, "documents")).drop("ids")
