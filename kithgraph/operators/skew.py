@@ -170,8 +170,14 @@ def lookup_ids(
 
     The ids are stored and counted. If they are few, `rows` is not shuffled at all.
     """
-    saved = save(ids)
-    if saved.rows * row_bytes(ids) <= settings.broadcast_bytes(rows.sparkSession):
+    return lookup_saved(rows, save(ids), on, how, hot)
+
+
+def lookup_saved(
+    rows: DataFrame, saved: Saved, on: Sequence[str], how: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """`lookup` in a stored table of numbers, which is broadcast if its counted rows allow it."""
+    if saved.rows * row_bytes(saved.frame) <= settings.broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(saved.frame), list(on), how)
     return lookup(rows, saved.frame, on, how, hot)
 
