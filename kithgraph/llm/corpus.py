@@ -65,17 +65,10 @@ class Corpus:
             F.col(self.key).alias("key"), F.col("doc_id").cast("long"), text.alias("text")
         )
 
-    def only(self, keys: DataFrame) -> DataFrame:
-        """The documents whose `key` is listed, with the columns that they came with."""
-        return self._filtered(keys, "left_semi")
-
     def without(self, keys: DataFrame) -> DataFrame:
         """The documents whose `key` is not listed, with the columns that they came with."""
-        return self._filtered(keys, "left_anti")
-
-    def _filtered(self, keys: DataFrame, how: str) -> DataFrame:
         listed = keys.select(F.col("key").alias(self.key))
-        return self.rows.join(beside_texts(listed), self.key, how).drop(self.key)
+        return self.rows.join(beside_texts(listed), self.key, "left_anti").drop(self.key)
 
 
 def beside_texts(findings: DataFrame) -> DataFrame:

@@ -80,8 +80,10 @@ class LineMatch:
         yield pairs.select(PAIR).append_column("linked", pa.array(linked, pa.bool_()))
 
 
-def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """Keep in `text` one occurrence of each connected group of lines, and add `n_removed_lines`.
+def dedup_lines(
+    docs: DataFrame, match: LineMatch = LineMatch(), *, count_as: str = "n_removed_lines"
+) -> DataFrame:
+    """Keep in `text` one occurrence of each connected group of lines, and count those removed.
 
     The occurrence that stays is the first one in the document with the lowest `doc_id`. Lines end
     at a line feed. Those without a word always stay, and so does a null or empty text. A repeated
@@ -103,7 +105,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     return (
         corpus.rows.join(beside_texts(removed), corpus.key, "left")
         .withColumn("text", F.when(F.isnull(name), F.col("text")).otherwise(shortened))
-        .withColumn("n_removed_lines", F.coalesce(F.array_size(name), F.lit(0)).cast("long"))
+        .withColumn(count_as, F.coalesce(F.array_size(name), F.lit(0)).cast("long"))
         .drop(corpus.key, name)
     )
 

@@ -6,7 +6,17 @@ Where an operator returns whole texts or lists, the job gives their counts and d
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.llm import decontamination, jaccard, language, lines, packing, pii, repeats
+from kithgraph.llm import (
+    decontamination,
+    jaccard,
+    language,
+    lines,
+    packing,
+    pii,
+    quality,
+    repeats,
+    toxicity,
+)
 from kithgraph.llm.corpus import in_fold, read_table
 from kithgraph.llm.tokens import tokenizer_file
 
@@ -82,6 +92,21 @@ def jaccard_components(spark: SparkSession, data: str) -> DataFrame:
     return jaccard.near_duplicates(read_table(spark, data, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Score every document's toxicity, with a fifth of them held out from training."""
+    docs, held_out = read_table(spark, data, "documents"), in_fold(0, 5)
+    model = toxicity.train_toxicity_model(docs.where(~held_out), read_table(spark, data, "labels"))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def quality_outliers(spark: SparkSession, data: str) -> DataFrame:
+    """Measure every document, and reject those unlike the rest of their language and source."""
+    return quality.judge_quality(read_table(spark, data, "documents"))
+
+
 def mixture_packing(spark: SparkSession, data: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens that each mirror the mix of sources."""
     return packed_pieces(read_table(spark, data, "documents")).drop("ids")
