@@ -1,9 +1,9 @@
 """Scoring toxicity by weak supervision.
 
-1. Terms that mark toxic documents are mined from those with labels, and grouped into lexicons.
+1. Words and stems that mark toxic documents are mined from labelled ones, and made into lexicons.
 2. These and the standard voters vote on every training document. Spark counts the vote patterns.
 3. A label model learns from the counts how accurate and how correlated the voters are.
-4. A logistic regression on terms is trained on that model's posterior labels, and scores texts.
+4. A logistic regression on those signs is trained on that model's posterior labels.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from kithgraph.llm import arrays
 from kithgraph.llm.label_model import LabelModel
 from kithgraph.llm.optimizer import Adam
 from kithgraph.llm.tasks import map_batches, ship_package, slices_of
-from kithgraph.llm.voters import STANDARD_VOTERS, Panel, TermUses, Voter
+from kithgraph.llm.voters import DWELLS, STANDARD_VOTERS, Panel, Voter, signs_in
 from kithgraph.storage.scratch import materialize, save
 
 # Bounds the table of vote patterns that the label model is fitted to.
@@ -31,7 +31,6 @@ MOST_VOTERS = 20
 
 _MINED_LEXICONS = 4
 _LEAST_PRECISION = 0.75
-_LEAST_DOCUMENTS = 3
 _STEPS = 400
 # The penalties on the absolute and the squared weights, in documents.
 _SPARSITY, _SHRINKAGE = 0.1, 0.01
@@ -57,11 +56,11 @@ def train_toxicity_model(
     *,
     voters: Sequence[Voter] = STANDARD_VOTERS,
     sample_documents: int = 40_000,
-    most_terms: int = 2_000,
+    most_signs: int = 2_000,
 ) -> ToxicityModel:
     """Train on `docs`, and on the `toxic` marks, 0 or 1, that `labels` has for some `doc_id`.
 
-    At most `most_terms` terms are mined, from at most `sample_documents` labelled documents. The
+    At most `most_signs` signs are mined, from at most `sample_documents` labelled documents. The
     classifier is fitted on at most as many, labelled or not. The label model covers all of `docs`.
     Null marks and ids are ignored, and of conflicting marks the toxic one counts. Without any
     labels the standard voters alone supervise, and without documents every score is low.
@@ -76,10 +75,10 @@ def train_toxicity_model(
         .agg(F.max("toxic").alias("toxic"))
         .join(docs, "doc_id", "left_semi")
     )
-    sampled = materialize(marks.orderBy(F.xxhash64("doc_id")).limit(sample_documents))
-    labelled = docs.join(F.broadcast(sampled), "doc_id")
-    terms = _mine_terms(labelled, most_terms)
-    panel = Panel([*voters, *_mined_voters(labelled, terms, sample_documents)], terms)
+    drawn = save(marks.orderBy(F.xxhash64("doc_id")).limit(sample_documents), share=F.avg("toxic"))
+    labelled = docs.join(F.broadcast(drawn.frame), "doc_id")
+    signs = _mine_signs(labelled, drawn.figures["share"], most_signs)
+    panel = Panel([*voters, *_mined_voters(labelled, signs, sample_documents)], signs)
 
     examined = save(_examine(docs, panel).join(marks, "doc_id", "left"))
     patterns = examined.frame.groupBy("votes", "toxic").count().toArrow()
@@ -121,65 +120,52 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return score(F.col("text").cast("string"))
 
 
-def _mine_terms(labelled: DataFrame, most: int) -> list[int]:
-    """The terms that toxic documents use more than chance can explain, the clearest first."""
+def _mine_signs(labelled: DataFrame, share: float | None, most: int) -> list[int]:
+    """The signs that are too often toxic for a `share` of toxic documents, the clearest first."""
+    if share in (None, 0, 1):
+        return []
 
     def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        uses = TermUses.of(batch["text"])
-        codes, terms = pd.factorize(uses.terms.ravel())
-        pairs = uses.texts[:, None] << 32 | codes.reshape(uses.terms.shape)[uses.words]
-        pairs = pairs[(uses.terms != 0)[uses.words]]
-        columns, is_toxic = {"term": terms}, batch["toxic"].to_numpy()
-        for name, counted in {"uses": pairs, "texts": pd.unique(pairs)}.items():
-            numbers = counted & 0xFFFFFFFF
-            columns[name] = np.bincount(numbers, minlength=len(terms))
-            in_toxic = numbers[is_toxic[counted >> 32] == 1]
-            columns[f"toxic_{name}"] = np.bincount(in_toxic, minlength=len(terms))
-        yield pa.record_batch(columns)
-
-    names = ["uses", "toxic_uses", "texts", "toxic_texts"]
-    schema = ", ".join(f"{name} long" for name in ["term", *names])
-    sums = [F.sum(name).alias(name) for name in names]
+        owners, shown = signs_in(batch["text"])
+        codes, signs = pd.factorize(shown)
+        toxic = np.bincount(codes[batch["toxic"].to_numpy()[owners] == 1], minlength=len(signs))
+        yield pa.record_batch({"sign": signs, "texts": np.bincount(codes), "toxic": toxic})
+
+    dwells = F.col("sign").bitwiseAND(DWELLS) == DWELLS
     counts = save(
-        map_batches(labelled, tally, schema, "text").groupBy("term").agg(*sums),
-        toxic_share=F.try_divide(F.sum("toxic_uses"), F.sum("uses")),
+        map_batches(labelled, tally, "sign long, texts long, toxic long", "text")
+        .groupBy("sign")
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")),
+        dwelling=F.count_if(dwells),
     )
-    share = counts.figures["toxic_share"]
-    if not share or share == 1:
-        return []
-    # The log-likelihood ratio, which must outweigh the number of terms that were tried.
-    clean_uses = F.col("uses") - F.col("toxic_uses")
+    # The log-likelihood ratio must outweigh the number of signs of the same kind that were tried.
+    texts, toxic = F.col("texts"), F.col("toxic")
     surprise = sum(
-        count * F.log(F.greatest(count, F.lit(1)) / (F.col("uses") * expected))
-        for count, expected in [(F.col("toxic_uses"), share), (clean_uses, 1 - share)]
-    )
-    precise = F.col("toxic_texts") >= max(_LEAST_PRECISION, share) * F.col("texts")
-    clearest = (
-        counts.frame.where(precise & (F.col("toxic_texts") >= _LEAST_DOCUMENTS))
-        .select("term", surprise.alias("surprise"))
-        .orderBy(F.desc("surprise"), "term")
-        .take(most)
+        count * F.log(F.greatest(count, F.lit(1)) / (texts * expected))
+        for count, expected in [(toxic, share), (texts - toxic, 1 - share)]
     )
-    counts.discard()
-    return [row.term for row in clearest if row.surprise > math.log(counts.rows)]
+    tried = F.when(dwells, counts.figures["dwelling"]).otherwise(counts.rows)
+    precise = toxic >= max(_LEAST_PRECISION, share) * texts
+    clearest = counts.frame.where(precise & (surprise > F.log(tried))).orderBy(-surprise, "sign")
+    return [row.sign for row in clearest.take(most)]
 
 
-def _mined_voters(labelled: DataFrame, terms: list[int], most_documents: int) -> list[Voter]:
-    """Lexicons that each cover the toxic documents anew, picked greedily from the terms left."""
-    if not terms:
+def _mined_voters(labelled: DataFrame, signs: list[int], most_documents: int) -> list[Voter]:
+    """Lexicons that each cover the toxic documents anew, picked greedily from the signs left."""
+    if not signs:
         return []
-    sample = _distinct_texts(_examine(labelled, Panel([], terms)), most_documents)
+    sample = _distinct_texts(_examine(labelled, Panel([], signs)), most_documents)
     features, offsets = arrays.from_lists(sample["features"])
-    texts, unused, voters = arrays.owners_of(np.diff(offsets)), np.ones(len(terms), bool), []
+    texts, unused, voters = arrays.owners_of(np.diff(offsets)), np.ones(len(signs), bool), []
     for number in range(1, _MINED_LEXICONS + 1):
         worth, chosen = np.where(_known(sample) == 1, 1.0, -1.0), []
-        while (gains := np.bincount(features, worth[texts], len(terms)) * unused).max() > 1:
+        while (gains := np.bincount(features, worth[texts], len(signs)) * unused).max() > 1:
             chosen.append(best := int(gains.argmax()))
             unused[best] = False
             worth[texts[features == best]] = 0
-        voters.append(Voter(f"mined lexicon {number}", tuple(terms[term] for term in chosen)))
-    pooled = tuple(term for voter in voters for term in voter.terms)
-    return [voter for voter in [*voters, Voter("piled-up mined terms", pooled, 2)] if voter.terms]
+        voters.append(Voter(f"mined lexicon {number}", tuple(signs[sign] for sign in chosen)))
+    pooled = tuple(sign for voter in voters for sign in voter.signs)
+    return [voter for voter in [*voters, Voter("piled-up mined terms", pooled, 2)] if voter.signs]
 
 
 def _examine(docs: DataFrame, panel: Panel) -> DataFrame:

@@ -15,14 +15,18 @@ from kithgraph.llm.words import LETTERS_AND_DIGITS, Words, span_hashes
 
 # A term is a whole word, or a stem: a word's first bytes, which its inflected forms share.
 STEM_BYTES = range(4, 10)
+# A text that has a term shows the sign of it: an even hash. If it dwells on the term, with two
+# words at least and one in a hundred, it also shows the odd sign that follows.
+DWELLS = 1
+_DWELLING_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on a text that has `least` words among its `terms`, or that matches its `pattern`."""
+    """Fires on a text that shows `least` of its `signs`, or that matches its `pattern`."""
 
     name: str
-    terms: tuple[int, ...] = ()
+    signs: tuple[int, ...] = ()
     least: int = 1
     pattern: str | None = None
     argues_for: int = 1
@@ -31,7 +35,7 @@ class Voter:
 def lexicon(name: str, words: str, least: int = 1, argues_for: int = 1) -> Voter:
     """A voter for the whole words in a string."""
     hashes = Words.of(pa.array([words]), LETTERS_AND_DIGITS).hashes().view(np.int64)
-    return Voter(name, tuple(hashes.tolist()), least, argues_for=argues_for)
+    return Voter(name, tuple((hashes & ~DWELLS).tolist()), least, argues_for=argues_for)
 
 
 # Everyday English abuse, by kind. Lexicons for other languages are mined from labelled documents.
@@ -56,29 +60,29 @@ STANDARD_VOTERS = (
 )
 
 
-@dataclass(frozen=True)
-class TermUses:
-    """Each use of a distinct word by a text, and the terms of each word; 0 where it is too short."""
-
-    texts: np.ndarray
-    words: np.ndarray
-    terms: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> TermUses:
-        words = Words.of(texts, LETTERS_AND_DIGITS)
-        codes, whole = pd.factorize(words.hashes())
-        examples = np.empty(len(whole), np.int64)
-        examples[codes] = np.arange(len(codes))
-        starts, lengths = words.starts[examples], words.lengths[examples]
-        terms = np.zeros((len(whole), 1 + len(STEM_BYTES)), np.uint64)
-        terms[:, 0] = whole
-        for column, size in enumerate(STEM_BYTES, 1):
-            chosen = np.flatnonzero(lengths >= size)
-            sizes = np.full(len(chosen), size)
-            terms[chosen, column] = ~span_hashes(words.content, starts[chosen], sizes)
-        uses = pd.unique(arrays.owners_of(words.counts) << 32 | codes)
-        return cls(uses >> 32, uses & 0xFFFFFFFF, terms.view(np.int64))
+def signs_in(texts: pa.Array, only: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text's number and a sign that it shows, for all terms or `only` some."""
+    words = Words.of(texts, LETTERS_AND_DIGITS)
+    codes, whole = pd.factorize(words.hashes())
+    examples = np.empty(len(whole), np.int64)
+    examples[codes] = np.arange(len(codes))
+    starts, lengths = words.starts[examples], words.lengths[examples]
+    hashes = np.zeros((len(whole), 1 + len(STEM_BYTES)), np.uint64)
+    hashes[:, 0] = whole
+    for column, size in enumerate(STEM_BYTES, 1):
+        chosen = np.flatnonzero(lengths >= size)
+        sizes = np.full(len(chosen), size)
+        hashes[chosen, column] = ~span_hashes(words.content, starts[chosen], sizes)
+    hashes = hashes.view(np.int64) & ~DWELLS
+    terms = pd.Index(pd.unique(hashes[hashes != 0])) if only is None else only
+    numbers = terms.get_indexer(hashes.ravel()).reshape(hashes.shape)
+
+    telling = np.flatnonzero((numbers >= 0).any(axis=1)[codes])
+    owners, numbers = np.searchsorted(words.offsets, telling, "right") - 1, numbers[codes[telling]]
+    pairs, uses = np.unique((owners[:, None] << 32 | numbers)[numbers >= 0], return_counts=True)
+    owners, signs = pairs >> 32, terms.to_numpy()[pairs & 0xFFFFFFFF]
+    dwells = uses >= np.maximum(2, _DWELLING_SHARE * words.counts[owners])
+    return np.r_[owners, owners[dwells]], np.r_[signs, signs[dwells] | DWELLS]
 
 
 @dataclass(frozen=True)
@@ -91,27 +95,25 @@ class Evidence:
 
 
 class Panel:
-    """Voters, and the features that a classifier may use: their terms, more terms, and patterns."""
+    """Voters, and the features that a classifier may use: their signs, more signs, and patterns."""
 
-    def __init__(self, voters: Sequence[Voter], more_terms: Sequence[int] = ()):
+    def __init__(self, voters: Sequence[Voter], more_signs: Sequence[int] = ()):
         self.voters = list(voters)
-        listed = [*more_terms, *(term for voter in voters for term in voter.terms)]
-        self.terms = pd.Index(listed, dtype="int64").unique()
-        self.feature_count = len(self.terms) + len(voters)
+        listed = [*more_signs, *(sign for voter in voters for sign in voter.signs)]
+        self.signs = pd.Index(listed, dtype="int64").unique()
+        self.feature_count = len(self.signs) + len(voters)
 
     def examine(self, texts: pa.Array) -> Evidence:
-        uses = TermUses.of(texts)
-        numbers = self.terms.get_indexer(uses.terms.ravel()).reshape(uses.terms.shape)
-        telling = (numbers >= 0).any(axis=1)[uses.words]
-        owners, words = uses.texts[telling], uses.words[telling]
-        found = [(owners[:, None] << 32 | numbers[words])[numbers[words] >= 0]]
+        owners, signs = signs_in(texts, pd.Index(self.signs.to_numpy() & ~DWELLS).unique())
+        numbers = self.signs.get_indexer(signs)
+        found = [(owners << 32 | numbers)[numbers >= 0]]
         votes = np.zeros((len(texts), len(self.voters)), bool)
         for number, voter in enumerate(self.voters):
             if voter.pattern:
                 votes[:, number] = pc.match_substring_regex(texts, voter.pattern).fill_null(False)
-                found.append(np.flatnonzero(votes[:, number]) << 32 | len(self.terms) + number)
+                found.append(np.flatnonzero(votes[:, number]) << 32 | len(self.signs) + number)
             else:
-                listed = np.isin(uses.terms[words], voter.terms).any(axis=1)
-                votes[:, number] = np.bincount(owners[listed], minlength=len(texts)) >= voter.least
-        pairs = np.unique(np.concatenate(found))
+                shown = np.bincount(owners[np.isin(signs, voter.signs)], minlength=len(texts))
+                votes[:, number] = shown >= voter.least
+        pairs = np.sort(np.concatenate(found))
         return Evidence(votes, pairs >> 32, pairs & 0xFFFFFFFF)
