@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph import settings
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators import triangles
 from kithgraph.operators.network import Network
@@ -72,9 +71,7 @@ def _choose_leaders(pairs: DataFrame, user: list[str], number: int) -> tuple[Dat
         .selectExpr(*user, f"if({follows}, friend, user_id) AS leader", "friend_count"),
         most=F.max("friend_count"),
     )
-    hubs = HotKeys()
-    if (chosen.figures["most"] or 0) > settings.slice_rows(pairs.sparkSession):
-        hubs = HotKeys.from_counts(chosen.frame, user, "friend_count")
+    hubs = HotKeys.from_saved_counts(chosen, user, "friend_count")
     return chosen.frame.drop("friend_count"), hubs
 
 

@@ -6,7 +6,6 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph import settings
 from kithgraph.operators.pairs import PAIR, both_ways
 from kithgraph.operators.skew import HotKeys, lookup, lookup_ids
 from kithgraph.storage.scratch import materialize, save
@@ -30,9 +29,7 @@ class FriendLists:
         self.friend_counts = counts.frame
         self.user_count: int = counts.rows
         self.entry_count: int = counts.figures["entries"] or 0
-        self.hubs = HotKeys()
-        if (counts.figures["most"] or 0) > settings.slice_rows(self.spark):
-            self.hubs = HotKeys.from_counts(counts.frame, ["user_id"], "friend_count")
+        self.hubs = HotKeys.from_saved_counts(counts, ["user_id"], "friend_count")
 
     @classmethod
     def store(cls, rows: DataFrame) -> Self:

@@ -56,6 +56,13 @@ class HotKeys:
             return cls()
         return cls.find(saved.frame, keys)
 
+    @classmethod
+    def from_saved_counts(cls, counts: Saved, keys: Sequence[str], count: str) -> HotKeys:
+        """Like `from_counts`, but without a scan if the figure `most` shows that none is hot."""
+        if (counts.figures["most"] or 0) <= settings.slice_rows(counts.frame.sparkSession):
+            return cls()
+        return cls.from_counts(counts.frame, keys, count)
+
     @classmethod
     def from_counts(
         cls, counts: DataFrame, keys: Sequence[str], count: str, slice_rows: int | None = None
@@ -182,6 +189,14 @@ def lookup_saved(
     return lookup(rows, saved.frame, on, how, hot)
 
 
+def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """Add aggregates of each stored row's group, as a window would, but with hot groups sliced."""
+    named = [column.alias(name) for name, column in figures.items()]
+    groups = save(rows.groupBy(*keys).agg(*named, F.count("*").alias("_rows")), most=F.max("_rows"))
+    hot = HotKeys.from_saved_counts(groups, keys, "_rows")
+    return lookup(rows, groups.frame.drop("_rows"), keys, hot=hot)
+
+
 def grid_join(
     left: DataFrame,
     right: DataFrame,
