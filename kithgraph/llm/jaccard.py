@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm import arrays
 from kithgraph.llm.corpus import Corpus, precedence
-from kithgraph.llm.linking import PAIR, linked_groups, with_both_ends
+from kithgraph.llm.linking import LINK, LINK_SCHEMA, PAIR, linked_groups, with_both_ends
 from kithgraph.llm.shared_hashes import Occurrences, shared_hashes
 from kithgraph.llm.tasks import map_batches
 from kithgraph.llm.words import NOT_BLANK, Words
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import HotKeys, lookup, with_group_figures
 from kithgraph.storage.scratch import materialize, save
 
 _SUFFIX_FILTER_DEPTH = 2
@@ -57,20 +57,17 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
 
 def _members(corpus: Corpus, join: JaccardJoin) -> DataFrame:
     """Each `key` with its `doc_id`, its set's `size`, and the `first` document of its component."""
-    sized = save(
-        map_batches(corpus.texts, join.measure, "key long, doc_id long, size long, node long", "text"),
-        shingles=F.sum("size"),
-    )
+    schema = "key long, doc_id long, size long, node long"
+    sized = save(map_batches(corpus.texts, join.measure, schema, "text"), shingles=F.sum("size"))
     # Documents with equal sets are one node, however many they are.
-    nodes = materialize(
-        sized.frame.where("size > 0")
-        .groupBy("node", "size")
-        .agg(F.min(precedence()).alias("first"))
+    nodes = save(
+        sized.frame.groupBy("node", "size").agg(F.min("key").alias("key"), F.count("*").alias("n")),
+        most=F.max("n"),
     )
     shared = shared_hashes(corpus.texts, join.shingles, sized.figures["shingles"] or 0)
     sets = materialize(
         map_batches(
-            shared.join(nodes.select("first.key", "node", "size"), "key").where(
+            shared.join(nodes.frame.drop("n"), "key").where(
                 100 * F.size("hashes").cast("long") >= join.percent * F.col("size")
             ),
             _sort_rare_first,
@@ -78,12 +75,12 @@ def _members(corpus: Corpus, join: JaccardJoin) -> DataFrame:
         )
     )
     groups = linked_groups(join.prefixes(sets), join.may_link, lambda p: join.verify(p, sets))
-    grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    grouped = materialize(grouped)
-    firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
-    resolved = lookup(grouped.select("node", "group"), firsts, ["group"]).drop("group")
-    members = lookup(sized.frame, resolved, ["node"], "left")
-    return members.withColumn("first", F.coalesce("first", precedence()))
+    much_copied = HotKeys.from_saved_counts(nodes, ["node"], "n")
+    members = lookup(sized.frame, groups, ["node"], "left", much_copied)
+    members = materialize(members.withColumn("group", F.coalesce("group", "node")))
+    members = with_group_figures(members, ["group"], first=F.min(precedence()))
+    first = F.when(F.col("size") > 0, F.col("first")).otherwise(precedence())
+    return members.withColumn("first", first)
 
 
 @dataclass(frozen=True)
@@ -155,10 +152,10 @@ class JaccardJoin:
             needed = -(-self.percent * total // (100 + self.percent))
             lows, highs = (batch[f"{end}_tokens"].to_numpy(zero_copy_only=False) for end in PAIR)
             linked = pa.array(map(overlap_reaches, lows, highs, needed.tolist()), pa.bool_())
-            yield batch.select(PAIR).append_column("linked", linked)
+            yield batch.select(LINK).filter(linked)
 
         both = with_both_ends(pairs, sets.select("node", "size", "tokens"))
-        return map_batches(both, compare, "low long, high long, linked boolean")
+        return map_batches(both, compare, LINK_SCHEMA)
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes of all texts, and the offsets of each text's."""

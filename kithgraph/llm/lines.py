@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm import arrays
 from kithgraph.llm.corpus import Corpus, beside_texts, precedence, unused_name
-from kithgraph.llm.linking import PAIR, linked_groups, with_both_ends
+from kithgraph.llm.linking import LINK, LINK_SCHEMA, linked_groups, with_both_ends
 from kithgraph.llm.shared_hashes import Occurrences, shared_hashes
 from kithgraph.llm.tasks import map_batches
 from kithgraph.llm.words import LETTERS_AND_DIGITS, Words
-from kithgraph.operators.skew import HotKeys, lookup
+from kithgraph.operators.skew import HotKeys, lookup, with_group_figures
 from kithgraph.storage.scratch import materialize, save
 
 _BLOCKS = 8
@@ -77,7 +77,7 @@ class LineMatch:
             return within_edits(one, other, (100 - self.percent) * max(len(one), len(other)) // 100)
 
         linked = map(similar, word_lists(pairs["low_line"]), word_lists(pairs["high_line"]))
-        yield pairs.select(PAIR).append_column("linked", pa.array(linked, pa.bool_()))
+        yield pairs.select(LINK).filter(pa.array(linked, pa.bool_()))
 
 
 def dedup_lines(
@@ -113,21 +113,20 @@ def dedup_lines(
 def repeated_lines(corpus: Corpus, match: LineMatch) -> DataFrame:
     """The `key` and `line_no`, from 0, of every line that is not the first of its group."""
     lines = materialize(map_batches(corpus.texts, _fingerprint_lines, _LINES, "text"))
+    first = F.min(precedence("line_no"))
     forms = save(
-        lines.groupBy("node", "words", *_HALVES).agg(
-            F.min(precedence("line_no")).alias("first"), F.count("*").alias("copies")
-        )
+        lines.groupBy("node", "words", *_HALVES).agg(first.alias("first"), F.count("*").alias("n")),
+        most=F.max("n"),
     )
     groups = _similar_forms(corpus, forms.frame, forms.rows, match)
+    boilerplate = HotKeys.from_saved_counts(forms, ["node"], "n")
     grouped = materialize(
-        forms.frame.join(groups, "node", "left")
-        .where("copies > 1 OR group IS NOT NULL")
-        .select("node", "copies", "first", F.coalesce("group", "node").alias("group"))
+        lookup(lines.drop("words", *_HALVES), groups, ["node"], "left", boilerplate).select(
+            "key", "doc_id", "line_no", F.coalesce("group", "node").alias("group")
+        )
     )
-    firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
-    keepers = lookup(grouped.select("node", "group"), firsts, ["group"])
     return (
-        lookup(lines, keepers, ["node"], hot=HotKeys.from_counts(grouped, ["node"], "copies"))
+        with_group_figures(grouped, ["group"], first=first)
         .where("key != first.key OR line_no != first.line_no")
         .select("key", "line_no")
     )
@@ -143,7 +142,7 @@ def _similar_forms(corpus: Corpus, forms: DataFrame, count: int, match: LineMatc
     )
     # The original of many variants shares more blocks than any of them, and becomes their pivot.
     company = F.aggregate("tags", F.lit(0).cast("long"), lambda total, size: total + size)
-    member = F.struct(company.alias("company"), "node", "words", *_HALVES)
+    member = F.struct(company.alias("typical"), "node", "words", *_HALVES)
     candidates = materialize(
         shared.withColumnRenamed("key", "node")
         .join(forms, "node")
@@ -158,8 +157,7 @@ def _similar_forms(corpus: Corpus, forms: DataFrame, count: int, match: LineMatc
     )
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both = with_both_ends(pairs, spelled)
-        return map_batches(both, match.verify, "low long, high long, linked boolean", "low_line")
+        return map_batches(with_both_ends(pairs, spelled), match.verify, LINK_SCHEMA, "low_line")
 
     postings = candidates.select(F.explode("hashes").alias("block"), "member")
     return linked_groups(postings, match.may_link, verify)

@@ -4,6 +4,9 @@ A thousand near copies have half a million links, yet a thousand suffice to conn
 member of a block is first compared with the block's pivot alone. After that, only members that are
 still in different groups are paired. A pair that is skipped could not have changed the groups, so
 they are exactly those of all links, and no pair is verified twice.
+
+Blocks are sliced by their counted size. Joins on a node are plain shuffle joins with a table of one
+row per node, so adaptive execution splits the partition of a much-used pivot.
 """
 
 from collections.abc import Callable
@@ -12,11 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph import settings
-from kithgraph.graph.components import connected_components
-from kithgraph.operators.skew import SELF_JOIN_SLICE_ROWS, every_slice, one_slice
+from kithgraph.operators.skew import (
+    SELF_JOIN_SLICE_ROWS,
+    every_slice,
+    one_slice,
+    with_group_figures,
+)
 from kithgraph.storage.scratch import materialize, save
 
 PAIR = ["low", "high"]
+LINK = [*PAIR, "typical"]
+LINK_SCHEMA = "low long, high long, typical double"
 
 Filter = Callable[[Column, Column], Column]
 
@@ -24,38 +33,20 @@ Filter = Callable[[Column, Column], Column]
 def linked_groups(
     postings: DataFrame, may_link: Filter, verify: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Each `node` that has a link, with the lowest node of its `group`.
+    """Each `node` with the node that heads its `group`. Heads and lone nodes have no row.
 
-    `postings` is a stored table of `block` and `member`, a struct that holds a long `node`. The
-    greatest member of a block is its pivot, so the first field should favour typical members.
+    `postings` is a stored table of `block` and `member`, a struct that begins with a number
+    `typical` and a long `node`. The most typical member of a block is its pivot.
     `may_link(one, other)` is a cheap test of two members, the same either way round. Every link
-    must pass it in some block. `verify` adds the boolean `linked` to pairs of `low` and `high`.
+    must pass it in some block. `verify` keeps the rows whose nodes `low` and `high` are linked.
     """
-    pivots = (
-        postings.groupBy("block")
-        .agg(F.max("member").alias("other"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    with_pivots = postings.join(pivots, "block").where("member.node != other.node")
-    tried = materialize(verify(_candidates(with_pivots, may_link)))
-    groups = materialize(_groups_of(tried.where("linked").select(PAIR)))
-
-    untried = _candidates(_across_groups(postings, groups), may_link).join(tried, PAIR, "left_anti")
-    bridges = verify(materialize(untried)).where("linked").select(PAIR)
-    for end in PAIR:
-        bridges = bridges.join(groups.toDF(end, "group"), end, "left")
-        bridges = bridges.withColumn(end, F.coalesce("group", end)).drop("group")
-    saved = save(bridges.distinct())
-    if not saved.rows:
-        return groups
-    merged = materialize(_groups_of(saved.frame))
-    moved = groups.where("node != group").join(merged.toDF("group", "merged"), "group", "left")
-    unmoved_heads = groups.where("node = group").join(merged, "node", "left_anti")
-    return materialize(
-        moved.select("node", F.coalesce("merged", "group").alias("group"))
-        .union(unmoved_heads)
-        .union(merged)
-    )
+    with_pivots = with_group_figures(postings, ["block"], other=F.max("member"))
+    tried = materialize(_candidates(with_pivots.where("member.node != other.node"), may_link))
+    links = materialize(verify(tried))
+    groups = _joined(_roots(links, F.col("typical")), links)
+    remaining = _candidates(_across_groups(postings, groups), may_link)
+    untried = save(remaining.join(tried, PAIR, "left_anti"))
+    return _joined(groups, verify(untried.frame)) if untried.rows else groups
 
 
 def with_both_ends(pairs: DataFrame, details: DataFrame) -> DataFrame:
@@ -67,14 +58,49 @@ def with_both_ends(pairs: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _candidates(joined: DataFrame, may_link: Filter) -> DataFrame:
-    nodes = ("member.node", "other.node")
-    passed = joined.where(may_link(F.col("member"), F.col("other")))
-    return passed.select(F.least(*nodes).alias("low"), F.greatest(*nodes).alias("high")).distinct()
+    """The distinct pairs that pass, with the more typical node as `high`, and how `typical` it is."""
+    ends = [F.struct(f"{name}.typical", f"{name}.node") for name in ("member", "other")]
+    low, high = F.least(*ends), F.greatest(*ends)
+    return (
+        joined.where(may_link(F.col("member"), F.col("other")))
+        .groupBy(low["node"].alias("low"), high["node"].alias("high"))
+        .agg(F.max(high["typical"]).cast("double").alias("typical"))
+    )
 
 
-def _groups_of(links: DataFrame) -> DataFrame:
-    components = connected_components(links.toDF("user_a", "user_b"))
-    return components.selectExpr("user_id AS node", "component_id AS group")
+def _roots(links: DataFrame, preference: Column) -> DataFrame:
+    """Hang each `low` under its preferred `high`, and give it the root of its tree as `group`.
+
+    Each pass doubles how far up the nodes have got, so a long chain takes few.
+    """
+    parent = F.max_by("high", F.struct(preference, "high")).alias("group")
+    trees = save(links.groupBy(F.col("low").alias("node")).agg(parent), moved=F.count("*"))
+    while trees.figures["moved"]:
+        earlier, nodes = trees, trees.frame.select("node", "group")
+        raised = _to_heads(nodes.withColumn("was", F.col("group")), "group", nodes)
+        trees = save(raised, moved=F.count_if(F.col("group") != F.col("was")))
+        earlier.discard()
+    return trees.frame.select("node", "group")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Join groups until no link runs between two. Their number halves in every two passes."""
+    while True:
+        for end in PAIR:
+            links = _to_heads(links, end, groups)
+        between = links.where("low != high").select(F.least(*PAIR), F.greatest(*PAIR))
+        saved = save(between.toDF(*PAIR).distinct())
+        if not saved.rows:
+            return groups
+        links, roots = saved.frame, _roots(saved.frame, F.lit(0))
+        groups = materialize(_to_heads(groups, "group", roots).unionByName(roots))
+
+
+def _to_heads(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their groups' heads."""
+    heads = groups.select(F.col("node").alias(column), F.col("group").alias("head"))
+    replaced = rows.join(heads, column, "left").withColumn(column, F.coalesce("head", column))
+    return replaced.select(rows.columns)
 
 
 def _across_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:

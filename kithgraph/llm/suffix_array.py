@@ -12,15 +12,16 @@ partition, turn those numbers into global ones.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.arrays import run_offsets
+from kithgraph.llm.arrays import owners_of, run_offsets
 from kithgraph.llm.tasks import ship_package
 from kithgraph.storage.scratch import Saved, save
 
@@ -42,11 +43,14 @@ def suffix_ranks(strings: DataFrame, depth: int) -> Saved:
     return ranks
 
 
-def scan_sorted(rows: DataFrame, order: Sequence[str], scan: PieceScan, schema: str) -> Saved:
+def scan_sorted(
+    rows: DataFrame, order: Sequence[str], scan: PieceScan, schema: str, **figures: Column
+) -> Saved:
     """Sort all rows, and store what `scan` makes of each `piece`, a range of the order."""
     ship_package(rows.sparkSession)
     pieces = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return save(pieces.withColumn("piece", F.spark_partition_id()).mapInArrow(scan, schema))
+    scanned = pieces.withColumn("piece", F.spark_partition_id()).mapInArrow(scan, schema)
+    return save(scanned, **figures)
 
 
 def _sample_ranks(strings: DataFrame, depth: int) -> Saved:
@@ -61,9 +65,10 @@ def _sample_ranks(strings: DataFrame, depth: int) -> Saved:
         .withColumn("at", F.expr("3 * (place % half) + 1 + int(place >= half)"))
         .select(*_SUFFIX, *[_symbol(f"at + {n}").alias(name) for n, name in enumerate(_TRIPLE)])
     )
-    schema = "piece int, key long, place int, name long, edge array<long>"
-    named = scan_sorted(triples, [*_TRIPLE, *_SUFFIX], _name_triples, schema)
-    names = _per_string(named.frame, _global_name(named.frame))
+    schema = "piece int, key long, place int, name long, totals array<long>"
+    order = [*_TRIPLE, *_SUFFIX]
+    named = scan_sorted(triples, order, _name_triples, schema, totals=_all_totals())
+    names = _per_string(named.frame, _global_name(json.loads(named.figures["totals"])))
     named.discard()
     if depth <= 3:
         return names
@@ -73,31 +78,25 @@ def _sample_ranks(strings: DataFrame, depth: int) -> Saved:
 
 
 def _name_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number a piece's distinct triples from 1. Each batch's outer rows keep theirs as `edge`."""
-    last_triple, last_name = None, 0
-    for batch in batches:
+    """Number a piece's distinct triples from 1. Its totals are their number and the outer two."""
+    first_triple, last_triple, last_name = None, None, 0
+    for batch, following in pairwise(chain(batches, [None])):
         triples = np.column_stack([batch[name] for name in _TRIPLE])
         offsets = run_offsets(*triples.T)
         first_name = last_name + (triples[0].tolist() != last_triple)
-        names = first_name + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        names = first_name + owners_of(np.diff(offsets))
+        first_triple = first_triple or triples[0].tolist()
         last_triple, last_name = triples[-1].tolist(), names[-1]
-        edges = [triples[0].tolist(), *[None] * (len(batch) - 2), last_triple][: len(batch)]
         named = batch.select(["piece", *_SUFFIX]).append_column("name", pa.array(names))
-        yield named.append_column("edge", pa.array(edges, pa.list_(pa.int64())))
+        yield _with_totals(named, [last_name, *first_triple, *last_triple], following is None)
 
 
-def _global_name(named: DataFrame) -> Column:
+def _global_name(totals: list[list[int]]) -> Column:
     """A piece's names follow those of the piece before; a triple in both keeps one name."""
-    summaries = (
-        named.where("edge IS NOT NULL")
-        .groupBy("piece")
-        .agg(F.min("edge"), F.max("edge"), F.max("name"))
-        .collect()
-    )
     bases, used, last_triple = {}, 0, None
-    for piece, first, last, names in sorted(summaries):
-        bases[piece] = used - (first == last_triple)
-        used, last_triple = bases[piece] + names, last
+    for piece, names, *outer in sorted(totals):
+        bases[piece] = used - (outer[:3] == last_triple)
+        used, last_triple = bases[piece] + names, outer[3:]
     return F.col("name") + _by_piece(bases)
 
 
@@ -128,11 +127,13 @@ def _merge(sampled: DataFrame) -> Saved:
             by_list(F.lit(0), F.lit(0), rank("place + 2")).alias("three"),
         )
     )
-    schema = "piece int, key long, place int, list int, at_home boolean, before long"
-    counted = scan_sorted(entries, ["list", *_TRIPLE, *_SUFFIX], _count_before, schema)
-    shares = counted.frame.select(*_SUFFIX, _global_before(counted.frame).alias("before"))
-    totals = shares.repartition("key").groupBy(_SUFFIX).agg(F.sum("before").alias("before"))
-    ranks = _per_string(totals, F.col("before") + 1)
+    schema = "piece int, key long, place int, list int, before long, totals array<long>"
+    order = ["list", *_TRIPLE, *_SUFFIX]
+    counted = scan_sorted(entries, order, _count_before, schema, totals=_all_totals())
+    before = _global_before(json.loads(counted.figures["totals"]))
+    shares = counted.frame.select(*_SUFFIX, before.alias("before"))
+    summed = shares.repartition("key").groupBy(_SUFFIX).agg(F.sum("before").alias("before"))
+    ranks = _per_string(summed, F.col("before") + 1)
     counted.discard()
     return ranks
 
@@ -140,7 +141,7 @@ def _merge(sampled: DataFrame) -> Saved:
 def _count_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within the piece and list: all earlier entries for one at home, else those at home."""
     entries, homes = np.zeros((2, 3), np.int64)
-    for batch in batches:
+    for batch, following in pairwise(chain(batches, [None])):
         lists = batch["list"].to_numpy()
         at_home = batch["place"].to_numpy() % 3 == lists
         before = np.empty(len(batch), np.int64)
@@ -150,24 +151,27 @@ def _count_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             before[lists == number] = np.where(own, earlier, homes[number] + own.cumsum())
             entries[number] += len(own)
             homes[number] += own.sum()
-        placed = batch.select(["piece", *_SUFFIX, "list"])
-        placed = placed.append_column("at_home", pa.array(at_home))
-        yield placed.append_column("before", pa.array(before))
+        placed = batch.select(["piece", *_SUFFIX, "list"]).append_column("before", pa.array(before))
+        yield _with_totals(placed, [*entries, *homes], following is None)
 
 
-def _global_before(counted: DataFrame) -> Column:
+def _global_before(totals: list[list[int]]) -> Column:
     """`before`, with the entries of the same list in earlier pieces added."""
-    totals = counted.groupBy("list", "piece").agg(F.count("*"), F.count_if("at_home")).collect()
-    carried = F.lit(0)
-    for number in {row.list for row in totals}:
-        _, pieces, *counts = zip(*sorted(row for row in totals if row.list == number), strict=True)
-        entries, homes = (
-            _by_piece(dict(zip(pieces, accumulate(column, initial=0), strict=False)))
-            for column in counts
-        )
-        in_list = F.when(F.col("at_home"), entries).otherwise(homes)
-        carried = F.when(F.col("list") == number, in_list).otherwise(carried)
-    return F.col("before") + carried
+    pieces, *counts = np.array(sorted(totals), np.int64).reshape(-1, 7).T
+    carried = [_by_piece(dict(zip(pieces, own.cumsum() - own, strict=True))) for own in counts]
+    return F.col("before") + F.array(carried)[F.expr("if(place % 3 = list, list, list + 3)")]
+
+
+def _with_totals(batch: pa.RecordBatch, totals: list[int], is_last: bool) -> pa.RecordBatch:
+    """Add `totals`: null but for a piece's last row, where they follow the piece's number."""
+    kind = pa.list_(pa.int64())
+    last = pa.array([[batch["piece"][0].as_py(), *totals] if is_last else None], kind)
+    return batch.append_column("totals", pa.concat_arrays([pa.nulls(len(batch) - 1, kind), last]))
+
+
+def _all_totals() -> Column:
+    """The pieces' totals as JSON, gathered while the pieces are written."""
+    return F.to_json(F.collect_set("totals"))
 
 
 def _symbol(at: str) -> Column:
