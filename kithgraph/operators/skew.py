@@ -13,8 +13,9 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ from kithgraph.storage.scratch import Saved, save
 
 log = logging.getLogger(__name__)
 
-# Bounds the list of hot keys. A key that misses it holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# So many of the hottest keys are listed. The others are marked in a table of hashed slots.
+_MOST_LISTED = 1_000
+_SLOTS_PER_KEY = 16
+_MOST_SLOTS = 2**24
 
 # Where a group is joined with itself, a task's output is the square of its slice.
 SELF_JOIN_SLICE_ROWS = 1_000
@@ -36,9 +39,15 @@ _PROBES_PER_SLICE = 400
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task: their hashes, by the slices that they need."""
+    """The keys with too many rows for one task: their hashes, by the slices that they need.
+
+    If they are too many to list, `doublings` says for each slot how often to double the slices of
+    the keys that hash there. Its size is bounded and it misses no hot key; a few cold keys that
+    share a slot with one are sliced needlessly.
+    """
 
     hashes: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    doublings: bytes = field(default=b"", repr=False)
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> HotKeys:
@@ -71,49 +80,57 @@ class HotKeys:
         spark = counts.sparkSession
         slice_rows = slice_rows or settings.slice_rows(spark)
         most_slices = 4 * settings.shuffle_partitions(spark)
-        hottest = (
-            counts.where(F.col(count) > slice_rows)
-            .select(F.xxhash64(*keys), count)
-            .orderBy(F.desc(count))
-            .take(MAX_HOT_KEYS)
+        doublings = F.ceil(F.log2(F.least(F.col(count) / slice_rows, F.lit(most_slices))))
+        hot = counts.where(F.col(count) > slice_rows).select(
+            F.xxhash64(*keys).alias("hash"),
+            doublings.alias("doublings"),
+            F.col(count).alias("rows"),
         )
+        hottest = hot.orderBy(F.desc("rows")).take(_MOST_LISTED)
         if hottest:
-            log.info("%d hot keys in %s, up to %d rows each", len(hottest), keys, hottest[0][1])
+            log.info("%d hot keys in %s, up to %d rows each", len(hottest), keys, hottest[0].rows)
         hashes = defaultdict(list)
-        for key_hash, rows in hottest:
-            slices = 2 ** math.ceil(math.log2(rows / slice_rows))
-            hashes[min(slices, most_slices)].append(key_hash)
-        return cls(dict(hashes))
+        for key in hottest:
+            hashes[2**key.doublings].append(key.hash)
+        if len(hottest) < _MOST_LISTED:
+            return cls(dict(hashes))
+        return cls(dict(hashes), _slot_table(hot.where(F.col("rows") <= hottest[-1].rows)))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hashes or self.doublings)
 
     def without(self, others: HotKeys) -> HotKeys:
-        """The keys that are not hot in `others` too."""
+        """These keys, less those that are listed in `others` too."""
         taken = {value for values in others.hashes.values() for value in values}
         left = {slices: sorted(set(values) - taken) for slices, values in self.hashes.items()}
-        return HotKeys({slices: values for slices, values in left.items() if values})
+        return replace(self, hashes={slices: values for slices, values in left.items() if values})
 
     def slices(self, *keys: str) -> Column:
         """The number of slices for the key in these columns: 1 unless it is hot."""
-        return F.expr(self.slices_sql(*keys))
-
-    def slices_sql(self, *keys: str) -> str:
-        """`slices` as SQL text."""
-        if not self:
-            return "1"
-        key_hash = f"xxhash64({', '.join(keys)})"
-        cases = " ".join(
-            f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in values)}) THEN {slices}"
-            for slices, values in self.hashes.items()
-        )
-        return f"CASE {cases} ELSE 1 END"
+        slices = F.lit(1)
+        if self.doublings:
+            slot = F.pmod(F.xxhash64(*keys), len(self.doublings)).cast("int")
+            doublings = F.ascii(F.substring(F.lit(self.doublings), slot + 1, 1).cast("string"))
+            slices = F.pow(2, doublings).cast("int")
+        for count, hashes in self.hashes.items():
+            # As text, because `isin` makes a call into the JVM for every value.
+            listed = F.expr(f"xxhash64({', '.join(keys)}) IN ({'L, '.join(map(str, hashes))}L)")
+            slices = F.when(listed, count).otherwise(slices)
+        return slices
 
     def is_hot(self, *keys: str) -> Column | None:
         """Whether the key in these columns is hot; None if no key is."""
         return self.slices(*keys) > 1 if self else None
 
 
+def _slot_table(hot: DataFrame) -> bytes:
+    """The most `doublings` of the keys whose `hash` falls in each slot."""
+    table = np.zeros(min(_SLOTS_PER_KEY * max(hot.count(), 1), _MOST_SLOTS), np.uint8)
+    slots, doublings = hot.groupBy(F.pmod("hash", len(table))).max("doublings").toArrow().columns
+    table[slots.to_numpy()] = doublings.to_numpy()
+    return table.tobytes()
+
+
 def _telling_apart(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns that tell the rows of one key apart. A line number does so without parsing."""
     others = [name for name in rows.columns if name not in keys]
@@ -184,9 +201,21 @@ def lookup_saved(
     rows: DataFrame, saved: Saved, on: Sequence[str], how: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """`lookup` in a stored table of numbers, which is broadcast if its counted rows allow it."""
-    if saved.rows * row_bytes(saved.frame) <= settings.broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(saved.frame), list(on), how)
-    return lookup(rows, saved.frame, on, how, hot)
+    return lookup_bounded(rows, saved.frame, saved.rows, on, how, hot)
+
+
+def lookup_bounded(
+    rows: DataFrame,
+    table: DataFrame,
+    most_rows: int,
+    on: Sequence[str],
+    how: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """`lookup` in a table of numbers that is known to have `most_rows` at most."""
+    if most_rows * row_bytes(table) <= settings.broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table, on, how, hot)
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:

@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Mapping
+from uuid import uuid4
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on none of these; the jobs run on any session.
 RECOMMENDED = {
@@ -16,8 +18,33 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_homes: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+
 
 def build_session(name: str = "kithgraph", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and the cluster's size come from `spark-submit`."""
     settings = {**RECOMMENDED, **(conf or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def in_side_session(frame: DataFrame, conf: Mapping[str, object]) -> DataFrame:
+    """The same rows in a session of their own, with the caller's settings except for `conf`.
+
+    Whatever is derived from the result runs there, so the caller's session is never changed.
+    """
+    home = frame.sparkSession
+    side = home.newSession()
+    for key, value in {**dict(home.conf.getAll.items() - side.conf.getAll.items()), **conf}.items():
+        side.conf.set(key, str(value))
+    _homes[side] = home_session(home)
+    view = f"kithgraph_{uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return side.table(f"{home.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        home.catalog.dropGlobalTempView(view)
+
+
+def home_session(spark: SparkSession) -> SparkSession:
+    """The session that a side session works for; any other is its own home."""
+    return _homes.get(spark, spark)

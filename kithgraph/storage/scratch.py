@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph import settings
+from kithgraph.session import home_session
 from kithgraph.storage.folders import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
@@ -106,8 +107,23 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return _write(frame, spark or frame.sparkSession)[0]
 
 
+class GrowingTable:
+    """One scratch table that the rounds of a job add to, so reading it stays a single scan."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._folder = new_folder(spark, "table")
+        self._reader = spark.read.schema(schema)
+
+    def add(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self._folder.path)
+
+    def read(self) -> DataFrame:
+        """The rows that have been added so far, which must have happened at least once."""
+        return self._reader.parquet(self._folder.path)
+
+
 def _write(frame: DataFrame, spark: SparkSession) -> tuple[DataFrame, TemporaryFolder]:
     folder = new_folder(spark, "table")
     with settings.overridden(frame.sparkSession, _FREE_SHUFFLES):
         frame.write.parquet(folder.path)
-    return spark.read.schema(frame.schema).parquet(folder.path), folder
+    return home_session(spark).read.schema(frame.schema).parquet(folder.path), folder

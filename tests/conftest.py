@@ -6,11 +6,12 @@ from pathlib import Path
 
 import hypothesis
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from kithgraph.session import build_session
 from tests import odd_network
 from tests.support import AS_IF_LARGE, new_session, write_inputs
+from tests.watching import watched
 
 OUTCOME = pytest.StashKey[Future]()
 
@@ -39,7 +40,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     }
     session = build_session("kithgraph tests", conf)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "text"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield session
     session.stop()
 
 

@@ -49,6 +49,14 @@ def test_a_hot_key_is_found_and_spread_over_the_tasks(large):
     assert sum(per_task) == 90_000 and max(per_task) < 12_000
 
 
+def test_every_one_of_very_many_hot_keys_is_split(spark):
+    counts = spark.range(100_000).selectExpr("id AS key", "if(id < 30000, 101 + id % 500, 1) AS n")
+    hot = HotKeys.from_counts(counts, ["key"], "n", slice_rows=100)
+    sliced = counts.withColumn("slices", hot.slices("key"))
+    assert sliced.where("n > 100 * slices").count() == 0
+    assert sliced.where("n = 1 AND slices > 1").count() < 7_000
+
+
 def test_work_on_pieces_equals_plain_windows(lopsided):
     rows, value = lopsided.dropna().distinct(), F.col("value")
     groups = OrderedGroups.store(rows, ["key"], ["value"])
