@@ -1,18 +1,22 @@
 """The dense parts of the network: cores and trusses."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.graph.components import connected_components
 from kithgraph.graph.steps import STRIDE, open_routes
 from kithgraph.operators import triangles
-from kithgraph.operators.network import Network
+from kithgraph.operators.network import Network, attach_to_both
 from kithgraph.operators.pairs import PAIR
-from kithgraph.operators.skew import sliced_join
-from kithgraph.storage.scratch import save
+from kithgraph.operators.skew import HotKeys, lookup_bounded, lookup_ids
+from kithgraph.storage.scratch import GrowingTable, materialize, save
 
 _FELL = "is_top AND level < was"
+# Falls that still spread after so many strides are followed to their end at once. So it is again
+# after twice as many, and so on.
+_FIRST_SHORTCUT = 4
 
 
 def core_numbers(network: Network) -> DataFrame:
@@ -31,9 +35,10 @@ def core_numbers(network: Network) -> DataFrame:
         "true AS is_top",
         f"{2**63 - 1} AS was",
     )
-    settled = []
+    settled = GrowingTable(network.spark, "user_id bigint, core_number int")
+    earlier, shortcut_at = None, _FIRST_SHORTCUT
     with open_routes(network) as routes:
-        while True:
+        for stride in count(1):
             for _ in range(STRIDE):
                 tallies = _next_tallies(routes.send(tallies, _FELL))
             saved = save(
@@ -42,14 +47,41 @@ def core_numbers(network: Network) -> DataFrame:
                 lowest=F.expr(f"ifnull(min(if({_FELL}, level, NULL)), 0)"),
                 highest=F.expr(f"ifnull(max(if({_FELL}, was, NULL)), 0)"),
             )
+            if earlier:
+                earlier.discard()
             # A fall can only pull down estimates that it passed, so all others are final.
             in_play = "was > {lowest} AND was <= {highest}".format_map(saved.figures)
-            settled.append(saved.frame.where(f"is_top AND NOT ({in_play})"))
-            tallies = saved.frame.where(in_play)
+            final = saved.frame.where(f"is_top AND NOT ({in_play})")
+            settled.add(final.selectExpr("user_id", "int(level) AS core_number"))
             if not saved.figures["highest"]:
-                break
+                return settled.read()
+            tallies, earlier = saved.frame.where(in_play), saved
             routes.narrow(tallies.where("is_top"), about=saved.figures["users"])
-    return reduce(DataFrame.union, settled).selectExpr("user_id", "int(level) AS core_number")
+            if stride == shortcut_at:
+                tallies, shortcut_at = _toppled(network, tallies), 2 * shortcut_at
+
+
+def _toppled(network: Network, tallies: DataFrame) -> DataFrame:
+    """Let chains of users with no friend to spare fall whole, where steps take them one by one.
+
+    Such a user falls as soon as one of the friends they count does. So a connected group of them
+    with one estimate falls with its first member, and its length costs only logarithmic passes.
+    """
+    shaky = tallies.where(f"({_FELL}) OR (is_top AND friends = level AND level > 1)")
+    shaky = shaky.select("user_id", "level", "was")
+    pairs = materialize(attach_to_both(network.friendships.select(PAIR), shaky, network.hubs))
+    loses = "level_{0} = was_{0} AND level_{1} < level_{0} AND level_{0} <= was_{1}"
+    pushed = pairs.selectExpr(
+        f"CASE WHEN {loses.format(*'ab')} THEN user_a WHEN {loses.format(*'ba')} THEN user_b END"
+    )
+    pushed = pushed.toDF("user_id").dropna().distinct()
+    chained = pairs.where("level_a = was_a AND level_b = was_b AND level_a = level_b")
+    groups = connected_components(chained.select(PAIR))
+    hit = groups.join(pushed, "user_id").select("component_id").distinct()
+    falling = lookup_ids(groups, hit, ["component_id"], "left_semi").select("user_id").union(pushed)
+    falling = materialize(falling.distinct()).withColumn("falls", F.lit(True))
+    lowered = F.expr("if(is_top AND falls, level - 1, level)")
+    return tallies.join(falling, "user_id", "left").withColumn("level", lowered).drop("falls")
 
 
 def _next_tallies(messages: DataFrame) -> DataFrame:
@@ -85,23 +117,40 @@ def _next_tallies(messages: DataFrame) -> DataFrame:
 def cohesive_friendships(network: Network, min_support: int) -> DataFrame:
     """The largest set of friendships that each lie in `min_support` triangles of the set.
 
-    The triangles are listed once. Each pass drops those with a side that is in too few.
+    The triangles are listed and counted once. Each pass drops the friendships that are in too few,
+    and takes only their triangles from the support of the others.
     """
     if min_support < 1:
         raise ValueError("a friendship needs the support of at least one mutual friend")
-    in_id_order = "sort_array(array(low, middle, high))"
-    corners = [f"{in_id_order}[{index}] AS {name}" for index, name in enumerate(triangles.CORNERS)]
-    kept = save(triangles.triangles(network).selectExpr(*corners))
-    while True:
-        support = triangles.sides(kept.frame).groupBy(PAIR).agg(F.count("*").alias("support"))
-        weak = save(support.where(f"support < {min_support}").select(PAIR))
-        if not weak.rows:
-            return support
-        remaining = kept.frame
-        for side in (["low", "middle"], ["low", "high"], ["middle", "high"]):
-            # A side is in no more triangles than either of its users has friends.
-            slices = F.least(*map(network.hubs.slices, side))
-            remaining = sliced_join(remaining, weak.frame.toDF(*side), side, "left_anti", slices)
-        earlier, kept = kept, save(remaining)
+    listed = materialize(triangles.triangles(network, least_friends=min_support + 1))
+    sides = triangles.sides(listed)
+    is_weak = F.col("support") < min_support
+    kept = save(sides.groupBy(PAIR).agg(F.count("*").alias("support")), weak=F.count_if(is_weak))
+    while kept.figures["weak"]:
+        weak = kept.frame.where(is_weak).select(PAIR)
+        on_weak = lookup_bounded(sides, weak, kept.figures["weak"], PAIR, "left_semi")
+        in_id_order = F.sort_array(F.array(*PAIR, "friend_id"))
+        corners = [in_id_order[index].alias(name) for index, name in enumerate(triangles.CORNERS)]
+        struck = save(on_weak.select(corners).distinct())
+        most = 3 * struck.rows
+        losses = _lost_support(kept.frame, struck.frame, most)
+        strong = lookup_bounded(kept.frame.where(~is_weak), losses, most, PAIR, "left", HotKeys())
+        lowered = strong.selectExpr(*PAIR, "support - ifnull(lost, 0) AS support")
+        earlier, kept = kept, save(lowered, weak=F.count_if(is_weak))
         earlier.discard()
-        weak.discard()
+        struck.discard()
+    return kept.frame
+
+
+def _lost_support(friendships: DataFrame, struck: DataFrame, side_count: int) -> DataFrame:
+    """How many of the struck triangles each pair has `lost`. One that lacks a side went earlier."""
+    sides = triangles.sides(struck, *triangles.CORNERS)
+    named = sides.select(PAIR).distinct()
+    standing = lookup_bounded(friendships, named, side_count, PAIR, "left_semi", HotKeys())
+    whole = (
+        lookup_bounded(sides, standing, side_count, PAIR, "left_semi")
+        .groupBy(triangles.CORNERS)
+        .count()
+        .where("count = 3")
+    )
+    return triangles.sides(whole).groupBy(PAIR).agg(F.count("*").alias("lost"))

@@ -1,6 +1,7 @@
 """Communities, by label propagation and by modularity."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from kithgraph.operators.pairs import ENTRY
 from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.storage.scratch import materialize, save
 
+# Moves made at once can undo each other, so the modularity may dip for a few sweeps and rise again.
+_PATIENCE = 5
+
 
 def label_communities(network: Network, steps: int) -> DataFrame:
     """`community_id` and `community_size` after all users have voted `steps` times at once.
@@ -31,14 +35,16 @@ def label_communities(network: Network, steps: int) -> DataFrame:
     )
 
 
-def modularity_communities(network: Network, min_gain: float, max_sweeps: int) -> DataFrame:
+def modularity_communities(network: Network, min_gain: float) -> DataFrame:
     """Nested communities by the Louvain method (Blondel et al., 2008), with parallel moves.
 
-    Users move between communities while that promises `min_gain` in modularity. The communities
-    then become the nodes of a smaller graph, for as long as modularity rises. There is one row per
-    user and `level`, from 1 for the finest, with `community_id` (the lowest member),
-    `community_size` and the level's `modularity`.
+    Users move between communities until all moves together promise less than `min_gain`, or the
+    measured modularity has stopped rising. The communities then become the nodes of a smaller
+    graph, for as long as that gains as much. There is one row per user and `level`, from 1 for the
+    finest, with `community_id` (the lowest member), `community_size` and the level's `modularity`.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     total = max(network.entry_count, 1)
     graph = FriendLists(network.entries.withColumn("weight", F.lit(1)))
     nodes = network.friend_counts.selectExpr(
@@ -48,7 +54,7 @@ def modularity_communities(network: Network, min_gain: float, max_sweeps: int) -
     levels: list[DataFrame] = []
     best = float("-inf")
     while True:
-        placed = _name_communities(nodes, _move_nodes(graph, nodes, total, min_gain, max_sweeps))
+        placed = _name_communities(nodes, _move_nodes(graph, nodes, total, min_gain))
         merged_nodes = save(
             placed.where("user_id = community_id").drop("community_id"),
             expected=F.expr(f"sum(pow(volume / {total}, 2))"),
@@ -74,18 +80,17 @@ def modularity_communities(network: Network, min_gain: float, max_sweeps: int) -
         graph, nodes, best = FriendLists(merged_entries.frame), merged_nodes.frame, modularity
 
 
-def _move_nodes(
-    graph: FriendLists, nodes: DataFrame, total: int, min_gain: float, max_sweeps: int
-) -> DataFrame:
-    """Each linked node's `community` after sweeps in which all nodes move at once.
+def _move_nodes(graph: FriendLists, nodes: DataFrame, total: int, min_gain: float) -> DataFrame:
+    """Each linked node's `community` in the best state that sweeps of moves have reached.
 
-    A node may always join a larger community, but a smaller one only on a coin toss, which keeps
-    two nodes from trading places forever.
+    In a sweep all nodes move at once. A node may always join a larger community, but a smaller one
+    only on a coin toss, which keeps two nodes from trading places forever.
     """
     state = nodes.selectExpr("user_id", "volume", "user_id AS community")
-    earlier = None
+    earlier = best = None
+    best_score, rose_at = float("-inf"), 0
     with open_routes(graph) as routes:
-        for sweep in range(max_sweeps):
+        for sweep in count():
             hot = HotKeys.find_in_saved(earlier, ["community"]) if earlier else HotKeys()
             volumes = state.groupBy("community").agg(F.expr("sum(volume) AS community_volume"))
             sized = lookup(state, volumes, ["community"], hot=hot)
@@ -98,17 +103,28 @@ def _move_nodes(
                 "user_id", "volume", "community AS home", "community_volume AS home_volume"
             )
             weighed = lookup(options, own, ["user_id"], hot=graph.hubs)
-            saved = save(_best_moves(weighed, total, sweep), promise=F.sum("promise"))
-            if earlier:
+            saved = save(
+                _best_moves(weighed, total, sweep),
+                score=F.expr(f"ifnull(sum(fit), 0) / {total}"),
+                promise=F.expr(f"2 * ifnull(sum(promise), 0) / {total}"),
+            )
+            if earlier and earlier is not best:
                 earlier.discard()
-            state, earlier = saved.frame.drop("promise"), saved
-            if 2 * (saved.figures["promise"] or 0) / total < min_gain:
-                break
-    return state.select("user_id", "community")
+            if saved.figures["score"] > best_score + min_gain / 100:
+                if best:
+                    best.discard()
+                best, best_score, rose_at = saved, saved.figures["score"], sweep
+            if saved.figures["promise"] < min_gain or sweep - rose_at >= _PATIENCE:
+                return best.frame.selectExpr("user_id", "home AS community")
+            state, earlier = saved.frame.select(state.columns), saved
 
 
 def _best_moves(options: DataFrame, total: int, sweep: int) -> DataFrame:
-    """Each node's next `community`, and the `promise` of its best move, allowed or not."""
+    """Each node's `home`, its next `community`, and the `promise` of its best move, allowed or not.
+
+    The nodes' `fit` at home adds up to the modularity before the moves, times `total`, plus a
+    constant.
+    """
     others = "community_volume - if(community = home, volume, 0)"
     lot, home_lot = f"xxhash64({sweep}, community)", f"xxhash64({sweep}, home)"
     not_smaller = f"struct(community_volume, {lot}) >= struct(home_volume, {home_lot})"
@@ -116,9 +132,10 @@ def _best_moves(options: DataFrame, total: int, sweep: int) -> DataFrame:
     choice = f"struct(gain, community = home, {lot}, community)"
     return (
         options.withColumn("gain", F.expr(f"ties - volume * ({others}) / {total}"))
-        .groupBy("user_id", "volume")
+        .groupBy("user_id", "volume", "home")
         .agg(
             F.expr(f"max(if({allowed}, {choice}, NULL)).community AS community"),
+            F.expr("max(if(community = home, gain, NULL)) AS fit"),
             F.expr("max(gain) - max(if(community = home, gain, NULL)) AS promise"),
         )
     )

@@ -9,12 +9,14 @@ than the user. A mutual friend is then either an idol of both users, or not.
 * Shared idols are counted by intersecting two short arrays, for the pairs found above and for a
   shortlist of the pairs that share nothing but idols.
 
-The shortlist: order a user's idols from the most popular down, and take one idol together with
-those before it. Rank that idol's followers by how many of these they follow, then by id. If the
-idol is the last that a stranger shares with the user, this rank reflects the stranger's true
-count, and everyone ranked ahead is truly ahead too, unless they are the user or a friend. So
-the first `count + 1 + friend_count` places hold every stranger who can make the cut. Users whose
-idols begin alike share one ranking, and that is what makes a hub cost d and not d squared.
+The shortlist: order a user's idols from the most popular down, and take two of them. Rank the
+followers of both by how many of the idols before those two they follow, then by id. If the two are
+the last that a stranger shares with the user, this rank reflects the stranger's true count, and
+everyone ranked ahead is truly ahead too, unless they are the user or a friend. So the first
+`count + 1 + friend_count` places hold every stranger who can make the cut. A stranger who shares
+one idol is found likewise, among its followers by id. Users whose idols begin alike share one
+ranking, which makes a hub cost d and not d squared. Two idols with many common followers have few
+idols before them, so the rankings stay few where they are long.
 """
 
 from pyspark.sql import DataFrame
@@ -31,6 +33,9 @@ from kithgraph.storage.scratch import materialize
 # A popular user has over this many times the mean number of friends.
 _POPULARITY = 10
 
+_LAST_TWO = ["idol", "second"]
+_RANKING = [*_LAST_TWO, "before"]
+
 
 def friend_suggestions(
     network: Network, count: int, popular_above: int | None = None
@@ -106,36 +111,43 @@ def _counted_paths(network: Network, entries: DataFrame) -> DataFrame:
     return between_peers.union(to_followers.select(ordered_pair("user_id", "peer")))
 
 
-def _shortlist(network: Network, idols: DataFrame, count: int) -> DataFrame:
-    """Pairs that include every suggestion whose mutual friends are all idols of both users."""
-    follows = idols.selectExpr("*", "posexplode(idols) AS (index, idol)").selectExpr(
-        "user_id",
-        "idol",
-        "slice(idols, 1, index) AS before",
-        f"friend_count + {count + 1} AS places",
+def _follows(idols: DataFrame, count: int) -> DataFrame:
+    """Each user's rankings, and the `places` needed there. A lone idol is its own `second`."""
+    return (
+        idols.selectExpr("*", "posexplode(idols) AS (index, idol)")
+        .selectExpr("*", "posexplode(slice(idols, 1, index + 1)) AS (second_index, second)")
+        .selectExpr(
+            "user_id",
+            *_LAST_TWO,
+            "slice(idols, 1, if(second = idol, 0, second_index)) AS before",
+            f"friend_count + {count + 1} AS places",
+        )
     )
-    ranking = ["idol", "before"]
-    wanted = follows.groupBy(ranking).agg(F.max("places").alias("places"))
-    followers = follows.selectExpr("idol", "user_id AS follower", "before AS also_follows")
-    entrants = grid_join(
-        wanted,
-        followers,
-        ["idol"],
-        HotKeys.find(wanted, ["idol"], SELF_JOIN_SLICE_ROWS),
-        network.hubs,
-    ).selectExpr(
-        *ranking, "places", "size(array_except(before, also_follows)) AS lacks", "follower"
+
+
+def _entrants(follows: DataFrame) -> DataFrame:
+    """Each ranking's followers, with the number of its earlier idols that each `lacks`."""
+    wanted = follows.groupBy(_RANKING).agg(F.max("places").alias("places"))
+    followers = follows.selectExpr(*_LAST_TWO, "user_id AS follower", "before AS also_follows")
+    many_rankings = HotKeys.find(wanted, _LAST_TWO, SELF_JOIN_SLICE_ROWS)
+    return grid_join(wanted, followers, _LAST_TWO, many_rankings).selectExpr(
+        *_RANKING, "places", "size(array_except(before, also_follows)) AS lacks", "follower"
     )
-    groups = OrderedGroups.of(entrants, ranking, ["lacks", "follower"], network.hubs.is_hot("idol"))
+
+
+def _shortlist(network: Network, idols: DataFrame, count: int) -> DataFrame:
+    """Pairs that include every suggestion whose mutual friends are all idols of both users."""
+    follows, is_long = _follows(idols, count), network.hubs.is_hot("idol")
+    groups = OrderedGroups.of(_entrants(follows), _RANKING, ["lacks", "follower"], is_long)
     # Places are handed out in tiers that double, so a user meets at most twice as many as needed.
     ranked = materialize(
         groups.with_position("place")
         .where("place <= places")
         .frame()
-        .selectExpr(*ranking, "length(bin(place)) AS tier", "place", "follower")
+        .selectExpr(*_RANKING, "length(bin(place)) AS tier", "place", "follower")
     )
     claims = follows.withColumn("tier", F.expr("explode(sequence(1, length(bin(places))))"))
-    picked = grid_join(claims, ranked, [*ranking, "tier"])
+    picked = grid_join(claims, ranked, [*_RANKING, "tier"])
     return picked.where("place <= places AND user_id != follower").select(
         ordered_pair("user_id", "follower")
     )

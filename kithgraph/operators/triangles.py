@@ -66,14 +66,18 @@ def fans(network: Network, lists: DataFrame, keep: Column | None = None) -> Data
     return met.withColumn("highs", F.array_intersect("middle_above", "low_above"))
 
 
-def triangles(network: Network, tag: str | None = None) -> DataFrame:
-    """Each triangle once: `low`, `middle` and `high`.
+def triangles(network: Network, tag: str | None = None, least_friends: int = 2) -> DataFrame:
+    """Each triangle of users with `least_friends` friends, once: `low`, `middle` and `high`.
 
     The friendship column named by `tag` is returned for each of the three sides, as
     `low_middle`, `low_high` and `middle_high`.
     """
+    lists = upward_lists(network, tag)
+    if least_friends > 2:
+        enough = network.friend_counts.where(F.col("friend_count") >= least_friends)
+        lists = lists.join(enough, "user_id", "left_semi")
     # A plain explode would have the optimizer intersect twice, once just to test for emptiness.
-    found = fans(network, upward_lists(network, tag)).withColumn("high", F.explode_outer("highs"))
+    found = fans(network, lists).withColumn("high", F.explode_outer("highs"))
     tags = [
         "low_middle",
         "low_tags[array_position(low_above, high) - 1] AS low_high",

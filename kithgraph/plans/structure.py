@@ -85,11 +85,11 @@ def label_communities(spark: SparkSession, data: Data, *, steps: int = 10) -> Da
 
 
 def modularity_communities(
-    spark: SparkSession, data: Data, *, min_gain: float = 0.003, max_sweeps: int = 14
+    spark: SparkSession, data: Data, *, min_gain: float = 0.003
 ) -> DataFrame:
     """Divide the network into nested communities of high modularity.
 
     Level 1 is the finest. Each further level joins communities of the one before and scores higher.
     Columns: user_id, level, community_id, community_size, modularity.
     """
-    return communities.modularity_communities(Dataset(spark, data).network(), min_gain, max_sweeps)
+    return communities.modularity_communities(Dataset(spark, data).network(), min_gain)

@@ -11,6 +11,7 @@ from kithgraph.plans import structure
 from kithgraph.sources.dataset import Dataset
 from tests import brute_force
 from tests.support import rows_of, write_links
+from tests.watching import watching
 
 pytestmark = pytest.mark.side_by_side
 
@@ -20,6 +21,29 @@ def graph(odd_data):
     return brute_force.read_graph(odd_data)
 
 
+def test_modularity_keeps_rising_in_large_loose_groups(spark, tmp_path):
+    draw = random.Random(1)
+
+    def friend_of(user: int) -> int:
+        in_own_group = draw.random() < 0.7
+        return user // 500 * 500 + draw.randrange(500) if in_own_group else draw.randrange(5000)
+
+    pairs = [(user, friend_of(user)) for user in range(5000) for _ in range(5)]
+    rows = rows_of(structure.modularity_communities(spark, write_links(tmp_path, pairs)))
+    coarsest = {user: community for user, _, community, _, _ in rows}
+    assert brute_force.modularity(brute_force.graph_of(pairs), coarsest) >= 0.60
+
+
+def test_long_chains_leave_their_cores_in_few_rounds(spark, tmp_path):
+    chain, ring = pairwise(range(2000)), [*pairwise(range(3000, 3100)), (3000, 3099)]
+    twigs = [(user, 2000 + user // 4) for user in range(0, 2000, 4)]
+    data = write_links(tmp_path, [*chain, *twigs, *ring, (1999, 3000)])
+    with watching(spark, repr) as writes:
+        found = dict(rows_of(structure.core_numbers(spark, data)))
+    assert found == {user: 1 if user < 3000 else 2 for user in brute_force.read_graph(data)}
+    assert len(writes) < 60
+
+
 def test_influence_is_within_tolerance_of_the_exact_solution(large, odd_data, graph):
     scores = dict(rows_of(structure.influence_rank(large, odd_data)))
     assert scores == pytest.approx(brute_force.page_rank(graph), rel=0.005)
