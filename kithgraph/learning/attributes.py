@@ -10,7 +10,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.learning.fitting import fit_probability, is_held_out, vector, weighted_sum
+from kithgraph.learning.fitting import (
+    fit_probability,
+    fit_to_convergence,
+    is_held_out,
+    vector,
+    weighted_sum,
+)
 from kithgraph.operators.network import FriendLists
 from kithgraph.operators.profiles import with_age
 from kithgraph.operators.skew import lookup
@@ -108,7 +114,7 @@ def predict_age(
 def _fit_age(examples: DataFrame, label: Column) -> Column:
     """A linear model under the Huber loss, which mistyped birth years do not drag about."""
     training = examples.select(vector(AGE_FEATURES), label.alias("label"))
-    model = LinearRegression(loss="huber", regParam=1e-4, maxIter=40, tol=1e-4).fit(training)
+    model = fit_to_convergence(LinearRegression(loss="huber", regParam=1e-4, tol=1e-4), training)
     return weighted_sum(AGE_FEATURES, model.coefficients, model.intercept)
 
 

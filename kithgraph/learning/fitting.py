@@ -2,11 +2,25 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# MLlib needs a limit. A fit that reaches this one has failed, and is not used.
+_MOST_ITERATIONS = 2_000
+
+
+def fit_to_convergence(estimator: Estimator, training: DataFrame) -> Model:
+    """Fit until the estimator's own tolerance is met."""
+    model = estimator.fit(training, {estimator.maxIter: _MOST_ITERATIONS})
+    summary = model.summary
+    used = summary.numIter if hasattr(summary, "numIter") else summary.totalIterations
+    if used >= _MOST_ITERATIONS:
+        raise RuntimeError(f"{type(estimator).__name__} did not converge in {used} iterations")
+    return model
+
 
 def vector(features: Sequence[str]) -> Column:
     """SQL expressions as the `features` vector that MLlib expects."""
@@ -35,5 +49,5 @@ def fit_probability(
     training = examples.select(vector(features), label.cast("double").alias("label"))
     if not training.agg(F.min("label") < F.max("label")).first()[0]:
         return fallback
-    model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(training)
+    model = fit_to_convergence(LogisticRegression(regParam=1e-4, tol=1e-5), training)
     return 1 / (1 + F.exp(-weighted_sum(features, model.coefficients, model.intercept)))

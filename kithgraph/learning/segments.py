@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.learning.fitting import vector
+from kithgraph.learning.fitting import fit_to_convergence, vector
 from kithgraph.operators.network import Network
 from kithgraph.operators.ties import user_clustering
 from kithgraph.storage.scratch import save
@@ -45,7 +45,7 @@ def user_segments(network: Network, count: int, restarts: int) -> DataFrame:
         return users.selectExpr("user_id", "friend_count", "0 AS segment")
     training = points.frame.select(vector(TRAITS), "count")
     models = [
-        KMeans(k=count, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(training)
+        fit_to_convergence(KMeans(k=count, weightCol="count", tol=1e-3, seed=seed), training)
         for seed in range(restarts)
     ]
     tightest = min(models, key=lambda model: model.summary.trainingCost)

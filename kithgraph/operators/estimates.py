@@ -1,6 +1,5 @@
 """Cheap estimates: triangles, audiences and the most requested users."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,23 +15,26 @@ from kithgraph.storage.scratch import materialize, save
 AUDIENCE_SKETCH_BITS = 14
 
 
-def estimate_triangles(network: Network, relative_error: float, first_draw: int = 50_000) -> int:
+def estimate_triangles(network: Network, relative_error: float) -> int:
     """The number of triangles, with a standard error of at most `relative_error`.
 
-    Friendships are drawn by hash, and each drawn one counts the triangles of which it is the
-    lowest side. That count is small even next to a hub, so the draw also shows its own variance.
-    The draw is widened until it is precise enough, at worst to all friendships.
+    Each drawn friendship counts the triangles of which it is the lowest side. It is drawn, by hash,
+    with a chance of one in `one_in` for every triangle that it could have, so a small dense core
+    cannot be missed. The variance is then at most `one_in` times the number of triangles, whatever
+    the network. The draw is widened until that bound is low enough.
     """
     lists = triangles.upward_lists(network)
-    share = min(1.0, first_draw / max(network.friendship_count, 1))
+    possible = lists.selectExpr("sum(size(above) * (size(above) - 1D) / 2)").first()[0] or 0
+    one_in = relative_error**2 * possible
     while True:
-        drawn = triangles.fans(network, lists, keep=uniform_hash("low", "middle") < share)
-        found, squares = drawn.selectExpr(
-            "ifnull(sum(array_size(highs)), 0)", "ifnull(sum(pow(array_size(highs), 2)), 0)"
-        ).first()
-        if share == 1 or math.sqrt(squares * (1 - share)) < relative_error * found:
-            return round(found / share)
-        share = min(1.0, share * 8)
+        chance = F.least(F.size("low_above") / max(one_in, 1), F.lit(1.0))
+        drawn = triangles.fans(network, lists, keep=uniform_hash("low", "middle") < chance)
+        weighted = (F.array_size("highs") / chance).cast("decimal(28, 4)")
+        estimate = round(drawn.agg(F.sum(weighted)).first()[0] or 0)
+        allowed = relative_error**2 * estimate
+        if one_in <= max(allowed, 1):
+            return estimate
+        one_in = max(0.8 * allowed, one_in / 64)
 
 
 def audience_sketches(friend_lists: FriendLists, current: DataFrame) -> DataFrame:

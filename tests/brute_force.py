@@ -99,6 +99,27 @@ def betweenness(graph: Graph) -> dict[int, float]:
     return {user: score / (len(graph) - 1) / (len(graph) - 2) for user, score in scores.items()}
 
 
+def betweenness_by_levels(graph: Graph) -> dict[int, float]:
+    """The same as `betweenness`, with one search per user, for graphs of some thousand users."""
+    number = {user: place for place, user in enumerate(graph)}
+    tails, heads = np.array([(number[a], number[b]) for a in graph for b in graph[a]]).T
+    scores = np.zeros(len(graph))
+    for source in range(len(graph)):
+        chains, credit = np.zeros((2, len(graph)))
+        chains[source], levels = 1, []
+        frontier, tail, head = chains > 0, tails, heads
+        while frontier.any():
+            unseen = chains[head] == 0
+            tail, head = tail[unseen], head[unseen]
+            levels.append((tail[frontier[tail]], head[frontier[tail]]))
+            arriving = np.bincount(levels[-1][1], chains[levels[-1][0]], len(graph))
+            frontier, chains = arriving > 0, chains + arriving
+        for tail, head in reversed(levels[1:]):
+            np.add.at(credit, tail, chains[tail] / chains[head] * (1 + credit[head]))
+        scores += credit
+    return dict(zip(graph, scores / (len(graph) - 1) / (len(graph) - 2), strict=True))
+
+
 def modularity(graph: Graph, community: dict[int, int]) -> float:
     ends = [(community[user], community[friend]) for user in graph for friend in graph[user]]
     volumes = Counter(own for own, _ in ends)

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from itertools import combinations
+from statistics import median
 
 import pytest
 
@@ -51,9 +53,18 @@ def test_few_triangles_are_counted_exactly(large, odd_data):
 def test_a_draw_of_friendships_estimates_triangles_repeatably(spark, medium_data):
     network = Dataset(spark, medium_data).network()
     exact = count_triangles(brute_force.read_graph(medium_data))
-    estimate = estimate_triangles(network, relative_error=0.02, first_draw=1000)
+    estimate = estimate_triangles(network, relative_error=0.02)
     assert exact != estimate == pytest.approx(exact, rel=0.05)
-    assert estimate == estimate_triangles(network, relative_error=0.02, first_draw=1000)
+    assert estimate == estimate_triangles(network, relative_error=0.02)
+
+
+def test_a_small_clique_in_a_large_sparse_network_is_not_missed(spark, tmp_path):
+    draw = random.Random(6)
+    pairs = [draw.sample(range(40_000), 2) for _ in range(120_000)]
+    pairs += combinations(range(0, 40_000, 400), 2)
+    exact = count_triangles(brute_force.graph_of(pairs))
+    ((_, estimate),) = rows_of(estimates.approx_triangle_count(spark, write_links(tmp_path, pairs)))
+    assert exact != estimate == pytest.approx(exact, rel=0.03)
 
 
 def test_a_clone_is_found_among_odd_rows(large, odd_data):
@@ -74,21 +85,32 @@ def test_lists_right_at_the_threshold_are_rarely_missed(spark, tmp_path):
     assert len(found) >= 0.96 * len(exact)
 
 
-def test_broker_scores_are_exact_when_everyone_is_a_source(large, odd_data):
+def test_broker_scores_are_exact_when_no_error_is_allowed(large, odd_data):
     graph = brute_force.read_graph(odd_data)
-    rows = rows_of(estimates.approx_broker_scores(large, odd_data, sources=len(graph)))
-    assert {user: score for user, score, _ in rows} == pytest.approx(brute_force.betweenness(graph))
-    assert {error for _, _, error in rows} == {0}
+    rows = rows_of(estimates.approx_broker_scores(large, odd_data, max_error=0))
+    assert {row[0]: row[1] for row in rows} == pytest.approx(brute_force.betweenness(graph))
+    assert {row[2:] for row in rows} == {(0, 0)}
+    assert brute_force.betweenness_by_levels(graph) == pytest.approx(brute_force.betweenness(graph))
 
 
 def test_a_few_sources_find_the_main_broker(spark, odd_data):
     exact = brute_force.betweenness(brute_force.read_graph(odd_data))
-    rows = rows_of(estimates.approx_broker_scores(spark, odd_data))
-    user, score, error = max(rows, key=lambda row: row[1])
+    rows = rows_of(estimates.approx_broker_scores(spark, odd_data, max_error=0.08))
+    user, score, error, _ = max(rows, key=lambda row: row[1])
     assert user == max(exact, key=exact.get)
     assert abs(score - exact[user]) < 3 * error < exact[user]
 
 
+def test_broker_bounds_also_hold_for_users_whom_the_draw_missed(spark, medium_data):
+    exact = brute_force.betweenness_by_levels(brute_force.read_graph(medium_data))
+    rows = rows_of(estimates.approx_broker_scores(spark, medium_data))
+    brokers = [row for row in rows if exact[row[0]] > 0]
+    covered = sum(abs(score - exact[user]) <= bound for user, score, _, bound in brokers)
+    assert covered >= 0.95 * len(brokers)
+    assert all(error <= 0.02 and bound > 0 for _, _, error, bound in brokers)
+    assert median(bound for *_, bound in brokers) < 0.001
+
+
 @pytest.mark.parametrize("data", ["odd", "medium"])
 def test_state_audiences_and_their_saved_sketches(open_data, tmp_path, data):
     spark, folder = open_data(data)
