@@ -29,7 +29,7 @@ from kithgraph.operators.pairs import (
     lists,
     literal_pairs,
 )
-from kithgraph.operators.skew import grid_join, lookup, lookup_ids, sliced_join
+from kithgraph.operators.skew import HotKeys, grid_join, lookup, lookup_ids, sliced_join
 from kithgraph.storage.scratch import materialize
 
 
@@ -80,6 +80,15 @@ class ListedNetwork(Network):
         )
 
 
+def shorter_first(pairs: DataFrame, friend_counts: DataFrame, busy: HotKeys) -> DataFrame:
+    """Each pair of users with lists as the `user_id` with the shorter one, and the `longer`."""
+    a_is_shorter = "friend_count_a <= friend_count_b"
+    return attach_to_both(pairs.select(PAIR), friend_counts, busy).selectExpr(
+        f"if({a_is_shorter}, user_a, user_b) AS user_id",
+        f"if({a_is_shorter}, user_b, user_a) AS longer",
+    )
+
+
 def intersect_friend_lists(
     friend_lists: FriendLists, pairs: DataFrame, add_up: str | None = None
 ) -> DataFrame:
@@ -90,11 +99,7 @@ def intersect_friend_lists(
     the sum of its two values.
     """
     busy = busy_users(pairs)
-    a_is_shorter = "friend_count_a <= friend_count_b"
-    planned = attach_to_both(pairs.select(PAIR), friend_lists.friend_counts, busy).selectExpr(
-        f"if({a_is_shorter}, user_a, user_b) AS user_id",
-        f"if({a_is_shorter}, user_b, user_a) AS longer",
-    )
+    planned = shorter_first(pairs, friend_lists.friend_counts, busy)
     # A hub has the shorter list only next to another hub, so its list need never be copied.
     hubs = friend_lists.hubs
     walked = grid_join(planned, friend_lists.entries, ["user_id"], busy.without(hubs), hubs)
@@ -181,6 +186,12 @@ def intersect_by_pair(pairs: DataFrame, mutual_lists: DataFrame) -> DataFrame:
     )
 
 
+def lone_lists(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries of each `sole_lister` of some pairs, once: `sole_lister` and `friend_id`."""
+    listers = pairs.select("sole_lister").distinct()
+    return lookup(entries.toDF("sole_lister", "friend_id"), listers, ["sole_lister"], "left_semi")
+
+
 def pass_lone_lists_through(intersected: DataFrame, entries: DataFrame) -> DataFrame:
     """Write out each `sole_lister`'s list as the pair's `mutual_friends`.
 
@@ -188,12 +199,7 @@ def pass_lone_lists_through(intersected: DataFrame, entries: DataFrame) -> DataF
     """
     intersected = materialize(intersected)
     one_sided = intersected.where("sole_lister IS NOT NULL").drop("mutual_friends")
-    passed = lookup(
-        entries.withColumnRenamed("user_id", "sole_lister"),
-        one_sided.select("sole_lister").distinct(),
-        ["sole_lister"],
-        "left_semi",
-    )
+    passed = lone_lists(one_sided, entries)
     lone = lookup(one_sided, sorted_id_list(passed, ["sole_lister"]), ["sole_lister"])
     two_sided = intersected.where("sole_lister IS NULL").drop("sole_lister")
     return two_sided.union(lone.select(*PAIR, "text"))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators import mutual
 from kithgraph.operators.network import FriendLists, Network
 from kithgraph.operators.pairs import ENTRY, PAIR, distinct_pairs
 from kithgraph.operators.skew import lookup
+from kithgraph.operators.stored_lists import StoredFriendLists
 from kithgraph.operators.triangles import upward_entries
 from kithgraph.storage.scratch import materialize
 
@@ -18,17 +20,19 @@ def mutual_friends_for_requests(friend_lists: FriendLists, pairs: DataFrame) ->
     return mutual.for_every_pair(marked, mutual.list_per_pair(found, bool(friend_lists.hubs)))
 
 
-def answer_requests(network: Network, requests: DataFrame) -> DataFrame:
+def answer_requests(lists: StoredFriendLists, requests: DataFrame) -> DataFrame:
     """Add `are_friends` and `mutual_count` to stored requests about two different users.
 
-    A pair is worked out once, however often and in whichever order it is asked about. Only the
-    lists of the users concerned are shuffled, so a small batch costs one scan of the network.
+    A pair is worked out once, however often and in whichever order it is asked about. The ids of
+    its shorter list are looked up in the longer one, so a request about a hub is cheap.
     """
     pairs = materialize(distinct_pairs(requests, *PAIR))
-    concerned = FriendLists.store(network.entries_of(pairs))
-    counts = mutual.count_per_pair(mutual.intersect_friend_lists(concerned, pairs))
-    marked = mutual.mark_friends(pairs, concerned.entries.toDF(*PAIR).where("user_a < user_b"))
-    answers = mutual.for_every_pair(marked, counts)
+    walked = materialize(lists.walk(pairs))
+    probe = ["longer", "friend_id"]
+    shared = lookup(walked, lists.holding(walked.select(probe)).toDF(*probe), probe, "left_semi")
+    counts = mutual.count_per_pair(shared.select(ordered_pair("user_id", "longer")))
+    friendships = walked.where("friend_id = longer").select(ordered_pair(*ENTRY))
+    answers = mutual.for_every_pair(mutual.mark_friends(pairs, friendships), counts)
     keyed = requests.withColumns({"lower": F.least(*PAIR), "higher": F.greatest(*PAIR)})
     key = ["lower", "higher"]
     return lookup(keyed, answers.toDF(*key, "are_friends", "mutual_count"), key).drop(*key)

@@ -15,7 +15,7 @@ from kithgraph.operators.network import Network
 from kithgraph.operators.ordered import OrderedGroups
 from kithgraph.operators.pairs import ENTRY, PAIR, both_ways
 from kithgraph.operators.profiles import ADDRESS
-from kithgraph.operators.skew import lookup_ids
+from kithgraph.operators.stored_lists import StoredFriendLists, find_rows
 from kithgraph.sources.profiles import DETAIL_FIELDS
 from kithgraph.storage.folders import Folder
 from kithgraph.storage.keyed import KeyedTable
@@ -94,27 +94,39 @@ class StoredMutualCounts:
     """Every friendship with its number of mutual friends. An ended one has a null count.
 
     Each row also keeps the `old_count` that it replaced, so a revision's folder is the record of
-    what that merge changed.
+    what that merge changed. Beside the table lie the lists of everyone's friends, past or present.
     """
 
     def __init__(self, folder: Folder):
         counts = "mutual_count bigint, old_count bigint"
         schema = f"user_a bigint, user_b bigint, {counts}, {CHANGE_COLUMNS}"
         self.table = KeyedTable(folder, schema, PAIR)
+        self._lists = StoredFriendLists(folder / "_friend_lists")
 
     def load(self, network: Network) -> None:
         """Store a full count as the first revision."""
         counted = network.friendships.join(triangles.mutual_counts(network), PAIR, "left")
         self.table.merge(counted.fillna(0, ["mutual_count"]), revision=0)
+        self._lay_out_lists()
 
     def apply(self, states: DataFrame, revision: int | None = None) -> DataFrame:
         """Merge `friendship_states`; return `old_count` and `new_count` wherever they differ.
 
-        Only triangles with a changed side matter, and each of their sides touches a user named
-        in `states`. So only those users' friendships are shuffled, and only changed rows written.
+        Only triangles with a side that was made or ended matter, and their third user is in the
+        shorter list of that side. Only the friendships of those triangles are fetched, so a
+        change that names a hub costs as much as the other user's list.
         """
+        self._lay_out_lists()
         states = materialize(states)
-        stored = self.table.read(lambda rows: _touching(rows, states))
+        named = _with_newer(find_rows(self.table, states.select(PAIR)), states)
+        turned = materialize(named.where("are_friends = (old_count IS NULL)"))
+        self._lists.add(turned.where("are_friends"))
+        sides = (
+            self._lists.walk(turned.select(PAIR))
+            .withColumn("end", F.explode(F.array("user_id", "longer")))
+            .select(ordered_pair("end", "friend_id"))
+        )
+        stored = find_rows(self.table, sides.union(states.select(PAIR)))
         merged = materialize(_with_newer(stored, states))
         tagged = merged.where("old_count IS NOT NULL OR are_friends").selectExpr(
             *PAIR, "tinyint(int(are_friends) - int(old_count IS NOT NULL)) AS step"
@@ -133,12 +145,9 @@ class StoredMutualCounts:
     def read(self) -> DataFrame:
         return self.table.read().where("mutual_count IS NOT NULL").select(*PAIR, "mutual_count")
 
-
-def _touching(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows whose pair shares a user with one of `pairs`."""
-    users = both_ways(pairs).select("user_id").distinct()
-    by_user = rows.withColumn("user_id", F.explode(F.array(*PAIR)))
-    return lookup_ids(by_user, users, ["user_id"], "left_semi").drop("user_id").distinct()
+    def _lay_out_lists(self) -> None:
+        if not self._lists.exists():
+            self._lists.add(self.read())
 
 
 def _with_newer(stored: DataFrame, states: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.kithgraph.sliceRows"
 BROADCAST_BYTES = "spark.kithgraph.broadcastBytes"
+REMOVE_SUPERSEDED = "spark.kithgraph.removeSuperseded"
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -19,6 +20,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def remove_superseded(spark: SparkSession) -> bool:
+    """Whether a run removes the folders that it wrote to a keyed table and then folded away."""
+    return spark.conf.get(REMOVE_SUPERSEDED, "false").lower() == "true"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -62,15 +62,19 @@ class Folder:
             stream.close()
 
 
-class TemporaryFolder(Folder):
-    """A folder with a fresh random name. Only these are ever removed."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+class OwnFolder(Folder):
+    """A folder that this run has made itself. Only these are ever removed."""
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
+
+class TemporaryFolder(OwnFolder):
+    """A folder with a fresh random name."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+
     def remove_at_exit(self) -> None:
         """Create the folder now and remove it when the application ends."""
         self._files.mkdirs(self._location)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph.storage.folders import Folder
+from kithgraph import settings
+from kithgraph.storage.folders import Folder, OwnFolder
 from kithgraph.storage.outputs import is_finished, publish
 
 REVISION = "revision"
@@ -51,6 +52,7 @@ class KeyedTable:
         self._schema = StructType.fromDDL(f"{schema}, {REVISION} bigint")
         self._precedence = precedence
         self._definition = {"schema": schema, "keys": self.keys, "precedence": precedence}
+        self._written: dict[_Span, OwnFolder] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -84,6 +86,9 @@ class KeyedTable:
         self._fold_due(last)
         span = _Span(last + 1, last + 1)
         self._publish(span, rows.withColumn(REVISION, F.lit(span.last)))
+        if settings.remove_superseded(self.folder.spark):
+            for folded in self._written.keys() - self._live_spans():
+                self._written.pop(folded).remove()
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. `narrow` picks keys before their versions are shuffled together."""
@@ -133,7 +138,7 @@ class KeyedTable:
 
     def _publish(self, span: _Span, rows: DataFrame) -> None:
         ordered = rows.to(self._schema).sortWithinPartitions(*self.keys)
-        publish(self.folder, span.name, ordered.write.parquet)
+        self._written[span] = publish(self.folder, span.name, ordered.write.parquet)
 
     def _rows(self, spans: list[_Span]) -> DataFrame:
         spark = self.folder.spark

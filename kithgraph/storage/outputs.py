@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kithgraph.storage import scratch
-from kithgraph.storage.folders import Folder
+from kithgraph.storage.folders import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def is_finished(folder: Folder) -> bool:
     return (folder / FINISHED).exists()
 
 
-def publish(parent: Folder, name: str, write: Callable[[str], object]) -> None:
+def publish(parent: Folder, name: str, write: Callable[[str], object]) -> OwnFolder:
     """Make the folder `name` appear complete or not at all.
 
     `write` fills a hidden draft, which is then renamed. The marker comes last because an object
@@ -64,6 +64,7 @@ def publish(parent: Folder, name: str, write: Callable[[str], object]) -> None:
     draft.rename(target)
     target.write_note(FINISHED)
     log.info("published %s", target.path)
+    return OwnFolder(parent.spark, target.path)
 
 
 class ResumableRun:

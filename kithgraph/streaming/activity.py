@@ -5,20 +5,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.functions.dates import DAY, HOUR
+from kithgraph.functions.dates import DAY, HOUR, period_start, shifted
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators import activity
 from kithgraph.operators.pairs import ENTRY, PAIR
 from kithgraph.operators.requests import answer_requests
 from kithgraph.operators.skew import lookup_ids
+from kithgraph.operators.stored_lists import StoredFriendLists
 from kithgraph.sources.changes import valid_friend_changes
 from kithgraph.sources.dataset import Data
 from kithgraph.storage.keyed import REVISION, KeyedTable
-from kithgraph.storage.scratch import materialize
+from kithgraph.storage.scratch import materialize, new_folder
 from kithgraph.streaming.journal import Journal
 from kithgraph.streaming.runner import CATCH_UP, Pace, Stream
 from kithgraph.streaming.sessions import StoredSessions
 
+# The kinds of event that lead up to a conversion.
+_REQUEST, _ADD = 0, 1
+
 
 def stream_answer_requests(
     spark: SparkSession, data: Data, output: str | None = None, *, pace: Pace = CATCH_UP
@@ -28,15 +32,16 @@ def stream_answer_requests(
     Columns: request_id, user_a, user_b (as asked), are_friends, mutual_count.
     """
     stream = Stream(spark, data, output, pace)
-    network = stream.inputs.network()
+    lists = StoredFriendLists(new_folder(spark, "lists"))
+    lists.add(materialize(stream.inputs.friendships()))
     request = "request_id bigint, user_a bigint, user_b bigint"
     journal = Journal(stream.folder / "journal", request, ["request_id"])
     answer = f"{request}, are_friends boolean, mutual_count bigint"
     answers = KeyedTable(stream.folder / "answers", answer, ["request_id"])
 
     def answer_new(requests: DataFrame, batch: int) -> None:
-        new = journal.read(journal.record(requests, batch)).where(F.col(REVISION) == batch)
-        answers.merge(answer_requests(network, materialize(new.select("request_id", *PAIR))), batch)
+        new = journal.record(requests, batch).select("request_id", *PAIR)
+        answers.merge(answer_requests(lists, new), batch)
 
     requests = stream.read("pair_requests").where("user_a != user_b")
     stream.for_each_batch(requests.selectExpr("request_id", *PAIR, "received_at AS at"), answer_new)
@@ -56,13 +61,16 @@ def stream_hourly_changes(
     counts = "hour_start timestamp, adds bigint, removes bigint, late_changes bigint"
     hours = KeyedTable(stream.folder / "hours", counts, ["hour_start"])
 
-    def recount_days(changes: DataFrame, batch: int) -> None:
-        touched = journal.read(journal.record(changes, batch))
-        hours.merge(activity.hourly_changes(touched, late_after=HOUR), batch)
+    def add_to_hours(changes: DataFrame, batch: int) -> None:
+        gained = materialize(activity.hourly_changes(journal.record(changes, batch), HOUR))
+        touched = gained.select("hour_start")
+        stored = hours.read(lambda rows: lookup_ids(rows, touched, ["hour_start"], "left_semi"))
+        sums = [F.sum(name).alias(name) for name in gained.columns[1:]]
+        hours.merge(gained.union(stored.drop(REVISION)).groupBy("hour_start").agg(*sums), batch)
 
     changes = valid_friend_changes(stream.read("friend_changes"))
     columns = ["change_id", "change_type", "received_at", "changed_at AS at"]
-    stream.for_each_batch(changes.selectExpr(*columns), recount_days)
+    stream.for_each_batch(changes.selectExpr(*columns), add_to_hours)
     return hours.read().drop(REVISION)
 
 
@@ -80,19 +88,25 @@ def stream_friending_bursts(
     Columns: user_id, window_start, added.
     """
     stream = Stream(spark, data, output, pace)
-    add = "change_id bigint, user_id bigint, friend_id bigint"
+    add = "change_id bigint, user_id bigint, friend_id bigint, hour timestamp"
     journal = Journal(stream.folder / "journal", add, ["change_id"])
     # A count can only grow, so an hour that a batch sees just a part of never overrides the whole.
     burst = "user_id bigint, window_start timestamp, added bigint"
     bursts = KeyedTable(stream.folder / "bursts", burst, ["window_start", "user_id"], "added")
 
     def recount_users(adds: DataFrame, batch: int) -> None:
-        nearby = journal.read(journal.record(adds, batch), margin=1)
-        touched = lookup_ids(nearby, adds.select("user_id").distinct(), ["user_id"], "left_semi")
+        hours = F.array(*[shifted(F.col("hour"), step * HOUR) for step in (-1, 0, 1)])
+        near = journal.record(adds, batch).withColumn("hour", F.explode(hours))
+        touched = journal.related(near, ["user_id", "hour"])
         bursts.merge(activity.friending_bursts(touched, min_added), batch)
 
-    adds = valid_friend_changes(stream.read("friend_changes")).where("change_type = 'add'")
-    stream.for_each_batch(adds.selectExpr("change_id", *ENTRY, "changed_at AS at"), recount_users)
+    adds = (
+        valid_friend_changes(stream.read("friend_changes"))
+        .where("change_type = 'add'")
+        .selectExpr("change_id", *ENTRY, "changed_at AS at")
+        .withColumn("hour", period_start(F.col("at"), HOUR))
+    )
+    stream.for_each_batch(adds, recount_users)
     return bursts.read().drop(REVISION)
 
 
@@ -125,15 +139,16 @@ def stream_request_conversions(
     """
     stream = Stream(spark, data, output, pace)
     ids = ["request_id", "change_id"]
-    event = "request_id bigint, change_id bigint, user_a bigint, user_b bigint"
-    journal = Journal(stream.folder / "journal", event, ids)
+    event = "kind int, event_id bigint, user_a bigint, user_b bigint"
+    journal = Journal(stream.folder / "journal", event, ["kind", "event_id"])
     match = "request_id bigint, change_id bigint, delay_seconds bigint"
     conversions = KeyedTable(stream.folder / "conversions", match, ids)
 
     def match_new(events: DataFrame, batch: int) -> None:
-        nearby = materialize(journal.read(journal.record(events, batch), margin=1))
+        nearby = materialize(journal.related(journal.record(events, batch), PAIR))
+        asked = nearby.where(F.col("kind") == _REQUEST).withColumnRenamed("event_id", "request_id")
+        added = nearby.where(F.col("kind") == _ADD).withColumnRenamed("event_id", "change_id")
         is_new = F.col(REVISION) == batch
-        asked, added = (nearby.where(F.isnotnull(name)) for name in ids)
         of_new_requests = activity.request_conversions(asked.where(is_new), added, DAY)
         of_new_adds = activity.request_conversions(asked.where(~is_new), added.where(is_new), DAY)
         conversions.merge(of_new_requests.union(of_new_adds), batch)
@@ -141,12 +156,12 @@ def stream_request_conversions(
     requests = (
         stream.read("pair_requests")
         .where("user_a != user_b AND asked_at IS NOT NULL")
-        .select("request_id", *ordered_pair(*PAIR), F.col("asked_at").alias("at"))
+        .select(F.lit(_REQUEST), "request_id", *ordered_pair(*PAIR), "asked_at")
     )
     adds = (
         valid_friend_changes(stream.read("friend_changes"))
         .where("change_type = 'add'")
-        .select("change_id", *ordered_pair(*ENTRY), F.col("changed_at").alias("at"))
+        .select(F.lit(_ADD), "change_id", *ordered_pair(*ENTRY), "changed_at")
     )
-    stream.for_each_batch(requests.unionByName(adds, allowMissingColumns=True), match_new)
+    stream.for_each_batch(requests.union(adds).toDF("kind", "event_id", *PAIR, "at"), match_new)
     return conversions.history().drop(REVISION)

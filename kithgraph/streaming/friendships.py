@@ -13,7 +13,7 @@ from kithgraph.plans.defaults import SNAPSHOT_DAY
 from kithgraph.sources.changes import valid_friend_changes
 from kithgraph.sources.dataset import Data
 from kithgraph.sources.friend_lists import parse_listings
-from kithgraph.storage.keyed import KeyedTable
+from kithgraph.storage.keyed import REVISION, KeyedTable
 from kithgraph.storage.scratch import materialize
 from kithgraph.streaming.runner import CATCH_UP, Pace, Stream
 
@@ -21,23 +21,20 @@ from kithgraph.streaming.runner import CATCH_UP, Pace, Stream
 def stream_adjacency_ingest(
     spark: SparkSession, data: Data, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Take in friend-list files as they land, and append each new entry once to `entries`.
+    """Take in friend-list files as they land, and merge their entries into `entries`.
 
     Malformed lines and tokens are dropped. A user's later lines add to their earlier ones.
     Columns: user_id, friend_id.
     """
     stream = Stream(spark, data, output, pace)
-    entries = KeyedTable(stream.folder / "entries", "user_id bigint, friend_id bigint", ENTRY)
+    schema = "user_id bigint, friend_id bigint"
+    entries = KeyedTable(stream.folder / "entries", schema, ENTRY, precedence=f"-{REVISION}")
 
-    def append_new(listings: DataFrame, batch: int) -> None:
-        # The table is sorted by user, so only the pages in the batch's range of users are read.
-        lowest, highest = listings.agg(F.min("user_id"), F.max("user_id")).first()
-        stored = entries.history().where(F.col("user_id").between(lowest, highest))
-        seen = stored.join(listings.distinct(), ENTRY, "left_semi")
-        entries.merge(listings.distinct().join(seen, ENTRY, "left_anti"), batch)
+    def merge(listings: DataFrame, batch: int) -> None:
+        entries.merge(listings.distinct(), batch)
 
-    stream.for_each_batch(parse_listings(stream.read("adjacency_lines")), append_new)
-    return entries.history().select(ENTRY)
+    stream.for_each_batch(parse_listings(stream.read("adjacency_lines")), merge)
+    return entries.read().select(ENTRY)
 
 
 def stream_friendship_state(
@@ -45,14 +42,17 @@ def stream_friendship_state(
 ) -> DataFrame:
     """Keep the current state of every changed friendship in `states`, ended ones included.
 
-    Spark's state holds the latest change of each pair, so a late, older one never overrides it.
+    The table keeps the latest change of each pair, so a late, older one never overrides it.
     Columns: user_a, user_b, are_friends, change_id, changed_at.
     """
     stream = Stream(spark, data, output, pace)
     schema = f"user_a bigint, user_b bigint, are_friends boolean, {upkeep.CHANGE_COLUMNS}"
-    states = KeyedTable(stream.folder / "states", schema, PAIR)
-    latest = upkeep.friendship_states(valid_friend_changes(stream.read("friend_changes")))
-    stream.for_each_batch(latest, states.merge)
+    states = KeyedTable(stream.folder / "states", schema, PAIR, upkeep.LATEST_CHANGE)
+
+    def merge(changes: DataFrame, batch: int) -> None:
+        states.merge(upkeep.friendship_states(changes), batch)
+
+    stream.for_each_batch(valid_friend_changes(stream.read("friend_changes")), merge)
     return states.read().select(*PAIR, "are_friends", "change_id", "changed_at")
 
 
@@ -61,7 +61,7 @@ def stream_mutual_counts(
 ) -> DataFrame:
     """Keep every friendship and its number of mutual friends current in `mutual_counts`.
 
-    After the first batch, only the friendships of a batch's users are looked at again.
+    After the first batch, a new friendship costs as much as the shorter of its users' lists.
     Columns: user_a, user_b, mutual_count (at least 1).
     """
     stream = Stream(spark, data, output, pace)

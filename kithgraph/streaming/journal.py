@@ -1,32 +1,39 @@
-"""Every event of a stream, stored by day, so that a late event can correct old results."""
+"""Every event of a stream, stored once and by day, so that a late one can correct old results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import utc_day
+from kithgraph.operators.skew import HotKeys, lookup_ids
 from kithgraph.storage.folders import Folder
 from kithgraph.storage.keyed import REVISION, KeyedTable
 
 
 class Journal:
-    """Events with a time `at`. A repeated event is read once, with the batch that first had it."""
+    """Events with a time `at` and non-null `ids`. No event is stored twice, so no read shuffles."""
 
     def __init__(self, folder: Folder, schema: str, ids: Sequence[str]):
-        columns = f"day int, at timestamp, {schema}"
-        self._table = KeyedTable(folder, columns, ["day", *ids], precedence=f"-{REVISION}")
+        self._ids = list(ids)
+        self._table = KeyedTable(folder, f"day int, at timestamp, {schema}", ["day", *ids])
 
-    def record(self, events: DataFrame, batch: int) -> list[int]:
-        """Store the events of a batch, and return the UTC days on which they fall."""
+    def record(self, events: DataFrame, batch: int) -> DataFrame:
+        """Store and return the events that no earlier batch had. A replay returns them again."""
         dated = events.withColumn("day", utc_day(F.col("at")))
-        self._table.merge(dated.distinct(), batch)
-        return distinct_days(dated)
-
-    def read(self, days: Iterable[int], margin: int = 0) -> DataFrame:
-        """The events of these days and `margin` days around. Pages of other days are skipped."""
-        wanted = sorted({day + shift for day in days for shift in range(-margin, margin + 1)})
-        return self._table.read(lambda events: events.where(F.col("day").isin(wanted)))
+        stored, ids = self.around(dated).select(self._ids), dated.select(self._ids).distinct()
+        seen = lookup_ids(stored, ids, self._ids, "left_semi", HotKeys())
+        self._table.merge(dated.distinct().join(seen, self._ids, "left_anti"), batch)
+        return self._table.history().where(F.col(REVISION) == batch)
+
+    def around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """The events on the `day` of any row, and `margin` days around. Other pages are skipped."""
+        days = {day + shift for day in distinct_days(rows) for shift in range(-margin, margin + 1)}
+        return self._table.history().where(F.col("day").isin(sorted(days)))
+
+    def related(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The events within a day of the rows that share the columns `on` with one of them."""
+        return lookup_ids(self.around(rows, margin=1), rows.select(*on).distinct(), on, "left_semi")
 
 
 def distinct_days(rows: DataFrame) -> list[int]:

@@ -5,16 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph import settings
 from kithgraph.sources.dataset import SCHEMAS, Data, Dataset
 from kithgraph.sources.lines import LINES_SCHEMA, is_line_table
 from kithgraph.storage.folders import Folder
 from kithgraph.storage.outputs import output_folder
 from kithgraph.storage.scratch import materialize, temporary_tables
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -53,8 +49,8 @@ class Stream:
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Start or resume the stream and wait until it ends.
 
-        `handle` gets the new or updated rows of each batch, stored, and the batch's number. After
-        a stop, the last batch may come a second time.
+        `handle` gets the rows of each batch, stored, and the batch's number. After a stop, the
+        last batch may come a second time.
         """
 
         def run_batch(batch: DataFrame, number: int) -> None:
@@ -62,16 +58,12 @@ class Stream:
                 handle(materialize(batch, self.spark), number)
 
         every = self._pace.every
-        writer = (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(run_batch)
+        query = (
+            rows.writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        # State is kept off the heap, unless the session has chosen a store of its own.
-        store = self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB
-        with settings.overridden(self.spark, {_STATE_STORE: store}):
-            query = writer.start()
         try:
             query.awaitTermination()
         finally:

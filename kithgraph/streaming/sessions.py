@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import shifted, utc_day
 from kithgraph.operators.activity import request_sessions
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import lookup_ids, lookup_saved
 from kithgraph.storage.folders import Folder
 from kithgraph.storage.keyed import REVISION, KeyedTable
-from kithgraph.storage.scratch import materialize
+from kithgraph.storage.scratch import materialize, save
 from kithgraph.streaming.journal import Journal, distinct_days
 
 _SESSION = ["last_at", "user_a", "first_at"]
@@ -33,11 +33,11 @@ class StoredSessions:
 
     def add(self, requests: DataFrame, batch: int) -> None:
         """Rebuild, from the journal, only the sessions that the new requests come near."""
-        days = self._journal.record(requests, batch)
-        fresh = requests.selectExpr("user_a", "at AS first_at", "at AS last_at")
-        reopened = materialize(self._near(_daily_spans(fresh), min(days, default=0)))
-        spans = materialize(_daily_spans(fresh.union(reopened)))
-        nearby = lookup(self._journal.read(distinct_days(spans)), spans, _USER_DAY)
+        new = self._journal.record(requests, batch)
+        fresh = new.selectExpr("user_a", "at AS first_at", "at AS last_at")
+        reopened = materialize(self._near(_daily_spans(fresh), min(distinct_days(new), default=0)))
+        spans = save(_daily_spans(fresh.union(reopened)))
+        nearby = lookup_saved(self._journal.around(spans.frame), spans, _USER_DAY, "inner")
         rebuilt = request_sessions(nearby.where("at BETWEEN since AND until"), self._gap)
         self._sessions.merge(rebuilt.join(reopened, _SESSION, "full"), batch)
 
@@ -48,9 +48,14 @@ class StoredSessions:
         """The stored sessions that lie within the gap of one of `spans`."""
         opens, closes = shifted(F.col("first_at"), -self._gap), shifted(F.col("last_at"), self._gap)
         earliest = F.timestamp_seconds(F.lit((timedelta(first_day) - self._gap).total_seconds()))
-        recent = self._sessions.read(lambda rows: rows.where(F.col("last_at") >= earliest))
+
+        def recent_of_users(rows: DataFrame) -> DataFrame:
+            recent, users = rows.where(F.col("last_at") >= earliest), spans.select("user_a")
+            return lookup_ids(recent, users.distinct(), ["user_a"], "left_semi")
+
         return (
-            recent.where("requests IS NOT NULL")
+            self._sessions.read(recent_of_users)
+            .where("requests IS NOT NULL")
             .withColumn("day", F.explode(F.sequence(utc_day(opens), utc_day(closes))))
             .join(spans, _USER_DAY)
             .where((opens <= F.col("until")) & (closes >= F.col("since")))

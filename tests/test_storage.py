@@ -78,6 +78,16 @@ def test_a_keyed_table_folds_its_folders_without_changing_its_rows(spark, tmp_pa
     assert rows_of(spark.read.parquet(table.compact())) == sorted(expected.values())
 
 
+def test_on_request_a_run_removes_only_its_own_superseded_folders(large, tmp_path):
+    large.conf.set(settings.REMOVE_SUPERSEDED, "true")
+    KeyedTable(Folder(large, str(tmp_path)), SCHEMA, ["key"]).merge(frame(large, [(0, 0)], SCHEMA))
+    table = KeyedTable.open(large, str(tmp_path))
+    for key in range(1, FOLD_EVERY + 1):
+        table.merge(frame(large, [(key, key)], SCHEMA))
+    assert [Path(path).name for path in table.superseded()] == ["revisions-00000000-00000000"]
+    assert rows_of(table.read()) == [(key, key, key) for key in range(FOLD_EVERY + 1)]
+
+
 def test_a_replayed_batch_is_skipped_and_a_lost_checkpoint_noticed(spark, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path)), SCHEMA, ["key"])
     for revision, value in [(0, 10), (1, 11), (1, 12)]:
