@@ -1,6 +1,7 @@
 """The command line: `python -m kithgraph JOB --data FOLDER --output FOLDER [options]`.
 
-Every job is a command, and each of its keyword arguments is an option.
+Every job is a command, and each of its keyword arguments is an option. Ages are counted as of
+the day of the run, unless `--as-of` names another.
 """
 
 import argparse
@@ -28,7 +29,7 @@ from kithgraph.plans import (
     upkeep,
 )
 from kithgraph.session import build_session
-from kithgraph.sources.dataset import SCHEMAS, input_paths
+from kithgraph.sources.dataset import LOADED, SCHEMAS, input_paths
 from kithgraph.storage.outputs import write_table
 from kithgraph.streaming import activity, friendships
 from kithgraph.streaming.runner import Pace
@@ -90,6 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
         inputs.add_argument("--data", metavar="FOLDER", help="folder of INPUT.parquet tables")
         for table in SCHEMAS:
             inputs.add_argument(_flag(table), metavar="PATH")
+        for lines, table in LOADED.items():
+            about = f"a loader's table, to read in place of {_flag(lines)}"
+            inputs.add_argument(_flag(table), metavar="PATH", help=about)
     return parser
 
 
@@ -101,7 +105,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         logging.getLogger("kithgraph").setLevel(logging.INFO)
     job, output = jobs()[given["job"]], given["output"]
     paths = input_paths(given["data"]) if given["data"] else {}
-    paths |= {table: given[table] for table in SCHEMAS if given[table]}
+    paths |= {table: given[table] for table in [*SCHEMAS, *LOADED.values()] if given[table]}
     given["pace"] = Pace(given.get("files_per_batch"), given.get("every"))
     options = {option.name: given[option.name] for option in _options(job)}
     writes_itself = "output" in inspect.signature(job).parameters
@@ -140,6 +144,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         reading = {"type": kind, "choices": list(kind)}
     else:
         reading = {"type": next(iter(get_args(kind)), kind)}
+    default = "today" if option.name == "as_of" else option.default
     command.add_argument(
-        _flag(option.name), default=option.default, help="default: %(default)s", **reading
+        _flag(option.name), default=default, help="default: %(default)s", **reading
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.ordered import PIECE, OrderedGroups
+from kithgraph.operators.ordered import PIECE, OrderedGroups, in_parts
 from kithgraph.operators.skew import HotKeys
 
 
@@ -50,6 +50,19 @@ def sorted_id_list(rows: DataFrame, keys: Sequence[str], may_be_hot: bool = True
     return join_pieces(sorted_pieces(groups), keys, F.col("items"))
 
 
+def id_list_parts(entries: DataFrame, part_ids: int) -> DataFrame:
+    """Each user's ids, ascending and comma-joined: `user_id`, `part`, `item_count` and `text`.
+
+    The entries are stored and distinct. No row holds more than `part_ids` of them.
+    """
+    ids = F.sort_array(F.collect_list("friend_id")).cast("array<string>")
+    return (
+        in_parts(entries, ["user_id"], ["friend_id"], part_ids)
+        .groupBy("user_id", "part")
+        .agg(F.count("*").alias("item_count"), F.array_join(ids, ",").alias("text"))
+    )
+
+
 def friend_sets(listings: DataFrame) -> DataFrame:
     """Entries, which may repeat, as `(user_id, piece, friends)` with `friends` sorted.
 

@@ -1,10 +1,13 @@
 """Ranking users by the age of their oldest friend."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.dates import AgeRule
 from kithgraph.operators.ordered import OrderedGroups, top_per_group
-from kithgraph.operators.profiles import ADDRESS, friend_ages
+from kithgraph.operators.profiles import ADDRESS, friend_ages, greatest_ages
 from kithgraph.operators.skew import HotKeys, lookup
 
 # A top list of up to this many users, two numbers each, is a few megabytes.
@@ -44,6 +47,13 @@ def top_users(oldest: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     return with_addresses(top, profiles)
 
 
+def top_users_on(
+    entries: DataFrame, profiles: DataFrame, as_of: date, k: int, rule: AgeRule
+) -> DataFrame:
+    """`top_users` by the ages that the profiles give on a day."""
+    return top_users(oldest_friend_age(entries, greatest_ages(profiles, as_of, rule)), profiles, k)
+
+
 def rank_users(oldest: DataFrame) -> DataFrame:
     """Every user's `rank_no`, without gaps or ties."""
     keyed = oldest.withColumn("youth", -F.col("max_friend_age"))

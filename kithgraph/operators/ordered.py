@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.skew import HotKeys, lookup_saved
 from kithgraph.storage.scratch import materialize, save
 
 # Rises with the order inside a hot group; null in a group that was left whole.
@@ -112,6 +112,24 @@ class OrderedGroups:
         return replace(self, rows=rows.withColumn(name, result).drop("_carried"))
 
 
+def in_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Add the `part` of its group that each row is in, from 0, and the group's `n_parts`.
+
+    Every part but the last has `size` rows. Only the groups that need several are sorted.
+    """
+    if size < 1:
+        raise ValueError("a part needs room for a row")
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias("n_parts"))
+    long = save(counts.where("n_parts > 1"))
+    whole = rows.withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
+    if not long.rows:
+        return whole
+    cut = OrderedGroups.in_pieces(lookup_saved(rows, long, keys, "inner"), keys, order)
+    numbered = cut.with_position("part").frame()
+    parts = numbered.withColumn("part", F.expr(f"int((part - 1) DIV {size})"))
+    return lookup_saved(whole, long, keys, "left_anti").unionByName(parts)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

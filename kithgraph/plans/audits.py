@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.operators import audits
-from kithgraph.plans.defaults import SNAPSHOT_DAY
+from kithgraph.operators import audits, migration
+from kithgraph.operators.pairs import Pairs
+from kithgraph.plans.defaults import SNAPSHOT_DAY, TOP_COUNT, WANTED_PAIRS
 from kithgraph.sources.dataset import Data, Dataset
+from kithgraph.storage.outputs import output_folder, write_table
+from kithgraph.storage.scratch import materialize
 
 
 def adjacency_quality_report(spark: SparkSession, data: Data) -> DataFrame:
@@ -58,6 +61,30 @@ def legacy_mutual_counts(spark: SparkSession, data: Data) -> DataFrame:
     return audits.legacy_mutual_counts(Dataset(spark, data).listings())
 
 
+def legacy_report_differences(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    pairs: Pairs = WANTED_PAIRS,
+    as_of: date = SNAPSHOT_DAY,
+    count: int = TOP_COUNT,
+) -> DataFrame:
+    """Write a table of the report entries that leaving the legacy rules adds, drops or changes.
+
+    An entry is a pair with its number of mutual friends, or a user with their oldest friend's age.
+    To see the reports themselves under any of the rules, give `run_all_reports` its options.
+    Columns: report, user_a, user_b, old_value, new_value (null where the entry is absent),
+    swapped (the old report has the higher id first).
+    """
+    inputs = Dataset(spark, data)
+    entries, profiles = materialize(inputs.entries()), materialize(inputs.profiles())
+    differences = migration.pair_differences(entries, pairs).union(
+        migration.top_user_differences(entries, profiles, as_of, count)
+    )
+    return write_table(differences, output_folder(spark, output).path)
+
+
 def duplicate_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """Find accounts with the same name, city and birth date, with shared friends as evidence.
 

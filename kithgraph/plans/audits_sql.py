@@ -1,6 +1,6 @@
 """What the audit jobs return, in DuckDB SQL."""
 
-from kithgraph.plans.defaults import SNAPSHOT_DAY
+from kithgraph.plans.defaults import SNAPSHOT_DAY, TOP_COUNT, WANTED_PAIRS
 from kithgraph.sources.dataset_sql import ENTRIES, FRIENDSHIPS, LISTED_MUTUAL, PROFILES
 
 FRIEND_LIST_DEFECTS = f"""
@@ -66,6 +66,38 @@ SELECT least(a::VARCHAR, b::VARCHAR)::BIGINT AS user_a,
 FROM counted JOIN list_sizes ON user_id = if(a_lists, a, b)
 """
 
+LEGACY_REPORT_DIFFERENCES = f"""
+WITH {ENTRIES}, {PROFILES}, counts AS (
+    SELECT *, least(user_a, user_b) AS a, greatest(user_a, user_b) AS b
+    FROM ({LEGACY_MUTUAL_COUNTS})
+), wanted (x, y) AS (VALUES {", ".join(map(str, WANTED_PAIRS))}),
+oldest AS (
+    SELECT months_late, e.user_id, max({SNAPSHOT_DAY.year} - year(birth_date) - (
+        (month(birth_date), day(birth_date))
+        > ({SNAPSHOT_DAY.month} - months_late, {SNAPSHOT_DAY.day})
+    )::INT) AS age
+    FROM entries e JOIN profiles p ON p.user_id = friend_id, (VALUES (0), (1)) rules (months_late)
+    WHERE birth_date IS NOT NULL GROUP BY ALL
+), top_users AS (
+    FROM oldest
+    QUALIFY row_number() OVER (PARTITION BY months_late ORDER BY age DESC, user_id) <= {TOP_COUNT}
+), versions (report, user_a, user_b, old_value, new_value, turned) AS (
+    SELECT 'mutual_friends_all', a, b, nullif(legacy_count, 0), nullif(mutual_count, 0),
+        user_a > user_b
+    FROM counts
+    UNION ALL SELECT 'mutual_friends_for_pairs', a, b,
+        if(EXISTS (FROM wanted WHERE x = user_a AND y = user_b), legacy_count, NULL),
+        if(EXISTS (FROM wanted WHERE least(x, y) = a AND greatest(x, y) = b), mutual_count, NULL),
+        user_a > user_b
+    FROM counts
+    UNION ALL SELECT 'top_users_by_oldest_friend', user_id, NULL,
+        max(age) FILTER (months_late = 1), max(age) FILTER (months_late = 0), false
+    FROM top_users SEMI JOIN profiles USING (user_id) GROUP BY user_id
+)
+SELECT * EXCLUDE (turned), turned AND old_value IS NOT NULL AS swapped
+FROM versions WHERE swapped OR old_value IS DISTINCT FROM new_value
+"""
+
 _FOLD_CASE = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
 DUPLICATE_ACCOUNTS = f"""

@@ -5,6 +5,9 @@ from datetime import date
 # The day on which the friend-list and profile files were taken.
 SNAPSHOT_DAY = date(2016, 10, 21)
 
+# The first day after the change logs.
+DAY_AFTER_CHANGES = date(2016, 11, 18)
+
 # The day that reports on the past look back to.
 PAST_DAY = date(2016, 10, 31)
 
@@ -18,6 +21,9 @@ WANTED_PAIRS = ((0, 1), (20, 28193), (1, 29826), (6222, 19272), (28041, 28056))
 
 TOP_COUNT = 10
 
+# A list of more ids than this is returned in several rows, where a job's format allows it.
+PART_IDS = 10_000
+
 # The models learn from the first three weeks of requests, and from four users in five.
 LEARN_BEFORE = date(2016, 11, 11)
 HOLD_OUT_EVERY = 5

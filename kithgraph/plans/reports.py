@@ -1,19 +1,30 @@
 """The five text reports, one by one or as one run that can be resumed."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.functions.dates import AgeRule
+from kithgraph.functions.dates import AgeRule, parse_birth_date
 from kithgraph.operators import oldest, reports
 from kithgraph.operators.mutual import OneSided
-from kithgraph.operators.pairs import PAIR, PairOrder, Pairs
+from kithgraph.operators.pairs import ENTRY, PAIR, PairOrder, Pairs
 from kithgraph.operators.profiles import greatest_ages
-from kithgraph.plans.defaults import SNAPSHOT_DAY, TOP_COUNT, USER_A, USER_B, WANTED_PAIRS
+from kithgraph.operators.upkeep import StoredEntries, StoredProfiles
+from kithgraph.plans.defaults import (
+    DAY_AFTER_CHANGES,
+    SNAPSHOT_DAY,
+    TOP_COUNT,
+    USER_A,
+    USER_B,
+    WANTED_PAIRS,
+)
+from kithgraph.plans.upkeep import merge_friend_changes, merge_profile_changes
 from kithgraph.sources.dataset import Data, Dataset
 from kithgraph.sources.lines import read_numbered_texts
+from kithgraph.sources.profiles import DETAIL_FIELDS
 from kithgraph.storage.folders import Folder
 from kithgraph.storage.outputs import (
     ResumableRun,
@@ -110,7 +121,7 @@ def top_users_by_oldest_friend(
     Columns: user_id, street, city, state, max_friend_age, line.
     """
     inputs = Dataset(spark, data)
-    top = _top_users(inputs.listings_by_line(), inputs.profiles(), as_of, count, age_rule)
+    top = oldest.top_users_on(inputs.listings_by_line(), inputs.profiles(), as_of, count, age_rule)
     return _deliver(top, reports.report_top_users, output, _TOP_USER_ORDER)
 
 
@@ -133,8 +144,8 @@ def staged_top_users(
     """
     inputs = Dataset(spark, data)
     parameters = {
-        "source": saved_ages or inputs.path("adjacency_lines"),
-        "profiles": inputs.path("profile_lines"),
+        "source": saved_ages or inputs.source("adjacency_lines"),
+        "profiles": inputs.source("profile_lines"),
         "as_of": as_of,
         "count": count,
         "age_rule": age_rule,
@@ -168,6 +179,9 @@ def run_all_reports(
     user_b: int = USER_B,
     as_of: date = SNAPSHOT_DAY,
     count: int = TOP_COUNT,
+    pair_order: PairOrder = PairOrder.NUMERIC,
+    one_sided: OneSided = OneSided.INTERSECT,
+    age_rule: AgeRule = AgeRule.CALENDAR,
 ) -> DataFrame:
     """Load both files once and write all five reports, each to a folder named after it.
 
@@ -176,58 +190,100 @@ def run_all_reports(
     Columns: report, line_number, line, as read back from the written reports.
     """
     inputs = Dataset(spark, data)
-    parameters = {
-        "files": [inputs.path("adjacency_lines"), inputs.path("profile_lines")],
-        "pairs": pairs,
-        "users": [user_a, user_b],
-        "as_of": as_of,
-        "count": count,
-    }
-    run = ResumableRun(output_folder(spark, output), parameters)
+    edition = _Edition(pairs, user_a, user_b, as_of, count, pair_order, one_sided, age_rule)
+    files = [inputs.source("adjacency_lines"), inputs.source("profile_lines")]
+    run = ResumableRun(output_folder(spark, output), {"files": files, **asdict(edition)})
 
     def load(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         return spark.read.parquet(run.step(name, lambda path: write_table(rows(), path)))
 
     entries = load("loaded_entries", inputs.entries)
-    profiles = load("loaded_profiles", inputs.profiles)
-
-    def all_pairs(path: str) -> None:
-        _deliver(reports.mutual_friends_all(entries), reports.report_pairs, path, PAIR)
-
-    def wanted_pairs(path: str) -> None:
-        _deliver(reports.mutual_friends_for_pairs(entries, pairs), reports.report_pairs, path, PAIR)
-
-    def two_users(path: str) -> None:
-        _deliver(reports.mutual_friends_of(entries, user_a, user_b), reports.report_two_users, path)
-
-    def details(path: str) -> None:
-        rows = reports.mutual_friend_details(entries, profiles, user_a, user_b)
-        _deliver(rows, reports.report_details, path)
-
-    def top_users(path: str) -> None:
-        rows = _top_users(entries, profiles, as_of, count)
-        _deliver(rows, reports.report_top_users, path, _TOP_USER_ORDER)
-
-    steps = {
-        "mutual_friends_all": all_pairs,
-        "mutual_friends_for_pairs": wanted_pairs,
-        "mutual_friends_of": two_users,
-        "mutual_friend_details": details,
-        "top_users_by_oldest_friend": top_users,
-    }
-    written = {name: run.step(name, write) for name, write in steps.items()}
-    return read_numbered_texts(spark, written).toDF("report", "line_number", "line")
+    return edition.write(run, entries, load("loaded_profiles", inputs.profiles))
 
 
-def _top_users(
-    entries: DataFrame,
-    profiles: DataFrame,
-    as_of: date,
-    count: int,
-    age_rule: AgeRule = AgeRule.CALENDAR,
+def reports_after_changes(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    merge: bool = True,
+    pairs: Pairs = WANTED_PAIRS,
+    user_a: int = USER_A,
+    user_b: int = USER_B,
+    as_of: date = DAY_AFTER_CHANGES,
+    count: int = TOP_COUNT,
 ) -> DataFrame:
-    ages = greatest_ages(profiles, as_of, age_rule)
-    return oldest.top_users(oldest.oldest_friend_age(entries, ages), profiles, count)
+    """Bring the stored lists and profiles up to date, and write all five reports from them.
+
+    The first run loads both files into `output`, and every run merges the logs that it is given.
+    Without `merge`, only the stored tables are read. The reports go to a folder under `reports`
+    that is named after the day and the tables' revisions. Line breaks in profiles become spaces.
+    Columns: report, line_number, line, as read back from the written reports.
+    """
+    folder = output_folder(spark, output)
+    if merge:
+        merge_friend_changes(spark, data, (folder / "lists").path)
+        merge_profile_changes(spark, data, (folder / "people").path)
+    lists = StoredEntries(folder / "lists" / "entries")
+    people = StoredProfiles(folder / "people" / "profiles")
+    if not (lists.table.exists() and people.table.exists()):
+        raise FileNotFoundError(f"{folder.path} holds no stored lists and profiles yet")
+
+    on_one_line = {name: F.translate(name, "\r\n", "  ") for name in DETAIL_FIELDS}
+    # With one profile per user, the order of the lines no longer matters.
+    typed = {"birth_date": parse_birth_date(F.col("dob_raw")), "line_no": F.col("user_id")}
+    profiles = people.read().withColumns(typed).withColumns(on_one_line)
+    edition = _Edition(pairs, user_a, user_b, as_of, count)
+    name = f"{as_of}-revisions-{lists.table.last_revision()}-{people.table.last_revision()}"
+    run = ResumableRun(folder / "reports" / name, asdict(edition))
+    return edition.write(run, materialize(lists.read().select(ENTRY)), materialize(profiles))
+
+
+@dataclass(frozen=True)
+class _Edition:
+    """The parameters of one set of the five reports."""
+
+    pairs: Pairs
+    user_a: int
+    user_b: int
+    as_of: date
+    count: int
+    pair_order: PairOrder = PairOrder.NUMERIC
+    one_sided: OneSided = OneSided.INTERSECT
+    age_rule: AgeRule = AgeRule.CALENDAR
+
+    def write(self, run: ResumableRun, entries: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Write each unfinished report as a step of the run, and read all five back."""
+        users, rules = (self.user_a, self.user_b), (self.pair_order, self.one_sided)
+
+        def all_pairs(path: str) -> None:
+            _deliver(reports.mutual_friends_all(entries, *rules), reports.report_pairs, path, PAIR)
+
+        def wanted_pairs(path: str) -> None:
+            rows = reports.mutual_friends_for_pairs(entries, self.pairs, *rules)
+            _deliver(rows, reports.report_pairs, path, PAIR)
+
+        def two_users(path: str) -> None:
+            _deliver(reports.mutual_friends_of(entries, *users), reports.report_two_users, path)
+
+        def details(path: str) -> None:
+            rows = reports.mutual_friend_details(entries, profiles, *users)
+            _deliver(rows, reports.report_details, path)
+
+        def top_users(path: str) -> None:
+            rows = oldest.top_users_on(entries, profiles, self.as_of, self.count, self.age_rule)
+            _deliver(rows, reports.report_top_users, path, _TOP_USER_ORDER)
+
+        steps = {
+            "mutual_friends_all": all_pairs,
+            "mutual_friends_for_pairs": wanted_pairs,
+            "mutual_friends_of": two_users,
+            "mutual_friend_details": details,
+            "top_users_by_oldest_friend": top_users,
+        }
+        written = {name: run.step(name, write) for name, write in steps.items()}
+        lines = read_numbered_texts(entries.sparkSession, written)
+        return lines.toDF("report", "line_number", "line")
 
 
 def _deliver(

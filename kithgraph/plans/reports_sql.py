@@ -1,6 +1,7 @@
 """What the report jobs return, in DuckDB SQL."""
 
-from kithgraph.plans.defaults import TOP_COUNT, USER_A, USER_B, WANTED_PAIRS
+from kithgraph.plans.defaults import DAY_AFTER_CHANGES, TOP_COUNT, USER_A, USER_B, WANTED_PAIRS
+from kithgraph.plans.upkeep_sql import MERGED_ENTRIES, MERGED_PROFILES
 from kithgraph.sources.dataset_sql import ENTRIES, LISTED_MUTUAL, PROFILES
 
 ID_LIST = "coalesce(string_agg(friend_id, ',' ORDER BY friend_id), '')"
@@ -78,3 +79,22 @@ UNION ALL SELECT 'mutual_friend_details', 1, line FROM ({MUTUAL_FRIEND_DETAILS})
 UNION ALL SELECT 'top_users_by_oldest_friend', row_number() OVER (ORDER BY user_id, line), line
 FROM ({TOP_USERS_BY_OLDEST_FRIEND})
 """
+
+_FROM_STORED_LISTS = ALL_REPORT_LINES.replace(ENTRIES, " entries AS (FROM stored_entries)")
+_FROM_STORED_TABLES = _FROM_STORED_LISTS.replace(PROFILES, " profiles AS (FROM stored_profiles)")
+
+REPORT_LINES_AFTER_CHANGES = f"""
+WITH stored_entries AS MATERIALIZED (SELECT user_id, friend_id FROM ({MERGED_ENTRIES})),
+people AS (
+    SELECT *, CASE WHEN regexp_full_match(dob_raw, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                   THEN try_strptime(dob_raw, '%m/%d/%Y') END AS born
+    FROM ({MERGED_PROFILES})
+), stored_profiles AS MATERIALIZED (
+    SELECT user_id,
+           translate(COLUMNS('^(name|street|city|state|dob_raw)$'), chr(13) || chr(10), '  '),
+           CASE WHEN year(born) > 0 THEN {DAY_AFTER_CHANGES.year} - year(born)
+               - (strftime(born, '%m%d') > '{DAY_AFTER_CHANGES:%m%d}')::INT END AS age
+    FROM people
+)
+FROM ({_FROM_STORED_TABLES})
+"""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import lists, mutual, oldest, pairs, profiles, reports
 from kithgraph.operators.mutual import ListedNetwork
-from kithgraph.operators.pairs import PAIR, PairOrder
-from kithgraph.plans.defaults import SNAPSHOT_DAY, TOP_COUNT, USER_A
+from kithgraph.operators.pairs import ENTRY, PAIR, PairOrder
+from kithgraph.plans.defaults import PART_IDS, SNAPSHOT_DAY, TOP_COUNT, USER_A
 from kithgraph.sources import friend_lists as friend_list_file
 from kithgraph.sources.dataset import Data, Dataset
 from kithgraph.sources.lines import read_numbered_lines
@@ -43,22 +43,23 @@ def friends_of(spark: SparkSession, data: Data, *, user: int = USER_A) -> DataFr
     return pairs.friends_of(Dataset(spark, data).entries(), user)
 
 
-def friend_sets(spark: SparkSession, data: Data) -> DataFrame:
-    """Gather the edge table into one set of friends per user.
+def friend_sets(spark: SparkSession, data: Data, *, part_ids: int = PART_IDS) -> DataFrame:
+    """Gather the edge table into one set of friends per user, with a hub's in several parts.
 
-    Columns: user_id, friend_count, friends (comma-joined).
+    Columns: user_id, part (from 0), friend_count (in the part), friends (comma-joined).
     """
-    return lists.friend_texts(lists.friend_sets(Dataset(spark, data).linked_listings()))
+    entries = pairs.both_ways(materialize(Dataset(spark, data).friendships()))
+    return lists.id_list_parts(entries, part_ids).toDF("user_id", "part", "friend_count", "friends")
 
 
-def sorted_id_list(spark: SparkSession, data: Data) -> DataFrame:
+def sorted_id_list(spark: SparkSession, data: Data, *, part_ids: int = PART_IDS) -> DataFrame:
     """Turn the friend lists inside out: for every listed id, the users who list it, in order.
 
-    Columns: user_id, lister_count, listers (comma-joined).
+    Columns: user_id, part (from 0), lister_count (in the part), listers (comma-joined).
     """
-    reversed_entries = Dataset(spark, data).entries().toDF("friend_id", "user_id")
-    listers = lists.sorted_id_list(reversed_entries, ["user_id"])
-    return listers.toDF("user_id", "lister_count", "listers")
+    reversed_entries = materialize(Dataset(spark, data).entries()).toDF("friend_id", "user_id")
+    listers = lists.id_list_parts(reversed_entries, part_ids)
+    return listers.toDF("user_id", "part", "lister_count", "listers")
 
 
 def sort_by_key(spark: SparkSession, data: Data) -> DataFrame:
@@ -97,15 +98,21 @@ def intersect_friend_lists(spark: SparkSession, data: Data) -> DataFrame:
     return mutual.intersect_friend_lists(inputs.friend_lists(), requested)
 
 
-def intersect_by_pair(spark: SparkSession, data: Data) -> DataFrame:
-    """Intersect every pair's lists by the legacy rules, without writing out the lone lists.
+def intersect_by_pair(spark: SparkSession, data: Data, *, part_ids: int = PART_IDS) -> DataFrame:
+    """Intersect every pair's lists by the legacy rules, and give each lone list once.
 
-    Columns: user_a, user_b (in text order), mutual_friends, sole_lister (whose whole list the
-    legacy rule reports; `mutual_friends` is then null).
+    If only one of a pair lists the other, that `sole_lister`'s whole list counts as mutual. The
+    pair's row names them, and their list follows in rows without a pair, in parts from 0.
+    Columns: user_a, user_b (in text order), mutual_friends, sole_lister, part.
     """
     network = ListedNetwork(Dataset(spark, data).listings())
     found = mutual.intersect_by_pair(network.pairs, network.mutual_lists())
-    return pairs.in_pair_order(found, PairOrder.LEXICAL)
+    lone = mutual.lone_lists(mutual.with_sole_lister(network.pairs), network.listed_entries())
+    parts = lists.id_list_parts(materialize(lone).toDF(*ENTRY), part_ids)
+    return pairs.in_pair_order(found, PairOrder.LEXICAL).unionByName(
+        parts.selectExpr("text AS mutual_friends", "user_id AS sole_lister", "part"),
+        allowMissingColumns=True,
+    )
 
 
 def pairs_with_mutual_friends(spark: SparkSession, data: Data) -> DataFrame:
@@ -143,10 +150,11 @@ def profiles_of(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def friend_profiles_broadcast(
-    spark: SparkSession, data: Data, *, broadcast_bytes: int = 512 * 2**20
+    spark: SparkSession, data: Data, *, broadcast_bytes: int | None = None
 ) -> DataFrame:
     """Join friends to their profiles in memory, unless the profiles measure more than the limit.
 
+    The limit is the session's `spark.kithgraph.broadcastBytes`, unless another is given.
     Columns: user_id, friend_id, name, dob_raw.
     """
     inputs = Dataset(spark, data)

@@ -1,6 +1,6 @@
 """What the single stages return, in DuckDB SQL."""
 
-from kithgraph.plans.defaults import USER_A
+from kithgraph.plans.defaults import PART_IDS, USER_A
 from kithgraph.plans.loading_sql import FRIEND_PAIRS, TYPED_PROFILES
 from kithgraph.plans.reports_sql import ID_LIST, OLDEST
 from kithgraph.plans.requests_sql import (
@@ -22,16 +22,20 @@ FRIEND_EDGES = f"WITH {ENTRIES} SELECT user_id, friend_id FROM entries"
 
 FRIENDS_OF = f"WITH {ENTRIES} SELECT friend_id FROM entries WHERE user_id = {USER_A}"
 
-FRIEND_SETS = f"""
-WITH {FRIENDSHIPS}
-SELECT user_id, count(*) AS friend_count, {ID_LIST} AS friends FROM friends GROUP BY user_id
+_PART = f"((row_number() OVER (PARTITION BY user_id ORDER BY friend_id) - 1) // {PART_IDS})::INT"
+
+_IN_PARTS = f"""
+SELECT user_id, part, count(*) AS friend_count, {ID_LIST} AS friends
+FROM (SELECT *, {_PART} AS part FROM listed) GROUP BY user_id, part
 """
 
+FRIEND_SETS = f"WITH {FRIENDSHIPS}, listed AS (FROM friends) {_IN_PARTS}"
+
+FRIEND_LIST_PARTS = f"WITH {ENTRIES}, listed AS (FROM entries) {_IN_PARTS}"
+
 LISTERS = f"""
-WITH {ENTRIES}
-SELECT friend_id AS user_id, count(*) AS lister_count,
-       string_agg(e.user_id, ',' ORDER BY e.user_id) AS listers
-FROM entries e GROUP BY friend_id
+WITH {ENTRIES}, listed (friend_id, user_id) AS (FROM entries)
+SELECT user_id, part, friend_count AS lister_count, friends AS listers FROM ({_IN_PARTS})
 """
 
 SORTED_PAIRS = f"WITH {LISTED_MUTUAL} SELECT user_a, user_b FROM listed_pairs ORDER BY ALL"
@@ -51,12 +55,15 @@ LEGACY_INTERSECTIONS = f"""
 WITH {LISTED_MUTUAL}, joined AS (
     SELECT user_a AS a, user_b AS b, a_lists, b_lists, {ID_LIST} AS shared
     FROM listed_pairs LEFT JOIN listed_mutual USING (user_a, user_b) GROUP BY ALL
+), listed AS (
+    FROM entries WHERE user_id IN (SELECT if(a_lists, a, b) FROM joined WHERE a_lists <> b_lists)
 )
 SELECT least(a::VARCHAR, b::VARCHAR)::BIGINT AS user_a,
        greatest(a::VARCHAR, b::VARCHAR)::BIGINT AS user_b,
        CASE WHEN a_lists AND b_lists THEN shared END AS mutual_friends,
-       CASE WHEN NOT b_lists THEN a WHEN NOT a_lists THEN b END AS sole_lister
+       CASE WHEN NOT b_lists THEN a WHEN NOT a_lists THEN b END AS sole_lister, NULL::INT AS part
 FROM joined
+UNION ALL SELECT NULL, NULL, friends, user_id, part FROM ({_IN_PARTS})
 """
 
 PAIRS_WITH_MUTUAL_FRIENDS = f"""

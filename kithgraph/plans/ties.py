@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import suggestions, ties
+from kithgraph.operators.backtest import backtest_suggestions
 from kithgraph.operators.network import Network
+from kithgraph.operators.pairs import ENTRY, distinct_pairs
 from kithgraph.plans.defaults import TOP_COUNT
+from kithgraph.sources.changes import valid_friend_changes
 from kithgraph.sources.dataset import Data, Dataset
+from kithgraph.storage.scratch import materialize
 
 
 def friend_suggestions(spark: SparkSession, data: Data, *, count: int = TOP_COUNT) -> DataFrame:
@@ -17,6 +21,20 @@ def friend_suggestions(spark: SparkSession, data: Data, *, count: int = TOP_COUN
     return suggestions.friend_suggestions(Dataset(spark, data).network(), count)
 
 
+def backtest_friend_suggestions(
+    spark: SparkSession, data: Data, *, count: int = TOP_COUNT
+) -> DataFrame:
+    """Measure how many later friendships the suggestions foretold, against suggesting the popular.
+
+    The suggestions know only the edge table. Every user whom the change log gives a new friend is
+    tested, on their first `k` suggestions by `mutual` friends and by how `popular` a stranger is.
+    Columns: method, k, tested_users, hits, precision_at_k, recall_at_k (the mean over users).
+    """
+    inputs = Dataset(spark, data)
+    adds = valid_friend_changes(inputs.table("friend_changes")).where("change_type = 'add'")
+    return backtest_suggestions(inputs.network(), materialize(distinct_pairs(adds, *ENTRY)), count)
+
+
 def tie_strength(spark: SparkSession, data: Data) -> DataFrame:
     """Score every friendship by its mutual friends: their number, their share and their rarity.
 

@@ -25,6 +25,33 @@ SELECT user_id,
 FROM candidates ANTI JOIN friends USING (user_id, friend_id) QUALIFY rank_no <= {TOP_COUNT}
 """
 
+SUGGESTION_BACKTEST = f"""
+WITH {FRIENDSHIPS}, adds AS (
+    SELECT user_id, friend_id FROM friend_changes
+    WHERE user_id <> friend_id AND changed_at IS NOT NULL AND change_type = 'add'
+      AND user_id IN (SELECT user_id FROM friends) AND friend_id IN (SELECT user_id FROM friends)
+), new_friends AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS made
+    FROM ((FROM adds UNION SELECT friend_id, user_id FROM adds) EXCEPT FROM friends)
+), strangers AS (
+    SELECT t.user_id, c.user_id AS friend_id, friend_count
+    FROM (SELECT DISTINCT user_id FROM new_friends) t JOIN friend_counts c ON t.user_id <> c.user_id
+), suggested (method, user_id, friend_id, rank_no) AS (
+    SELECT 'mutual', user_id, suggested_id, rank_no FROM ({FRIEND_SUGGESTIONS})
+    UNION ALL SELECT 'popular', user_id, friend_id,
+        row_number() OVER (PARTITION BY user_id ORDER BY friend_count DESC, friend_id)
+    FROM strangers ANTI JOIN friends USING (user_id, friend_id)
+), found AS (FROM suggested JOIN new_friends USING (user_id, friend_id)),
+totals AS (
+    SELECT m.method, k::INT AS k, count(made) AS hits, coalesce(sum(1 / made), 0) AS shares
+    FROM (VALUES ('mutual'), ('popular')) m (method) CROSS JOIN range(1, {TOP_COUNT + 1}) r (k)
+    LEFT JOIN found f ON f.method = m.method AND rank_no <= k GROUP BY ALL
+)
+SELECT method, k, tested_users, hits, hits / nullif(k * tested_users, 0) AS precision_at_k,
+       shares / nullif(tested_users, 0) AS recall_at_k
+FROM totals, (SELECT count(DISTINCT user_id) AS tested_users FROM new_friends)
+"""
+
 TIE_STRENGTH = f"""
 WITH {LINKED_MUTUAL}, scores AS (
     SELECT user_a, user_b, count(friend_id) AS mutual_count,

@@ -5,18 +5,20 @@ batch of changes: old, new or overlapping.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import utc_date
-from kithgraph.operators import as_of, oldest, upkeep
+from kithgraph.operators import as_of, erasure, oldest, upkeep
 from kithgraph.operators.profiles import user_ages
 from kithgraph.plans.defaults import PAST_DAY, TOP_COUNT
 from kithgraph.sources import changes
-from kithgraph.sources.dataset import Data, Dataset
-from kithgraph.storage.outputs import output_folder, write_table
-from kithgraph.storage.scratch import materialize
+from kithgraph.sources.dataset import SCHEMAS, Data, Dataset
+from kithgraph.sources.lines import LINES_SCHEMA, is_line_table, read_lines
+from kithgraph.storage.outputs import output_folder, write_report, write_table
+from kithgraph.storage.scratch import materialize, save
 
 
 def merge_friend_changes(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -76,6 +78,34 @@ def address_history(spark: SparkSession, data: Data, output: str | None = None)
     return write_table(history, output_folder(spark, output).path)
 
 
+def erase_deleted_users(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Write copies of all six inputs without the users whose last profile change is a delete.
+
+    Every row that names such a user goes, except that others' friend lists lose only the id. The
+    inputs stay as they are, and text stays text. The copies are searched once more, and only then
+    is the record `erasures` written.
+    Columns: user_id, source (an input's name), rows_affected (its rows that named the user).
+    """
+    inputs, folder = Dataset(spark, data), output_folder(spark, output)
+    states = upkeep.profile_states(changes.valid_profile_changes(inputs.table("profile_changes")))
+    erased = save(states.where("deleted").select("user_id"))
+    counts, left = [], []
+    for name, schema in SCHEMAS.items():
+        if schema == LINES_SCHEMA and not is_line_table(inputs.path(name)):
+            rows, path = inputs.numbered_lines(name), (folder / name).path
+            write_report(erasure.without_users(name, rows, erased), path, ["line_no"])
+            copy = read_lines(spark, path)
+        else:
+            rows, path = spark.read.parquet(inputs.path(name)), (folder / f"{name}.parquet").path
+            copy = write_table(erasure.without_users(name, rows, erased), path)
+        found = erased.frame.join(erasure.mentions(name, rows, erased), "user_id", "left").fillna(0)
+        counts.append(found.select("user_id", F.lit(name).alias("source"), "rows_affected"))
+        left.append(erasure.mentions(name, copy, erased))
+    if remaining := reduce(DataFrame.union, left).count():
+        raise RuntimeError(f"the copies in {folder.path} still name erased users {remaining} times")
+    return write_table(reduce(DataFrame.union, counts), (folder / "erasures").path)
+
+
 def top_users_on_day(
     spark: SparkSession, data: Data, *, day: date = PAST_DAY, count: int = TOP_COUNT
 ) -> DataFrame:

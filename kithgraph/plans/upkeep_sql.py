@@ -1,6 +1,7 @@
 """What the upkeep jobs return, in DuckDB SQL."""
 
 from kithgraph.plans.defaults import PAST_DAY, TOP_COUNT
+from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.dataset_sql import ENTRIES, FRIEND_CHANGES, LINKED_MUTUAL, PROFILES
 
 _PROFILE_EVENTS = f"""{PROFILES}, events AS (
@@ -67,6 +68,27 @@ SELECT * FROM old_counts FULL JOIN new_counts USING (user_a, user_b)
 WHERE old_count IS DISTINCT FROM new_count
 """
 
+ERASURES = f"""
+WITH {_PROFILE_EVENTS}, erased AS (
+    SELECT user_id FROM events QUALIFY change_type = 'delete' AND row_number() OVER (
+        PARTITION BY user_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+), texts (source, tokens) AS (
+    SELECT 'adjacency_lines', string_split(replace(line, chr(9), ','), ',') FROM adjacency_lines
+    UNION ALL SELECT 'profile_lines', [split_part(line, ',', 1)] FROM profile_lines
+), named (source, ids) AS (
+    SELECT source,
+        [TRY_CAST(t AS BIGINT) FOR t IN tokens IF regexp_full_match(t, '[0-9]{{1,18}}')]
+    FROM texts
+    UNION ALL SELECT 'friend_links', [user_id, friend_id] FROM friend_links
+    UNION ALL SELECT 'pair_requests', [user_a, user_b] FROM pair_requests
+    UNION ALL SELECT 'friend_changes', [user_id, friend_id] FROM friend_changes
+    UNION ALL SELECT 'profile_changes', [user_id] FROM profile_changes
+), mentions AS (SELECT source, unnest(list_distinct(ids)) AS user_id, 1 AS mention FROM named)
+SELECT user_id, source, count(mention) AS rows_affected
+FROM (SELECT user_id, unnest({list(SCHEMAS)}) AS source FROM erased)
+LEFT JOIN mentions USING (user_id, source) GROUP BY ALL
+"""
+
 _BY_THEN = f"make_timestamp(epoch_us(changed_at))::DATE <= '{PAST_DAY}'"
 
 TOP_USERS_ON_DAY = f"""

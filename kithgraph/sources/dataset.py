@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from kithgraph.operators.lists import friend_edges
 from kithgraph.operators.network import FriendLists, Network
 from kithgraph.operators.pairs import ENTRY, PAIR, both_ways, distinct_pairs
 from kithgraph.operators.profiles import current_profiles
@@ -29,6 +30,9 @@ SCHEMAS = {
     ),
 }
 
+# The typed table that a loader writes from each text input. Given by name, it is read instead.
+LOADED = {"adjacency_lines": "friend_sets", "profile_lines": "profiles"}
+
 # A folder that holds `<input>.parquet` for each input, or a path for each input by name.
 Data = str | Mapping[str, str]
 
@@ -51,6 +55,10 @@ class Dataset:
             raise ValueError(f"this job needs a path for {name}")
         return str(paths[name])
 
+    def source(self, name: str) -> str:
+        """The path from which the content of a text input is read: its typed table, if given."""
+        return self.path(LOADED[name] if self._is_loaded(name) else name)
+
     def table(self, name: str) -> DataFrame:
         """A Parquet input as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
@@ -63,15 +71,19 @@ class Dataset:
 
     def listings(self) -> DataFrame:
         """The entries of the friend-list file with their repeats, for jobs that ignore them."""
+        if self._is_loaded("adjacency_lines"):
+            return friend_edges(self.spark.read.parquet(self.source("adjacency_lines")))
         return parse_listings(self.lines("adjacency_lines"))
 
     def listings_by_line(self) -> DataFrame:
         """`listings` with their `line_no`, by which a join can spread the copies of one entry."""
+        if self._is_loaded("adjacency_lines"):
+            return self.listings()
         return parse_listings(self.lines("adjacency_lines"), "line_no")
 
     def entries(self) -> DataFrame:
         """The distinct entries of the friend-list file."""
-        return self.listings().distinct()
+        return self.listings() if self._is_loaded("adjacency_lines") else self.listings().distinct()
 
     def friend_lists(self) -> FriendLists:
         """The distinct entries, stored for jobs that read them several times."""
@@ -79,10 +91,14 @@ class Dataset:
 
     def profiles(self) -> DataFrame:
         """One row per profile line, for jobs to which the order of the lines does not matter."""
+        if self._is_loaded("profile_lines"):
+            return self.spark.read.parquet(self.source("profile_lines"))
         return parse_profiles(self.lines("profile_lines"))
 
     def current_profiles(self) -> DataFrame:
         """One row per user, from their last line in the file."""
+        if self._is_loaded("profile_lines"):
+            return current_profiles(self.profiles())
         return current_profiles(read_profiles(self.spark, self.path("profile_lines")))
 
     def linked_listings(self) -> DataFrame:
@@ -101,3 +117,6 @@ class Dataset:
     def requested_pairs(self) -> DataFrame:
         """The distinct pairs that requests ask about."""
         return distinct_pairs(self.table("pair_requests"), *PAIR)
+
+    def _is_loaded(self, name: str) -> bool:
+        return isinstance(self.data, Mapping) and LOADED[name] in self.data

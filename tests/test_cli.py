@@ -29,6 +29,12 @@ def test_a_result_is_written_as_a_table(spark, tmp_path, odd_data):
     assert rows_of(spark.read.parquet(output)) == [(1, 40, 39)]
 
 
+def test_ages_are_counted_as_of_today_unless_a_day_is_given():
+    before = cli.day("today")
+    given = cli.build_parser().parse_args(["run_all_reports", "--friend-sets", "sets"])
+    assert before <= given.as_of <= cli.day("today") and given.friend_sets == "sets"
+
+
 def test_without_an_output_a_preview_is_printed(spark, triangle, capsys):
     cli.main(["stream_adjacency_ingest", *triangle, "--files-per-batch", "1"], spark)
     assert "|     11|       10|" in capsys.readouterr().out

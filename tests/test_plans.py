@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from kithgraph.graph.steps import open_routes
 from kithgraph.operators import oldest
 from kithgraph.operators.profiles import friend_profiles, measured_bytes
 from kithgraph.plans import demographics, stages, ties
 from kithgraph.sources.dataset import Dataset
+from kithgraph.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -27,6 +29,18 @@ def test_profiles_are_broadcast_only_up_to_their_measured_size(large, odd_data,
     assert "SortMergeJoin" in too_large and "Broadcast" not in too_large
 
 
+def test_the_in_memory_join_obeys_the_sessions_limit(large, odd_data, plan_of):
+    assert "Broadcast" not in plan_of(stages.friend_profiles_broadcast(large, odd_data))
+
+
+def test_steps_leave_the_callers_session_alone(large, odd_data):
+    network, before = Dataset(large, odd_data).network(), large.conf.getAll
+    with open_routes(network) as routes:
+        sent = routes.send(network.friend_counts)
+        assert sent.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "false"
+        assert large.conf.getAll == before and materialize(sent).sparkSession is large
+
+
 def test_the_top_users_need_no_full_sort_and_no_shuffle_of_addresses(large, odd_data, plan_of):
     ages = large.range(100).selectExpr("id AS user_id", "int(id) AS max_friend_age")
     plan = plan_of(oldest.top_users(ages, Dataset(large, odd_data).profiles(), 10))
