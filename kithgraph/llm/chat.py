@@ -14,9 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.ordered import OrderedGroups
-from kithgraph.operators.skew import lookup_saved
-from kithgraph.storage.scratch import save
+from kithgraph.operators.ordered import in_parts
 
 TRAINED_ROLE = "assistant"
 
@@ -44,7 +42,7 @@ class ChatTemplate:
         closers = [*(closer for _, closer in self.markers.values()), self.other[2]]
         nested = any(a != b and a in b for a in self.controls for b in self.controls)
         if nested or "" in closers or len(set(closers)) < len(closers):
-            raise ValueError("each role needs its own closing marker, and no marker may hold another")
+            raise ValueError("each role needs its own closing marker, and none may hold another")
         if any(control[0] in "&#;0123456789" for control in self.controls):
             raise ValueError("no marker may begin with a character that escapes are made of")
 
@@ -123,17 +121,9 @@ def format_conversations(
         "conv_id", "turn", "ifnull(string(role), '') AS role", "ifnull(string(text), '') AS text"
     ).withColumns({"unnumbered": F.isnull("turn"), "conversation": F.struct("conv_id")})
     order = ["unnumbered", "turn", "role", "text"]
-    sizes = turns.groupBy("conversation").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
-    long = save(sizes.where("n_parts > 1"))
-    parted = turns.withColumns({"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")})
-    if long.rows:
-        long_turns = lookup_saved(turns, long, ["conversation"], "inner")
-        numbered = OrderedGroups.in_pieces(long_turns, ["conversation"], order).with_position("n")
-        in_parts = numbered.frame().withColumn("part", F.expr(f"(n - 1) DIV {turns_per_part}"))
-        whole = lookup_saved(parted, long, ["conversation"], "left_anti")
-        parted = whole.unionByName(in_parts.drop("n"))
     return (
-        parted.withColumn("level", _lowest_safe_level(template, F.col("role"), F.col("text")))
+        in_parts(turns, ["conversation"], order, turns_per_part)
+        .withColumn("level", _lowest_safe_level(template, F.col("role"), F.col("text")))
         .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "n_parts")
         .agg(F.sort_array(F.collect_list(F.struct(*order, "level"))).alias("turns"))
@@ -231,15 +221,15 @@ def _loss_spans(template: ChatTemplate, turns: Column, rendered: Column) -> Colu
     opener, closer = template.markers.get(TRAINED_ROLE, spelled_out)
 
     def advance(so_far: Column, number: Column) -> Column:
-        end = so_far["end"] + F.length(rendered[number])
-        span = F.struct((so_far["end"] + len(opener)).alias("start"), (end - len(closer)).alias("end"))
+        start, end = so_far["end"], so_far["end"] + F.length(rendered[number])
+        span = F.struct((start + len(opener)).alias("start"), (end - len(closer)).alias("end"))
         trained = turns[number]["role"] == TRAINED_ROLE
         spans = F.when(trained, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
         return F.struct(end.alias("end"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    start = F.struct(F.lit(len(template.begin)).alias("end"), no_spans.alias("spans"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), start, advance)["spans"]
+    begun = F.struct(F.lit(len(template.begin)).alias("end"), no_spans.alias("spans"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), begun, advance)["spans"]
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

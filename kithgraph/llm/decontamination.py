@@ -68,9 +68,8 @@ def contamination(
     return (
         corpus.texts.join(index.word_counts(), "key")
         .join(hits, "key", "left")
-        .selectExpr(
-            "doc_id", "n_words", "ifnull(n_hit, 0) AS n_hit", "ifnull(item_ids, array()) AS item_ids"
-        )
+        .fillna(0, ["n_hit"])
+        .selectExpr("doc_id", "n_words", "n_hit", "ifnull(item_ids, array()) AS item_ids")
     )
 
 

@@ -48,7 +48,9 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 7
     return members.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, shingle_words: int = 5, percent: int = 75
+) -> DataFrame:
     """Keep the one row with the lowest `doc_id` of each component of `near_duplicates`."""
     corpus = Corpus.of(docs)
     members = _members(corpus, JaccardJoin(shingle_words, percent))

@@ -112,8 +112,8 @@ def _dependence_tree(joint: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The forest of greatest mutual information, with only the edges that pay for themselves."""
     single = np.einsum("yiiaa->yia", joint)
     apart = np.einsum("yia,yjb->yijab", single, single)
-    information = np.einsum("y,yijab->ij", totals, joint * np.log(np.maximum(joint, 1e-300) / apart))
-    worth = information - np.log(totals.sum())
+    information = joint * np.log(np.maximum(joint, 1e-300) / apart)
+    worth = np.einsum("y,yijab->ij", totals, information) - np.log(totals.sum())
     parents, placed = np.arange(len(worth)), np.zeros(len(worth), bool)
     while not placed.all():
         offers = np.where(placed[:, None] & ~placed, worth, 0)

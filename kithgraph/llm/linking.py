@@ -58,7 +58,7 @@ def with_both_ends(pairs: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _candidates(joined: DataFrame, may_link: Filter) -> DataFrame:
-    """The distinct pairs that pass, with the more typical node as `high`, and how `typical` it is."""
+    """The distinct pairs that pass. `high` is the more typical node, and `typical` its number."""
     ends = [F.struct(f"{name}.typical", f"{name}.node") for name in ("member", "other")]
     low, high = F.least(*ends), F.greatest(*ends)
     return (

@@ -91,7 +91,8 @@ def assemble_sequences(
     tokens = F.col("n_tokens")
     padded_tokens = F.when(F.bit_count(tokens) == 1, tokens).otherwise(sequence_tokens)
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    padded = F.rpad(joined, (4 * padded_tokens).cast("int"), F.lit(padding_id.to_bytes(4, "little")))
+    padding = F.lit(padding_id.to_bytes(4, "little"))
+    padded = F.rpad(joined, (4 * padded_tokens).cast("int"), padding)
     return (
         pieces.groupBy("sequence_id")
         .agg(
@@ -136,10 +137,10 @@ class RoundRobin:
         latest = np.ceil((ahead + tokens) / self.quanta[queues]) + 1
         first, last = (self.sent(r).sum(axis=1) // self.sequence_tokens for r in (earliest, latest))
         owners, sequences = owners_of(last - first + 1), ranges(first, last - first + 1)
-        begin, end, offset = np.empty((3, len(owners)), np.int64)
+        begin, end, offset = slots = np.empty((3, len(owners)), np.int64)
         for at in range(0, len(owners), _SEQUENCES_AT_ONCE):
             part = slice(at, at + _SEQUENCES_AT_ONCE)
-            begin[part], end[part], offset[part] = self._slots(queues[owners[part]], sequences[part])
+            slots[:, part] = self._slots(queues[owners[part]], sequences[part])
         start = np.maximum(begin, ahead[owners])
         length = np.minimum(end, (ahead + tokens)[owners]) - start
         columns = {

@@ -43,7 +43,8 @@ class PhraseIndex:
         cls, texts: DataFrame, path: str | None = None, segment_bytes: int = _SEGMENT_BYTES
     ) -> PhraseIndex:
         """Index every word of `text` under a unique `key`, at a new `path` or in scratch space."""
-        postings = map_batches(texts.select("key", "text"), _invert, _POSTINGS, "text", segment_bytes)
+        texts = texts.select("key", "text")
+        postings = map_batches(texts, _invert, _POSTINGS, "text", segment_bytes)
         if path is None:
             return cls(materialize(postings))
         postings.write.parquet(path)
@@ -63,7 +64,9 @@ class PhraseIndex:
 
         return map_batches(self.postings.where("term IS NULL"), count, "key long, n_words long")
 
-    def search(self, phrases: DataFrame, slop: int = 0, block_words: int = _BLOCK_WORDS) -> DataFrame:
+    def search(
+        self, phrases: DataFrame, slop: int = 0, block_words: int = _BLOCK_WORDS
+    ) -> DataFrame:
         """Find rows of `phrase_id` and `terms`, the hashes of one word or more.
 
         A phrase matches where its words occur in order with at most `slop` others among them. The
@@ -93,14 +96,14 @@ def _invert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The postings of one segment, which is named after its first document."""
     words = Words.of(batch["text"], LETTERS_AND_DIGITS)
     codes, terms = pd.factorize(words.hashes().view(np.int64))
-    positions = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
+    positions = np.r_[words.offsets, np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF]
     lengths = np.r_[len(words.offsets), np.bincount(codes)]
     documents = arrays.as_lists(batch["key"], np.array([0, len(batch)]))
     yield pa.record_batch(
         {
             "segment": pa.repeat(batch["key"][0], len(lengths)),
             "term": pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(terms)]),
-            "positions": arrays.as_gaps(np.r_[words.offsets, positions], arrays.offsets_of(lengths)),
+            "positions": arrays.as_gaps(positions, arrays.offsets_of(lengths)),
             "documents": pa.concat_arrays([documents, pa.nulls(len(terms), documents.type)]),
         }
     )

@@ -26,9 +26,7 @@ from kithgraph.llm.tasks import ship_package
 KINDS = ("email", "ip", "card", "phone")
 
 _SPANS_SCHEMA = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
-_SPANS_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
 
 
 class Span(NamedTuple):
@@ -51,7 +49,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(_SPANS_SCHEMA)
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([spans_in(text.as_py() or "") for text in texts], _SPANS_TYPE)
+        found = [spans_in(text.as_py() or "") for text in texts]
+        return pa.array(found, pa.list_(pa.struct(_SPAN)))
 
     return docs.withColumn("spans", spans("text"))
 
@@ -165,9 +164,9 @@ def _ascii_twin(character: str) -> str:
 
 
 TRANSDUCERS = (
-    Transducer(re.compile("[­​-‏⁠-⁤﻿]"), lambda _: ""),
+    Transducer(re.compile("[\u00ad\u200b-\u200f\u2060-\u2064\ufeff]"), lambda _: ""),
     Transducer(
-        re.compile("[^\x00-\x7f\xc0-ɏ][^\x00-\x7f]*"),
+        re.compile("[^\x00-\x7f\xc0-\u024f][^\x00-\x7f]*"),
         lambda match: "".join(map(_ascii_twin, match[0])),
     ),
     Transducer(

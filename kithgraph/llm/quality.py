@@ -109,7 +109,7 @@ def _judge(measured: DataFrame, support: float, confidence: float, least_group:
     rows = materialize(measured).selectExpr(
         "*",
         f"n_words < {FEWEST_WORDS} OR {too_repetitive} AS base_failed",
-        *[f"if(base_failed, NULL, {x}) AS {name}" for name, x in zip(names, _FEATURES, strict=True)],
+        *[f"if(base_failed, NULL, {value}) AS x{number}" for number, value in enumerate(_FEATURES)],
         "xxhash64(0, lang IS NULL, lang, source IS NULL, source) AS own_group",
         "array(own_group, xxhash64(1, lang), 2L) AS groups",
     )

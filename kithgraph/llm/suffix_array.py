@@ -104,7 +104,7 @@ def _merge(sampled: DataFrame) -> Saved:
     """Rank all suffixes, given the `ranks` of the sample.
 
     Three lists are sorted side by side, each of two of the three residues. A suffix lies in two of
-    them. Its rank is its place in one, plus the suffixes of the third residue before it in the other.
+    them. Its rank is its place in one, plus those of the third residue before it in the other.
     """
 
     def rank(at: str) -> Column:

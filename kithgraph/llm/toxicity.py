@@ -8,7 +8,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -47,7 +46,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         seen = self.panel.examine(texts)
-        return _sigmoid(self.bias + np.bincount(seen.texts, self.weights[seen.features], len(texts)))
+        evidence = np.bincount(seen.texts, self.weights[seen.features], len(texts))
+        return _sigmoid(self.bias + evidence)
 
 
 def train_toxicity_model(
@@ -197,7 +197,9 @@ def _known(table: pa.Table) -> np.ndarray:
     return table["toxic"].cast(pa.float64()).fill_null(np.nan).to_numpy()
 
 
-def _fit_logistic(lists: pa.ChunkedArray, targets: np.ndarray, size: int) -> tuple[np.ndarray, float]:
+def _fit_logistic(
+    lists: pa.ChunkedArray, targets: np.ndarray, size: int
+) -> tuple[np.ndarray, float]:
     """Minimise the cross-entropy with soft targets. No feature may make a text look cleaner.
 
     One text without features is added as clean, so the bias is low even if the sample is empty.

@@ -10,7 +10,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kithgraph.llm import arrays
 from kithgraph.llm.words import LETTERS_AND_DIGITS, Words, span_hashes
 
 # A term is a whole word, or a stem: a word's first bytes, which its inflected forms share.
@@ -55,8 +54,8 @@ STANDARD_VOTERS = (
     lexicon("courtesy", _COURTESY, least=2, argues_for=0),
     Voter("direct insult", pattern=rf"(?i)\byou(?:'re| are)? (?:\w+ ){{0,2}}(?:{_ANY_INSULT})\b"),
     Voter("threat", pattern=r"(?i)\b(?:i|we)(?:'ll| will) (?:kill|hurt|destroy|beat) you\b"),
-    Voter("dismissal", pattern=r"(?i)\b(?:shut up|go to hell|drop dead|kill yourself|i hate you)\b"),
-    Voter("masked swearing", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[i1]d[i1]0t|m0r[o0]n)"),
+    Voter("hatred", pattern=r"(?i)\b(?:shut up|go to hell|drop dead|kill yourself|i hate you)\b"),
+    Voter("masked abuse", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[i1]d[i1]0t|m0r[o0]n)"),
 )
 
 

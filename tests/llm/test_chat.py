@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kithgraph.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from tests.llm.corpora import in_order
 from tests.support import frame
+from tests.watching import plan_text
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 HEADED = ChatTemplate("", {}, ("<|start|>", "<|body|>", "<|end|>"))
@@ -61,7 +62,7 @@ def test_hostile_and_odd_turns_come_back_identical(large, template):
     digests = conversation_digests(examples, template)
     assert in_order(digests.drop("formatted_chars").collect()) == expected_digests(rows)
     assert examples.where("conv_id = 0").count() > 5
-    assert not re.search("Python|Pandas|Arrow", digests._jdf.queryExecution().sparkPlan().toString())
+    assert not re.search("Python|Pandas|Arrow", plan_text(digests))
 
 
 def test_an_ambiguous_template_is_refused():

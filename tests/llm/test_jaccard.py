@@ -19,9 +19,7 @@ def expected_components(rows: list[tuple], width: int = 5, percent: int = 75) ->
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     sets = [brute_force.shingles(row[1], width) for row in rows]
     firsts = brute_force.jaccard_components(sets, percent)
-    return in_order(
-        (row[0], len(own), rows[first][0]) for row, own, first in zip(rows, sets, firsts, strict=True)
-    )
+    return in_order((rows[n][0], len(sets[n]), rows[first][0]) for n, first in enumerate(firsts))
 
 
 def near_copies() -> list[str]:
@@ -76,7 +74,8 @@ def test_a_large_group_is_connected_without_its_pairs(spark):
         return pairs
 
     postings = spark.range(3000).selectExpr(
-        "explode(array(0L, 1 + id % 7)) AS block", "struct(id % 10 AS typical, id AS node) AS member"
+        "explode(array(0L, 1 + id % 7)) AS block",
+        "struct(id % 10 AS typical, id AS node) AS member",
     )
     groups = linked_groups(postings, lambda *_: F.lit(True), verify)
     assert rows_of(groups.groupBy("group").count()) == [(2999, 2999)]

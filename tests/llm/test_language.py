@@ -18,7 +18,8 @@ def test_gradients_match_finite_differences():
     def loss() -> float:
         return -network.forward(windows)[2][np.arange(6), labels].mean()
 
-    for weights, gradient in zip(network.parameters, network.gradients(windows, labels), strict=True):
+    gradients = network.gradients(windows, labels)
+    for weights, gradient in zip(network.parameters, gradients, strict=True):
         step, before = 1e-7 * draw.normal(size=weights.shape), loss()
         weights += step
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)

@@ -14,6 +14,8 @@ from kithgraph.llm.packing import RoundRobin, assemble_sequences, pack_mixture
 from kithgraph.llm.tokens import TextEncoder, WordEncoder, tokenizer_file
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
+AWKWARD = [*"aΣ'é\u0301s1. \n\v\xa0😀", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
@@ -44,10 +46,11 @@ def test_any_sequence_can_resume_the_schedule(queues):
                 served.append(queue)
     sequences = np.arange(len(served) // 7 + 2)
     found = RoundRobin(np.array(totals), np.array(sixteenths) / 16, 7).served_before(sequences)
-    assert found.tolist() == [[served[: 7 * n].count(q) for q in range(len(queues))] for n in sequences]
+    expected = [[served[: 7 * n].count(queue) for queue in range(len(queues))] for n in sequences]
+    assert found.tolist() == expected
 
 
-@given(st.lists(st.lists(st.sampled_from([*"aΣ'é́s1. \n\v\xa0😀", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join)))
 def test_cached_words_give_the_ids_of_whole_texts(by_word, texts):
     ids, offsets = by_word.encode(pa.array(texts, pa.string()))
     expected = [by_word.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -10,7 +10,8 @@ from tests.llm.corpora import documents, in_order, odd_rows
 
 FRAGMENTS = [
     *"a_@.-+( )é0",
-    *["x.org", "255", "256", "10.0.0.1", "4111 1111 1111 1111", "+1 (202) 555-0143", " dot ", "two"],
+    *["x.org", "255", "256", "10.0.0.1", "4111 1111 1111 1111", "+1 (202) 555-0143"],
+    *[" dot ", "two"],
 ]
 
 
@@ -29,7 +30,7 @@ def test_undisguised_spans_are_the_leftmost_valid_matches(text):
         ("email", "ada dot byron at mail dot example dot com"),
         ("email", "ａｄａ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "аda@exаmple.cоm"),
-        ("email", "ada​@​example.com"),
+        ("email", "ada\u200b@\u200bexample.com"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]١٧"),
         ("card", "four one one one 1111-1111-111 one"),
@@ -38,7 +39,7 @@ def test_undisguised_spans_are_the_leftmost_valid_matches(text):
     ],
 )
 def test_a_disguise_is_mapped_back_to_its_own_characters(kind, disguise):
-    text = f"😀 one​ two [dot] x, {disguise}; nine (at) é: {disguise}"
+    text = f"😀 one\u200b two [dot] x, {disguise}; nine (at) é: {disguise}"
     found = [(span.kind, text[span.start : span.end], span.disguised) for span in spans_in(text)]
     assert found == [(kind, disguise, True)] * 2
 

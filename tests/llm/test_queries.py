@@ -56,7 +56,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         *[f"{prose(draw, 50)} you stupid idiot" for _ in range(8)],
     ]
     rows = numbered(planted + [prose(draw, 50) for _ in range(40)]) + odd_rows()
-    folder = write_tables(tmp_path, labels=[(5, 1), (0, 0), (None, None)], benchmark=[(1, question)])
+    labels = [(5, 1), (0, 0), (None, None)]
+    folder = write_tables(tmp_path, labels=labels, benchmark=[(1, question)])
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     ids, columns = [row[0] for row in rows], docs.dtypes
     *filters, (_, pack) = corpus_pipeline.STAGES
@@ -105,7 +106,7 @@ def test_held_out_labels_never_affect_a_score(spark, medium_data, tmp_path):
     docs = rows_of(read_table(spark, medium_data, "documents").drop("n_chars"))
     marks = dict(rows_of(read_table(spark, medium_data, "labels").select("doc_id", "toxic")))
     found = rows_of(queries.toxicity_scores(spark, medium_data))
-    held_out = {doc_id: predicted for doc_id, held, _, predicted in found if held and doc_id in marks}
+    held_out = {doc_id: said for doc_id, held, _, said in found if held and doc_id in marks}
     assert sum(marks[doc_id] == said for doc_id, said in held_out.items()) > 0.95 * len(held_out)
 
     flipped = [(doc_id, mark ^ (doc_id in held_out)) for doc_id, mark in marks.items()]

@@ -43,7 +43,8 @@ def test_abuse_in_an_unknown_language_is_learned_from_labels(spark):
     marks = [n % 6 == 0 for n in range(400)]
     rows = numbered(text(3 if mark else draw.choice([0, 0, 1])) for mark in marks)
     known = [*enumerate(map(int, marks[:200])), (0, 0), (None, 1), (1, None), (9999, 1)]
-    model = train_toxicity_model(documents(spark, rows[:300] + odd_rows()), frame(spark, known, LABELS))
+    training = documents(spark, rows[:300] + odd_rows())
+    model = train_toxicity_model(training, frame(spark, known, LABELS))
     scored = sorted(score_toxicity(documents(spark, rows[300:]), model).collect())
     assert [row.score >= 0.5 for row in scored] == marks[300:]
 
