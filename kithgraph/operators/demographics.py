@@ -52,6 +52,7 @@ def friend_age_quantiles(
     entries: DataFrame, current: DataFrame, as_of: date, percents: Sequence[int] = (10, 50, 90)
 ) -> DataFrame:
     """Per state, percentiles of the ages of everyone whom its residents list."""
+    entries = materialize(entries)
     ages = user_ages(current, as_of).selectExpr("user_id AS friend_id", "age")
     residents = current.where("state IS NOT NULL").select("user_id", "state")
     placed = lookup(entries, residents, ["user_id"])

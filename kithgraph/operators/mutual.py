@@ -61,8 +61,18 @@ class ListedNetwork(Network):
         return third_users.select(*PAIR, "friend_id").union(self._due_to_self_listing())
 
     def mutual_lists(self) -> DataFrame:
-        """`list_per_pair` of all `pairs`. Only hubs can share too many for one task."""
-        return list_per_pair(self.mutual_friends(), may_be_hot=bool(self.hubs))
+        """`list_per_pair` of all `pairs`.
+
+        Only two hubs can share too many for one task. Their lists are intersected apart, so the
+        mutual friends of all others go straight into their lists, and are never stored as rows.
+        """
+        if not self.hubs:
+            return list_per_pair(self.mutual_friends(), may_be_hot=False)
+        both_hubs = self.hubs.is_hot("user_a") & self.hubs.is_hot("user_b")
+        hub_lists = FriendLists.store(self.listed_entries().where(self.hubs.is_hot("user_id")))
+        of_hubs = list_per_pair(intersect_friend_lists(hub_lists, self.pairs.where(both_hubs)))
+        of_others = list_per_pair(self.mutual_friends().where(~both_hubs), may_be_hot=False)
+        return of_others.unionByName(of_hubs)
 
     def _self_listers(self) -> DataFrame:
         return self.pairs.where("user_a = user_b").selectExpr("user_a AS user_id")

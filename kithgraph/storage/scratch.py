@@ -6,7 +6,7 @@ Each application works in a folder of its own, which is removed when the applica
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -93,37 +93,50 @@ class Saved:
 
 def save(frame: DataFrame, **aggregates: Column) -> Saved:
     """Write `frame`, counting its rows and computing `aggregates` in the same pass."""
-    observation = Observation()
-    named = [column.alias(name) for name, column in aggregates.items()]
-    observed = frame.observe(observation, F.count("*").alias("rows"), *named)
-    written, folder = _write(observed, frame.sparkSession)
-    figures = observation.get
-    log.info("saved %s: %s", frame.columns, figures)
-    return Saved(written, figures, folder)
+    return _save_in(new_folder(frame.sparkSession, "table"), frame, aggregates)
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once, for a result that is read several times, by `spark` if given."""
-    return _write(frame, spark or frame.sparkSession)[0]
+    spark = spark or frame.sparkSession
+    return _write(new_folder(spark, "table"), frame, spark)
+
+
+def save_result_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> Saved:
+    """`save` what `compute` returns, and free all scratch tables that it made on the way."""
+    folder = new_folder(spark, "table")
+    with temporary_tables():
+        return _save_in(folder, compute(), {})
 
 
 class GrowingTable:
-    """One scratch table that the rounds of a job add to, so reading it stays a single scan."""
+    """One scratch table that the passes of a job add to, so reading it stays a single scan."""
 
     def __init__(self, spark: SparkSession, schema: str):
         self._folder = new_folder(spark, "table")
-        self._reader = spark.read.schema(schema)
+        self._reader = spark.read.schema(schema).option("recursiveFileLookup", True)
 
-    def add(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._folder.path)
+    def add(self, rows: DataFrame, **aggregates: Column) -> Saved:
+        """`save` the rows as a part of this table."""
+        part = TemporaryFolder(self._folder.spark, self._folder.path, "rows")
+        return _save_in(part, rows, aggregates)
 
     def read(self) -> DataFrame:
         """The rows that have been added so far, which must have happened at least once."""
         return self._reader.parquet(self._folder.path)
 
 
-def _write(frame: DataFrame, spark: SparkSession) -> tuple[DataFrame, TemporaryFolder]:
-    folder = new_folder(spark, "table")
+def _save_in(folder: TemporaryFolder, frame: DataFrame, aggregates: dict[str, Column]) -> Saved:
+    observation = Observation()
+    named = [column.alias(name) for name, column in aggregates.items()]
+    observed = frame.observe(observation, F.count("*").alias("rows"), *named)
+    written = _write(folder, observed, frame.sparkSession)
+    figures = observation.get
+    log.info("saved %s: %s", frame.columns, figures)
+    return Saved(written, figures, folder)
+
+
+def _write(folder: Folder, frame: DataFrame, spark: SparkSession) -> DataFrame:
     with settings.overridden(frame.sparkSession, _FREE_SHUFFLES):
         frame.write.parquet(folder.path)
-    return home_session(spark).read.schema(frame.schema).parquet(folder.path), folder
+    return home_session(spark).read.schema(frame.schema).parquet(folder.path)
