@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.storage.scratch import materialize
+from kithgraph.operators.skew import HotKeys, lookup_bounded
+from kithgraph.storage.scratch import materialize, save_result_of
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,10 +67,12 @@ class Corpus:
             F.col(self.key).alias("key"), F.col("doc_id").cast("long"), text.alias("text")
         )
 
-    def without(self, keys: DataFrame) -> DataFrame:
-        """The documents whose `key` is not listed, with the columns that they came with."""
-        listed = keys.select(F.col("key").alias(self.key))
-        return self.rows.join(beside_texts(listed), self.key, "left_anti").drop(self.key)
+    def without(self, find: Callable[[], DataFrame]) -> DataFrame:
+        """The documents whose `key` is not found, with the columns that they came with."""
+        keys = save_result_of(self.rows.sparkSession, lambda: find().select("key").toDF(self.key))
+        listed = beside_texts(keys.frame)
+        kept = lookup_bounded(self.rows, listed, keys.rows, [self.key], "left_anti", HotKeys())
+        return kept.drop(self.key)
 
 
 def beside_texts(findings: DataFrame) -> DataFrame:

@@ -78,9 +78,13 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` in which `contamination` finds no hit."""
     corpus = Corpus.of(docs)
-    index = PhraseIndex.build(corpus.texts)
-    matches = benchmark_matches(index, benchmark, window_words=window_words, slop=slop)
-    return corpus.without(materialize(matches.select("key").distinct()))
+
+    def contaminated() -> DataFrame:
+        index = PhraseIndex.build(corpus.texts)
+        matches = benchmark_matches(index, benchmark, window_words=window_words, slop=slop)
+        return matches.select("key").distinct()
+
+    return corpus.without(contaminated)
 
 
 def _covered(spans: Column) -> Column:

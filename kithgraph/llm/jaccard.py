@@ -52,9 +52,8 @@ def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 5, percent: int = 75
 ) -> DataFrame:
     """Keep the one row with the lowest `doc_id` of each component of `near_duplicates`."""
-    corpus = Corpus.of(docs)
-    members = _members(corpus, JaccardJoin(shingle_words, percent))
-    return corpus.without(materialize(members.where("key != first.key").select("key")))
+    corpus, join = Corpus.of(docs), JaccardJoin(shingle_words, percent)
+    return corpus.without(lambda: _members(corpus, join).where("key != first.key"))
 
 
 def _members(corpus: Corpus, join: JaccardJoin) -> DataFrame:

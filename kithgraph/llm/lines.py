@@ -27,7 +27,7 @@ from kithgraph.llm.shared_hashes import Occurrences, shared_hashes
 from kithgraph.llm.tasks import map_batches
 from kithgraph.llm.words import LETTERS_AND_DIGITS, Words
 from kithgraph.operators.skew import HotKeys, lookup, with_group_figures
-from kithgraph.storage.scratch import materialize, save
+from kithgraph.storage.scratch import materialize, save, save_result_of
 
 _BLOCKS = 8
 _HALVES = ["upper", "lower"]
@@ -91,10 +91,8 @@ def dedup_lines(
     """
     corpus = Corpus.of(docs)
     name = unused_name(corpus.rows, "removed")
-    removed = materialize(
-        repeated_lines(corpus, match).groupBy("key").agg(F.collect_list("line_no"))
-        .toDF(corpus.key, name)
-    )
+    repeated = save_result_of(docs.sparkSession, lambda: repeated_lines(corpus, match)).frame
+    removed = repeated.groupBy("key").agg(F.collect_list("line_no")).toDF(corpus.key, name)
 
     def without_removed(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines) - 1), name)

@@ -55,7 +55,9 @@ def drop_low_quality(
     corpus = Corpus.of(docs)
     keyed = corpus.rows.select(F.col(corpus.key).alias("key"), "text", "lang", "source")
     measured = text_statistics(keyed, ["key", "lang", "source"])
-    return corpus.without(_judge(measured, support, confidence, least_group).where("NOT kept"))
+    return corpus.without(
+        lambda: _judge(measured, support, confidence, least_group).where("NOT kept")
+    )
 
 
 def text_statistics(docs: DataFrame, carried: list[str]) -> DataFrame:

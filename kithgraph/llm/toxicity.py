@@ -23,7 +23,7 @@ from kithgraph.llm.label_model import LabelModel
 from kithgraph.llm.optimizer import Adam
 from kithgraph.llm.tasks import map_batches, ship_package, slices_of
 from kithgraph.llm.voters import DWELLS, STANDARD_VOTERS, Panel, Voter, signs_in
-from kithgraph.storage.scratch import materialize, save
+from kithgraph.storage.scratch import materialize, save, temporary_tables
 
 # Bounds the table of vote patterns that the label model is fitted to.
 MOST_VOTERS = 20
@@ -50,6 +50,7 @@ class ToxicityModel:
         return _sigmoid(self.bias + evidence)
 
 
+@temporary_tables()
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,

@@ -1,6 +1,7 @@
 """The text jobs and the pipeline, on sample tables, odd rows and empty tables."""
 
 import random
+import textwrap
 import zlib
 from hashlib import sha256
 from pathlib import Path
@@ -51,7 +52,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         f"{article}\n{footer}",
         f"{body}\n{footer}",
         f"{article}\n{footer}",
-        article.replace(" k", "\nk", 3),
+        textwrap.fill(article),
         f"{prose(draw, 50)} {question}",
         *[f"{prose(draw, 50)} you stupid idiot" for _ in range(8)],
     ]
