@@ -8,6 +8,7 @@ treat nulls, long texts, repeated rows and empty tables as `kithgraph.llm` descr
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from kithgraph.llm.lines import dedup_lines
 from kithgraph.llm.queries import packed_pieces
 from kithgraph.llm.toxicity import drop_toxic, train_toxicity_model
 from kithgraph.session import build_session
-from kithgraph.storage.scratch import new_folder, temporary_tables
+from kithgraph.storage.scratch import save_result_of
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,14 +76,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. A stage's tables are freed once the next one is written."""
     docs, earlier = read_table(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with temporary_tables():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(folder.path)
+    for _, stage in STAGES:
+        written = save_result_of(spark, partial(stage, spark, docs, sf_dir))
         if earlier:
-            earlier.remove()
-        docs, earlier = spark.read.schema(result.schema).parquet(folder.path), folder
+            earlier.discard()
+        docs, earlier = written.frame, written
     return docs
 
 
