@@ -8,7 +8,7 @@ Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). The edit distance de
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 from math import comb
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm import arrays
 from kithgraph.llm.corpus import Corpus, beside_texts, precedence, unused_name
+from kithgraph.llm.edits import within_edits
 from kithgraph.llm.linking import LINK, LINK_SCHEMA, linked_groups, with_both_ends
 from kithgraph.llm.shared_hashes import Occurrences, shared_hashes
 from kithgraph.llm.tasks import map_batches
@@ -209,27 +210,3 @@ def _majority_bits(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         tied |= (2 * ayes == counts[:, None]).view(np.uint8) << bit
     casting = arrays.mix(np.minimum.reduceat(votes, starts) + np.uint64(1)).view(np.int64)
     return won.view(np.int64).ravel() | tied.view(np.int64).ravel() & casting
-
-
-def within_edits(one: Sequence, other: Sequence, allowed: int) -> bool:
-    """Whether the edit distance is at most `allowed`, by Ukkonen's diagonals (1985).
-
-    For each number of edits, it keeps how far along `one` each diagonal gets. Two long lines that
-    are nearly equal therefore cost little more than reading them.
-    """
-    goal = len(other) - len(one)
-    reach = {0: -1}
-    for edits in range(allowed + 1):
-        spare, before = allowed - edits, reach
-        reach = {}
-        for diagonal in range(max(-edits, goal - spare), min(edits, goal + spare) + 1):
-            end = min(len(one), len(other) - diagonal)
-            replaced, deleted = before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1
-            at = min(end, max(replaced, deleted, before.get(diagonal - 1, -2)))
-            if at >= max(0, -diagonal):
-                while at < end and one[at] == other[at + diagonal]:
-                    at += 1
-                reach[diagonal] = at
-        if reach.get(goal) == len(one):
-            return True
-    return False

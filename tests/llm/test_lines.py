@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kithgraph.llm.lines import dedup_lines, simhashes, within_edits
+from kithgraph.llm.edits import edit_distance, within_edits
+from kithgraph.llm.lines import dedup_lines, simhashes
 from kithgraph.llm.words import LETTERS_AND_DIGITS, Words
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, in_order, numbered, odd_rows, prose
@@ -76,6 +77,13 @@ def test_a_fingerprint_has_the_bits_of_most_distinct_words():
 @given(st.text("abc", max_size=9), st.text("abc", max_size=9))
 def test_the_bounded_edit_distance_is_exact(one, other):
     distance = brute_force.edit_distance(one, other)
+    assert edit_distance(one, other, block_bits=4) == distance
     assert [within_edits(one, other, most) for most in range(10)] == [
         distance <= most for most in range(10)
     ]
+
+
+def test_long_lines_with_many_edits_are_compared_exactly():
+    line = random.Random(3).choices(range(10), k=20_000)
+    changed = [-1 if place % 20 == 0 else word for place, word in enumerate(line)]
+    assert within_edits(line, changed, 1000) and not within_edits(line, changed, 999)
