@@ -31,7 +31,7 @@ from kithgraph.llm.suffix_array import scan_sorted, suffix_ranks
 from kithgraph.llm.tasks import map_batches, slices_of
 from kithgraph.llm.words import eight_bytes_at, span_hashes
 from kithgraph.operators.skew import lookup
-from kithgraph.storage.scratch import materialize, save
+from kithgraph.storage.scratch import Saved, materialize, save, save_result_of
 
 # Cuts are chosen by the hashes of this many bytes.
 _GRAM = 8
@@ -39,6 +39,7 @@ _GRAM = 8
 _LENGTH = 0xFF
 _GAP = 0x100
 _AT_ONCE = 2**16
+_SPANS = "array<struct<start: long, end: long>>"
 _SHARED = "key long, start long, shared long, core long, rank long, edge binary"
 
 
@@ -52,11 +53,13 @@ def remove_repeats(docs: DataFrame, *, length: int = 400) -> DataFrame:
     """
     corpus, cutter = Corpus.of(docs), PhraseCutter(length)
     texts = corpus.texts
-    suffixes = materialize(_shared_prefixes(texts, cutter))
+    strings = _strings_of_shared_phrases(texts, cutter)
+    suffixes = save_result_of(docs.sparkSession, lambda: _shared_prefixes(strings, cutter)).frame
     proven = suffixes.where(F.col("shared") >= length).selectExpr("key", "start", "start + shared")
     ends = _repeats_near_ends(texts, suffixes, cutter)
     spans = (
         ends.union(proven)
+        .union(strings.frame.select("key", F.inline("periodic")))
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         .select("key", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
@@ -64,7 +67,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 400) -> DataFrame:
     return map_batches(
         texts.join(beside_texts(materialize(spans)), "key", "left"),
         _cut_out,
-        "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
+        f"doc_id long, n_bytes long, removed {_SPANS}, kept binary",
         sized_by="text",
     )
 
@@ -116,23 +119,37 @@ class PhraseCutter:
         return Occurrences(batch["key"].to_numpy()[texts], symbols, starts - offsets[texts])
 
     def strings(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Join a text's runs of shared phrases that are long enough, with a gap after each."""
+        """Join a text's runs of shared phrases that are long enough, with a gap after each.
+
+        A long stretch of one phrase over and over is a repeat as it stands, and is listed as
+        `periodic`. Its middle is left out, since its ends have the same strings.
+        """
         symbols, offsets = arrays.from_lists(batch["hashes"])
         starts, _ = arrays.from_lists(batch["tags"])
-        texts, lengths = arrays.owners_of(np.diff(offsets)), symbols & _LENGTH
-        runs = arrays.run_offsets(texts, starts - arrays.offsets_of(lengths)[:-1])
-        long_enough = arrays.sums(lengths, runs) >= self.core
+        texts = arrays.owners_of(np.diff(offsets))
+        stretches = arrays.run_offsets(texts, starts - _bytes_before(symbols)[:-1], symbols)
+        begins, ends = starts[stretches[:-1]], starts[stretches[1:] - 1]
+        repeats, is_long = np.diff(stretches), ends - begins > 4 * self.length
+        periodic = pa.StructArray.from_arrays([begins[is_long], ends[is_long]], ["start", "end"])
+        periodic_in = texts[stretches[:-1]][is_long]
+        inside = np.minimum(starts - np.repeat(begins, repeats), np.repeat(ends, repeats) - starts)
+        symbols, starts, texts = np.array([symbols, starts, texts])[:, inside <= 2 * self.length]
+
+        runs = arrays.run_offsets(texts, starts - _bytes_before(symbols)[:-1])
+        long_enough = arrays.sums(symbols & _LENGTH, runs) >= self.core
         kept = np.repeat(long_enough, np.diff(runs))
         gaps = np.diff(runs)[long_enough].cumsum()
         texts = np.insert(texts[kept], gaps, texts[kept][gaps - 1])
         symbols, starts = np.insert(symbols[kept], gaps, _GAP), np.insert(starts[kept], gaps, 0)
         offsets = arrays.run_offsets(texts)
+        periodic_offsets = np.searchsorted(periodic_in, np.r_[texts[offsets[:-1]], len(batch)])
         yield pa.record_batch(
             {
                 "key": batch["key"].take(texts[offsets[:-1]]),
                 "symbols": arrays.as_lists(symbols, offsets),
                 "starts": arrays.as_lists(starts, offsets),
                 "depth": np.maximum.reduceat(_phrases_for(symbols, self.length), offsets[:-1]),
+                "periodic": arrays.as_lists(periodic, periodic_offsets),
             }
         )
 
@@ -226,20 +243,22 @@ class PhraseCutter:
         return compared if as_edge else compared.filter(shared >= self.core)
 
 
-def _shared_prefixes(texts: DataFrame, cutter: PhraseCutter) -> DataFrame:
-    """The suffixes that share a core with another: `key`, `start`, `shared` bytes and `core`."""
+def _strings_of_shared_phrases(texts: DataFrame, cutter: PhraseCutter) -> Saved:
+    """The strings to sort, and the `depth` in symbols that a repeat of full length may have."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     phrases = shared_hashes(texts, cutter.phrases, 2 * size // cutter.reach)
-    schema = "key long, symbols array<long>, starts array<long>, depth long"
-    strings = save(map_batches(phrases, cutter.strings, schema), depth=F.max("depth"))
+    schema = f"key long, symbols array<long>, starts array<long>, depth long, periodic {_SPANS}"
+    return save(map_batches(phrases, cutter.strings, schema), depth=F.max("depth"))
+
+
+def _shared_prefixes(strings: Saved, cutter: PhraseCutter) -> DataFrame:
+    """The suffixes that share a core with another: `key`, `start`, `shared` bytes and `core`."""
     ranks = suffix_ranks(strings.frame, strings.figures["depth"] or 0)
 
     order = ["rank", "key", "start"]
     schema = "key long, start long, rank long, prefix binary"
     prefixes = map_batches(strings.frame.join(ranks.frame, "key"), cutter.prefixes, schema)
     compared = scan_sorted(prefixes, order, cutter.compare, _SHARED).frame
-    strings.discard()
-    ranks.discard()
     # Two suffixes of each piece have a neighbour in another. They meet in one small task.
     edges = compared.where("edge IS NOT NULL").selectExpr(*order, "edge AS prefix").distinct()
     across = edges.repartition(1).sortWithinPartitions(order).mapInArrow(cutter.compare, _SHARED)

@@ -64,5 +64,5 @@ def test_short_repeats_in_texts_of_few_letters(large):
     large.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
     draw = random.Random(3)
     texts = ["".join(draw.choices("aaab", k=draw.randrange(150))) for _ in range(80)]
-    runs = ["x" * 24, "y" * 25, "z" * 23, "z" * 23, "éè" * 300]
+    runs = ["x" * 24, "y" * 25, "z" * 23, "z" * 23, "éè" * 300, "éè" * 6, f"<{'-' * 200_000}>"]
     assert_removes_exactly(large, numbered(texts + runs), 24)
