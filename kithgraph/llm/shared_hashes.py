@@ -4,6 +4,9 @@ A Spark row for each hash would take several times the space of the text. So tas
 hashes into one row per bucket, and Spark shuffles those. There are as many buckets as it takes to
 keep each small. A hash with too many owners for one bucket is dealt out by owner instead. Routes
 depend only on the hash and its owner, so a task that is run again sends the same.
+
+A corpus of terabytes has more buckets than a batch has hashes, so each row would hold only one.
+Its hashes therefore travel in two hops: to a range of buckets, and, packed anew, to their own.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from kithgraph.llm.tasks import map_batches, map_groups
 VERY_COMMON = 2**31
 
 _HASHES_PER_BUCKET = 600_000
+# With so many buckets, a batch has about ten hashes for each.
+_MOST_IN_ONE_HOP = 2**15
 # A hash is hot if a share of the owners, meant to show it this often, does show it this often.
 _PROBES = 32
 # Bounds the broadcast at 32 MB. A hash that misses the list is still counted, in its own bucket.
@@ -42,6 +47,9 @@ class Occurrences(NamedTuple):
     tags: np.ndarray | None = None
 
 
+Route = Callable[[Occurrences], np.ndarray]
+
+
 def shared_hashes(
     rows: DataFrame,
     extract: Callable[[pa.RecordBatch], Occurrences],
@@ -56,20 +64,30 @@ def shared_hashes(
     spark = rows.sparkSession
     buckets = max(math.ceil(expected / _HASHES_PER_BUCKET), 3 * settings.shuffle_partitions(spark))
     hot = spark.sparkContext.broadcast(_hot_hashes(rows, extract, expected, sized_by))
+    first_hop = buckets if buckets <= _MOST_IN_ONE_HOP else math.isqrt(buckets)
 
-    def by_hash(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = extract(batch)
+    def by_hash(found: Occurrences) -> np.ndarray:
         routes, spread = found.hashes.copy(), _among(found.hashes, hot.value)
         routes[spread] += found.owners[spread].view(np.uint64)
-        yield _pack(found, routes, buckets)
+        return routes
+
+    def by_owner(found: Occurrences) -> np.ndarray:
+        return found.owners.view(np.uint64)
+
+    def delivered(packed: DataFrame, route: Route) -> DataFrame:
+        if first_hop == buckets:
+            return packed
+        lanes = packed.withColumn("lane", F.spark_partition_id() % (buckets // first_hop))
+        ranges = lanes.repartition("bucket", "lane").sortWithinPartitions("bucket")
+        return map_batches(ranges, lambda b: [_pack(_unpack(b), route, buckets)], _PACKED, "hashes")
 
-    def back_to_owners(bucket: pa.Table) -> pa.RecordBatch:
+    def answer(bucket: pa.Table) -> pa.RecordBatch:
         owners, hashes, tags = _unpack(bucket)
         codes, distinct = pd.factorize(hashes)
         counts = np.where(_among(distinct, hot.value), VERY_COMMON, np.bincount(codes))[codes]
         kept = np.flatnonzero(counts > 1)
         found = Occurrences(owners[kept], hashes[kept], (counts if tags is None else tags)[kept])
-        return _pack(found, found.owners.view(np.uint64), buckets)
+        return _pack(found, by_owner, first_hop)
 
     def per_owner(bucket: pa.Table) -> pa.RecordBatch:
         owners, hashes, tags = _unpack(bucket)
@@ -83,9 +101,10 @@ def shared_hashes(
             }
         )
 
-    sent = map_batches(rows, by_hash, _PACKED, sized_by)
-    answered = map_groups(sent, "bucket", back_to_owners, _PACKED)
-    return map_groups(answered, "bucket", per_owner, "key long, hashes array<long>, tags array<long>")
+    sent = map_batches(rows, lambda b: [_pack(extract(b), by_hash, first_hop)], _PACKED, sized_by)
+    answers = map_groups(delivered(sent, by_hash), "bucket", answer, _PACKED)
+    schema = "key long, hashes array<long>, tags array<long>"
+    return map_groups(delivered(answers, by_owner), "bucket", per_owner, schema)
 
 
 def _hot_hashes(
@@ -123,8 +142,10 @@ def _among(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return listed.take(np.searchsorted(listed, hashes), mode="clip") == hashes
 
 
-def _pack(found: Occurrences, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    targets = (arrays.mix(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+def _pack(found: Occurrences, route: Route, buckets: int) -> pa.RecordBatch:
+    """One row per bucket. Buckets are ranges of a hash, so few of them are ranges of many."""
+    width = np.uint64((2**64 - 1) // buckets)
+    targets = (arrays.mix(route(found)) // width).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     offsets = arrays.run_offsets(targets[order])
     no_tags = pa.nulls(len(offsets) - 1, pa.binary())
@@ -138,7 +159,7 @@ def _pack(found: Occurrences, routes: np.ndarray, buckets: int) -> pa.RecordBatc
     )
 
 
-def _unpack(bucket: pa.Table) -> Occurrences:
+def _unpack(bucket: pa.Table | pa.RecordBatch) -> Occurrences:
     return Occurrences(
         arrays.from_gaps(bucket["owners"])[0],
         arrays.from_binary(bucket["hashes"], np.uint64)[0],
