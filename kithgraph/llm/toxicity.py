@@ -132,23 +132,21 @@ def _mine_signs(labelled: DataFrame, share: float | None, most: int) -> list[int
         toxic = np.bincount(codes[batch["toxic"].to_numpy()[owners] == 1], minlength=len(signs))
         yield pa.record_batch({"sign": signs, "texts": np.bincount(codes), "toxic": toxic})
 
-    dwells = F.col("sign").bitwiseAND(DWELLS) == DWELLS
-    counts = save(
+    counts = materialize(
         map_batches(labelled, tally, "sign long, texts long, toxic long", "text")
         .groupBy("sign")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")),
-        dwelling=F.count_if(dwells),
-    )
-    # The log-likelihood ratio must outweigh the number of signs of the same kind that were tried.
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    ).withColumn("kind", F.col("sign").bitwiseAND(DWELLS))
+    # The log-likelihood ratio must outweigh the number of like signs that had the same chance.
+    tried = counts.groupBy("kind", "texts").count()
     texts, toxic = F.col("texts"), F.col("toxic")
     surprise = sum(
         count * F.log(F.greatest(count, F.lit(1)) / (texts * expected))
         for count, expected in [(toxic, share), (texts - toxic, 1 - share)]
     )
-    tried = F.when(dwells, counts.figures["dwelling"]).otherwise(counts.rows)
-    precise = toxic >= max(_LEAST_PRECISION, share) * texts
-    clearest = counts.frame.where(precise & (surprise > F.log(tried))).orderBy(-surprise, "sign")
-    return [row.sign for row in clearest.take(most)]
+    precise = counts.where(toxic >= max(_LEAST_PRECISION, share) * texts)
+    clear = precise.join(tried, ["kind", "texts"]).where(surprise > F.log("count"))
+    return [row.sign for row in clear.orderBy(-surprise, "sign").take(most)]
 
 
 def _mined_voters(labelled: DataFrame, signs: list[int], most_documents: int) -> list[Voter]:
