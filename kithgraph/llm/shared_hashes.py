@@ -62,7 +62,7 @@ def shared_hashes(
     its number of occurrences, or `VERY_COMMON`. `expected` is the rough number of all hashes.
     """
     spark = rows.sparkSession
-    buckets = max(math.ceil(expected / _HASHES_PER_BUCKET), 3 * settings.shuffle_partitions(spark))
+    buckets = max(math.ceil(expected / _HASHES_PER_BUCKET), settings.shuffle_partitions(spark))
     hot = spark.sparkContext.broadcast(_hot_hashes(rows, extract, expected, sized_by))
     first_hop = buckets if buckets <= _MOST_IN_ONE_HOP else math.isqrt(buckets)
 
