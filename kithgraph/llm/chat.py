@@ -124,7 +124,6 @@ def format_conversations(
     return (
         in_parts(turns, ["conversation"], order, turns_per_part)
         .withColumn("level", _lowest_safe_level(template, F.col("role"), F.col("text")))
-        .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "n_parts")
         .agg(F.sort_array(F.collect_list(F.struct(*order, "level"))).alias("turns"))
         .select("conv_id", "part", "n_parts", F.inline(F.array(_example(template, F.col("turns")))))
