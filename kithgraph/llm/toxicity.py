@@ -23,6 +23,7 @@ from kithgraph.llm.label_model import LabelModel
 from kithgraph.llm.optimizer import Adam
 from kithgraph.llm.tasks import map_batches, ship_package, slices_of
 from kithgraph.llm.voters import DWELLS, STANDARD_VOTERS, Panel, Voter, signs_in
+from kithgraph.operators.skew import lookup_ids
 from kithgraph.storage.scratch import materialize, save, temporary_tables
 
 # Bounds the table of vote patterns that the label model is fitted to.
@@ -145,7 +146,7 @@ def _mine_signs(labelled: DataFrame, share: float | None, most: int) -> list[int
         for count, expected in [(toxic, share), (texts - toxic, 1 - share)]
     )
     precise = counts.where(toxic >= max(_LEAST_PRECISION, share) * texts)
-    clear = precise.join(tried, ["kind", "texts"]).where(surprise > F.log("count"))
+    clear = lookup_ids(precise, tried, ["kind", "texts"], "inner").where(surprise > F.log("count"))
     return [row.sign for row in clear.orderBy(-surprise, "sign").take(most)]
 
 
