@@ -34,6 +34,8 @@ def in_side_session(frame: DataFrame, conf: Mapping[str, object]) -> DataFrame:
     """
     home = frame.sparkSession
     side = home.newSession()
+    # The caller may have given their session core settings too, such as its own scratch folder.
+    side.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     for key, value in {**dict(home.conf.getAll.items() - side.conf.getAll.items()), **conf}.items():
         side.conf.set(key, str(value))
     _homes[side] = home_session(home)
