@@ -1,5 +1,6 @@
 """Groups in which everyone is a friend of everyone."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
@@ -10,11 +11,17 @@ from pyspark.sql import functions as F
 from kithgraph import settings
 from kithgraph.operators import triangles
 from kithgraph.operators.network import Network
-from kithgraph.storage.scratch import materialize
+from kithgraph.storage.scratch import GrowingTable, Saved, temporary_tables
 
 Batches = Iterator[pa.RecordBatch]
 
-_CLIQUES_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
+# A branch of the search from `low`. It has chosen the `rest`, may not choose those `tried`, and
+# carries the links that are left, from each `middle` to its `highs`. A finished one has no links.
+_BRANCH = (
+    "low bigint, rest array<bigint>, tried array<bigint>, "
+    "middle array<bigint>, highs array<array<bigint>>"
+)
 
 
 def close_friend_groups(network: Network, min_size: int) -> DataFrame:
@@ -23,66 +30,88 @@ def close_friend_groups(network: Network, min_size: int) -> DataFrame:
     A clique is found at its lowest member, among the few friends above them (see `triangles`),
     so no task ever sees a hub's friends. If someone lower could still join it, then it is the
     rest of that user's clique, and one anti join removes it.
+
+    A task takes only so many steps in one search. The branches that are still open then are dealt
+    out to all tasks for another pass, so a dense neighbourhood is searched by the whole cluster.
     """
     if min_size < 3:
         raise ValueError("a group needs at least 3 members")
+    # The search costs more than its input's size suggests, so the tasks must not be merged.
+    tasks = settings.shuffle_partitions(network.spark)
+    search = _clique_search(min_size - 1, settings.slice_rows(network.spark))
+    table = GrowingTable(network.spark, _BRANCH)
+
+    def follow(branches: DataFrame) -> Saved:
+        return table.add(branches.mapInArrow(search, _BRANCH), open=F.count("middle"))
+
+    with temporary_tables():
+        latest = follow(_neighbourhoods(network, min_size, tasks))
+    while latest.figures["open"]:
+        latest = follow(latest.frame.where("middle IS NOT NULL").repartition(tasks, "low", "rest"))
+
+    found = table.read().where("middle IS NULL")
+    cliques = found.selectExpr("sort_array(array_append(rest, low)) AS ids")
+    maximal = cliques.join(found.selectExpr("rest AS ids").distinct(), "ids", "left_anti")
+    return maximal.selectExpr(
+        "array_join(CAST(ids AS array<string>), ',') AS members", "size(ids) AS member_count"
+    )
+
+
+def _neighbourhoods(network: Network, min_size: int, tasks: int) -> DataFrame:
+    """The first branch of each user who has enough links among the friends above them."""
     fans = triangles.fans(network, triangles.upward_lists(network))
     fan = F.expr("if(size(highs) > 0, struct(middle, highs), NULL)")
-    links_needed = (min_size - 1) * (min_size - 2) // 2
-    neighbourhoods = (
+    nobody = F.array().cast("array<bigint>")
+    return (
         fans.select("low", "middle", "highs")
-        # The search costs more than its input's size suggests, so the tasks must not be merged.
-        .repartition(settings.shuffle_partitions(network.spark), "low")
+        .repartition(tasks, "low")
         .groupBy("low")
         .agg(F.collect_list(fan).alias("fans"), F.sum(F.array_size("highs")).alias("links"))
-        .where(F.col("links") >= links_needed)
-        .select("low", "fans.middle", "fans.highs")
-    )
-    found = materialize(
-        neighbourhoods.mapInArrow(_clique_search(min_size - 1), "low bigint, rest array<bigint>")
-    )
-    cliques = found.selectExpr("sort_array(array_append(rest, low)) AS ids")
-    maximal = cliques.join(found.selectExpr("rest AS ids").distinct(), "ids", "left_anti")
-    return maximal.selectExpr(
-        "array_join(CAST(ids AS array<string>), ',') AS members", "size(ids) AS member_count"
+        .where(F.col("links") >= (min_size - 1) * (min_size - 2) // 2)
+        .select("low", nobody.alias("rest"), nobody.alias("tried"), "fans.middle", "fans.highs")
     )
 
 
-def _clique_search(min_size: int) -> Callable[[Batches], Batches]:
-    """A task that lists the maximal cliques of each neighbourhood (Bron–Kerbosch with a pivot).
+def _clique_search(min_size: int, steps: int) -> Callable[[Batches], Batches]:
+    """A task that follows each branch for so many `steps` (Bron–Kerbosch with a pivot).
 
     It is a closure so that it travels with the job, and executors need not have this package.
     """
 
-    def maximal_cliques(friends: dict[int, set[int]]) -> Iterator[list[int]]:
-        pending = [([], set(friends), set())]
+    def follow(branch: dict) -> Iterator[dict]:
+        friends: dict[int, set[int]] = defaultdict(set)
+        for middle, highs in zip(branch["middle"], branch["highs"], strict=True):
+            friends[middle].update(highs)
+            for high in highs:
+                friends[high].add(middle)
+        low, tried, steps_left = branch["low"], set(branch["tried"]), steps
+        pending = [(branch["rest"], friends.keys() - tried, tried)]
         while pending:
-            clique, candidates, tried = pending.pop()
-            if len(clique) + len(candidates) < min_size:
+            rest, candidates, tried = pending.pop()
+            if len(rest) + len(candidates) < min_size:
                 continue
-            if not candidates:
-                if not tried:
-                    yield sorted(clique)
-                continue
-            pivot = max(candidates | tried, key=lambda user: len(friends[user] & candidates))
-            for user in candidates - friends[pivot]:
-                pending.append(([*clique, user], candidates & friends[user], tried & friends[user]))
-                candidates.remove(user)
-                tried.add(user)
-
-    def cliques_of(row: dict) -> Iterator[dict]:
-        friends: dict[int, set[int]] = {}
-        for middle, highs in zip(row["middle"], row["highs"], strict=True):
-            friends.setdefault(middle, set()).update(highs)
-            for high in highs:
-                friends.setdefault(high, set()).add(middle)
-        return ({"low": row["low"], "rest": rest} for rest in maximal_cliques(friends))
+            in_play = candidates | tried
+            if not in_play:
+                yield {"low": low, "rest": sorted(rest)}
+            elif candidates and steps_left:
+                steps_left -= 1
+                pivot = max(in_play, key=lambda user: len(friends[user] & candidates))
+                for user in candidates - friends[pivot]:
+                    own = friends[user]
+                    pending.append(([*rest, user], candidates & own, tried & own))
+                    candidates.remove(user)
+                    tried.add(user)
+            elif candidates:
+                middle = list(candidates)
+                highs = [list(friends[user] & in_play) for user in middle]
+                yield dict(low=low, rest=rest, tried=list(tried), middle=middle, highs=highs)
 
     def search(batches: Batches) -> Batches:
-        schema = pa.schema([("low", pa.int64()), ("rest", pa.list_(pa.int64()))])
+        ids = pa.list_(pa.int64())
+        columns = dict(low=pa.int64(), rest=ids, tried=ids, middle=ids, highs=pa.list_(ids))
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        found = chain.from_iterable(map(cliques_of, rows))
-        while some := list(islice(found, _CLIQUES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, schema)
+        found = chain.from_iterable(map(follow, rows))
+        while some := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, pa.schema(columns))
 
     return search

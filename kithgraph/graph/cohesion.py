@@ -122,8 +122,8 @@ def cohesive_friendships(network: Network, min_support: int) -> DataFrame:
     """
     if min_support < 1:
         raise ValueError("a friendship needs the support of at least one mutual friend")
-    listed = materialize(triangles.triangles(network, least_friends=min_support + 1))
-    sides = triangles.sides(listed)
+    listed = triangles.stored_triangles(network, least_friends=min_support + 1)
+    sides = triangles.sides(listed.frame)
     is_weak = F.col("support") < min_support
     kept = save(sides.groupBy(PAIR).agg(F.count("*").alias("support")), weak=F.count_if(is_weak))
     while kept.figures["weak"]:
@@ -139,6 +139,7 @@ def cohesive_friendships(network: Network, min_support: int) -> DataFrame:
         earlier, kept = kept, save(lowered, weak=F.count_if(is_weak))
         earlier.discard()
         struck.discard()
+    listed.discard()
     return kept.frame
 
 

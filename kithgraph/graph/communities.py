@@ -1,6 +1,5 @@
 """Communities, by label propagation and by modularity."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,10 +10,11 @@ from kithgraph.graph.steps import open_routes, repeat
 from kithgraph.operators.network import FriendLists, Network
 from kithgraph.operators.pairs import ENTRY
 from kithgraph.operators.skew import HotKeys, lookup
-from kithgraph.storage.scratch import materialize, save
+from kithgraph.storage.scratch import GrowingTable, materialize, save, temporary_tables
 
 # Moves made at once can undo each other, so the modularity may dip for a few sweeps and rise again.
 _PATIENCE = 5
+_LEVELS = "user_id bigint, level int, community_id bigint, community_size bigint, modularity double"
 
 
 def label_communities(network: Network, steps: int) -> DataFrame:
@@ -45,15 +45,22 @@ def modularity_communities(network: Network, min_gain: float) -> DataFrame:
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
+    levels = GrowingTable(network.spark, _LEVELS)
+    with temporary_tables():
+        _add_levels(levels, network, min_gain)
+    return levels.read()
+
+
+def _add_levels(levels: GrowingTable, network: Network, min_gain: float) -> None:
+    """Move and merge the nodes again and again, and store each level that scores higher."""
     total = max(network.entry_count, 1)
     graph = FriendLists(network.entries.withColumn("weight", F.lit(1)))
     nodes = network.friend_counts.selectExpr(
         "user_id", "double(friend_count) AS volume", "1L AS size"
     )
     members = network.friend_counts.selectExpr("user_id", "user_id AS community_id")
-    levels: list[DataFrame] = []
     best = float("-inf")
-    while True:
+    for level in count(1):
         placed = _name_communities(nodes, _move_nodes(graph, nodes, total, min_gain))
         merged_nodes = save(
             placed.where("user_id = community_id").drop("community_id"),
@@ -65,18 +72,16 @@ def modularity_communities(network: Network, min_gain: float) -> DataFrame:
         if modularity > best:
             moved = placed.selectExpr("user_id AS node", "community_id", "size AS community_size")
             by_node = members.selectExpr("user_id", "community_id AS node")
-            members = materialize(lookup(by_node, moved, ["node"]).drop("node"))
-            levels.append(
-                members.selectExpr(
-                    "user_id",
-                    f"{len(levels) + 1} AS level",
-                    "community_id",
-                    "community_size",
-                    f"{modularity}D AS modularity",
-                )
+            scored = lookup(by_node, moved, ["node"]).selectExpr(
+                "user_id",
+                f"{level} AS level",
+                "community_id",
+                "community_size",
+                f"{modularity}D AS modularity",
             )
+            members = levels.add(scored).frame
         if modularity <= best + min_gain or not merged_entries.rows:
-            return reduce(DataFrame.union, levels)
+            return
         graph, nodes, best = FriendLists(merged_entries.frame), merged_nodes.frame, modularity
 
 

@@ -10,7 +10,7 @@ from kithgraph.operators import triangles
 from kithgraph.operators.network import Network
 from kithgraph.operators.pairs import ENTRY, PAIR, both_ways
 from kithgraph.operators.skew import HotKeys, lookup
-from kithgraph.storage.scratch import materialize, save
+from kithgraph.storage.scratch import save, save_result_of
 
 
 def connected_components(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -22,6 +22,14 @@ def connected_components(pairs: DataFrame, within: Sequence[str] = ()) -> DataFr
     a fresh hash (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     The graph shrinks by a constant factor each time, so even a long chain takes few passes.
     """
+    members = save_result_of(pairs.sparkSession, lambda: _last_leaders(pairs, within))
+    return with_group_sizes(members.frame, "leader", within).selectExpr(
+        *within, "user_id", "lowest_id AS component_id", "group_size AS component_size"
+    )
+
+
+def _last_leaders(pairs: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Contract the graph until no pair is left, and give each user their last `leader`."""
     user = [*within, "user_id"]
     passes: list[tuple[DataFrame, HotKeys]] = []
     smaller = None
@@ -39,9 +47,7 @@ def connected_components(pairs: DataFrame, within: Sequence[str] = ()) -> DataFr
         final = lookup(leaders, later, [*within, "leader"], "left", hubs).select(
             *user, F.coalesce("later", "leader").alias("leader")
         )
-    return with_group_sizes(materialize(final), "leader", within).selectExpr(
-        *user, "lowest_id AS component_id", "group_size AS component_size"
-    )
+    return final
 
 
 def with_group_sizes(members: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
@@ -90,8 +96,10 @@ def friend_circles(network: Network) -> DataFrame:
 
     The friendships among a user's friends are the far sides of the user's triangles.
     """
-    among_friends = triangles.sides(materialize(triangles.triangles(network))).toDF(*PAIR, "host")
+    listed = triangles.stored_triangles(network)
+    among_friends = triangles.sides(listed.frame).toDF(*PAIR, "host")
     circles = connected_components(among_friends, within=["host"]).toDF(*ENTRY, "circle", "size")
+    listed.discard()
     return network.entries.join(circles, ENTRY, "left").selectExpr(
         *ENTRY, "ifnull(circle, friend_id) AS circle_id", "ifnull(size, 1) AS circle_size"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.network import Network
 from kithgraph.operators.pairs import PAIR
 from kithgraph.operators.skew import lookup
-from kithgraph.storage.scratch import materialize
+from kithgraph.storage.scratch import Saved, materialize, save_result_of
 
 # The users of a triangle, from the one with the fewest friends to the one with the most.
 CORNERS = ["low", "middle", "high"]
@@ -86,6 +86,11 @@ def triangles(network: Network, tag: str | None = None, least_friends: int = 2)
     return found.where("high IS NOT NULL").selectExpr(*CORNERS, *(tags if tag else []))
 
 
+def stored_triangles(network: Network, least_friends: int = 2) -> Saved:
+    """`triangles` as a table of their own, without the lists from which they were found."""
+    return save_result_of(network.spark, lambda: triangles(network, least_friends=least_friends))
+
+
 def sides(found: DataFrame, *keep: str) -> DataFrame:
     """Each triangle as three rows: a pair `(user_a, user_b)` and its mutual `friend_id`.
 

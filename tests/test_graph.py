@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
+from kithgraph import settings
 from kithgraph.operators.suggestions import friend_suggestions
 from kithgraph.plans import structure
 from kithgraph.sources.dataset import Dataset
+from kithgraph.storage.scratch import CHECKPOINT_DIR
 from tests import brute_force
 from tests.support import rows_of, write_links
 from tests.watching import watching
@@ -81,6 +83,35 @@ def test_a_large_clique_is_found_without_listing_its_subsets(spark, tmp_path):
     assert rows_of(structure.close_friend_groups(spark, data)) == [(members, 60)]
 
 
+def test_a_dense_neighbourhood_is_searched_in_several_passes(spark, tmp_path):
+    strangers = [range(first, first + 3) for first in range(0, 24, 3)]
+    pairs = [(one, other) for one, other in combinations(range(24), 2) if one // 3 != other // 3]
+    spark.conf.set(settings.SLICE_ROWS, 100)
+    with watching(spark, lambda written: "tried" in written.columns) as searches:
+        found = rows_of(structure.close_friend_groups(spark, write_links(tmp_path, pairs)))
+    assert found == sorted((",".join(map(str, group)), 8) for group in product(*strangers))
+    assert 1 < sum(searches) < 8
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        structure.connected_components,
+        structure.cohesive_friendships,
+        structure.friend_circles,
+        structure.close_friend_groups,
+        structure.modularity_communities,
+    ],
+)
+def test_a_job_keeps_only_its_result_and_the_two_tables_of_the_network(
+    spark, odd_data, tmp_path, job
+):
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    spark.conf.set(CHECKPOINT_DIR, str(tmp_path))
+    assert rows_of(job(spark, odd_data))
+    assert len(list(tmp_path.glob("*/table-*"))) == 3
+
+
 def test_a_long_chain_is_one_component(spark, tmp_path):
     users = random.Random(3).sample(range(10, 5000), 600)
     found = rows_of(structure.connected_components(spark, write_links(tmp_path, pairwise(users))))
