@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kithgraph.operators import mutual
 from kithgraph.operators.network import Network
 from kithgraph.operators.pairs import PAIR
-from kithgraph.operators.skew import SELF_JOIN_SLICE_ROWS, HotKeys, grid_join, one_slice
-from kithgraph.storage.scratch import materialize
+from kithgraph.operators.skew import one_slice, self_join
+from kithgraph.storage.scratch import materialize, save
 
 _PICKS_PER_BAND = 4
 
@@ -34,16 +34,15 @@ def similar_friend_lists(
         raise ValueError(f"these thresholds allow pairs with under {_FEWEST_SHARED} shared friends")
     band_matches = min_similarity**_PICKS_PER_BAND * _CHANCE_OF_DIFFERENT_PICKS
     bands = math.ceil(math.log(miss_chance) / math.log(1 - band_matches))
-    buckets = materialize(_buckets(network, bands, min_friends))
-    crowded = HotKeys.find(buckets, ["bucket"], SELF_JOIN_SLICE_ROWS)
-    sides = [buckets.toDF(f"user_{side}", f"size_{side}", "bucket") for side in "ab"]
+    buckets = save(_buckets(network, bands, min_friends))
     candidates = materialize(
-        grid_join(*sides, ["bucket"], crowded, crowded)
-        .where("user_a < user_b")
+        self_join(buckets.frame, ["bucket"])
+        .select("a.*", "b.*")
+        .toDF("user_a", "size_a", "user_b", "size_b")
         .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= min_similarity)
-        .drop("bucket")
         .distinct()
     )
+    buckets.discard()
     counts = mutual.count_per_pair(mutual.intersect_friend_lists(network, candidates))
     checked = candidates.join(counts, PAIR).selectExpr(
         *PAIR, "mutual_count", "mutual_count / (size_a + size_b - mutual_count) AS similarity"

@@ -10,7 +10,7 @@ from kithgraph.operators import mutual
 from kithgraph.operators.mutual import ListedNetwork
 from kithgraph.operators.network import FriendLists, attach_to_both, busy_users
 from kithgraph.operators.pairs import ENTRY, PAIR, PairOrder, in_pair_order
-from kithgraph.operators.skew import SELF_JOIN_SLICE_ROWS, HotKeys, grid_join
+from kithgraph.operators.skew import self_join
 from kithgraph.sources import friend_lists as friend_list_file
 from kithgraph.sources import profiles as profile_file
 from kithgraph.storage.scratch import materialize
@@ -142,15 +142,7 @@ def duplicate_accounts(friend_lists: FriendLists, current: DataFrame) -> DataFra
         )
     )
     # Every match is a row of the result, so a common identity is tiled over many tasks.
-    common = HotKeys.find(people, identity, SELF_JOIN_SLICE_ROWS)
-    matches = grid_join(
-        people.withColumnRenamed("user_id", "user_a"),
-        people.withColumnRenamed("user_id", "user_b"),
-        identity,
-        common,
-        common,
-    )
-    pairs = materialize(matches.where("user_a < user_b").select(PAIR))
+    pairs = materialize(self_join(people, identity).select("a.user_id", "b.user_id").toDF(*PAIR))
     counts = mutual.count_per_pair(mutual.intersect_friend_lists(friend_lists, pairs))
     sized = attach_to_both(counts, friend_lists.friend_counts, busy_users(pairs))
     scores = sized.selectExpr(

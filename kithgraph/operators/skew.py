@@ -226,6 +226,21 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column)
     return lookup(rows, groups.frame.drop("_rows"), keys, hot=hot)
 
 
+def self_join(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each two different stored rows with the same key, once: their other columns as `a < b`.
+
+    A crowded key is cut into slices, and each two slices meet in one task, in only one order.
+    """
+    others = [name for name in rows.columns if name not in on]
+    slices = HotKeys.find(rows, on, SELF_JOIN_SLICE_ROWS).slices(*on)
+    own, row = one_slice(slices, others), F.struct(*others)
+    earlier, later = (F.explode(F.sequence(*ends)) for ends in [(F.lit(0), own), (own, slices - 1)])
+    left = rows.select(*on, own.alias("_low"), later.alias("_high"), row.alias("_one"))
+    right = rows.select(*on, earlier.alias("_low"), own.alias("_high"), row.alias("_other"))
+    met = left.join(right, [*on, "_low", "_high"]).where("_low < _high OR _one < _other")
+    return met.selectExpr("least(_one, _other) AS a", "greatest(_one, _other) AS b")
+
+
 def grid_join(
     left: DataFrame,
     right: DataFrame,

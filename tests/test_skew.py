@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kithgraph import settings
 from kithgraph.operators.ordered import PIECE, OrderedGroups
-from kithgraph.operators.skew import HotKeys, grid_join, lookup
+from kithgraph.operators.skew import HotKeys, grid_join, lookup, self_join
 from tests.support import frame, rows_of
 
 
@@ -32,6 +32,13 @@ def test_a_grid_join_equals_the_plain_join(lopsided):
     assert rows_of(grid_join(lopsided, other, ["key"])) == rows_of(lopsided.join(other, "key"))
 
 
+def test_a_self_join_gives_each_two_rows_of_a_key_once(lopsided):
+    rows = lopsided.distinct()
+    plain = rows.join(rows.toDF("key", "other"), "key").where("value < other").drop("key")
+    tiled = self_join(rows, ["key"]).selectExpr("a.value", "b.value AS other")
+    assert rows_of(tiled) == rows_of(plain)
+
+
 def test_keys_whose_hashes_would_differ_are_refused(lopsided):
     with pytest.raises(TypeError, match="same types"):
         lookup(lopsided, lopsided.selectExpr("int(key) AS key").distinct(), ["key"])
