@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,12 +23,19 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm import arrays
 from kithgraph.llm.corpus import Corpus, precedence
-from kithgraph.llm.linking import LINK, LINK_SCHEMA, PAIR, linked_groups, with_both_ends
+from kithgraph.llm.linking import (
+    LINK,
+    LINK_SCHEMA,
+    PAIR,
+    candidate_pairs,
+    linked_groups,
+    with_both_ends,
+)
 from kithgraph.llm.shared_hashes import Occurrences, shared_hashes
 from kithgraph.llm.tasks import map_batches
 from kithgraph.llm.words import NOT_BLANK, Words
 from kithgraph.operators.skew import HotKeys, lookup, with_group_figures
-from kithgraph.storage.scratch import materialize, save
+from kithgraph.storage.scratch import Saved, materialize, save
 
 _SUFFIX_FILTER_DEPTH = 2
 _SKETCH_WORDS = 4
@@ -56,8 +64,52 @@ def drop_near_duplicates(
     return corpus.without(lambda: _members(corpus, join).where("key != first.key"))
 
 
-def _members(corpus: Corpus, join: JaccardJoin) -> DataFrame:
-    """Each `key` with its `doc_id`, its set's `size`, and the `first` document of its component."""
+class SimilarPairs(NamedTuple):
+    """The result of `similar_pairs`."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75) -> SimilarPairs:
+    """Every link that `near_duplicates` defines, with documents of equal sets taken as one class.
+
+    `members` has each document's `doc_id`, the lowest id of its class as `class_id`, and the number
+    of other documents that it links with, `n_links`. `pairs` has each two linked classes once:
+    `class_a` and `class_b` in order, `n_shared` shingles, `n_union` and their ratio `similarity`.
+
+    Odd rows are treated as in `near_duplicates`. A text without words is a class of its own, and a
+    class with only null ids has a null id, which comes last. Unlike the components, the pairs grow
+    with the square of a group of different near copies; they are made in tiles.
+    """
+    join = JaccardJoin(shingle_words, percent)
+    sized, nodes, sets = _shingle_sets(Corpus.of(docs), join)
+    links = materialize(join.overlaps(candidate_pairs(join.prefixes(sets), join.may_link), sets))
+    classes = materialize(
+        sized.groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    )
+    named = with_both_ends(links, classes)
+    ids = F.array_sort(F.array("low_id", "high_id"))
+    pairs = named.select(ids[0].alias("class_a"), ids[1].alias("class_b"), "n_shared", "n_union")
+    partners = (
+        named.selectExpr("stack(2, low, high_n, high, low_n) AS (node, n)")
+        .groupBy("node")
+        .agg(F.sum("n").alias("partners"))
+    )
+    much_copied = HotKeys.from_saved_counts(nodes, ["node"], "n")
+    members = lookup(sized, classes.join(partners, "node", "left"), ["node"], hot=much_copied)
+    return SimilarPairs(
+        pairs.selectExpr("*", "n_shared / n_union AS similarity"),
+        members.selectExpr(
+            "doc_id",
+            "if(size > 0, id, doc_id) AS class_id",
+            "if(size > 0, n - 1 + ifnull(partners, 0), 0) AS n_links",
+        ),
+    )
+
+
+def _shingle_sets(corpus: Corpus, join: JaccardJoin) -> tuple[DataFrame, Saved, DataFrame]:
+    """The documents with their `node`, the nodes, and the `tokens` of those that can have links."""
     schema = "key long, doc_id long, size long, node long"
     sized = save(map_batches(corpus.texts, join.measure, schema, "text"), shingles=F.sum("size"))
     # Documents with equal sets are one node, however many they are.
@@ -75,9 +127,15 @@ def _members(corpus: Corpus, join: JaccardJoin) -> DataFrame:
             "node long, size long, tokens array<long>, sketch array<long>",
         )
     )
+    return sized.frame, nodes, sets
+
+
+def _members(corpus: Corpus, join: JaccardJoin) -> DataFrame:
+    """Each `key` with its `doc_id`, its set's `size`, and the `first` document of its component."""
+    sized, nodes, sets = _shingle_sets(corpus, join)
     groups = linked_groups(join.prefixes(sets), join.may_link, lambda p: join.verify(p, sets))
     much_copied = HotKeys.from_saved_counts(nodes, ["node"], "n")
-    members = lookup(sized.frame, groups, ["node"], "left", much_copied)
+    members = lookup(sized, groups, ["node"], "left", much_copied)
     members = materialize(members.withColumn("group", F.coalesce("group", "node")))
     members = with_group_figures(members, ["group"], first=F.min(precedence()))
     first = F.when(F.col("size") > 0, F.col("first")).otherwise(precedence())
@@ -146,17 +204,22 @@ class JaccardJoin:
         return by_length & by_position & suffices(F.shiftright(total - differences, 1))
 
     def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Apply the suffix filter to each pair, and intersect the sets of those that pass."""
+        """The pairs that are linked."""
+        return self.overlaps(pairs, sets).select(LINK)
+
+    def overlaps(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The linked pairs with the sizes of their intersection and union."""
 
         def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             total = batch["low_size"].to_numpy() + batch["high_size"].to_numpy()
             needed = -(-self.percent * total // (100 + self.percent))
             lows, highs = (batch[f"{end}_tokens"].to_numpy(zero_copy_only=False) for end in PAIR)
-            linked = pa.array(map(overlap_reaches, lows, highs, needed.tolist()), pa.bool_())
-            yield batch.select(LINK).filter(linked)
+            shared = np.fromiter(map(filtered_overlap, lows, highs, needed.tolist()), np.int64)
+            counted = batch.select(LINK).append_column("n_shared", pa.array(shared))
+            yield counted.append_column("n_union", pa.array(total - shared)).filter(shared > 0)
 
         both = with_both_ends(pairs, sets.select("node", "size", "tokens"))
-        return map_batches(both, compare, LINK_SCHEMA)
+        return map_batches(both, compare, f"{LINK_SCHEMA}, n_shared long, n_union long")
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes of all texts, and the offsets of each text's."""
@@ -176,12 +239,13 @@ class JaccardJoin:
         return hashes[new], arrays.offsets_of(arrays.sums(new, arrays.offsets_of(counts)))
 
 
-def overlap_reaches(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
-    """Whether two sorted sets share at least `needed` tokens."""
+def filtered_overlap(one: np.ndarray, other: np.ndarray, needed: int) -> int:
+    """How many tokens two sorted sets share, or 0 if that is less than `needed`."""
     allowed = len(one) + len(other) - 2 * needed
     if _least_difference(one, other, _SUFFIX_FILTER_DEPTH) > allowed:
-        return False
-    return len(np.intersect1d(one, other, assume_unique=True)) >= needed
+        return 0
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared if shared >= needed else 0
 
 
 def _least_difference(one: np.ndarray, other: np.ndarray, depth: int) -> int:

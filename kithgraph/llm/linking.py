@@ -49,6 +49,12 @@ def linked_groups(
     return _joined(groups, verify(untried.frame)) if untried.rows else groups
 
 
+def candidate_pairs(postings: DataFrame, may_link: Filter) -> DataFrame:
+    """Each pair of nodes that passes `may_link` in some block, once. Use it to list every link."""
+    ungrouped = postings.sparkSession.range(0).selectExpr("id AS node", "id AS group")
+    return _candidates(_across_groups(postings, ungrouped), may_link)
+
+
 def with_both_ends(pairs: DataFrame, details: DataFrame) -> DataFrame:
     """Add the columns of `details`, one row per `node`, as `low_<name>` and `high_<name>`."""
     for end in PAIR:

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,7 +9,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kithgraph.llm.jaccard import drop_near_duplicates, near_duplicates, overlap_reaches
+from kithgraph.llm.jaccard import (
+    drop_near_duplicates,
+    filtered_overlap,
+    near_duplicates,
+    similar_pairs,
+)
 from kithgraph.llm.linking import linked_groups
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, in_order, numbered, odd_rows, prose
@@ -57,6 +63,34 @@ def test_no_link_is_lost_where_every_shingle_is_common(spark):
     assert in_order(found.collect()) == expected_components(numbered(texts), 1, 60)
 
 
+@pytest.mark.side_by_side
+def test_pairs_and_link_counts_equal_those_of_all_pairs(large):
+    def linked(one: frozenset, other: frozenset) -> bool:
+        return bool(one) and 100 * len(one & other) >= 75 * len(one | other)
+
+    rows = numbered(near_copies()) + odd_rows()
+    sets = [(row[0], frozenset(brute_force.shingles(row[1]))) for row in rows]
+    named = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
+    classes = {own: doc_id for doc_id, own in sorted(named, key=lambda row: -row[0])}
+    pairs = [
+        (*sorted([classes[a], classes[b]]), len(a & b), len(a | b), len(a & b) / len(a | b))
+        for a, b in combinations(classes, 2)
+        if linked(a, b)
+    ]
+    members = [
+        (doc_id, classes.get(own, doc_id), sum(linked(own, other) for _, other in sets) - bool(own))
+        for doc_id, own in sets
+    ]
+    found = similar_pairs(documents(large, rows))
+    assert pairs and in_order(found.pairs.collect()) == in_order(pairs)
+    assert in_order(found.members.collect()) == in_order(members)
+
+
+@pytest.mark.side_by_side
+def test_the_join_of_no_documents_is_empty(spark):
+    assert [table.collect() for table in similar_pairs(documents(spark, []))] == [[], []]
+
+
 @pytest.mark.side_by_side
 def test_one_row_of_each_component_stays_as_it_was(spark):
     rows = odd_rows(long_words=50)
@@ -85,4 +119,5 @@ def test_a_large_group_is_connected_without_its_pairs(spark):
 @given(st.sets(st.integers(0, 30)), st.sets(st.integers(0, 30)), st.integers(0, 20))
 def test_the_suffix_filter_discards_no_link(one, other, needed):
     sets = [np.array(sorted(tokens), np.int64) for tokens in (one, other)]
-    assert overlap_reaches(*sets, needed) == (len(one & other) >= needed)
+    shared = len(one & other)
+    assert filtered_overlap(*sets, needed) == (shared if shared >= needed else 0)
