@@ -1,21 +1,24 @@
 """Personal data, also where it is disguised, with its exact place in the source text.
 
-A chain of transducers rewrites a text into plain form: invisible characters go, homoglyphs become
-ASCII, spelled digits become digits, and "at" and "dot" become signs. Each keeps a record of its
-edits. The detectors run on the source and on the plain form, and what they find in the plain form
-is mapped back through the records.
+A chain of transducers rewrites a text into plain form: web escapes are decoded, invisible
+characters go, homoglyphs become ASCII, spelled digits become digits, and "at" and "dot" become
+signs. Each keeps a record of its edits. The detectors run on the source and on the plain form, and
+what they find in the plain form is mapped back through the records.
 """
 
 from __future__ import annotations
 
+import html
 import re
 import string
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby, pairwise
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -142,15 +145,39 @@ _LOOK_ALIKES = {
 }
 # The English names of the digits, in order.
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The same in German, French and Spanish. Many are everyday words, so they count only in a run.
+_FOREIGN_DIGIT_NAMES = (
+    ("null", "eins", "zwei", "drei", "vier", "fünf", "sechs", "sieben", "acht", "neun"),
+    ("zéro", "un", "deux", "trois", "quatre", "cinq", "six", "sept", "huit", "neuf"),
+    ("cero", "uno", "dos", "tres", "cuatro", "cinco", "seis", "siete", "ocho", "nueve"),
+)
+# The words with which a speaker repeats the next digit.
+_TIMES = {"double": 2, "triple": 3}
 # Common last parts of mail domains. Only before one of these is a bare "at" taken for a disguise.
 _DOMAIN_ENDS = "com|org|net|edu|gov|info|biz|io|co|me|eu|us|uk|ca|au|de|fr|es|nl|ru|br|jp|cn"
 
-_DIGIT_NAME = "|".join(_DIGIT_NAMES)
+
+def _one_of(words: Iterable[str]) -> str:
+    """A pattern for these words in any case. Grouped by first letter, most fail at one look."""
+    groups = groupby(sorted(words), key=lambda word: word[0])
+    rests = {first + first.upper(): "|".join(word[1:] for word in own) for first, own in groups}
+    branches = "|".join(f"[{first}](?ai:{rest})" for first, rest in rests.items())
+    return f"(?=[{''.join(rests)}])(?:{branches})"
+
+
+_DIGIT_NAME = _one_of(_DIGIT_NAMES)
+_DIGIT_OF = {"oh": "0"} | {
+    name: str(digit)
+    for names in (_DIGIT_NAMES, *_FOREIGN_DIGIT_NAMES)
+    for digit, name in enumerate(names)
+}
+_DICTATED = _one_of([*_TIMES, *_DIGIT_OF])
+_DICTATED_RUN = rf"\b{_DICTATED}(?:[ -]{_DICTATED}\b){{2,}}+"
 _BRACKETED = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?"
-_DOT = _BRACKETED.format(r"dot|\.") + "| dot "
+_DOT = _BRACKETED.format(r"dot|\.") + "| dot |_dot_"
 _LABEL = "[a-z0-9-]{1,63}+"
 _SPELLED_DOMAIN = rf"{_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{0,6}}?(?:{_DOT})(?:{_DOMAIN_ENDS})\b"
-_AT = _BRACKETED.format("at|@") + f"| @ | at (?={_SPELLED_DOMAIN})"
+_AT = _BRACKETED.format("at|@") + f"| @ |(?: at |_at_)(?={_SPELLED_DOMAIN})"
 _ANY_CASE = re.IGNORECASE | re.ASCII
 
 
@@ -163,17 +190,28 @@ def _ascii_twin(character: str) -> str:
     return twin if len(twin) == 1 and twin.isascii() else character
 
 
+def _dictated_digits(run: re.Match) -> str:
+    spoken = pairwise(["", *re.split("[ -]", run[0].lower())])
+    return "".join(_DIGIT_OF.get(word, "") * _TIMES.get(before, 1) for before, word in spoken)
+
+
 TRANSDUCERS = (
+    Transducer(
+        re.compile("&(?:#[0-9]{1,6}|#[xX][0-9a-fA-F]{1,5}|commat|period|plus|nbsp|shy);"),
+        lambda match: html.unescape(match[0]),
+    ),
+    Transducer(re.compile("%(?:40|2[BbDdEe])"), lambda match: unquote(match[0])),
     Transducer(re.compile("[\u00ad\u200b-\u200f\u2060-\u2064\ufeff]"), lambda _: ""),
     Transducer(
         re.compile("[^\x00-\x7f\xc0-\u024f][^\x00-\x7f]*"),
         lambda match: "".join(map(_ascii_twin, match[0])),
     ),
+    Transducer(re.compile(_DICTATED_RUN), _dictated_digits),
     Transducer(
-        re.compile(rf"\b(?ai:({_DIGIT_NAME}))\b(?ai:[ -](?=(?:{_DIGIT_NAME})\b))?"),
+        re.compile(rf"\b({_DIGIT_NAME})\b(?:[ -](?={_DIGIT_NAME}\b))?"),
         lambda match: str(_DIGIT_NAMES.index(match[1].lower())),
     ),
-    Transducer(re.compile(r"\bplus ?(?=[0-9])", _ANY_CASE), lambda _: "+"),
+    Transducer(re.compile(r"[pP](?<!\w.)(?i:lus) ?(?=[0-9])", re.ASCII), lambda _: "+"),
     Transducer(re.compile(_AT, _ANY_CASE), lambda _: "@"),
     Transducer(re.compile(_DOT, _ANY_CASE), lambda _: "."),
 )

@@ -31,11 +31,18 @@ def test_undisguised_spans_are_the_leftmost_valid_matches(text):
         ("email", "ａｄａ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "аda@exаmple.cоm"),
         ("email", "ada\u200b@\u200bexample.com"),
+        ("email", "&#97;da&#x40;example&period;co&#109;"),
+        ("email", "ada%40example%2Ecom"),
+        ("email", "ada_at_example_dot_com"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]١٧"),
         ("card", "four one one one 1111-1111-111 one"),
         ("card", "𝟒𝟏𝟏𝟏\xa0𝟏𝟏𝟏𝟏\xa0𝟏𝟏𝟏𝟏\xa0𝟏𝟏𝟏𝟏"),
         ("phone", "plus one (202) Five-Five-Five zero one four three"),
+        ("phone", "plus one two oh two triple five oh one double four"),
+        ("phone", "+49 drei null eins zwei drei vier fünf sechs"),
+        ("phone", "plus trois trois un zéro deux trois quatre cinq six sept"),
+        ("card", "cuatro uno uno uno 1111 1111 Uno-uno-uno-uno"),
     ],
 )
 def test_a_disguise_is_mapped_back_to_its_own_characters(kind, disguise):
@@ -46,6 +53,7 @@ def test_a_disguise_is_mapped_back_to_its_own_characters(kind, disguise):
 
 def test_ordinary_prose_is_left_alone():
     assert not spans_in("Look at example.com at one, or at the dot on someone's i. Two plus 2.")
+    assert not spans_in("Oh, +4 155 501 un sept, 50%40 of created_at_utc.csv &#0; &#999999;.")
 
 
 def test_a_partial_plain_match_stays_beside_the_whole_one():
@@ -54,7 +62,9 @@ def test_a_partial_plain_match_stays_beside_the_whole_one():
     assert redacted(text) == "to [EMAIL]!"
 
 
-@pytest.mark.parametrize("filler", ["a", "9", "9.", "+ ", " at a", "@a"])
+@pytest.mark.parametrize(
+    "filler", ["a", "9", "9.", "+ ", " at a", "@a", "dos ", "double ", "&#46;"]
+)
 def test_a_long_run_neither_stalls_nor_hides_what_follows(filler):
     text = f"{filler * 100_000}, ada@example.com"
     assert spans_in(text)[-1] == ("email", len(text) - 15, len(text), False)
