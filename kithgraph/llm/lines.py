@@ -1,17 +1,17 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
-A line is normalised to its words: runs of letters and digits, with A-Z in lower case. Each distinct
-normal form gets a 128-bit SimHash of its words. By the pigeonhole principle, two fingerprints that
-differ in few bits agree in some whole blocks, so forms are joined on blocks (Manku, Jain and Das
-Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). The edit distance decides.
+A line is normalised to its words: runs of letters and digits, with A-Z in lower case. An edit
+spoils at most three of a line's grams, its runs of three words. By the pigeonhole principle, two
+lines within k edits therefore share one of their first 3k + 1 grams, in any order that is the same
+for all lines (Xiao, Wang and Lin, "Ed-Join", 2008). So the distinct normal forms are joined on
+their rarest grams, which misses no similar pair. The edit distance decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
-from math import comb
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,65 +20,99 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.ids import uniform_hash
 from kithgraph.llm import arrays
 from kithgraph.llm.corpus import Corpus, beside_texts, precedence, unused_name
 from kithgraph.llm.edits import within_edits
-from kithgraph.llm.linking import LINK, LINK_SCHEMA, linked_groups, with_both_ends
+from kithgraph.llm.linking import LINK, LINK_SCHEMA, PAIR, linked_groups, with_both_ends
 from kithgraph.llm.shared_hashes import Occurrences, shared_hashes
 from kithgraph.llm.tasks import map_batches
 from kithgraph.llm.words import LETTERS_AND_DIGITS, Words
 from kithgraph.operators.skew import HotKeys, lookup, with_group_figures
-from kithgraph.storage.scratch import materialize, save, save_result_of
+from kithgraph.storage.scratch import Saved, materialize, save, save_result_of
 
-_BLOCKS = 8
-_HALVES = ["upper", "lower"]
-_LINES = "key long, doc_id long, line_no long, node long, words long, upper long, lower long"
-_ONE_BIT_PER_BYTE = np.uint64(0x0101010101010101)
+_LINES = "key long, doc_id long, line_no long, node long, words long"
+_SKETCH = [f"sketch_{number}" for number in range(4)]
+_LONGEST_GRAM = 3
+# Rarity only orders the grams. A poor estimate makes more candidates, and never loses a link.
+_COUNTED_WORDS = 1_000_000
+_RARITY_SLOTS = 2**22
+_RAREST_WORD, _RAREST_GRAM = 85, 255
 
 
 @dataclass(frozen=True)
 class LineMatch:
     """When two lines count as the same.
 
-    Their fingerprints agree in `equal_blocks` of the eight 16-bit blocks, which is certain if they
-    differ in no more than `8 - equal_blocks` bits, and they differ in at most `most_bits` bits.
     Inserting, deleting or replacing words turns one into the other while leaving `percent` of the
-    longer one. Past some billions of distinct lines, use three blocks to keep chance meetings rare.
+    longer one. Every such pair is linked.
     """
 
-    equal_blocks: int = 2
-    most_bits: int = 24
     percent: int = 80
 
     def __post_init__(self) -> None:
-        if not (1 <= self.equal_blocks <= _BLOCKS and 0 < self.percent <= 100):
-            raise ValueError("equal_blocks must be from 1 to 8, and percent from 1 to 100")
-
-    def block_keys(self, forms: pa.RecordBatch) -> Occurrences:
-        """A hash for each choice of `equal_blocks` blocks of each fingerprint."""
-        blocks = np.column_stack([forms[half] for half in _HALVES]).view(np.uint16)
-        choices = np.array(list(combinations(range(_BLOCKS), self.equal_blocks)))
-        keys = arrays.mix(np.arange(1, len(choices) + 1, dtype=np.uint64))
-        for chosen in choices.T:
-            keys = arrays.mix(keys + blocks[:, chosen])
-        return Occurrences(np.repeat(forms["key"].to_numpy(), len(choices)), keys.ravel())
+        if not 0 < self.percent <= 100:
+            raise ValueError("percent must be from 1 to 100")
+
+    @property
+    def gram_words(self) -> int:
+        """A gram is so short that the allowed edits cannot spoil all of a line's."""
+        return min(_LONGEST_GRAM, 100 // max(100 - self.percent, 1))
+
+    def grams(self, words: Words) -> tuple[list[np.ndarray], np.ndarray]:
+        """The hashes of each gram's words, and of the gram. Zeros pad both ends of a line."""
+        padding = self.gram_words - 1
+        offsets = arrays.offsets_of(words.counts + padding)
+        padded = np.zeros(offsets[-1] + padding, np.uint64)
+        padded[arrays.ranges(offsets[:-1] + padding, words.counts)] = words.hashes()
+        parts = [padded[shift : shift + offsets[-1]] for shift in range(self.gram_words)]
+        rolled = np.zeros(offsets[-1], np.uint64)
+        for part in parts:
+            rolled *= np.uint64(0x9E3779B97F4A7C15)
+            rolled += part
+        return parts, arrays.mix(rolled)
+
+    def most_spoiled(self, words: np.ndarray) -> np.ndarray:
+        """A bound on the grams of a line that a similar line, longer or shorter, lacks."""
+        return self.gram_words * (100 - self.percent) * words // 100
+
+    def prefixes(self, lines: pa.Array, rarities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a line's number and one of its rarest grams. Similar lines share one."""
+        words = Words.of(lines, LETTERS_AND_DIGITS)
+        parts, grams = self.grams(words)
+        by_words = sum(np.minimum(rarities[_slots(part)], _RAREST_WORD) for part in parts)
+        commonness = _RAREST_GRAM - np.minimum(by_words, rarities[_slots(grams)])
+        tokens = commonness.astype(np.uint64) << np.uint64(56) | grams >> np.uint64(8)
+        offsets = arrays.offsets_of(words.counts + self.gram_words - 1)
+        for start, end in pairwise(offsets.tolist()):
+            tokens[start:end].sort()
+        # A line that may not even gain one word is similar to its exact copies alone.
+        editable = (100 - self.percent) * (words.counts + 1) >= 100
+        sizes = np.where(editable, self.most_spoiled(words.counts) + 1, 0)
+        owners, tokens = arrays.owners_of(sizes), tokens[arrays.ranges(offsets[:-1], sizes)]
+        distinct = arrays.run_offsets(owners, tokens)[:-1]
+        return owners[distinct], tokens[distinct]
 
     def may_link(self, one: Column, other: Column) -> Column:
-        bits = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in _HALVES)
-        lengths = one["words"], other["words"]
-        like_lengths = 100 * F.least(*lengths) >= self.percent * F.greatest(*lengths)
-        return like_lengths & (bits <= self.most_bits)
+        """A test that every link passes in the first block that its two lines share.
 
-    def verify(self, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        def word_lists(lines: pa.Array) -> Iterator[list[int]]:
-            words = Words.of(lines, LETTERS_AND_DIGITS)
-            return map(np.ndarray.tolist, np.split(words.hashes(), words.offsets[1:-1]))
-
-        def similar(one: list[int], other: list[int]) -> bool:
-            return within_edits(one, other, (100 - self.percent) * max(len(one), len(other)) // 100)
+        A replaced word flips at most two bits of a sketch, and an added or deleted word one.
+        """
+        bits = sum(F.bit_count(one[part].bitwiseXOR(other[part])) for part in _SKETCH)
+        gap, longer = F.abs(one["words"] - other["words"]), F.greatest(one["words"], other["words"])
+        least_edits = F.greatest(gap, F.shiftright(bits + gap + 1, 1))
+        met_before = one["previous"] == other["previous"]
+        return ~met_before & (100 * least_edits <= (100 - self.percent) * longer)
 
-        linked = map(similar, word_lists(pairs["low_line"]), word_lists(pairs["high_line"]))
-        yield pairs.select(LINK).filter(pa.array(linked, pa.bool_()))
+    def verify(self, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        low, high = ends = [Words.of(pairs[f"{end}_line"], LETTERS_AND_DIGITS) for end in PAIR]
+        lists = [(words.hashes(), words.offsets) for words in ends]
+        allowed = (100 - self.percent) * np.maximum(low.counts, high.counts) // 100
+        linked = _least_edits(*lists) <= allowed
+        for at in np.flatnonzero(linked):
+            one, other = (hashes[cuts[at] : cuts[at + 1]].tolist() for hashes, cuts in lists)
+            linked[at] = within_edits(one, other, int(allowed[at]))
+        yield pairs.select(LINK).filter(linked)
 
 
 def dedup_lines(
@@ -111,16 +145,17 @@ def dedup_lines(
 
 def repeated_lines(corpus: Corpus, match: LineMatch) -> DataFrame:
     """The `key` and `line_no`, from 0, of every line that is not the first of its group."""
-    lines = materialize(map_batches(corpus.texts, _fingerprint_lines, _LINES, "text"))
+    lines = materialize(map_batches(corpus.texts, _hash_lines, _LINES, "text"))
     first = F.min(precedence("line_no"))
     forms = save(
-        lines.groupBy("node", "words", *_HALVES).agg(first.alias("first"), F.count("*").alias("n")),
+        lines.groupBy("node", "words").agg(first.alias("first"), F.count("*").alias("n")),
         most=F.max("n"),
+        words=F.sum("words"),
     )
-    groups = _similar_forms(corpus, forms.frame, forms.rows, match)
+    groups = _similar_forms(corpus, forms, match)
     boilerplate = HotKeys.from_saved_counts(forms, ["node"], "n")
     grouped = materialize(
-        lookup(lines.drop("words", *_HALVES), groups, ["node"], "left", boilerplate).select(
+        lookup(lines.drop("words"), groups, ["node"], "left", boilerplate).select(
             "key", "doc_id", "line_no", F.coalesce("group", "node").alias("group")
         )
     )
@@ -131,82 +166,122 @@ def repeated_lines(corpus: Corpus, match: LineMatch) -> DataFrame:
     )
 
 
-def _similar_forms(corpus: Corpus, forms: DataFrame, count: int, match: LineMatch) -> DataFrame:
+def _similar_forms(corpus: Corpus, forms: Saved, match: LineMatch) -> DataFrame:
     """The `group` of each form that is similar to another."""
-    shared = shared_hashes(
-        forms.select(F.col("node").alias("key"), *_HALVES),
-        match.block_keys,
-        count * comb(_BLOCKS, match.equal_blocks),
-        sized_by=None,
-    )
-    # The original of many variants shares more blocks than any of them, and becomes their pivot.
-    company = F.aggregate("tags", F.lit(0).cast("long"), lambda total, size: total + size)
-    member = F.struct(company.alias("typical"), "node", "words", *_HALVES)
-    candidates = materialize(
-        shared.withColumnRenamed("key", "node")
-        .join(forms, "node")
-        .select("node", "first.key", "first.line_no", "hashes", member.alias("member"))
-    )
-    wanted = candidates.groupBy("key").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
-    spelled = materialize(
+    spark = corpus.rows.sparkSession
+    candidates = save_result_of(spark, lambda: _candidates(corpus, forms, match)).frame
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.explode(F.array(*PAIR)).alias("node")).distinct()
+        spelled = materialize(candidates.select("node", "line").join(beside_texts(ends), "node"))
+        return map_batches(with_both_ends(pairs, spelled), match.verify, LINK_SCHEMA, "low_line")
+
+    # Near copies share many blocks. One whose members all met in the previous block adds no pair.
+    postings = candidates.select("node", "hashes", F.posexplode("hashes").alias("place", "block"))
+    previous = F.coalesce(F.get("hashes", F.col("place") - 1), "node")
+    postings = postings.select("block", "node", previous.alias("previous"))
+    blocks = postings.groupBy("block").agg((F.min("previous") < F.max("previous")).alias("new"))
+    needed = materialize(postings.join(materialize(blocks.where("new").drop("new")), "block"))
+    member = F.struct("typical", "node", "words", "previous", *_SKETCH)
+    members = needed.join(candidates, "node").select("block", member.alias("member"))
+    return linked_groups(materialize(members), match.may_link, verify)
+
+
+def _candidates(corpus: Corpus, forms: Saved, match: LineMatch) -> DataFrame:
+    """The forms that share rare grams with others: those `hashes`, the `line` and its sketch."""
+    spark, words = corpus.rows.sparkSession, forms.figures["words"] or 0
+    places = F.collect_list(F.struct("node", "words", "first.line_no"))
+    wanted = forms.frame.groupBy("first.key").agg(places.alias("at"))
+    lines = (
         corpus.texts.join(beside_texts(wanted), "key")
         .select("at", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select("lines", F.inline("at"))
-        .select("node", F.get("lines", "line_no").alias("line"))
+        .select("node", "words", F.get("lines", "line_no").alias("line"))
     )
+    # Consecutive keys take a byte each when they travel with the grams, and nodes would take ten.
+    spelled = materialize(lines.withColumn("key", F.monotonically_increasing_id()))
+    rarities = spark.sparkContext.broadcast(_rarities(spelled, words, match))
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        return map_batches(with_both_ends(pairs, spelled), match.verify, LINK_SCHEMA, "low_line")
+    def rarest_grams(batch: pa.RecordBatch) -> Occurrences:
+        owners, tokens = match.prefixes(batch["line"], rarities.value)
+        return Occurrences(batch["key"].to_numpy()[owners], tokens)
+
+    expected = match.most_spoiled(words) + forms.rows
+    shared = shared_hashes(spelled.select("key", "line"), rarest_grams, expected, "line")
+    # The original of many variants shares more grams than any of them, and becomes their pivot.
+    company = F.aggregate("tags", F.lit(0).cast("long"), lambda total, size: total + size)
+    shared = materialize(shared.select("key", "hashes", company.alias("typical")))
+    found = spelled.join(beside_texts(shared), "key")
+    columns = [*found.dtypes, *((name, "long") for name in _SKETCH)]
+    return map_batches(found, _add_sketches, ", ".join(map(" ".join, columns)), "line")
+
+
+def _rarities(spelled: DataFrame, words: int, match: LineMatch) -> np.ndarray:
+    """How rare the words and grams in each slot are, in quarters of a bit."""
+
+    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        parts, grams = match.grams(Words.of(batch["line"], LETTERS_AND_DIGITS))
+        codes, hashes = pd.factorize(np.r_[parts[0], grams].view(np.int64))
+        yield pa.record_batch({"hash": hashes, "uses": np.bincount(codes)})
+
+    counted = spelled.where(uniform_hash("node") * words < _COUNTED_WORDS).select("line")
+    common = (
+        map_batches(counted, tally, "hash long, uses long", "line")
+        .groupBy("hash")
+        .agg(F.sum("uses").alias("uses"))
+        .where("uses > 2")
+        .toArrow()
+    )
+    quarters = 4 * np.log2(min(words, _COUNTED_WORDS) / common["uses"].to_numpy())
+    rarities = np.full(_RARITY_SLOTS, _RAREST_GRAM, np.uint8)
+    np.minimum.at(rarities, _slots(common["hash"].to_numpy()), quarters.clip(0).astype(np.uint8))
+    # The padding says nothing about a line.
+    rarities[0] = 0
+    return rarities
+
+
+def _least_edits(one: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...]) -> np.ndarray:
+    """A lower bound for each pair of lists: the words of the longer that the shorter lacks."""
+    lengths = [np.diff(offsets) for _, offsets in (one, other)]
+    sizes = 2 * sum(lengths) + 1
+    starts = arrays.offsets_of(sizes)
 
-    postings = candidates.select(F.explode("hashes").alias("block"), "member")
-    return linked_groups(postings, match.may_link, verify)
+    def tally(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        owners = arrays.owners_of(np.diff(offsets))
+        slots = starts[owners] + hashes.view(np.int64) % sizes[owners]
+        return np.bincount(slots, minlength=starts[-1])
 
+    unmatched = arrays.sums(abs(tally(*one) - tally(*other)), starts)
+    return (unmatched + abs(lengths[0] - lengths[1])) // 2
 
-def _fingerprint_lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """For each line with a word: a hash of its normal form, its length and its SimHash."""
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & _RARITY_SLOTS - 1
+
+
+def _hash_lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """For each line with a word: a hash of its normal form, and its length."""
     split = pc.split_pattern(batch["text"], "\n")
     line_counts = split.value_lengths().to_numpy()
     words = Words.of(split.flatten(), LETTERS_AND_DIGITS)
-    hashes, owners = words.hashes(), arrays.owners_of(line_counts)
-    placed = arrays.mix(hashes + arrays.ranges(1, words.counts).view(np.uint64))
-    upper, lower = simhashes(hashes, words.offsets)
+    owners = arrays.owners_of(line_counts)
+    placed = arrays.mix(words.hashes() + arrays.ranges(1, words.counts).view(np.uint64))
     lines = {
         "key": batch["key"].take(owners),
         "doc_id": batch["doc_id"].take(owners),
         "line_no": arrays.ranges(0, line_counts),
         "node": arrays.sums(placed, words.offsets).view(np.int64),
         "words": words.counts,
-        "upper": upper,
-        "lower": lower,
     }
     yield pa.record_batch(lines).filter(words.counts > 0)
 
 
-def simhashes(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both halves of each list's SimHash.
-
-    A word votes once however often it occurs, or the commonest words would make all long lines
-    alike. For the same reason, the word with the lowest hash breaks ties, and not a fixed rule.
-    """
-    new = ~pd.Index(hashes + arrays.owners_of(np.diff(offsets)).view(np.uint64)).duplicated()
-    hashes, counts = hashes[new], arrays.sums(new, offsets)
-    halves = np.zeros((2, len(counts)), np.int64)
-    if len(hashes):
-        for half, votes in zip(halves, (hashes, arrays.mix(hashes)), strict=True):
-            half[counts > 0] = _majority_bits(votes, counts[counts > 0])
-    return halves[0], halves[1]
-
-
-def _majority_bits(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Count eight bits at a time, one in each byte, in stretches too short to overflow a byte."""
-    starts, stretches = arrays.offsets_of(counts)[:-1], -(-counts // 255)
-    cuts = np.repeat(starts, stretches) + 255 * arrays.ranges(0, stretches)
-    first_cuts = arrays.offsets_of(stretches)[:-1]
-    won, tied = np.zeros((2, len(counts), 8), np.uint8)
-    for bit in range(8):
-        lanes = np.add.reduceat(votes >> np.uint64(bit) & _ONE_BIT_PER_BYTE, cuts)
-        ayes = np.add.reduceat(lanes.view(np.uint8).reshape(-1, 8), first_cuts, dtype=np.int64)
-        won |= (2 * ayes > counts[:, None]).view(np.uint8) << bit
-        tied |= (2 * ayes == counts[:, None]).view(np.uint8) << bit
-    casting = arrays.mix(np.minimum.reduceat(votes, starts) + np.uint64(1)).view(np.int64)
-    return won.view(np.int64).ravel() | tied.view(np.int64).ravel() & casting
+def _add_sketches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Add a sketch of each `line`, in which every word flips one bit."""
+    words, bits = Words.of(batch["line"], LETTERS_AND_DIGITS), 64 * len(_SKETCH)
+    flips = arrays.owners_of(words.counts) * bits + words.hashes().view(np.int64) % bits
+    odd = np.bincount(flips, minlength=len(batch) * bits).astype(np.uint8) & 1
+    sketches = np.packbits(odd).view(np.int64).reshape(-1, len(_SKETCH))
+    for name, part in zip(_SKETCH, sketches.T, strict=True):
+        batch = batch.append_column(name, pa.array(part))
+    yield batch

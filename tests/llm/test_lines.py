@@ -1,6 +1,7 @@
 """Fuzzy line dedup against a comparison of all pairs of lines."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from kithgraph.llm.edits import edit_distance, within_edits
-from kithgraph.llm.lines import dedup_lines, simhashes
-from kithgraph.llm.words import LETTERS_AND_DIGITS, Words
+from kithgraph.llm.lines import LineMatch, dedup_lines
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, in_order, numbered, odd_rows, prose
 
@@ -21,14 +21,11 @@ def expected_texts(rows: list[tuple]) -> list[tuple]:
     split = [(row[1] or "").split("\n") for row in rows]
     lines = [line for own in split for line in own]
     forms = [brute_force.words(line, brute_force.LETTERS_AND_DIGITS) for line in lines]
-    words = Words.of(pa.array(lines), LETTERS_AND_DIGITS)
-    blocks = np.column_stack(simhashes(words.hashes(), words.offsets)).view(np.uint16).tolist()
 
     def linked(one: int, other: int) -> bool:
-        flipped = [(a ^ b).bit_count() for a, b in zip(blocks[one], blocks[other], strict=True)]
-        longer = max(len(forms[one]), len(forms[other]))
-        close = longer > 0 and flipped.count(0) >= 2 and sum(flipped) <= 24
-        return close and 5 * brute_force.edit_distance(forms[one], forms[other]) <= longer
+        shorter, longer = sorted([len(forms[one]), len(forms[other])])
+        possible = longer > 0 and 5 * (longer - shorter) <= longer
+        return possible and 5 * brute_force.edit_distance(forms[one], forms[other]) <= longer
 
     stays = (n == first for n, first in enumerate(brute_force.components(len(lines), linked)))
     kept = [[line for line in own if next(stays)] for own in split]
@@ -67,11 +64,32 @@ def test_case_punctuation_and_a_changed_word_do_not_hide_a_repeat(spark):
     ]
 
 
-def test_a_fingerprint_has_the_bits_of_most_distinct_words():
-    hashes = np.random.default_rng(1).integers(2**64, size=701, dtype=np.uint64)
-    upper, _ = simhashes(np.r_[hashes, hashes[:50]], np.array([0, 0, 751]))
-    majority = [sum(int(value) >> bit & 1 for value in hashes) > 350 for bit in range(64)]
-    assert [bool(int(upper[1]) >> bit & 1) for bit in range(64)] == majority
+@pytest.mark.side_by_side
+def test_every_line_at_the_threshold_goes_and_every_line_past_it_stays(spark):
+    draw, texts = random.Random(4), []
+    # The lines and their edited copies are made up for the test.
+    for size in [*range(4, 60), 100, 400]:
+        for kind in ("replaced", "dropped", "added", "too many"):
+            words = [f"w{draw.getrandbits(40)}" for _ in range(size)]
+            edits = {"added": size // 4, "too many": size // 5 + 1}.get(kind, size // 5)
+            copy = words.copy()
+            for at in draw.sample(range(size), edits):
+                copy[at] = {"dropped": "", "added": f"{words[at]} new"}.get(kind, "new")
+            texts.append(f"{' '.join(words)}\n{' '.join(copy)}")
+    found = sorted(dedup_lines(documents(spark, numbered(texts))).collect())
+    assert [row.n_removed_lines for row in found] == [1, 1, 1, 0] * (len(texts) // 4)
+
+
+@pytest.mark.parametrize("percent", [30, 50, 66, 67, 80, 85])
+def test_similar_lines_share_a_gram_whatever_counts_as_rare(percent):
+    draw = random.Random(percent)
+    forms = sorted({tuple(draw.choices("abc", k=draw.randint(1, 10))) for _ in range(300)})
+    rarities = np.random.default_rng(percent).integers(256, size=2**22, dtype=np.uint8)
+    owners, tokens = LineMatch(percent).prefixes(pa.array(map(" ".join, forms)), rarities)
+    grams = {form: set(tokens[owners == number]) for number, form in enumerate(forms)}
+    for one, other in combinations(forms, 2):
+        allowed = (100 - percent) * max(len(one), len(other)) // 100
+        assert grams[one] & grams[other] or brute_force.edit_distance(one, other) > allowed
 
 
 @given(st.text("abc", max_size=9), st.text("abc", max_size=9))
