@@ -51,7 +51,9 @@ def pack_mixture(
     `weights` are the target proportions by source. Null and unlisted sources share one queue, with
     the weight under None or else the lowest. When a queue runs dry, the others take its place in
     proportion. By default the `most_queues` largest sources get a queue each, and all queues are
-    weighed by their tokens, so they last to the end. A queue is in the order of a hash of `doc_id`.
+    weighed by their tokens, so they last to the end. The sources of the shared queue take turns
+    document by document, each at the pace of its own tokens, so they too last to its end. A source
+    is in the order of a hash of `doc_id`.
     """
     if sequence_tokens < 1 or (weights and min(weights.values()) <= 0):
         raise ValueError("sequence_tokens and all weights must be positive")
@@ -68,6 +70,9 @@ def pack_mixture(
     texts = docs.selectExpr("bigint(doc_id)", "string(source)", "string(text)")
     encoded = materialize(map_batches(texts, encode, _ENCODED, sized_by="text"))
     queue, schedule = _plan_queues(encoded, weights, most_queues, sequence_tokens)
+    waiting = encoded.withColumns({"queue": queue, "turn": uniform_hash("doc_id", "doc_tokens")})
+    if schedule.totals[0]:
+        waiting = waiting.where("queue > 0").unionByName(_paced(waiting.where("queue = 0")))
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, offsets = from_binary(batch["ids"], dtype)
@@ -78,7 +83,7 @@ def pack_mixture(
         content = as_binary(ids.astype("<u4"), offsets_of(columns["length"]))
         yield pa.record_batch({**described, **columns, "ids": content})
 
-    return map_batches(_in_line(encoded.withColumn("queue", queue)), cut, _PIECES, sized_by="ids")
+    return map_batches(_in_line(waiting), cut, _PIECES, sized_by="ids")
 
 
 def assemble_sequences(
@@ -192,15 +197,31 @@ def _plan_queues(
     return queue, RoundRobin(totals, shares / shares.max(), sequence_tokens)
 
 
-def _in_line(encoded: DataFrame) -> DataFrame:
-    """Add the tokens `ahead` of each document in its queue.
+def _paced(shared: DataFrame) -> DataFrame:
+    """Make each document's `turn` the share of its source's tokens that is sent when it is due.
 
-    A queue is cut into stretches by hash. Each is summed in a task of its own, so a source with
-    most of the corpus is spread as evenly as any other.
+    This is weighted fair queueing: no source is ever further than one of its documents from the
+    common pace. A document is due at a point that its source draws, or else all sources of a
+    single document would be due at once.
     """
-    stretches = 8 * settings.shuffle_partitions(encoded.sparkSession)
-    turn = uniform_hash("doc_id", "doc_tokens")
-    placed = encoded.withColumns({"turn": turn, "stretch": F.floor(turn * stretches)})
+    by_source = shared.withColumn("queue", F.xxhash64("source"))
+    totals = by_source.groupBy("queue").agg(F.sum("doc_tokens").alias("source_tokens"))
+    due = F.col("ahead") + uniform_hash("source") * F.col("doc_tokens")
+    return materialize(
+        _in_line(by_source, totals)
+        .withColumns({"queue": F.lit(0).cast("long"), "turn": due / F.col("source_tokens")})
+        .select(shared.columns)
+    )
+
+
+def _in_line(waiting: DataFrame, per_queue: DataFrame | None = None) -> DataFrame:
+    """Add the tokens `ahead` of each document in its `queue`, and the columns of `per_queue`.
+
+    A queue is cut into stretches by `turn`, from 0 to 1. Each is summed in a task of its own, so a
+    source with most of the corpus is spread as evenly as any other.
+    """
+    stretches = 8 * settings.shuffle_partitions(waiting.sparkSession)
+    placed = waiting.withColumn("stretch", F.floor(F.col("turn") * stretches))
     stretch, so_far = ["queue", "stretch"], (Window.unboundedPreceding, Window.currentRow)
     across = Window.partitionBy("queue").orderBy("stretch").rowsBetween(*so_far)
     within = Window.partitionBy(*stretch).orderBy("turn", "source", "ids").rowsBetween(*so_far)
@@ -209,5 +230,7 @@ def _in_line(encoded: DataFrame) -> DataFrame:
         .agg(F.sum("doc_tokens").alias("tokens"))
         .select(*stretch, (F.sum("tokens").over(across) - F.col("tokens")).alias("carried"))
     )
+    if per_queue is not None:
+        carried = carried.join(per_queue, "queue")
     ahead = F.col("carried") + F.sum("doc_tokens").over(within) - F.col("doc_tokens")
     return placed.join(carried.hint("shuffle_hash"), stretch).withColumn("ahead", ahead)

@@ -100,3 +100,16 @@ def test_each_sequence_meets_the_targets_however_the_work_is_split(spark, large,
     deficits = (100 * np.array([3, 3, 1]) / 7 - tokens[:books_run_dry]).cumsum(axis=0)
     assert books_run_dry > 20 and abs(deficits).max() < 2
     assert tokens[books_run_dry + 1] == pytest.approx([75, 0, 25], abs=1)
+
+
+@pytest.mark.side_by_side
+def test_sources_without_a_queue_of_their_own_keep_their_share(large, vocabulary):
+    sources = [f"site {n}" if n else None for n in range(160) for _ in range(30 + n // 8)]
+    rows = [(n, "ka ku rik", None, source) for n, source in enumerate(sources)]
+    packed = pack_mixture(documents(large, rows), vocabulary, end_id=2, sequence_tokens=512)
+    pieces = packed.toArrow().to_pandas()
+    tokens = pieces.pivot_table("length", "sequence_id", pieces["source"].fillna(""), "sum", 0)
+    sent, document = tokens.to_numpy().cumsum(axis=0), pieces["doc_tokens"].max()
+    assert sent[-1].sum() == len(rows) * document and set(tokens.sum(axis=1).iloc[:-1]) == {512}
+    targets = np.outer(sent.sum(axis=1), sent[-1] / sent[-1].sum())
+    assert abs(sent - targets).max() <= document + 1
