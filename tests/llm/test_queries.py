@@ -15,7 +15,7 @@ from kithgraph.llm.chat import conversation_digests, format_conversations
 from kithgraph.llm.corpus import read_table
 from kithgraph.storage.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import SCHEMA, documents, in_order, numbered, odd_rows, prose
+from tests.llm.corpora import SCHEMA, documents, edited, in_order, numbered, odd_rows, prose
 from tests.support import arrow_table, assert_matches_sql, frame, rows_of
 
 pytestmark = pytest.mark.side_by_side
@@ -74,6 +74,19 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     )
 
 
+def test_copies_with_edited_lines_leave_nothing_to_pack(spark, tmp_path):
+    draw = random.Random(6)
+    originals = [[prose(draw, 40) for _ in range(5)] for _ in range(30)]
+    # Made-up copies, with 5, 10 and 15 percent of the words changed in three of their lines.
+    copies = [
+        [edited(draw, line, edits) for line, edits in zip(lines, [0, 2, 4, 0, 6], strict=True)]
+        for lines in originals
+    ]
+    folder = write_tables(tmp_path, documents=numbered(map("\n".join, originals + copies)))
+    packed = corpus_pipeline.run(spark, folder)
+    assert {row.doc_id for row in packed.collect()} == set(range(len(originals)))
+
+
 def test_repeated_strings_equal_a_count_of_all_strings(spark, small_data):
     docs = rows_of(read_table(spark, small_data, "documents").select("doc_id", "text"))
     answers = brute_force.without_repeats([text for _, text in docs], 400)
