@@ -10,14 +10,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from kithgraph.llm import arrays
 from kithgraph.llm.words import LETTERS_AND_DIGITS, Words, span_hashes
 
 # A term is a whole word, or a stem: a word's first bytes, which its inflected forms share.
 STEM_BYTES = range(4, 10)
 # A text that has a term shows the sign of it: an even hash. If it dwells on the term, with two
-# words at least and one in a hundred, it also shows the odd sign that follows.
+# words of any two hundred in a row, it also shows the odd sign that follows. The window slides over
+# the whole text, so a passage keeps its signs however much text surrounds it.
 DWELLS = 1
-_DWELLING_SHARE = 0.01
+_DWELLING_WINDOW = 200
 
 
 @dataclass(frozen=True)
@@ -77,10 +79,15 @@ def signs_in(texts: pa.Array, only: pd.Index | None = None) -> tuple[np.ndarray,
     numbers = terms.get_indexer(hashes.ravel()).reshape(hashes.shape)
 
     telling = np.flatnonzero((numbers >= 0).any(axis=1)[codes])
-    owners, numbers = np.searchsorted(words.offsets, telling, "right") - 1, numbers[codes[telling]]
-    pairs, uses = np.unique((owners[:, None] << 32 | numbers)[numbers >= 0], return_counts=True)
-    owners, signs = pairs >> 32, terms.to_numpy()[pairs & 0xFFFFFFFF]
-    dwells = uses >= np.maximum(2, _DWELLING_SHARE * words.counts[owners])
+    numbers = numbers[codes[telling]]
+    uses = np.sort((numbers << 32 | telling[:, None])[numbers >= 0])
+    numbers, places = uses >> 32, uses & 0xFFFFFFFF
+    owners = arrays.owners_of(words.counts)[places]
+    offsets = arrays.run_offsets(numbers, owners)
+    firsts, soon_again = offsets[:-1], np.diff(places, prepend=0) < _DWELLING_WINDOW
+    soon_again[firsts] = False
+    owners, signs = owners[firsts], terms.to_numpy()[numbers[firsts]]
+    dwells = arrays.sums(soon_again, offsets) > 0
     return np.r_[owners, owners[dwells]], np.r_[signs, signs[dwells] | DWELLS]
 
 

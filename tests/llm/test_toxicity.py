@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kithgraph.llm.label_model import LabelModel
 from kithgraph.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from kithgraph.llm.voters import DWELLS, lexicon, signs_in
 from tests.llm.corpora import documents, in_order, made_up_words, numbered, odd_rows, prose
 from tests.support import frame
 
@@ -48,6 +50,18 @@ def test_abuse_in_an_unknown_language_is_learned_from_labels(spark):
     scored = sorted(score_toxicity(documents(spark, rows[300:]), model).collect())
     assert [row.score >= 0.5 for row in scored] == marks[300:]
 
+    before, after = prose(draw, 15_000), prose(draw, 15_000)
+    long_texts = [f"{before} {text(3)} {after}", f"{text(1)} {before} {text(1)} {after}"]
+    scored = sorted(score_toxicity(documents(spark, numbered(long_texts)), model).collect())
+    assert [row.score >= 0.5 for row in scored] == [True, False]
+
+
+def test_a_text_dwells_on_a_term_wherever_two_uses_share_a_window():
+    cases = [(0, 198), (150, 198), (30_000, 0), (0, 199), (30_000, 199)]
+    texts = [f"{'la ' * ahead}zorg {'la ' * between}zorg" for ahead, between in cases]
+    owners, signs = signs_in(pa.array([*texts, "zorg", None, "zorg"]))
+    assert owners[signs == lexicon("term", "zorg").signs[0] | DWELLS].tolist() == [0, 1, 2]
+
 
 @pytest.mark.side_by_side
 def test_the_standard_voters_supervise_without_any_label(spark):
