@@ -1,11 +1,13 @@
 """What the jobs on the whole network shuffle and write, which decides how large it may be."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from kithgraph import settings
+from kithgraph.graph import reach
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators.network import Network
 from kithgraph.sources.dataset import Dataset
@@ -64,3 +66,18 @@ def test_embeddings_free_each_wave_and_follow_their_rule(spark, groups, graph, w
         found = np.array([row for _, row in rows_of(user_embeddings(network, 4, 3))])
     assert found == pytest.approx(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     assert len(moved) == 2 + 3 * waves and sum(moved) < 2 * USERS
+
+
+def test_distances_need_no_row_per_sketch(spark, groups, graph):
+    searches = [brute_force.shortest_chains(graph, user) for user in graph]
+    apart = Counter(n for hops, _ in searches for n in hops.values())
+    found, moved = run_counted(network_of(spark, groups), reach.distance_distribution, 3)
+    assert found == [(hops, sum(apart[n + 1] for n in range(hops)) // 2) for hops in (1, 2, 3)]
+    assert moved < USERS
+
+
+def test_distances_are_estimated_among_far_more_users_than_registers(spark, tmp_path):
+    stars = [(hub, hub + leaf) for hub in range(0, 100_000, 500) for leaf in range(1, 500)]
+    network = Dataset(spark, write_links(tmp_path, stars)).network()
+    found = rows_of(reach.distance_distribution(network, 2))
+    assert found == [(1, len(stars)), (2, pytest.approx(200 * 500 * 499 / 2, rel=0.02))]
