@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from kithgraph import settings
-from kithgraph.graph import reach
+from kithgraph.graph import paths, reach
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators.network import Network
 from kithgraph.sources.dataset import Dataset
@@ -81,3 +81,12 @@ def test_distances_are_estimated_among_far_more_users_than_registers(spark, tmp_
     network = Dataset(spark, write_links(tmp_path, stars)).network()
     found = rows_of(reach.distance_distribution(network, 2))
     assert found == [(1, len(stars)), (2, pytest.approx(200 * 500 * 499 / 2, rel=0.02))]
+
+
+def test_brokers_need_no_row_per_user_and_source(spark, groups, graph):
+    network = network_of(spark, groups)
+    # Little enough that the searches start in five different steps.
+    network.spark.conf.set(settings.WAVE_BYTES, 600 * network.entry_count)
+    found, moved = run_counted(network, paths.broker_scores, 0)
+    assert {row[0]: row[1] for row in found} == pytest.approx(brute_force.betweenness(graph))
+    assert moved < 10 * USERS
