@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph import settings
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators import mutual
-from kithgraph.operators.network import FriendLists, Network
+from kithgraph.operators.network import FriendLists, Network, busy_users
 from kithgraph.operators.pairs import ENTRY, PAIR, distinct_pairs
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import HotKeys, grid_join, lookup, sliced_join
 from kithgraph.operators.stored_lists import StoredFriendLists
 from kithgraph.operators.triangles import upward_entries
-from kithgraph.storage.scratch import materialize
+from kithgraph.storage.scratch import materialize, save
+
+_SLICES_PER_TASK = 40
 
 
 def mutual_friends_for_requests(friend_lists: FriendLists, pairs: DataFrame) -> DataFrame:
@@ -55,11 +58,44 @@ def _three_apart(network: Network, pairs: DataFrame) -> DataFrame:
     The middle friendship of such a chain points up at one end (see `triangles`). So that end is
     a friend of one user, and is above a friend of the other. Steps up are few: none leads out
     of the biggest hub.
+
+    The steps travel as arrays to the task of the user with the `longer` list, and are only spread
+    out there. Those of a hub or of a user in many pairs meet in many tasks, by their ends.
     """
-    first = network.entries_of(pairs)
-    steps_up = upward_entries(network).select(ENTRY)
-    second = network.attach(first.toDF("user_id", "via"), steps_up, "via")
-    reached = first.select(*ENTRY, F.lit(1).alias("hops")).union(second.select(*ENTRY, F.lit(2)))
-    nearby = FriendLists.store(reached.groupBy(ENTRY).agg(F.min("hops").alias("hops")))
-    meetings = mutual.intersect_friend_lists(nearby, pairs, add_up="hops")
-    return meetings.where("hops <= 3").select(PAIR).distinct()
+    busy, hubs = busy_users(pairs), network.hubs
+    planned = materialize(mutual.shorter_first(pairs, network.friend_counts, busy))
+    walkers = planned.union(planned.selectExpr("longer AS user_id", "longer").distinct())
+    first = save(grid_join(walkers, network.entries, ["user_id"], busy.without(hubs), hubs))
+    above = upward_entries(network).groupBy("user_id").agg(F.collect_list("friend_id"))
+    often_met = HotKeys.find_in_saved(first, ["friend_id"])
+    second = lookup(first.frame, above.toDF("friend_id", "above"), ["friend_id"], "left", often_met)
+    ends = "concat(array(friend_id), ifnull(above, array())) AS ends"
+    walks = save(second.selectExpr("longer", "user_id", ends), steps=F.sum(F.size("ends")))
+    first.discard()
+
+    per_task = _SLICES_PER_TASK * settings.slice_rows(network.spark)
+    cores = network.spark.sparkContext.defaultParallelism
+    tasks = max((walks.figures["steps"] or 0) // per_task, cores)
+    is_crowded = F.greatest(busy.slices("longer"), hubs.slices("longer")) > 1
+    own_hops = "min(if(user_id = longer, hops, NULL)) OVER (PARTITION BY longer, met) AS own_hops"
+    together = walks.frame.where(~is_crowded).repartition(tasks, "longer")
+    met = _steps(together).selectExpr("*", own_hops)
+    if busy or hubs:
+        steps = _steps(walks.frame.where(is_crowded))
+        own = steps.where("user_id = longer").groupBy("longer", "met")
+        own = own.agg(F.min("hops").alias("own_hops"))
+        # A step is looked for often only if its user is in many pairs and its end in many lists.
+        slices = F.least(busy.slices("longer"), hubs.slices("met"))
+        # Spark underrates the size of exploded rows, and might broadcast them.
+        others = steps.where("user_id != longer").hint("merge")
+        met = met.unionByName(sliced_join(others, own, ["longer", "met"], "inner", slices))
+    chains = met.where("user_id != longer AND hops + own_hops <= 3")
+    found = materialize(chains.select(ordered_pair("user_id", "longer")).distinct())
+    walks.discard()
+    return found
+
+
+def _steps(walks: DataFrame) -> DataFrame:
+    """Each of the `ends` as a row: whom the user has `met`, after how many `hops`."""
+    spread = walks.selectExpr("longer", "user_id", "posexplode(ends) AS (place, met)")
+    return spread.selectExpr("longer", "user_id", "met", "if(place = 0, 1, 2) AS hops")

@@ -6,6 +6,7 @@ from kithgraph.operators import as_of, requests
 from kithgraph.operators.mutual import intersect_friend_lists
 from kithgraph.operators.pairs import PAIR
 from kithgraph.operators.profiles import friend_profiles
+from kithgraph.plans.sizing import in_small_tasks
 from kithgraph.sources.changes import valid_friend_changes
 from kithgraph.sources.dataset import Data, Dataset
 from kithgraph.storage.scratch import materialize
@@ -31,13 +32,15 @@ def mutual_friend_details_for_requests(spark: SparkSession, data: Data) -> DataF
     return friend_profiles(materialize(mutual), inputs.profiles()).drop("line_no")
 
 
+@in_small_tasks("friend_links", "pair_requests")
 def request_connection_degree(spark: SparkSession, data: Data) -> DataFrame:
     """Label every requested pair as a first-, second- or third-degree connection.
 
     Columns: user_a, user_b, hops (null if further apart, unconnected or unknown).
     """
     inputs = Dataset(spark, data)
-    return requests.connection_degrees(inputs.network(), materialize(inputs.requested_pairs()))
+    pairs = materialize(inputs.requested_pairs())
+    return materialize(requests.connection_degrees(inputs.network(), pairs))
 
 
 def mutual_count_at_request_time(spark: SparkSession, data: Data) -> DataFrame:

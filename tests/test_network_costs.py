@@ -1,6 +1,7 @@
 """What the jobs on the whole network shuffle and write, which decides how large it may be."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,11 +10,13 @@ import pytest
 from kithgraph import settings
 from kithgraph.graph import paths, reach
 from kithgraph.learning.embeddings import user_embeddings
+from kithgraph.operators import requests
 from kithgraph.operators.network import Network
+from kithgraph.plans.sizing import small_task_session
 from kithgraph.sources.dataset import Dataset
 from tests import brute_force
-from tests.support import new_session, rows_of, write_links
-from tests.watching import rows_moved, watching
+from tests.support import frame, new_session, rows_of, write_links
+from tests.watching import plan_text, rows_moved, watching
 
 pytestmark = pytest.mark.side_by_side
 
@@ -90,3 +93,24 @@ def test_brokers_need_no_row_per_user_and_source(spark, groups, graph):
     found, moved = run_counted(network, paths.broker_scores, 0)
     assert {row[0]: row[1] for row in found} == pytest.approx(brute_force.betweenness(graph))
     assert moved < 10 * USERS
+
+
+def test_larger_inputs_get_more_tasks_and_the_caller_keeps_their_settings(spark, tmp_path):
+    with (tmp_path / "links").open("wb") as sparse:
+        sparse.truncate(400 * 2**20)
+    before = spark.conf.getAll
+    assert settings.shuffle_partitions(small_task_session(spark, str(tmp_path))) == 100
+    assert spark.conf.getAll == before
+
+
+def test_the_steps_of_third_degree_chains_decide_the_number_of_tasks(spark, groups, graph):
+    network = network_of(spark, groups)
+    network.spark.conf.set(settings.SLICE_ROWS, 25)
+    asked = [(a, b) for a in range(0, USERS, 10) for b in range(a + 1, USERS)]
+    pairs = frame(network.spark, asked, "user_a bigint, user_b bigint")
+    with watching(network.spark, plan_text) as plans:
+        found = rows_of(requests.connection_degrees(network, pairs))
+    hops = {a: brute_force.shortest_chains(graph, a)[0] for a in range(0, USERS, 10)}
+    assert found == [(a, b, hops[a][b] if hops[a][b] <= 3 else None) for a, b in asked]
+    (tasks,) = re.findall(r"\(longer#\d+L, (\d+)\), REPARTITION", "".join(plans))
+    assert int(tasks) > 30
