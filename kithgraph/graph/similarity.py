@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph import settings
 from kithgraph.operators import mutual
 from kithgraph.operators.network import Network
 from kithgraph.operators.pairs import PAIR
-from kithgraph.operators.skew import one_slice, self_join
+from kithgraph.operators.skew import self_join
 from kithgraph.storage.scratch import materialize, save
 
 _PICKS_PER_BAND = 4
@@ -52,17 +53,33 @@ def similar_friend_lists(
 
 def _buckets(network: Network, bands: int, min_friends: int) -> DataFrame:
     """`(user_id, friend_count, bucket)`, with one row for each usable band of each user."""
-    picks = [
-        f"min_by(friend_id, xxhash64(band, {pick}, friend_id))" for pick in range(_PICKS_PER_BAND)
+    band = F.expr(f"explode(sequence(1, {bands}))")
+    lots = [f"xxhash64(band, {pick}, friend_id)" for pick in range(_PICKS_PER_BAND)]
+    is_hub = network.hubs.slices("user_id") > 1
+    # A list is one row before it is copied for the bands, so no copy is ever grouped or shuffled.
+    from_list = [
+        f"array_min(transform(friends, friend_id -> struct({lot}, friend_id AS id))).id"
+        for lot in lots
     ]
-    # With each list in one task (a hub's in several), the picks are made before the next shuffle.
-    own_slice = one_slice(network.hubs.slices("user_id"), ["friend_id"])
-    together = network.entries.repartition("user_id", own_slice)
     signatures = (
-        together.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
-        .groupBy("user_id", "band")
-        .agg(F.expr(f"array({', '.join(picks)}) AS picks"), F.expr("count(*) AS friend_count"))
+        network.entries.where(~is_hub)
+        .repartition(settings.shuffle_partitions(network.spark), "user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list("friend_id").alias("friends"), F.count("*").alias("friend_count"))
+        .where(f"friend_count >= {min_friends}")
+        .withColumn("band", band)
+        # The generator keeps the optimizer from making the picks anew for each of their uses.
+        .withColumn("picks", F.expr(f"explode_outer(array(array({', '.join(from_list)})))"))
+        .drop("friends")
     )
+    if network.hubs:
+        from_rows = ", ".join(f"min_by(friend_id, {lot})" for lot in lots)
+        signatures = signatures.unionByName(
+            network.entries.where(is_hub)
+            .withColumn("band", band)
+            .groupBy("user_id", "band")
+            .agg(F.expr(f"array({from_rows}) AS picks"), F.expr("count(*) AS friend_count"))
+        )
     usable = signatures.where(
         f"friend_count >= {min_friends} AND size(array_distinct(picks)) >= {_DIFFERENT_PICKS}"
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from kithgraph import settings
-from kithgraph.graph import paths, reach
+from kithgraph.graph import paths, reach, similarity
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators import requests
 from kithgraph.operators.network import Network
@@ -114,3 +114,12 @@ def test_the_steps_of_third_degree_chains_decide_the_number_of_tasks(spark, grou
     assert found == [(a, b, hops[a][b] if hops[a][b] <= 3 else None) for a, b in asked]
     (tasks,) = re.findall(r"\(longer#\d+L, (\d+)\), REPARTITION", "".join(plans))
     assert int(tasks) > 30
+
+
+def test_the_bands_of_ordinary_lists_are_never_grouped(spark, tmp_path, graph):
+    pairs = [*brute_force.friendships(graph), *[(USERS, friend) for friend in graph[7]]]
+    network, graph = network_of(spark, write_links(tmp_path, pairs)), brute_force.graph_of(pairs)
+    with watching(network.spark, plan_text) as plans:
+        found = rows_of(similarity.similar_friend_lists(network, 0.75, 5))
+    assert found and set(found) <= brute_force.similar_pairs(graph, 0.75, 5)
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, band", "".join(plans))
