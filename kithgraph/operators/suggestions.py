@@ -19,16 +19,20 @@ ranking, which makes a hub cost d and not d squared. Two idols with many common
 idols before them, so the rankings stay few where they are long.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph import settings
-from kithgraph.functions.ids import ordered_pair
-from kithgraph.operators.network import Network, attach_to_both, busy_users
+from kithgraph.functions.arrays import runs
+from kithgraph.operators.network import Network
 from kithgraph.operators.ordered import OrderedGroups, top_per_group
-from kithgraph.operators.pairs import ENTRY, PAIR, both_ways
+from kithgraph.operators.packets import Post, rows_per_block
+from kithgraph.operators.pairs import ENTRY, both_ways
 from kithgraph.operators.skew import SELF_JOIN_SLICE_ROWS, HotKeys, grid_join, lookup
-from kithgraph.storage.scratch import materialize
+from kithgraph.storage.scratch import materialize, save, save_result_of
 
 # A popular user has over this many times the mean number of friends.
 _POPULARITY = 10
@@ -36,6 +40,12 @@ _POPULARITY = 10
 _LAST_TWO = ["idol", "second"]
 _RANKING = [*_LAST_TWO, "before"]
 
+_SHARED_IDOLS = "ifnull(array_size(array_intersect({}, {})), 0)"
+# In place of the number of shared idols, this says that the two are friends already.
+_FRIENDS = -1
+# The memory that ranking takes for each row of evidence.
+_EVIDENCE_BYTES = 64
+
 
 def friend_suggestions(
     network: Network, count: int, popular_above: int | None = None
@@ -46,28 +56,62 @@ def friend_suggestions(
     """
     if popular_above is None:
         popular_above = _POPULARITY * network.entry_count // max(network.user_count, 1)
+    best = save_result_of(network.spark, lambda: _best_in_blocks(network, count, popular_above))
+    ranked = best.frame
+    if (is_hub := network.hubs.is_hot("user_id")) is not None:
+        order = [F.desc("mutual_count"), "suggested_id"]
+        of_hubs = top_per_group(ranked.where(is_hub), ["user_id"], order, count)
+        ranked = ranked.where(~is_hub).unionByName(of_hubs)
+    return ranked
+
+
+def _best_in_blocks(network: Network, count: int, popular_above: int) -> DataFrame:
+    """Send all evidence on a user to one block, and rank it there. A hub's goes to all blocks.
+
+    A row of evidence names the user and a candidate, with a number of counted `paths` and of
+    `shared` idols. It is shuffled once, and only the best candidates are ever written.
+    """
     entries = materialize(_entries_with_idols(network, popular_above))
     idols = materialize(_idols(entries))
-    evidence = (
-        _counted_paths(network, entries)
-        .selectExpr(*PAIR, "1 AS paths", "false AS friends")
-        .union(_shortlist(network, idols, count).selectExpr(*PAIR, "0", "false"))
-        .union(network.friendships.selectExpr(*PAIR, "0", "true"))
+    paths, path_count = _counted_paths(network, entries, idols, popular_above)
+    evidence = paths.union(_shortlist(network, idols, count)).union(
+        network.entries.selectExpr(*ENTRY, "0", str(_FRIENDS))
     )
-    strangers = materialize(
-        evidence.groupBy(PAIR)
-        .agg(F.sum("paths").alias("paths"), F.bool_or("friends").alias("friends"))
-        .where("NOT friends")
-        .drop("friends")
-    )
-    scored = attach_to_both(
-        strangers, idols.select("user_id", "idols"), busy_users(strangers), "left"
-    ).selectExpr(
-        *PAIR, "paths + ifnull(array_size(array_intersect(idols_a, idols_b)), 0) AS mutual_count"
+    listed = F.expr(f"sum(size(idols) * (size(idols) + 1L) DIV 2 * (friend_count + {count + 1}))")
+    rows = path_count + (idols.agg(listed).first()[0] or 0) + network.entry_count
+    post = Post(network.spark, rows * _EVIDENCE_BYTES)
+    block = post.block_of("user_id", F.when(network.hubs.slices("user_id") > 1, F.col("friend_id")))
+    schema = "user_id bigint, rank_no int, suggested_id bigint, mutual_count bigint"
+    return rows_per_block(post.deal(evidence, block, _summed), partial(_best, count), schema)
+
+
+def _summed(
+    users: np.ndarray, candidates: np.ndarray, paths: np.ndarray, shared: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The evidence with one row for each user and candidate, in that order."""
+    user_codes, codes = (np.unique(ids, return_inverse=True)[1] for ids in (users, candidates))
+    pairs = user_codes * len(codes) + codes
+    order = np.argsort(pairs)
+    starts, _ = runs(pairs[order])
+    return (
+        users[order[starts]],
+        candidates[order[starts]],
+        np.add.reduceat(paths[order], starts),
+        np.minimum.reduceat(shared[order], starts),
     )
-    order = [F.desc("mutual_count"), "friend_id"]
-    best = top_per_group(both_ways(scored), ["user_id"], order, count)
-    return best.selectExpr("user_id", "rank_no", "friend_id AS suggested_id", "mutual_count")
+
+
+def _best(count: int, *evidence: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each user's first `count` strangers, with their ranks and their mutual counts."""
+    users, candidates, paths, shared = _summed(*evidence)
+    is_stranger = shared != _FRIENDS
+    mutual = np.where(is_stranger, paths + shared, 0)
+    firsts = np.repeat(*runs(users))
+    order = np.argsort(firsts * (mutual.max() + 1) - mutual, kind="stable")
+    ranks = np.arange(len(order)) - firsts + 1
+    is_kept = (ranks <= count) & is_stranger[order]
+    kept = order[is_kept]
+    return users[kept], ranks[is_kept], candidates[kept], mutual[kept]
 
 
 def _entries_with_idols(network: Network, popular_above: int) -> DataFrame:
@@ -88,27 +132,38 @@ def _idols(entries: DataFrame) -> DataFrame:
     return followers.agg(ranked["friend_id"].alias("idols"))
 
 
-def _counted_paths(network: Network, entries: DataFrame) -> DataFrame:
-    """A pair for each of its mutual friends who is not an idol of both.
+def _counted_paths(
+    network: Network, entries: DataFrame, idols: DataFrame, popular_above: int
+) -> tuple[DataFrame, int]:
+    """Evidence of each mutual friend who is not an idol of both users, and its number of rows.
 
     A user's `peers` are the friends who do not idolise them: all of the few friends of an ordinary
     user, and only the still more popular friends of a popular one.
     """
-    peers = (
-        entries.where("NOT is_idol")
+    person = F.struct("user_id", "idols")
+    peers = save(
+        network.attach(entries.where("NOT is_idol"), idols.drop("friend_count"), "user_id", "left")
         # Far more rows come out than go in, so the tasks must not be merged by their input size.
         .repartition(settings.shuffle_partitions(network.spark), "friend_id")
-        .groupBy("friend_id")
-        .agg(F.sort_array(F.collect_list("user_id")).alias("peers"))
+        .groupBy("friend_id", "popularity")
+        .agg(F.collect_list(person).alias("peers")),
+        paths=F.expr("ifnull(sum(size(peers) * (2 * popularity - size(peers) - 1)), 0)"),
+    )
+    between_peers = peers.frame.selectExpr("peers", "posexplode(peers) AS (place, a)").selectExpr(
+        "a", "explode(slice(peers, place + 2, size(peers))) AS b"
     )
-    between_peers = peers.selectExpr("peers", "posexplode(peers) AS (place, user_a)").selectExpr(
-        "user_a", "explode(slice(peers, place + 2, size(peers))) AS user_b"
+    followers = idols.select("user_id", "idols", F.explode("idols").alias("friend_id"))
+    popular = peers.frame.where(f"popularity > {popular_above}")
+    to_followers = lookup(followers, popular, ["friend_id"], "left", network.hubs).select(
+        person, F.explode("peers")
     )
-    followers = entries.where("is_idol").select(ENTRY)
-    to_followers = lookup(followers, peers, ["friend_id"], "left", network.hubs).select(
-        "user_id", F.explode("peers").alias("peer")
+    pairs = between_peers.union(to_followers).selectExpr(
+        "a.user_id AS user_a",
+        "b.user_id AS user_b",
+        "1 AS paths",
+        f"{_SHARED_IDOLS.format('a.idols', 'b.idols')} AS shared",
     )
-    return between_peers.union(to_followers.select(ordered_pair("user_id", "peer")))
+    return both_ways(pairs), peers.figures["paths"]
 
 
 def _follows(idols: DataFrame, count: int) -> DataFrame:
@@ -118,6 +173,7 @@ def _follows(idols: DataFrame, count: int) -> DataFrame:
         .selectExpr("*", "posexplode(slice(idols, 1, index + 1)) AS (second_index, second)")
         .selectExpr(
             "user_id",
+            "idols",
             *_LAST_TWO,
             "slice(idols, 1, if(second = idol, 0, second_index)) AS before",
             f"friend_count + {count + 1} AS places",
@@ -136,18 +192,21 @@ def _entrants(follows: DataFrame) -> DataFrame:
 
 
 def _shortlist(network: Network, idols: DataFrame, count: int) -> DataFrame:
-    """Pairs that include every suggestion whose mutual friends are all idols of both users."""
+    """Evidence on every suggestion whose mutual friends are all idols of both users."""
     follows, is_long = _follows(idols, count), network.hubs.is_hot("idol")
     groups = OrderedGroups.of(_entrants(follows), _RANKING, ["lacks", "follower"], is_long)
     # Places are handed out in tiers that double, so a user meets at most twice as many as needed.
-    ranked = materialize(
+    placed = save(
         groups.with_position("place")
         .where("place <= places")
         .frame()
         .selectExpr(*_RANKING, "length(bin(place)) AS tier", "place", "follower")
     )
+    theirs = idols.selectExpr("user_id AS follower", "idols AS their_idols")
+    often_placed = HotKeys.find_in_saved(placed, ["follower"])
+    ranked = materialize(lookup(placed.frame, theirs, ["follower"], hot=often_placed))
     claims = follows.withColumn("tier", F.expr("explode(sequence(1, length(bin(places))))"))
     picked = grid_join(claims, ranked, [*_RANKING, "tier"])
-    return picked.where("place <= places AND user_id != follower").select(
-        ordered_pair("user_id", "follower")
+    return picked.where("place <= places AND user_id != follower").selectExpr(
+        "user_id", "follower", "0", _SHARED_IDOLS.format("idols", "their_idols")
     )

@@ -10,7 +10,7 @@ import pytest
 from kithgraph import settings
 from kithgraph.graph import paths, reach, similarity
 from kithgraph.learning.embeddings import user_embeddings
-from kithgraph.operators import requests
+from kithgraph.operators import requests, suggestions
 from kithgraph.operators.network import Network
 from kithgraph.plans.sizing import small_task_session
 from kithgraph.sources.dataset import Dataset
@@ -123,3 +123,12 @@ def test_the_bands_of_ordinary_lists_are_never_grouped(spark, tmp_path, graph):
         found = rows_of(similarity.similar_friend_lists(network, 0.75, 5))
     assert found and set(found) <= brute_force.similar_pairs(graph, 0.75, 5)
     assert not re.search(r"hashpartitioning\(user_id#\d+L, band", "".join(plans))
+
+
+def test_suggestions_move_no_row_per_friend_of_a_friend(spark, tmp_path):
+    draw = random.Random(9)
+    pairs = [draw.sample(range(400), 2) for _ in range(8000)]
+    network = network_of(spark, write_links(tmp_path, pairs))
+    found, moved = run_counted(network, suggestions.friend_suggestions, 10)
+    assert found == brute_force.suggestions(brute_force.graph_of(pairs), 10)
+    assert moved < 8 * network.entry_count
