@@ -23,6 +23,7 @@ def friend_suggestions(spark: SparkSession, data: Data, *, count: int = TOP_COUN
     return suggestions.friend_suggestions(Dataset(spark, data).network(), count)
 
 
+@in_small_tasks("friend_links", "friend_changes")
 def backtest_friend_suggestions(
     spark: SparkSession, data: Data, *, count: int = TOP_COUNT
 ) -> DataFrame:

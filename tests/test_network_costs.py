@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from kithgraph import settings
+from kithgraph.cli import jobs
 from kithgraph.graph import paths, reach, similarity
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators import requests, suggestions
@@ -132,3 +133,25 @@ def test_suggestions_move_no_row_per_friend_of_a_friend(spark, tmp_path):
     found, moved = run_counted(network, suggestions.friend_suggestions, 10)
     assert found == brute_force.suggestions(brute_force.graph_of(pairs), 10)
     assert moved < 8 * network.entry_count
+
+
+class FirstWrite(Exception):
+    """Ends a job as soon as it shows the session in which it works."""
+
+
+SIZED_JOBS = [
+    "backtest_friend_suggestions",
+]
+
+
+@pytest.mark.parametrize("name", SIZED_JOBS)
+def test_a_job_on_rows_of_ids_works_in_small_tasks(spark, odd_data, name):
+    def stop(written):
+        raise FirstWrite(written.sparkSession)
+
+    (job,) = [job for job in jobs().values() if job.__name__ == name]
+    with watching(spark, stop), pytest.raises(FirstWrite) as stopped:
+        job(spark, odd_data)
+    (used,) = stopped.value.args
+    assert used is not spark
+    assert int(used.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) <= 16 * 2**20
