@@ -1,13 +1,19 @@
 """Communities, by label propagation and by modularity."""
 
+from functools import partial
 from itertools import count
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.arrays import concatenated, runs, tally, xxhash64
 from kithgraph.graph.components import with_group_sizes
+from kithgraph.graph.neighbours import Block, open_blocks
 from kithgraph.graph.steps import open_routes, repeat
 from kithgraph.operators.network import FriendLists, Network
+from kithgraph.operators.packets import Mail, blocks_of, by_block, columns_of
 from kithgraph.operators.pairs import ENTRY
 from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.storage.scratch import GrowingTable, materialize, save, temporary_tables
@@ -90,60 +96,115 @@ def _move_nodes(graph: FriendLists, nodes: DataFrame, total: int, min_gain: floa
 
     In a sweep all nodes move at once. A node may always join a larger community, but a smaller one
     only on a coin toss, which keeps two nodes from trading places forever.
+
+    A sweep takes three turns. The volume of a community is added up in the block of the node after
+    which it is named, the members tell it to their friends, and everyone chooses.
     """
-    state = nodes.selectExpr("user_id", "volume", "user_id AS community")
-    earlier = best = None
-    best_score, rose_at = float("-inf"), 0
-    with open_routes(graph) as routes:
+    figures = {
+        "fit": (F.sum, lambda _, moves: moves.fit),
+        "promise": (F.sum, lambda _, moves: moves.promise),
+    }
+    linked = nodes.join(graph.friend_counts, "user_id", "left_semi")
+    linked = linked.selectExpr("user_id", "bigint(volume)")
+    best, best_score, rose_at = None, float("-inf"), 0
+    with open_blocks(graph, entry_bytes=64) as blocks:
+        post = blocks.post
+        volumes = post.deal(linked, post.block_of("user_id"))
+        earlier = blocks.after_turns(volumes, [partial(_start_alone, post.count)])
         for sweep in count():
-            hot = HotKeys.find_in_saved(earlier, ["community"]) if earlier else HotKeys()
-            volumes = state.groupBy("community").agg(F.expr("sum(volume) AS community_volume"))
-            sized = lookup(state, volumes, ["community"], hot=hot)
-            options = (
-                routes.send(sized.drop("volume"))
-                .groupBy("user_id", "community", "community_volume")
-                .agg(F.expr("sum(ifnull(weight, 0)) AS ties"))
-            )
-            own = sized.selectExpr(
-                "user_id", "volume", "community AS home", "community_volume AS home_volume"
-            )
-            weighed = lookup(options, own, ["user_id"], hot=graph.hubs)
-            saved = save(
-                _best_moves(weighed, total, sweep),
-                score=F.expr(f"ifnull(sum(fit), 0) / {total}"),
-                promise=F.expr(f"2 * ifnull(sum(promise), 0) / {total}"),
-            )
-            if earlier and earlier is not best:
+            choose = partial(_choose, post.count, total, sweep)
+            turns = [_add_volumes, partial(_tell_communities, post.count), choose]
+            saved = blocks.after_turns(earlier.frame, turns, **figures)
+            score, promise = ((saved.figures[name] or 0) / total for name in figures)
+            if earlier is not best:
                 earlier.discard()
-            if saved.figures["score"] > best_score + min_gain / 100:
+            if score > best_score + min_gain / 100:
                 if best:
                     best.discard()
-                best, best_score, rose_at = saved, saved.figures["score"], sweep
-            if saved.figures["promise"] < min_gain or sweep - rose_at >= _PATIENCE:
-                return best.frame.selectExpr("user_id", "home AS community")
-            state, earlier = saved.frame.select(state.columns), saved
+                best, best_score, rose_at = saved, score, sweep
+            if 2 * promise < min_gain or sweep - rose_at >= _PATIENCE:
+                return materialize(blocks.rows(best, _homes, "user_id bigint, community bigint"))
+            earlier = saved
 
 
-def _best_moves(options: DataFrame, total: int, sweep: int) -> DataFrame:
-    """Each node's `home`, its next `community`, and the `promise` of its best move, allowed or not.
+class _Moves(NamedTuple):
+    """The nodes of a block after a sweep, in which they went from `home` to `community`.
 
-    The nodes' `fit` at home adds up to the modularity before the moves, times `total`, plus a
-    constant.
+    All blocks' `fit` adds up to the modularity before the moves, times the total volume, plus a
+    constant. `promise` is the gain of the nodes' best moves, allowed or not.
     """
-    others = "community_volume - if(community = home, volume, 0)"
-    lot, home_lot = f"xxhash64({sweep}, community)", f"xxhash64({sweep}, home)"
-    not_smaller = f"struct(community_volume, {lot}) >= struct(home_volume, {home_lot})"
-    allowed = f"{not_smaller} OR ({sweep} > 0 AND xxhash64(user_id, {sweep}) > 0)"
-    choice = f"struct(gain, community = home, {lot}, community)"
-    return (
-        options.withColumn("gain", F.expr(f"ties - volume * ({others}) / {total}"))
-        .groupBy("user_id", "volume", "home")
-        .agg(
-            F.expr(f"max(if({allowed}, {choice}, NULL)).community AS community"),
-            F.expr("max(if(community = home, gain, NULL)) AS fit"),
-            F.expr("max(gain) - max(if(community = home, gain, NULL)) AS promise"),
-        )
-    )
+
+    volume: np.ndarray
+    community: np.ndarray
+    home: np.ndarray | None = None
+    fit: float = 0
+    promise: float = 0
+
+    def reported(self, block_count: int) -> tuple["_Moves", Mail]:
+        """Itself, and the volume that these nodes bring to each of their communities."""
+        names, codes = np.unique(self.community, return_inverse=True)
+        volumes = np.bincount(codes, self.volume).astype(np.int64)
+        return self, by_block(blocks_of(names, block_count), names, volumes)
+
+
+def _start_alone(block_count: int, block: Block, _: None, mail: Mail) -> tuple[_Moves, Mail]:
+    ids, volumes = columns_of(mail)
+    return _Moves(volumes[np.argsort(ids)], block.ids).reported(block_count)
+
+
+def _homes(block: Block, moves: _Moves) -> tuple:
+    return block.ids, moves.home
+
+
+def _add_volumes(_: Block, moves: _Moves, mail: Mail) -> tuple[_Moves, Mail]:
+    """Answer each report with the whole volumes of its communities, in the same order."""
+    reports, moves = list(mail), _Moves(moves.volume, moves.community)
+    if not reports:
+        return moves, ()
+    names, volumes = columns_of(reports)
+    codes = np.unique(names, return_inverse=True)[1]
+    wholes = np.bincount(codes, volumes).astype(np.int64)[codes]
+    answers = np.split(wholes, np.cumsum([len(asked) for _, (asked, _) in reports])[:-1])
+    return moves, zip([origin for origin, _ in reports], answers, strict=True)
+
+
+def _tell_communities(block_count: int, block: Block, moves: _Moves, mail: Mail) -> tuple:
+    """Tell the friends of each node its community and the volume of that."""
+    names, codes = np.unique(moves.community, return_inverse=True)
+    volumes = np.empty(len(names), np.int64)
+    as_reported = np.argsort(blocks_of(names, block_count), kind="stable")
+    volumes[as_reported] = np.concatenate([answer for _, answer in mail])
+    nodes, ones = np.arange(len(codes)), np.ones(len(codes), np.int64)
+    told = block.tell_cells(nodes, codes, np.stack([names, volumes], axis=1), ones)
+    return (moves.volume, moves.community, volumes[codes]), told
+
+
+def _choose(
+    block_count: int, total: int, sweep: int, block: Block, own: tuple, mail: Mail
+) -> tuple[_Moves, Mail]:
+    """Move each node to the allowed community with the best gain: at a tie home, else by lot."""
+    volume, home, home_volume = own
+    staying = np.arange(len(home)), np.stack([home, home_volume], axis=1), np.zeros_like(volume)
+    nodes, offered, ties = concatenated([staying, *block.hear_cells(mail)])
+    names, codes = np.unique(offered[:, 0], return_inverse=True)
+    volumes = np.empty(len(names), np.int64)
+    volumes[codes] = offered[:, 1]
+    nodes, codes, ties = tally(nodes, codes, ties)
+    starts, _ = runs(nodes)
+
+    number = np.array([sweep], np.int32)
+    lot, size, is_home = xxhash64(number, names)[codes], volumes[codes], names[codes] == home[nodes]
+    gain = ties - volume[nodes].astype(float) * (size - is_home * volume[nodes]) / total
+    larger_by = size - home_volume[nodes]
+    allowed = (larger_by > 0) | ((larger_by == 0) & (lot >= lot[is_home][nodes]))
+    if sweep:
+        allowed |= (xxhash64(block.ids, number) > 0)[nodes]
+    best_gain = np.maximum.reduceat(np.where(allowed, gain, -np.inf), starts)
+    is_best = allowed & (gain == best_gain[nodes])
+    best_lot = np.maximum.reduceat(np.where(is_best, lot, lot.min()), starts)
+    chosen = np.where(is_best[is_home], home, names[codes[lot == best_lot[nodes]]])
+    promise = (np.maximum.reduceat(gain, starts) - gain[is_home]).sum()
+    return _Moves(volume, chosen, home, gain[is_home].sum(), promise).reported(block_count)
 
 
 def _name_communities(nodes: DataFrame, moved: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from kithgraph import settings
 from kithgraph.cli import jobs
-from kithgraph.graph import paths, reach, similarity
+from kithgraph.graph import communities, paths, reach, similarity
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators import requests, suggestions
 from kithgraph.operators.network import Network
@@ -155,3 +155,16 @@ def test_a_job_on_rows_of_ids_works_in_small_tasks(spark, odd_data, name):
     (used,) = stopped.value.args
     assert used is not spark
     assert int(used.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) <= 16 * 2**20
+
+
+def test_modularity_sweeps_move_no_row_per_friendship(spark, tmp_path):
+    cliques = [(user, user // 30 * 30 + other) for user in range(120) for other in range(30)]
+    network = network_of(spark, write_links(tmp_path, cliques))
+
+    def moved_in_sweep(written) -> int:
+        return rows_moved(written) if "promise" in written.columns else 0
+
+    with watching(network.spark, moved_in_sweep) as moved:
+        found = rows_of(communities.modularity_communities(network, 0.003))
+    assert {row[0]: row[2] for row in found} == {user: user // 30 * 30 for user in range(120)}
+    assert 0 < max(moved) < 60
