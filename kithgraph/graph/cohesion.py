@@ -1,22 +1,30 @@
 """The dense parts of the network: cores and trusses."""
 
+from contextlib import closing
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.arrays import runs, spans
+from kithgraph.graph.blocks import Blocks, Step
 from kithgraph.graph.components import connected_components
 from kithgraph.graph.steps import STRIDE, open_routes
 from kithgraph.operators import triangles
 from kithgraph.operators.network import Network, attach_to_both
+from kithgraph.operators.packets import Mail, Post, by_block, columns_of
 from kithgraph.operators.pairs import PAIR
 from kithgraph.operators.skew import HotKeys, lookup_bounded, lookup_ids
-from kithgraph.storage.scratch import GrowingTable, materialize, save
+from kithgraph.storage.scratch import GrowingTable, Saved, materialize, save
 
 _FELL = "is_top AND level < was"
 # Falls that still spread after so many strides are followed to their end at once. So it is again
 # after twice as many, and so on.
 _FIRST_SHORTCUT = 4
+# The memory that laying out one side of a triangle takes.
+_SIDE_BYTES = 48
 
 
 def core_numbers(network: Network) -> DataFrame:
@@ -118,14 +126,19 @@ def cohesive_friendships(network: Network, min_support: int) -> DataFrame:
     """The largest set of friendships that each lie in `min_support` triangles of the set.
 
     The triangles are listed and counted once. Each pass drops the friendships that are in too few,
-    and takes only their triangles from the support of the others.
+    and takes only their triangles from the support of the others. Nearly all go in `_peeled`; the
+    passes here are left with a weak friendship of two hubs, and with what follows from its loss.
     """
     if min_support < 1:
         raise ValueError("a friendship needs the support of at least one mutual friend")
     listed = triangles.stored_triangles(network, least_friends=min_support + 1)
     sides = triangles.sides(listed.frame)
     is_weak = F.col("support") < min_support
-    kept = save(sides.groupBy(PAIR).agg(F.count("*").alias("support")), weak=F.count_if(is_weak))
+    peeled = _peeled(network, listed, min_support)
+    of_hubs = _joins_hubs(network, *PAIR)
+    gathered = peeled.frame.where(of_hubs).groupBy(PAIR).agg(F.sum("support"))
+    kept = save(peeled.frame.where(~of_hubs).union(gathered), weak=F.count_if(is_weak))
+    peeled.discard()
     while kept.figures["weak"]:
         weak = kept.frame.where(is_weak).select(PAIR)
         on_weak = lookup_bounded(sides, weak, kept.figures["weak"], PAIR, "left_semi")
@@ -143,6 +156,99 @@ def cohesive_friendships(network: Network, min_support: int) -> DataFrame:
     return kept.frame
 
 
+class _Sides(NamedTuple):
+    """The pairs of a block, and the sides of triangles that they are, by rising triangle number."""
+
+    user_a: np.ndarray
+    user_b: np.ndarray
+    joins_hubs: np.ndarray
+    triangles: np.ndarray
+    pairs: np.ndarray
+    other_blocks: list[np.ndarray]
+
+    def support(self, standing: np.ndarray) -> np.ndarray:
+        return np.bincount(self.pairs[standing], minlength=len(self.user_a))
+
+
+def _joins_hubs(network: Network, one: str, other: str) -> Column:
+    return F.least(network.hubs.slices(one), network.hubs.slices(other)) > 1
+
+
+def _lay_out_sides(_: int, mail: Mail) -> tuple[_Sides, Mail]:
+    numbers, user_a, user_b, joins_hubs, *other_blocks = columns_of(mail)
+    codes_a, codes_b = (np.unique(ids, return_inverse=True)[1] for ids in (user_a, user_b))
+    codes = codes_a * len(numbers) + codes_b
+    by_pair, order = np.argsort(codes), np.argsort(numbers)
+    starts, sizes = runs(codes[by_pair])
+    pairs, firsts = np.empty(len(codes), np.int32), by_pair[starts]
+    pairs[by_pair] = np.repeat(np.arange(len(starts)), sizes)
+    of_sides = numbers[order], pairs[order], [blocks[order] for blocks in other_blocks]
+    return _Sides(user_a[firsts], user_b[firsts], joins_hubs[firsts], *of_sides), ()
+
+
+def _peeled(network: Network, listed: Saved, min_support: int) -> Saved:
+    """The pairs that are left when weak ones have been dropped for good, with their `support`.
+
+    The sides of all triangles are shuffled once, to the blocks of their pairs. From then on a block
+    only sends the numbers of the triangles that it strikes. The sides between two hubs may be too
+    many for one block. They are spread over all, are never dropped, and give a row in each.
+    """
+    post = Post(network.spark, 3 * listed.rows * _SIDE_BYTES)
+    # The numbers are stored, so a task that is run again cannot give out different ones.
+    numbered = save(listed.frame.withColumn("number", F.monotonically_increasing_id()))
+
+    def block_of(one: str, other: str) -> Column:
+        spread = F.when(_joins_hubs(network, one, other), F.col("number"))
+        return post.block_of(F.least(one, other), F.greatest(one, other), spread).cast("int")
+
+    sides = triangles.sides(numbered.frame, "number").select(
+        "number",
+        *PAIR,
+        _joins_hubs(network, *PAIR).alias("joins_hubs"),
+        block_of("user_a", "friend_id").alias("block_a"),
+        block_of("user_b", "friend_id").alias("block_b"),
+    )
+
+    def falling(own: _Sides, standing: np.ndarray) -> np.ndarray:
+        is_weak = (own.support(standing) < min_support) & ~own.joins_hubs
+        return np.flatnonzero(standing & is_weak[own.pairs])
+
+    def speak(own: _Sides, state: tuple) -> Mail:
+        _, struck = state
+        homes = np.concatenate([blocks[struck] for blocks in own.other_blocks])
+        return by_block(homes, np.tile(own.triangles[struck], 2))
+
+    def strike(own: _Sides, standing: np.ndarray) -> tuple:
+        struck = falling(own, standing)
+        standing[struck] = False
+        return np.packbits(standing), struck
+
+    def still_standing(own: _Sides, state: tuple) -> np.ndarray:
+        return np.unpackbits(state[0], count=len(own.pairs)).view(bool)
+
+    def listen(own: _Sides, state: tuple, mail: Mail) -> tuple:
+        standing = still_standing(own, state)
+        for _, (numbers,) in mail:
+            first, end = (np.searchsorted(own.triangles, numbers, at) for at in ("left", "right"))
+            standing[spans(first, end - first)] = False
+        return strike(own, standing)
+
+    def supported(own: _Sides, state: tuple) -> tuple:
+        support = own.support(still_standing(own, state))
+        return own.user_a[support > 0], own.user_b[support > 0], support[support > 0]
+
+    dealt = post.deal(sides, block_of(*PAIR))
+    with closing(Blocks(post, post.relay(dealt, _lay_out_sides))) as blocks:
+        state = blocks.start(lambda own: strike(own, np.ones(len(own.pairs), bool)))
+        steps, untold = [Step(speak, listen)] * STRIDE, (F.sum, lambda _, held: len(held[1]))
+        while (state := blocks.advance(state, steps, untold=untold)).figures["untold"]:
+            pass
+        left = save(blocks.rows(state, supported, "user_a bigint, user_b bigint, support bigint"))
+    state.discard()
+    numbered.discard()
+    return left
+
+
 def _lost_support(friendships: DataFrame, struck: DataFrame, side_count: int) -> DataFrame:
     """How many of the struck triangles each pair has `lost`. One that lacks a side went earlier."""
     sides = triangles.sides(struck, *triangles.CORNERS)

@@ -9,7 +9,7 @@ import pytest
 
 from kithgraph import settings
 from kithgraph.cli import jobs
-from kithgraph.graph import communities, paths, reach, similarity
+from kithgraph.graph import cohesion, communities, paths, reach, similarity
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators import requests, suggestions
 from kithgraph.operators.network import Network
@@ -168,3 +168,10 @@ def test_modularity_sweeps_move_no_row_per_friendship(spark, tmp_path):
         found = rows_of(communities.modularity_communities(network, 0.003))
     assert {row[0]: row[2] for row in found} == {user: user // 30 * 30 for user in range(120)}
     assert 0 < max(moved) < 60
+
+
+def test_a_cascade_of_weak_friendships_moves_no_row_per_side(spark, groups, graph):
+    network = network_of(spark, groups)
+    found, moved = run_counted(network, cohesion.cohesive_friendships, 4)
+    assert found and found == brute_force.truss(graph, 4)
+    assert moved < 8 * network.entry_count
