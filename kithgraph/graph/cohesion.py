@@ -1,5 +1,6 @@
 """The dense parts of the network: cores and trusses."""
 
+import math
 from contextlib import closing
 from itertools import count
 from typing import NamedTuple
@@ -8,9 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.arrays import runs, spans
+from kithgraph.functions.arrays import runs, spans, starts_of
 from kithgraph.graph.blocks import Blocks, Step
 from kithgraph.graph.components import connected_components
+from kithgraph.graph.neighbours import Block, open_blocks
 from kithgraph.graph.steps import STRIDE, open_routes
 from kithgraph.operators import triangles
 from kithgraph.operators.network import Network, attach_to_both
@@ -22,7 +24,8 @@ from kithgraph.storage.scratch import GrowingTable, Saved, materialize, save
 _FELL = "is_top AND level < was"
 # Falls that still spread after so many strides are followed to their end at once. So it is again
 # after twice as many, and so on.
-_FIRST_SHORTCUT = 4
+_FIRST_SHORTCUT = 1
+_TALLIES = "user_id bigint, level bigint, friends bigint, is_top boolean, was bigint"
 # The memory that laying out one side of a triangle takes.
 _SIDE_BYTES = 48
 
@@ -35,14 +38,78 @@ def core_numbers(network: Network) -> DataFrame:
     k-Core Decomposition", 2013). Each user keeps a tally of `friends` per estimate `level`, so a
     hub's state is small and only users whose estimate fell send anything. The row that `is_top`
     stands at the user's own estimate, and `was` is the estimate one step earlier.
+
+    The steps run on blocks of users. Falls that outlast the cube root of the number of users are
+    creeping along chains, and are followed on rows, where `_toppled` can cut them short.
     """
-    tallies = network.friend_counts.selectExpr(
-        "user_id",
-        "friend_count AS level",
-        "friend_count AS friends",
-        "true AS is_top",
-        f"{2**63 - 1} AS was",
-    )
+    # A core of k holds over k users with k friends each.
+    deepest = math.isqrt(network.entry_count)
+
+    def start(block: Block) -> _Estimates:
+        levels = np.minimum(block.friend_counts, deepest).astype(np.int32)
+        tallies = np.zeros(levels.sum(), np.int32)
+        tallies[np.cumsum(levels) - 1] = block.friend_counts
+        return _Estimates(levels, np.full_like(levels, deepest), tallies)
+
+    steps = [Step(_tell_falls, _hear_falls)] * (2 * STRIDE)
+    falls = (F.sum, lambda _, own: np.count_nonzero(own.levels < own.was))
+    with open_blocks(network) as blocks:
+        state = blocks.start(start)
+        for _ in range(1 + int(network.user_count ** (1 / 3) / STRIDE)):
+            state = blocks.advance(state, steps, falls=falls)
+            if not state.figures["falls"]:
+                break
+        if creeping := state.figures["falls"]:
+            rows = blocks.rows(state, _tallies_as_rows, _TALLIES)
+        else:
+            schema = "user_id bigint, core_number int"
+            rows = blocks.rows(state, lambda block, own: (block.ids, own.levels), schema)
+        rows = materialize(rows)
+    state.discard()
+    return _follow_falls(network, rows) if creeping else rows
+
+
+class _Estimates(NamedTuple):
+    """A block's estimates. Each user's `tallies` run from level 1 up to their own."""
+
+    levels: np.ndarray
+    was: np.ndarray
+    tallies: np.ndarray
+
+
+def _tell_falls(block: Block, own: _Estimates) -> Mail:
+    fallen = np.flatnonzero(own.levels < own.was)
+    levels = np.stack([own.levels[fallen], own.was[fallen]], axis=1).ravel()
+    names = np.arange(levels.max(initial=0) + 1, dtype=np.int32)
+    moves = np.tile(np.int32([1, -1]), len(fallen))
+    return block.tell_cells(np.repeat(fallen, 2), levels, names, moves)
+
+
+def _hear_falls(block: Block, own: _Estimates, mail: Mail) -> _Estimates:
+    was, tallies, firsts = own.levels, own.tallies, starts_of(own.levels)
+    for users, levels, friends in block.hear_cells(mail):
+        np.add.at(tallies, firsts[users] + np.minimum(levels, was[users]) - 1, friends)
+
+    short = np.flatnonzero(tallies[firsts + was - 1] < was)
+    slots, starts = spans(firsts[short], was[short]), starts_of(was[short])
+    below = starts_of(tallies[slots])
+    at_least = np.repeat(block.friend_counts[short] + below[starts], was[short]) - below
+    holds = at_least > slots - np.repeat(firsts[short], was[short])
+    levels = was.copy()
+    levels[short] = np.add.reduceat(holds, starts)
+    tallies[firsts[short] + levels[short] - 1] = at_least[starts + levels[short] - 1]
+    return _Estimates(levels, was, np.delete(tallies, slots[~holds]))
+
+
+def _tallies_as_rows(block: Block, own: _Estimates) -> tuple:
+    slots = np.flatnonzero(own.tallies)
+    users = np.repeat(np.arange(len(block.ids)), own.levels)[slots]
+    levels = slots - starts_of(own.levels)[users] + 1
+    return block.ids[users], levels, own.tallies[slots], levels == own.levels[users], own.was[users]
+
+
+def _follow_falls(network: Network, tallies: DataFrame) -> DataFrame:
+    """The core numbers, from the rows of tallies in which some estimates are still falling."""
     settled = GrowingTable(network.spark, "user_id bigint, core_number int")
     earlier, shortcut_at = None, _FIRST_SHORTCUT
     with open_routes(network) as routes:

@@ -175,3 +175,9 @@ def test_a_cascade_of_weak_friendships_moves_no_row_per_side(spark, groups, grap
     found, moved = run_counted(network, cohesion.cohesive_friendships, 4)
     assert found and found == brute_force.truss(graph, 4)
     assert moved < 8 * network.entry_count
+
+
+def test_core_steps_move_no_row_per_user(spark, groups, graph):
+    found, moved = run_counted(network_of(spark, groups), cohesion.core_numbers)
+    assert found == brute_force.core_numbers(graph)
+    assert moved < 3 * USERS
