@@ -17,7 +17,7 @@ from kithgraph.plans.sizing import small_task_session
 from kithgraph.sources.dataset import Dataset
 from tests import brute_force
 from tests.support import frame, new_session, rows_of, write_links
-from tests.watching import plan_text, rows_moved, watching
+from tests.watching import bytes_shuffled, plan_text, rows_moved, watching
 
 pytestmark = pytest.mark.side_by_side
 
@@ -181,3 +181,12 @@ def test_core_steps_move_no_row_per_user(spark, groups, graph):
     found, moved = run_counted(network_of(spark, groups), cohesion.core_numbers)
     assert found == brute_force.core_numbers(graph)
     assert moved < 3 * USERS
+
+
+def test_a_long_lists_sketch_is_not_shuffled_to_each_friend(spark, tmp_path):
+    network = network_of(spark, write_links(tmp_path, [(0, leaf) for leaf in range(1, 3000)]))
+    network.spark.conf.set(settings.BROADCAST_BYTES, 2**20)
+    with watching(network.spark, bytes_shuffled) as shuffled:
+        found = reach.two_step_reach(network)
+    assert [row[2] for row in rows_of(found)] == [pytest.approx(2999, rel=0.08)] * 3000
+    assert sum(shuffled) + bytes_shuffled(found) < 700 * 3000

@@ -48,6 +48,17 @@ def plan_text(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_shuffled(frame: DataFrame) -> int:
+    """Run the frame, and add up the uncompressed bytes that it shuffles. Needs a fixed plan."""
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    nodes[0].execute().count()
+    for node in nodes:
+        children = node.children()
+        nodes += map(children.apply, range(children.size()))
+    exchanges = [node for node in nodes if node.nodeName() == "Exchange"]
+    return sum(node.metrics().apply("dataSize").value() for node in exchanges)
+
+
 def rows_moved(frame: DataFrame) -> int:
     """Run the frame, and count the rows that it shuffles or returns. Needs a fixed plan."""
     nodes = [frame._jdf.queryExecution().executedPlan()]
