@@ -9,7 +9,7 @@ import pytest
 
 from kithgraph import settings
 from kithgraph.cli import jobs
-from kithgraph.graph import cohesion, communities, paths, reach, similarity
+from kithgraph.graph import cohesion, communities, components, paths, reach, similarity
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators import requests, suggestions
 from kithgraph.operators.network import Network
@@ -190,3 +190,10 @@ def test_a_long_lists_sketch_is_not_shuffled_to_each_friend(spark, tmp_path):
         found = reach.two_step_reach(network)
     assert [row[2] for row in rows_of(found)] == [pytest.approx(2999, rel=0.08)] * 3000
     assert sum(shuffled) + bytes_shuffled(found) < 700 * 3000
+
+
+def test_circles_move_no_row_per_side_of_a_triangle(spark, groups, graph):
+    network = network_of(spark, groups)
+    found, moved = run_counted(network, components.friend_circles)
+    assert found == brute_force.friend_circles(graph)
+    assert moved < 8 * network.entry_count
