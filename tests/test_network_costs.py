@@ -140,6 +140,7 @@ class FirstWrite(Exception):
 
 
 SIZED_JOBS = [
+    "refresh_mutual_counts",
     "backtest_friend_suggestions",
 ]
 
