@@ -1,10 +1,18 @@
 """Scores from random walks along friendships."""
 
+from functools import partial
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.graph.steps import open_routes, repeat
+from kithgraph.graph.blocks import Step
+from kithgraph.graph.neighbours import Block, open_blocks
+from kithgraph.graph.steps import STRIDE, open_routes, repeat
 from kithgraph.operators.network import Network
+from kithgraph.operators.packets import Mail
+from kithgraph.storage.scratch import materialize
 
 # The chance that a walker moves on to a friend and does not start afresh.
 DAMPING = 0.85
@@ -22,36 +30,38 @@ def influence_rank(network: Network, tolerance: float, damping: float = DAMPING)
     restart = (1 - damping) / max(network.user_count, 1)
     weights = [1.0, 2 / (2 - damping**2)]
 
-    def step(state: DataFrame, number: int) -> DataFrame:
+    def speak(block: Block, state: tuple) -> Mail:
+        return block.tell(state[0])
+
+    def listen(weight: float, is_last: bool, block: Block, state: tuple, mail: Mail) -> tuple:
+        share, earlier, _ = state
+        plain = (restart + damping * block.hear(mail, np.zeros_like(share))) / block.friend_counts
+        return earlier + weight * (plain - earlier), share, plain if is_last else None
+
+    def step(number: int) -> Step:
         weights.append(1 / (1 - damping**2 * weights[-1] / 4))
-        return (
-            routes.send(state.select("user_id", "share", "earlier"))
-            .groupBy("user_id")
-            .agg(
-                F.expr(f"{restart}D + {damping}D * sum(if(own, 0, share)) AS score"),
-                F.expr("count(*) - 1 AS friend_count"),
-                F.expr("max(if(own, share, NULL)) AS share"),
-                F.expr("max(if(own, earlier, NULL)) AS earlier"),
-            )
-            .selectExpr(
-                "user_id",
-                "score",
-                "score / friend_count AS plain",
-                f"earlier + {weights[number - 1]}D * (score / friend_count - earlier) AS share",
-                "share AS earlier",
-            )
-        )
+        return Step(speak, partial(listen, weights[number - 1], number % STRIDE == 0))
+
+    def scores(block: Block, state: tuple) -> tuple:
+        return block.ids, state[2] * block.friend_counts
 
     def close_enough(figures: dict) -> bool:
         error = figures["change"] * damping / (1 - damping)
         return error <= tolerance * (figures["least"] - error)
 
     even = 1 / max(network.entry_count, 1)
-    start = network.friend_counts.selectExpr("user_id", f"{even}D AS share", f"{even}D AS earlier")
-    with open_routes(network) as routes:
-        change = F.expr("max(abs(plain - earlier))")
-        ranks = repeat(start, step, until=close_enough, change=change, least=F.min("plain"))
-    return ranks.select("user_id", "score")
+    change = (F.max, lambda _, state: np.abs(state[2] - state[1]).max())
+    least = (F.min, lambda _, state: state[2].min())
+    with open_blocks(network) as blocks:
+        saved = blocks.start(lambda block: (*np.full((2, len(block.ids)), even), None))
+        for first in count(1, STRIDE):
+            steps = [step(number) for number in range(first, first + STRIDE)]
+            saved = blocks.advance(saved, steps, change=change, least=least)
+            if not saved.rows or close_enough(saved.figures):
+                break
+        ranks = materialize(blocks.rows(saved, scores, "user_id bigint, score double"))
+    saved.discard()
+    return ranks
 
 
 def proximity_to_user(

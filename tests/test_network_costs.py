@@ -9,7 +9,7 @@ import pytest
 
 from kithgraph import settings
 from kithgraph.cli import jobs
-from kithgraph.graph import cohesion, communities, components, paths, reach, similarity
+from kithgraph.graph import cohesion, communities, components, paths, reach, similarity, walks
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators import requests, suggestions
 from kithgraph.operators.network import Network
@@ -198,3 +198,9 @@ def test_circles_move_no_row_per_side_of_a_triangle(spark, groups, graph):
     found, moved = run_counted(network, components.friend_circles)
     assert found == brute_force.friend_circles(graph)
     assert moved < 8 * network.entry_count
+
+
+def test_influence_steps_move_no_row_per_user(spark, groups, graph):
+    found, moved = run_counted(network_of(spark, groups), walks.influence_rank, 0.005)
+    assert dict(found) == pytest.approx(brute_force.page_rank(graph), rel=0.005)
+    assert moved < 4 * USERS
