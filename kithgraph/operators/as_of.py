@@ -62,18 +62,20 @@ def mutual_counts(steps: DataFrame, requests: DataFrame) -> DataFrame:
     Anyone who was ever a friend of both users is a candidate. A candidate is followed through
     their steps, or checked at each request of the pair, whichever is less work. So neither a
     pair that is asked about very often nor a friendship that changes very often multiplies.
+    A candidate whose two friendships never changed is simply counted from the beginning.
     """
     steps = materialize(steps)
     asks = materialize(
         requests.select(*ordered_pair(*PAIR), F.col("asked_at").alias("at"), "request_id")
     )
     pairs = materialize(asks.groupBy(PAIR).agg(F.count("*").alias("asks")))
-    ever = FriendLists.store(both_ways(steps.groupBy(PAIR).agg(F.count("*").alias("steps"))))
+    ever = FriendLists.store(both_ways(steps.groupBy(PAIR).agg(F.count("at").alias("steps"))))
     shared = materialize(intersect_friend_lists(ever, pairs, add_up="steps"))
-    candidates = lookup(shared, pairs, PAIR).selectExpr(
+    candidates = lookup(shared.where("steps > 0"), pairs, PAIR).selectExpr(
         *PAIR, "friend_id", "steps > 8 * asks AS restless"
     )
-    gains = _followed(candidates.where("NOT restless").drop("restless"), steps)
+    lasting = shared.where("steps = 0").selectExpr(*PAIR, "timestamp(NULL) AS at", "1 AS gained")
+    gains = lasting.union(_followed(candidates.where("NOT restless").drop("restless"), steps))
     restless = save(candidates.where("restless").drop("restless"))
     if restless.rows:
         gains = gains.union(_checked(restless.frame, steps, asks))

@@ -43,6 +43,7 @@ def request_connection_degree(spark: SparkSession, data: Data) -> DataFrame:
     return materialize(requests.connection_degrees(inputs.network(), pairs))
 
 
+@in_small_tasks("friend_links", "friend_changes", "pair_requests")
 def mutual_count_at_request_time(spark: SparkSession, data: Data) -> DataFrame:
     """Count the mutual friends that each request's two users had at the moment it was made.
 
@@ -52,7 +53,8 @@ def mutual_count_at_request_time(spark: SparkSession, data: Data) -> DataFrame:
     inputs = Dataset(spark, data)
     changes = valid_friend_changes(inputs.table("friend_changes"))
     asked = inputs.table("pair_requests").where("user_a != user_b AND asked_at IS NOT NULL")
-    return as_of.mutual_counts(
+    answers = as_of.mutual_counts(
         as_of.friendship_steps(inputs.friendships(), changes),
         asked.select("request_id", *PAIR, "asked_at").distinct(),
     )
+    return materialize(answers)
