@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.graph.blocks import Step
 from kithgraph.graph.neighbours import Block, open_blocks
-from kithgraph.graph.steps import STRIDE, open_routes, repeat
+from kithgraph.graph.steps import STRIDE
 from kithgraph.operators.network import Network
 from kithgraph.operators.packets import Mail
 from kithgraph.storage.scratch import materialize
@@ -72,18 +72,29 @@ def proximity_to_user(
     Only users whom the walker can reach get a row.
     """
 
-    def step(state: DataFrame, _: int) -> DataFrame:
-        arrivals = (
-            routes.send(state.selectExpr("user_id", "score / friend_count AS share"))
-            .groupBy("user_id")
-            .agg(F.expr("sum(if(own, 0, share)) AS arriving"))
-        )
-        return arrivals.join(network.friend_counts, "user_id").selectExpr(
-            "user_id",
-            "friend_count",
-            f"{damping}D * arriving + if(user_id = {source}, 1 - {damping}D, 0) AS score",
-        )
-
-    start = network.friend_counts.where(F.col("user_id") == source).withColumn("score", F.lit(1.0))
-    with open_routes(network) as routes:
-        return repeat(start, step, times=steps).select("user_id", "score")
+    def start(block: Block) -> tuple:
+        is_source = block.ids == source
+        return is_source.astype(float), is_source.astype(np.uint8)
+
+    def speak(block: Block, state: tuple) -> Mail:
+        scores, reached = state
+        marks = dict(block.tell(reached, np.maximum))
+        for other, shares in block.tell(scores / block.friend_counts):
+            yield other, (shares, marks[other])
+
+    def listen(block: Block, state: tuple, mail: Mail) -> tuple:
+        arriving, reached = np.zeros(len(block.ids)), state[1]
+        for other, (shares, marks) in mail:
+            block.hear([(other, shares)], arriving)
+            block.hear([(other, marks)], reached, np.maximum)
+        return damping * arriving + (1 - damping) * (block.ids == source), reached
+
+    def within_reach(block: Block, state: tuple) -> tuple:
+        scores, reached = state
+        return block.ids[reached > 0], scores[reached > 0]
+
+    with open_blocks(network) as blocks:
+        saved = blocks.repeat(blocks.start(start), Step(speak, listen), steps)
+        found = materialize(blocks.rows(saved, within_reach, "user_id bigint, score double"))
+    saved.discard()
+    return found

@@ -205,3 +205,9 @@ def test_influence_steps_move_no_row_per_user(spark, groups, graph):
     found, moved = run_counted(network_of(spark, groups), walks.influence_rank, 0.005)
     assert dict(found) == pytest.approx(brute_force.page_rank(graph), rel=0.005)
     assert moved < 4 * USERS
+
+
+def test_a_walk_moves_no_row_per_user(spark, groups):
+    found, moved = run_counted(network_of(spark, groups), walks.proximity_to_user, 1, 6)
+    assert len(found) == USERS and sum(score for _, score in found) == pytest.approx(1)
+    assert moved < 3 * USERS
