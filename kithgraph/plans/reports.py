@@ -21,6 +21,7 @@ from kithgraph.plans.defaults import (
     USER_B,
     WANTED_PAIRS,
 )
+from kithgraph.plans.sizing import in_small_tasks
 from kithgraph.plans.upkeep import merge_friend_changes, merge_profile_changes
 from kithgraph.sources.dataset import Data, Dataset
 from kithgraph.sources.lines import read_numbered_texts
@@ -201,6 +202,7 @@ def run_all_reports(
     return edition.write(run, entries, load("loaded_profiles", inputs.profiles))
 
 
+@in_small_tasks("adjacency_lines", "profile_lines", "friend_changes", "profile_changes")
 def reports_after_changes(
     spark: SparkSession,
     data: Data,

@@ -140,6 +140,7 @@ class FirstWrite(Exception):
 
 
 SIZED_JOBS = [
+    "reports_after_changes",
     "mutual_count_at_request_time",
     "refresh_mutual_counts",
     "backtest_friend_suggestions",
