@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import concatenated, runs, tally, xxhash64
+from kithgraph.graph.blocks import Step
 from kithgraph.graph.components import with_group_sizes
 from kithgraph.graph.neighbours import Block, open_blocks
-from kithgraph.graph.steps import open_routes, repeat
 from kithgraph.operators.network import FriendLists, Network
 from kithgraph.operators.packets import Mail, blocks_of, by_block, columns_of
 from kithgraph.operators.pairs import ENTRY
@@ -29,13 +29,22 @@ def label_communities(network: Network, steps: int) -> DataFrame:
     Each takes the commonest label among themselves and their friends; ties go to the highest.
     """
 
-    def vote(labels: DataFrame, _: int) -> DataFrame:
-        votes = routes.send(labels).groupBy("user_id", "label").count()
-        return votes.groupBy("user_id").agg(F.expr("max(struct(count, label)).label AS label"))
-
-    with open_routes(network) as routes:
-        start = network.friend_counts.selectExpr("user_id", "user_id AS label")
-        labels = repeat(start, vote, times=steps)
+    def vote(block: Block, labels: np.ndarray) -> Mail:
+        names, codes = np.unique(labels, return_inverse=True)
+        return block.tell_cells(np.arange(len(codes)), codes, names, np.ones(len(codes), np.int32))
+
+    def follow(block: Block, labels: np.ndarray, mail: Mail) -> np.ndarray:
+        own = np.arange(len(labels)), labels, np.ones(len(labels), np.int64)
+        users, heard, votes = concatenated([own, *block.hear_cells(mail)])
+        names, codes = np.unique(heard, return_inverse=True)
+        users, codes, votes = tally(users, codes, votes)
+        return names[np.maximum.reduceat(votes * len(names) + codes, runs(users)[0]) % len(names)]
+
+    with open_blocks(network, entry_bytes=64) as blocks:
+        state = blocks.repeat(blocks.start(lambda block: block.ids), Step(vote, follow), steps)
+        schema = "user_id bigint, label bigint"
+        labels = materialize(blocks.rows(state, lambda block, own: (block.ids, own), schema))
+    state.discard()
     return with_group_sizes(labels, "label").selectExpr(
         "user_id", "label AS community_id", "group_size AS community_size"
     )

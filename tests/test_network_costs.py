@@ -212,3 +212,13 @@ def test_a_walk_moves_no_row_per_user(spark, groups):
     found, moved = run_counted(network_of(spark, groups), walks.proximity_to_user, 1, 6)
     assert len(found) == USERS and sum(score for _, score in found) == pytest.approx(1)
     assert moved < 3 * USERS
+
+
+def test_label_votes_move_no_row_per_friendship(spark, groups, graph):
+    labels = {user: user for user in graph}
+    for _ in range(3):
+        votes = {user: Counter(labels[one] for one in {user, *graph[user]}) for user in graph}
+        labels = {user: max((n, label) for label, n in votes[user].items())[1] for user in graph}
+    found, moved = run_counted(network_of(spark, groups), communities.label_communities, 3)
+    assert {user: label for user, label, _ in found} == labels
+    assert moved < 5 * USERS
