@@ -37,6 +37,16 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def quoting(draw: random.Random, passage: str, count: int, own_words: tuple[int, int]) -> list[str]:
+    """Lines that hold the passage somewhere among words that no other line has."""
+    lines = []
+    for _ in range(count):
+        words = [f"w{draw.getrandbits(40)}" for _ in range(draw.randint(*own_words))]
+        words.insert(draw.randint(0, len(words)), passage)
+        lines.append(" ".join(words))
+    return lines
+
+
 def odd_rows(long_words: int = 30_000) -> list[tuple]:
     """Nulls in each column, blank and very long texts, repeated rows and a repeated id."""
     draw = random.Random(0)

@@ -9,10 +9,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kithgraph.llm.edits import edit_distance, within_edits
+from kithgraph import settings
+from kithgraph.llm import arrays, line_links, neighbourhoods
+from kithgraph.llm.edits import edit_distance, pairs_within_edits, within_edits
 from kithgraph.llm.lines import LineMatch, dedup_lines
 from tests.llm import brute_force
-from tests.llm.corpora import documents, edited, in_order, numbered, odd_rows, prose
+from tests.llm.corpora import documents, edited, in_order, numbered, odd_rows, prose, quoting
+from tests.support import new_session
+from tests.watching import bytes_shuffled, watching
 
 
 def expected_texts(rows: list[tuple]) -> list[tuple]:
@@ -105,3 +109,63 @@ def test_long_lines_with_many_edits_are_compared_exactly():
     line = random.Random(3).choices(range(10), k=20_000)
     changed = [-1 if place % 20 == 0 else word for place, word in enumerate(line)]
     assert within_edits(line, changed, 1000) and not within_edits(line, changed, 999)
+
+
+def variants(draw: random.Random, count: int) -> list[str]:
+    """Made-up lines on both sides of the threshold: edited copies, and quotes of one passage."""
+    notice = prose(draw, 20)
+    copies = [edited(draw, notice, draw.randint(1, 12)) for _ in range(count // 2)]
+    return copies + quoting(draw, notice, count // 2, own_words=(2, 12))
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("slice_rows", [50_000, 40], ids=["in one task", "crowded"])
+def test_lines_around_one_passage_are_grouped_exactly(spark, slice_rows):
+    rows = numbered(variants(random.Random(7), 200))
+    docs = documents(new_session(spark, {settings.SLICE_ROWS: slice_rows}), rows)
+    found = dedup_lines(docs).select("doc_id", "text", "n_removed_lines")
+    assert in_order(found.collect()) == expected_texts(rows)
+
+
+def test_grams_that_travel_in_two_hops_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "_HASHES_PER_BUCKET", 100)
+    monkeypatch.setattr(neighbourhoods, "_MOST_IN_ONE_HOP", 4)
+    rows = numbered(variants(random.Random(8), 60))
+    found = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_removed_lines")
+    assert in_order(found.collect()) == expected_texts(rows)
+
+
+@pytest.mark.side_by_side
+def test_near_copies_shuffle_a_small_multiple_of_their_text(spark):
+    draw, spark = random.Random(9), new_session(spark, {"spark.sql.adaptive.enabled": False})
+    originals = [prose(draw, 80) for _ in range(60)]
+    texts = [edited(draw, line, 8) for line in originals for _ in range(10)] + [" ".join(originals)]
+    with watching(spark, bytes_shuffled) as shuffled:
+        found = dedup_lines(documents(spark, numbered(texts)).select("doc_id", "text").cache())
+    assert found.where("n_removed_lines = 0").count() == len(originals) + 1
+    assert sum(shuffled) < 10 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("percent", [30, 50, 67, 80, 90])
+def test_one_task_connects_what_all_pairs_of_neighbours_connect(percent):
+    draw = random.Random(percent)
+    lines = variants(draw, 80) + [" ".join(draw.choices("abcde", k=n // 6)) for n in range(6, 86)]
+    hubs = draw.choices([1, 2, 3], [5, 4, 1], k=len(lines))
+    forms = [line.split() for line in lines]
+
+    def linked(one: int, other: int) -> bool:
+        allowed = (100 - percent) * max(len(forms[one]), len(forms[other])) // 100
+        return hubs[one] == hubs[other] and edit_distance(forms[one], forms[other]) <= allowed
+
+    members = pa.table({"hub": hubs, "node": -np.arange(len(lines)), "line": lines})
+    links = line_links._bucket_links(percent, members).to_pylist()
+    firsts = enumerate(brute_force.components(len(lines), linked))
+    assert links == [{"low": -n, "high": -first} for n, first in firsts if n != first]
+
+
+@given(st.text("abc", max_size=9), st.text("abc", max_size=9))
+def test_the_bounds_on_edits_never_change_an_answer(one, other):
+    hashes = arrays.mix(np.array([*map(ord, one + other)], np.uint64))
+    offsets, allowed = arrays.offsets_of(np.array([len(one), len(other)])), np.arange(10)
+    found = pairs_within_edits(hashes, offsets, np.tile([[0], [1]], 10), allowed)
+    assert found.tolist() == (brute_force.edit_distance(one, other) <= allowed).tolist()
