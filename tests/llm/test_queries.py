@@ -15,8 +15,18 @@ from kithgraph.llm.chat import conversation_digests, format_conversations
 from kithgraph.llm.corpus import read_table
 from kithgraph.storage.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import SCHEMA, documents, edited, in_order, numbered, odd_rows, prose
-from tests.support import arrow_table, assert_matches_sql, frame, rows_of
+from tests.llm.corpora import (
+    SCHEMA,
+    documents,
+    edited,
+    in_order,
+    numbered,
+    odd_rows,
+    prose,
+    quoting,
+)
+from tests.support import arrow_table, assert_matches_sql, frame, new_session, rows_of
+from tests.watching import rows_moved, watching
 
 pytestmark = pytest.mark.side_by_side
 
@@ -87,6 +97,21 @@ def test_copies_with_edited_lines_leave_nothing_to_pack(spark, tmp_path):
     assert {row.doc_id for row in packed.collect()} == set(range(len(originals)))
 
 
+def test_lines_that_quote_one_passage_cost_no_more_than_their_number(spark, tmp_path):
+    draw, spark = random.Random(7), new_session(spark, {"spark.sql.adaptive.enabled": False})
+    passage = prose(draw, 60)
+
+    def cost(count: int) -> int:
+        # Made-up lines with just too many words of their own to be similar.
+        docs = documents(spark, numbered(quoting(draw, passage, count, own_words=(16, 17))))
+        with watching(spark, rows_moved) as moved:
+            kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+        assert kept.count() == count
+        return sum(moved)
+
+    assert cost(1000) < 6 * cost(200)
+
+
 def test_repeated_strings_equal_a_count_of_all_strings(spark, small_data):
     docs = rows_of(read_table(spark, small_data, "documents").select("doc_id", "text"))
     answers = brute_force.without_repeats([text for _, text in docs], 400)
